@@ -47,7 +47,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, job in all_jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        headline = description.splitlines()[0]
+        command = commands.add_parser(name, help=headline, description=description)
         command.set_defaults(job=job)
         _add_options(command, job)
     return parser

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +17,15 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def evaluated_once(values: Mapping[str, Column]) -> Column:
+    """Select costly expressions in such a way that later filters do not repeat them.
+
+    Spark pushes a filter below a projection by copying the projected expression into it, once for
+    every mention. It does not do that to the output of a generator.
+    """
+    return F.inline(F.array(F.struct(*values.values()))).alias(*values)
+
+
 def flag(condition: Column) -> Column:
     """A condition that is false rather than null, so that negating it never loses a row."""
     return F.coalesce(condition, F.lit(False))

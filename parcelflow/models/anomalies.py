@@ -51,7 +51,8 @@ def sale_anomaly_scores(spark: SparkSession, data_dir: str, *, threshold: float
     of_rooms = features.numbers(*features.ROOMS_AND_AGE)
     columns = dict.fromkeys([*KEY_MEASURES, *features.HOME_COLUMNS, "longitude", "latitude"])
     sales = inputs.sales(spark, data_dir, "row_id", "listing_key", "close_date", *columns)
-    passed = features.with_tidy_categories(sales.where(is_clean(iqr_bounds(sales))))
+    bounds = iqr_bounds(inputs.sales(spark, data_dir, *KEY_MEASURES))
+    passed = features.with_tidy_categories(sales.where(is_clean(bounds)))
     scored = passed = materialise(passed.withColumns(of_home))
 
     for error, value, regression in (

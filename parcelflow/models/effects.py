@@ -2,8 +2,8 @@
 
 Postal codes are too many to be columns of a regression, and many have only a few sales. So the
 numeric features are fitted by Spark ML, and each category's effect is the mean of what they leave
-unexplained, shrunk towards zero where it rests on few rows. Effects are ordinary tables, fitted
-by grouping and applied by joining.
+unexplained, shrunk towards zero where it rests on few rows. The effects are an ordinary table,
+fitted by grouping and applied by joining.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 from typing import Literal
 
 from pyspark.ml.functions import array_to_vector
@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelflow.functions.arithmetic import clamp
-from parcelflow.operators.lookup import Lookup
+from parcelflow.operators.lookup import Lookup, with_group_totals
+from parcelflow.operators.staging import stage
 from parcelflow.sources import storage
 
 Family = Literal["gaussian", "binomial"]
@@ -43,7 +44,8 @@ class EffectsModel:
 
     intercept: float | None
     weights: Mapping[str, float]
-    effects: Mapping[str, Lookup] = field(default_factory=dict)
+    categories: Sequence[str] = ()
+    effects: Lookup | None = None
 
     def linear_part(self) -> Column:
         terms = (F.col(feature) * weight for feature, weight in self.weights.items())
@@ -52,29 +54,24 @@ class EffectsModel:
     def score(self, rows: DataFrame, name: str = "score") -> DataFrame:
         """Append the score. A null or unseen category has no effect."""
         rows = rows.withColumn(name, self.linear_part())
-        for category, effects in self.effects.items():
-            total = F.col(name) + F.coalesce("effect", F.lit(0.0))
-            rows = effects.join(rows, [category]).withColumn(name, total).drop("effect")
+        for category in self.categories:
+            keys = {"category": F.lit(category), "member": F.col(category)}
+            rows = self.effects.join(rows.withColumns(keys), list(keys)).drop(*keys)
+            rows = rows.withColumn(name, F.col(name) + F.zeroifnull("effect")).drop("effect")
         return rows.withColumn(name, clamp(name, -_SCORE_LIMIT, _SCORE_LIMIT))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        for category, effects in self.effects.items():
-            effects.table.write.mode("overwrite").parquet(f"{path}/{category}")
-        description = {
-            "intercept": self.intercept,
-            "weights": self.weights,
-            "categories": list(self.effects),
-        }
+        if self.effects:
+            self.effects.table.write.mode("overwrite").parquet(f"{path}/effects")
+        description = {name: getattr(self, name) for name in ("intercept", "weights", "categories")}
         storage.write_line(spark, f"{path}/model.json", json.dumps(description))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> EffectsModel:
-        saved = json.loads(storage.first_line(spark, f"{path}/model.json"))
-        effects = {
-            category: Lookup.of(spark.read.parquet(f"{path}/{category}"))
-            for category in saved["categories"]
-        }
-        return cls(saved["intercept"], saved["weights"], effects)
+        model = cls(**json.loads(storage.first_line(spark, f"{path}/model.json")))
+        if not model.categories:
+            return model
+        return replace(model, effects=Lookup.of(spark.read.parquet(f"{path}/effects")))
 
 
 @dataclass(frozen=True)
@@ -94,24 +91,45 @@ class EffectsRegression:
     def fit(self, rows: DataFrame, label: Column) -> EffectsModel:
         """Learn from the rows with a finite label. Without any, every score is null."""
         labelled = rows.withColumn("label", label.cast("double")).where(F.abs("label") < math.inf)
-        training = storage.materialise(labelled.select(*self.features, *self.categories, "label"))
-        if training.isEmpty():
+        training = stage(labelled.select(*self.features, *self.categories, "label"))
+        if training.row_count == 0:
             return EffectsModel(None, {})
 
-        model = self._fit_features(training.withColumn("offset", F.lit(0.0)))
-        residual, information = self._working_terms(F.col("score"))
-        for category, half_weight_rows in self.categories.items():
-            shrinkage = F.count("*") / (F.count("*") + half_weight_rows)
-            effect = shrinkage * F.sum(residual) / F.sum(information)
-            by_category = model.score(training.dropna(subset=category)).groupBy(category)
-            effects = Lookup.of(by_category.agg(effect.alias("effect")))
-            model = replace(model, effects={**model.effects, category: effects})
+        model = EffectsModel(*self._fit_features(training.rows.withColumn("offset", F.lit(0.0))))
+        effects = self._fit_effects(model.score(training.rows))
+        model = replace(model, categories=list(self.categories), effects=effects)
 
         # The features are fitted once more, now that the effects explain much of the noise.
-        adjusted = model.score(training).withColumn("offset", F.col("score") - model.linear_part())
+        score = F.col("score")
+        adjusted = model.score(training.rows).withColumn("offset", score - model.linear_part())
         if self.family == "gaussian":
-            adjusted = adjusted.withColumn("label", F.col("score") + residual)
-        return replace(self._fit_features(adjusted), effects=model.effects)
+            adjusted = adjusted.withColumn("label", score + self._working_terms(score)[0])
+        return EffectsModel(*self._fit_features(adjusted), model.categories, effects)
+
+    def _fit_effects(self, scored: DataFrame) -> Lookup:
+        """The `effect` of each `category` and `member`, from a single pass over the rows.
+
+        Residuals are summed per combination of categories. Each category in turn then takes its
+        share of what the coarser ones have left.
+        """
+        residual, information = self._working_terms(F.col("score"))
+        sums = {"rows": F.count("*"), "residual": F.sum(residual), "weight": F.sum(information)}
+        grouped = scored.groupBy(*self.categories)
+        cells = stage(grouped.agg(*(total.alias(name) for name, total in sums.items())))
+
+        totals, entries = {f"all_{name}": F.sum(name) for name in sums}, []
+        for category, half_weight_rows in self.categories.items():
+            trust = F.col("all_rows") / (F.col("all_rows") + half_weight_rows)
+            effect = trust * F.col("all_residual") / F.col("all_weight")
+            effect = F.when(F.col(category).isNotNull(), effect).otherwise(0.0)
+            rest = F.col("residual") - effect * F.col("weight")
+            cells = with_group_totals(cells, [category], **totals)
+            explained = cells.rows.withColumns({f"{category}_effect": effect, "residual": rest})
+            cells = replace(cells, rows=explained.drop(*totals))
+            entries += [F.lit(category), category, f"{category}_effect"]
+        stacked = F.stack(F.lit(len(self.categories)), *entries)
+        effects = cells.rows.select(stacked.alias("category", "member", "effect"))
+        return Lookup.of(effects.dropna().dropDuplicates(["category", "member"]))
 
     def _working_terms(self, score: Column) -> tuple[Column, Column]:
         """A row's residual, and the weight that turns residuals into a step in the score."""
@@ -121,10 +139,10 @@ class EffectsRegression:
         chance = clamp(logistic(score), 0.01, 0.99)
         return F.col("label") - chance, chance * (1 - chance)
 
-    def _fit_features(self, rows: DataFrame) -> EffectsModel:
+    def _fit_features(self, rows: DataFrame) -> tuple[float, dict[str, float]]:
+        """The intercept and the features' weights."""
         vectors = array_to_vector(F.array(*self.features)).alias("features")
         fitted = GeneralizedLinearRegression(
             family=self.family, offsetCol="offset", regParam=_RIDGE, tol=_TOLERANCE
         ).fit(rows.select(vectors, "label", "offset"))
-        weights = dict(zip(self.features, fitted.coefficients.tolist()))
-        return EffectsModel(fitted.intercept, weights)
+        return fitted.intercept, dict(zip(self.features, fitted.coefficients.tolist()))

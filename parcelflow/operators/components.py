@@ -12,40 +12,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelflow.operators.lookup import Lookup
-from parcelflow.sources.storage import materialise
+from parcelflow.operators.staging import Staged, stage
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame) -> Staged:
     """Label each `node` that is linked to another with one member of its `component`.
 
     `links` has two columns of non-null nodes. Their direction does not matter.
     """
-    links = _between_different_nodes(links.toDF("node", "other"))
-    labels = links.toDF("node", "component")
+    remaining = _between_different_nodes(links.toDF("node", "other"))
     passes: list[Lookup] = []
-    while not links.isEmpty():
-        merges = Lookup.of(_choose_merges(links, seed=len(passes)))
+    while remaining.row_count or not passes:
+        merges = Lookup.of(_choose_merges(remaining.rows, pass_no=len(passes)))
         passes.append(merges)
-        for _ in ("one end", "the other end"):
-            links = merges.join(links, ["node"]).select("other", "component").toDF("node", "other")
-        links = _between_different_nodes(links)
+        half_merged = _merge_and_swap(remaining, merges)
+        remaining = _between_different_nodes(_merge_and_swap(half_merged, merges))
 
-    if passes:
-        labels = passes.pop().table
+    labels = passes.pop()
     for merges in reversed(passes):
-        onward = Lookup.of(labels).join(merges.table.toDF("member", "node"), ["node"])
-        labels = onward.select("member", F.coalesce("component", "node")).toDF("node", "component")
-    return labels
+        members = merges.staged.narrowed(lambda rows: rows.toDF("member", "node"))
+        onward = labels.join(members, ["node"]).select("member", F.coalesce("component", "node"))
+        labels = Lookup.of(onward.toDF("node", "component"))
+    return labels.staged
 
 
-def _between_different_nodes(links: DataFrame) -> DataFrame:
+def _between_different_nodes(links: DataFrame) -> Staged:
     ends = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
-    return materialise(links.where(F.col("node") != F.col("other")).select(*ends).distinct())
+    return stage(links.where(F.col("node") != F.col("other")).select(*ends).distinct())
 
 
-def _choose_merges(links: DataFrame, seed: int) -> DataFrame:
+def _merge_and_swap(links: DataFrame | Staged, merges: Lookup) -> DataFrame:
+    """Replace each link's first end by what it merged into, and put the other end first."""
+    return merges.join(links, ["node"]).select("other", "component").toDF("node", "other")
+
+
+def _choose_merges(links: DataFrame, pass_no: int) -> DataFrame:
+    """The first pass ranks by name, which settles at once the stars around a least node."""
     ranked = (
-        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("name"))
+        F.struct(
+            (F.xxhash64(F.lit(pass_no), end) if pass_no else F.lit(0)).alias("rank"),
+            F.col(end).alias("name"),
+        )
         for end in ("node", "other")
     )
     return (

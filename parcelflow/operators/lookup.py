@@ -4,48 +4,63 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from parcelflow.settings import broadcast_byte_limit, group_row_limit
-from parcelflow.sources.storage import materialise, observed
+from parcelflow.operators.staging import Staged, as_staged, stage
+from parcelflow.settings import broadcast_byte_limit
 
 # Once this many of the busiest keys are taken out, no other key has over a 10,000th of the rows.
 _MOST_HOT_KEYS = 10_000
 
+_BYTES_PER_VALUE = 8
 
-def large_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys, and `group_rows`, of the groups that are too large to leave to a single task."""
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("group_rows"))
-    return sizes.where(F.col("group_rows") > group_row_limit(rows.sparkSession))
+
+def _size_in_bytes(value: Column, kind: DataType) -> Column | int:
+    """About how much memory a value takes. It is a plain number if the type alone decides it."""
+    if isinstance(kind, StructType):
+        content = sum(_size_in_bytes(value[part.name], part.dataType) for part in kind.fields)
+    elif isinstance(kind, ArrayType):
+        sizes = F.transform(value, lambda item: F.lit(_size_in_bytes(item, kind.elementType)))
+        content = F.zeroifnull(F.aggregate(sizes, F.lit(0), lambda total, size: total + size))
+    elif isinstance(kind, StringType | BinaryType):
+        content = F.zeroifnull(F.octet_length(value))
+    else:
+        content = 0
+    return _BYTES_PER_VALUE + content
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """A stored table with few rows per key, whose size was measured as it was written."""
+    """A staged table with few rows per key, whose size in bytes is known."""
 
-    table: DataFrame
-    row_count: int
-    fits_broadcast: bool
+    staged: Staged
 
     @classmethod
-    def of(cls, table: DataFrame) -> Lookup:
-        row_bytes = F.octet_length(F.to_json(F.struct(*table.columns)))
-        watched, size = observed(table, {"rows": F.count("*"), "bytes": F.sum(row_bytes)})
-        stored = materialise(watched)
-        fits = (size.get["bytes"] or 0) <= broadcast_byte_limit(table.sparkSession)
-        return cls(stored, size.get["rows"], fits)
+    def of(cls, table: DataFrame, **figures: Column) -> Lookup:
+        row_bytes = sum(_size_in_bytes(F.col(part.name), part.dataType) for part in table.schema)
+        return cls(stage(table, bytes=F.sum(F.lit(row_bytes)), **figures))
+
+    @property
+    def table(self) -> DataFrame:
+        return self.staged.rows
+
+    def fits_broadcast(self) -> bool:
+        return (self.staged.figures["bytes"] or 0) <= broadcast_byte_limit(self.table.sparkSession)
+
+    def where(self, condition: Column) -> Lookup:
+        return Lookup(self.staged.where(condition))
 
-    def part(self, condition: Column, *columns: str) -> Lookup:
-        """Some of the rows and columns. The measurements of the whole remain as upper bounds."""
-        return replace(self, table=self.table.where(condition).select(*columns))
+    def select(self, *columns: str) -> Lookup:
+        return Lookup(self.staged.narrowed(lambda rows: rows.select(*columns)))
 
     def join(
         self,
-        rows: DataFrame,
+        rows: DataFrame | Staged,
         keys: Sequence[str],
         how: str = "left",
         condition: Column | None = None,
@@ -55,26 +70,39 @@ class Lookup:
         A small lookup is broadcast. A large one is joined by shuffle, except that the rows of
         hot keys stay where they are and have their few lookup rows sent to them.
         """
-        if self.fits_broadcast or rows.isStreaming:
-            return self._join_whole(rows, keys, how, condition)
-        rows = materialise(rows)
-        busiest = large_groups(rows, keys).orderBy(F.desc("group_rows")).limit(_MOST_HOT_KEYS)
+        plain = rows.rows if isinstance(rows, Staged) else rows
+        if self.fits_broadcast() or plain.isStreaming:
+            return self.join_unskewed(plain, keys, how, condition)
+
+        staged = as_staged(rows)
+        busiest = staged.large_groups(keys).orderBy(F.desc("group_rows")).limit(_MOST_HOT_KEYS)
         hot_keys = Lookup.of(busiest.select(*keys))
-        if hot_keys.row_count == 0:
-            return self._join_whole(rows, keys, how, condition)
-        hot_part = Lookup.of(hot_keys._join_whole(self.table, keys, "left_semi"))
-        hot_rows = hot_keys._join_whole(rows, keys, "left_semi")
-        other_rows = hot_keys._join_whole(rows, keys, "left_anti")
-        return hot_part._join_whole(hot_rows, keys, how, condition).unionByName(
-            self._join_whole(other_rows, keys, how, condition)
+        if hot_keys.staged.row_count == 0:
+            return self.join_unskewed(staged.rows, keys, how, condition)
+        hot_part = Lookup.of(hot_keys.join_unskewed(self.table, keys, "left_semi"))
+        hot_rows = hot_keys.join_unskewed(staged.rows, keys, "left_semi")
+        other_rows = hot_keys.join_unskewed(staged.rows, keys, "left_anti")
+        return hot_part.join_unskewed(hot_rows, keys, how, condition).unionByName(
+            self.join_unskewed(other_rows, keys, how, condition)
         )
 
-    def _join_whole(
+    def join_unskewed(
         self, rows: DataFrame, keys: Sequence[str], how: str, condition: Column | None = None
     ) -> DataFrame:
+        """As `join`, but without looking for hot keys."""
         renamed = {key: f"lookup_{key}" for key in keys}
         side = self.table.withColumnsRenamed(renamed)
+        side = side.hint("broadcast" if self.fits_broadcast() else "merge")
         tests = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
         matches = reduce(operator.and_, tests if condition is None else [*tests, condition])
-        joined = rows.join(F.broadcast(side) if self.fits_broadcast else side, matches, how)
-        return joined.drop(*renamed.values())
+        return rows.join(side, matches, how).drop(*renamed.values())
+
+
+def with_group_totals(rows: DataFrame | Staged, keys: Sequence[str], **totals: Column) -> Staged:
+    """Give every row aggregates of its whole group: by a window if the table is small."""
+    staged = as_staged(rows)
+    if staged.fits_one_task():
+        windowed = {name: total.over(Window.partitionBy(*keys)) for name, total in totals.items()}
+        return staged.narrowed(lambda table: table.withColumns(windowed))
+    groups = staged.rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
+    return stage(Lookup.of(groups).join(staged, keys))

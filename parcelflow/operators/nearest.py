@@ -9,15 +9,16 @@ it is already sure of, and it finally meets only the items of the leaves that re
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelflow.operators.lookup import Lookup
-from parcelflow.sources.storage import materialise, observed
+from parcelflow.operators.staging import stage
 
 LEAF_SIZE = 64
 
@@ -64,50 +65,61 @@ class NearestSearch:
         the probe's `count`-th nearest.
         """
         root = F.lit(_ROOT).cast("long")
-        leaves, levels = self._grow_tree(materialise(items.withColumn("node", root)))
-        frontier = materialise(probes.withColumn("node", root)).repartition(*self.probe_id)
-        frontier = frontier.withColumns({"near": F.lit(0.0), "far": F.lit(math.inf)})
+        leaves, levels = self._grow_tree(Lookup.of(items.withColumn("node", root)))
+        frontier = probes.withColumns({
+            "node": F.when(sum(map(F.col, self.axes)).isNotNull(), root),
+            "near": F.lit(0.0),
+            "far": F.lit(math.inf),
+            "sure_within": F.lit(float(self.radius)),
+        })
+        if levels:
+            frontier = frontier.repartition(*self.probe_id)
         for level in levels:
             frontier = self._descend(frontier, level)
-        eligible = None
+
+        promising = self._is_promising(self._least_distance(F.col))
         if self.period:
-            eligible = self._overlaps_period(F.col(self.period.moment), F.col(self.period.moment))
-        pairs = Lookup.of(leaves).join(frontier, [*self.keys, "node"], "inner", eligible)
-        return pairs.drop("node", "near", "far")
+            promising &= self._in_period(F.col(self.period.moment))
+        pairs = leaves.join(frontier, [*self.keys, "node"], "inner", promising)
+        return pairs.drop("node", "near", "far", "sure_within")
 
-    def _grow_tree(self, items: DataFrame) -> tuple[DataFrame, list[Lookup]]:
+    def _grow_tree(self, roots: Lookup) -> tuple[Lookup, list[Lookup]]:
         """The items, each with the leaf it ended in, and the nodes of each level below the root."""
-        levels: list[Lookup] = []
-        leaves = items.limit(0)
-        nodes, crowded_nodes = self._describe_nodes(items)
-        while crowded_nodes and len(levels) < _MOST_LEVELS:
-            crowded = nodes.part(F.col("is_crowded"), *self.keys, "node", "box")
+        items, settled, levels = roots.staged, [], []
+        nodes = self._describe_nodes(items.rows)
+        while nodes.staged.figures["crowded"] and len(levels) < _MOST_LEVELS:
+            crowded = nodes.where(F.col("is_crowded")).select(*self.keys, "node", "box")
             placed = crowded.join(items, [*self.keys, "node"])
-            leaves = leaves.unionByName(placed.where(F.col("box").isNull()).drop("box"))
+            settled.append(placed.where(F.col("box").isNull()).drop("box"))
             moving = placed.where(F.col("box").isNotNull())
-            items = materialise(moving.withColumn("node", self._child_node()).drop("box"))
-            nodes, crowded_nodes = self._describe_nodes(items)
+            items = stage(moving.withColumn("node", self._child_node()).drop("box"))
+            nodes = self._describe_nodes(items.rows)
             levels.append(nodes)
-        return leaves.unionByName(items), levels
+        leaves = Lookup.of(reduce(DataFrame.unionByName, settled, items.rows)) if levels else roots
+        return leaves, levels
 
-    def _describe_nodes(self, items: DataFrame) -> tuple[Lookup, int]:
-        """Each node's `box`, and the number of nodes that are worth splitting."""
-        spans = {axis: (f"{axis}_low", f"{axis}_high") for axis in self.axes}
-        if self.period:
-            spans["moment"] = (self.period.moment, self.period.moment)
-        sides = [
-            side
-            for name, (low, high) in spans.items()
-            for side in (F.min(low).alias(f"{name}_low"), F.max(high).alias(f"{name}_high"))
-        ]
+    def _describe_nodes(self, items: DataFrame) -> Lookup:
+        """Each node's `parent`, whether it is worth splitting, and its `box`.
+
+        The box comes with the boxes of the node's earliest and latest item, as witnesses.
+        """
+        lows, highs = ([f"{axis}_{side}" for axis in self.axes] for side in ("low", "high"))
+        moment = F.col(self.period.moment) if self.period else F.xxhash64(*lows)
+        witness = F.struct(moment.alias("moment"), *lows, *highs)
+        box = F.struct(
+            "node",
+            *(F.min(low).alias(low) for low in lows),
+            *(F.max(high).alias(high) for high in highs),
+            F.min(witness).alias("earliest"),
+            F.max(witness).alias("latest"),
+        )
         spread = sum(F.max(self._centre(axis)) - F.min(self._centre(axis)) for axis in self.axes)
         nodes = items.groupBy(*self.keys, "node").agg(
-            F.struct("node", *sides).alias("box"),
-            ((F.count("*") > self.leaf_size) & (spread > 0)).alias("is_crowded"),
             F.expr(f"node div {_MOST_CHILDREN}").alias("parent"),
+            ((F.count("*") > self.leaf_size) & (spread > 0)).alias("is_crowded"),
+            box.alias("box"),
         )
-        nodes, seen = observed(nodes, {"crowded": F.count_if("is_crowded")})
-        return Lookup.of(nodes), seen.get["crowded"]
+        return Lookup.of(nodes, crowded=F.count_if("is_crowded"))
 
     @staticmethod
     def _centre(axis: str) -> Column:
@@ -124,39 +136,56 @@ class NearestSearch:
         return F.col("node") * _MOST_CHILDREN + child
 
     def _descend(self, frontier: DataFrame, level: Lookup) -> DataFrame:
-        """Replace the nodes that were split by their children, and drop the hopeless ones."""
-        children = level.part(F.lit(True), *self.keys, "parent", "box")
-        opened = children.join(frontier.withColumn("parent", F.col("node")), [*self.keys, "parent"])
-        if self.period:
-            overlaps = self._overlaps_period(F.col("box.moment_low"), F.col("box.moment_high"))
-            opened = opened.where(F.col("box").isNull() | overlaps)
+        """Replace the nodes that were split by their children, and drop the hopeless ones.
 
-        offsets = [
-            (F.col(f"box.{axis}_low") - F.col(axis), F.col(axis) - F.col(f"box.{axis}_high"))
-            for axis in self.axes
-        ]
-        gaps = [F.greatest(*pair, F.lit(0.0)) for pair in offsets]
-        reaches = [F.least(*pair) for pair in offsets]
+        No item of a node is nearer than `near`, and an eligible one is no farther than `far`.
+        """
+        box = F.col("box")
+        witnessed = []
+        for witness in (box["earliest"], box["latest"]):
+            eligible = self._in_period(witness["moment"]) if self.period else F.lit(True)
+            witnessed.append(F.when(eligible, self._greatest_distance(witness.getField)))
         of_child = {
-            "node": F.col("box.node"),
-            "near": F.sqrt(sum(gap * gap for gap in gaps)),
-            "far": F.sqrt(sum(reach * reach for reach in reaches)),
+            "node": box["node"],
+            "near": self._least_distance(box.getField),
+            "far": F.least(*witnessed),
         }
-        moved = opened.withColumns({
-            name: F.when(F.col("box").isNull(), F.col(name)).otherwise(value)
+        moved = {
+            name: F.when(box.isNull(), F.col(name)).otherwise(value)
             for name, value in of_child.items()
-        })
-
-        # Every node holds an eligible item no farther away than the node's far corner.
-        by_far_corner = Window.partitionBy(*self.probe_id).orderBy("far")
-        whole = by_far_corner.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        sure_within = F.least(F.nth_value("far", self.count).over(whole), F.lit(self.radius))
+        }
+        nearest_first = Window.partitionBy(*self.probe_id).orderBy("far")
+        whole = nearest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        sure_within = F.least(F.nth_value("far", self.count).over(whole), "sure_within")
         return (
-            moved.drop("parent", "box")
+            level.select(*self.keys, "parent", "box")
+            .join(frontier.withColumn("parent", F.col("node")), [*self.keys, "parent"])
+            .withColumns(moved)
+            .drop("parent", "box")
+            .where(F.col("far").isNotNull() & self._is_promising(F.col("near")))
             .withColumn("sure_within", sure_within)
-            .where(F.col("near") <= F.col("sure_within") + self.tolerance)
-            .drop("sure_within")
+            .where(self._is_promising(F.col("near")))
         )
 
-    def _overlaps_period(self, earliest: Column, latest: Column) -> Column:
-        return (earliest <= F.col(self.period.last)) & (latest >= F.col(self.period.first))
+    def _overshoots(self, side: Callable[[str], Column]) -> list[tuple[Column, Column]]:
+        """Per axis, how far the probe is before a box's low side and beyond its high side."""
+        return [
+            (side(f"{axis}_low") - F.col(axis), F.col(axis) - side(f"{axis}_high"))
+            for axis in self.axes
+        ]
+
+    def _least_distance(self, side: Callable[[str], Column]) -> Column:
+        return _length(F.greatest(*pair, F.lit(0.0)) for pair in self._overshoots(side))
+
+    def _greatest_distance(self, side: Callable[[str], Column]) -> Column:
+        return _length(F.least(*pair) for pair in self._overshoots(side))
+
+    def _is_promising(self, distance: Column) -> Column:
+        return distance <= F.col("sure_within") + self.tolerance
+
+    def _in_period(self, moment: Column) -> Column:
+        return moment.between(F.col(self.period.first), F.col(self.period.last))
+
+
+def _length(parts: Iterable[Column]) -> Column:
+    return F.sqrt(sum(part * part for part in parts))

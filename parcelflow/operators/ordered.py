@@ -1,22 +1,22 @@
 """Window computations along ordered groups, even when one group is too large for a task.
 
-While every group is small these are plain windows. Otherwise the rows are sorted across the
-cluster and cut into slices of bounded size. Each slice is scanned on its own, and what a group
-carries from one slice into the next is worked out from one summary row per group and slice.
+For small groups these are plain windows. The rows of large groups are sorted across the cluster
+and cut into slices of bounded size. Each slice is scanned on its own, and what a group carries
+from one slice into the next is worked out from one summary row per group and slice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from parcelflow.functions.columns import as_column
-from parcelflow.operators.lookup import Lookup, large_groups
+from parcelflow.operators.lookup import Lookup
+from parcelflow.operators.staging import stage
 from parcelflow.settings import group_row_limit
-from parcelflow.sources.storage import materialise, observed
+from parcelflow.sources.storage import materialise
 
 _PLACE = "sorted_place"
 _SLICE = "sorted_slice"
@@ -93,55 +93,71 @@ def row_number() -> Scan:
 class OrderedGroups:
     """Rows grouped by `keys`, in an order that has no ties within a group."""
 
-    table: DataFrame
-    keys: tuple[str, ...]
-    order: tuple[Column, ...]
+    keys: Sequence[str]
+    order: Sequence[Column | str]
+    whole: DataFrame
+    sliced: DataFrame | None = None
 
     @classmethod
     def of(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     ) -> OrderedGroups:
-        limit = group_row_limit(rows.sparkSession)
-        watched, size = observed(rows, {"rows": F.count("*")})
-        rows = materialise(watched)
-        if size.get["rows"] <= limit or large_groups(rows, keys).isEmpty():
-            return cls(rows, tuple(keys), tuple(as_column(column) for column in order))
-        placed = rows.orderBy(*keys, *order).withColumn(_PLACE, F.monotonically_increasing_id())
-        sliced = materialise(placed).withColumn(_SLICE, F.expr(f"{_PLACE} div {limit}"))
-        return cls(sliced, tuple(keys), (F.col(_PLACE),))
+        staged = stage(rows)
+        if staged.fits_one_task():
+            return cls(keys, order, staged.rows)
+        if not keys:
+            return cls(keys, order, staged.rows.limit(0), _cut_into_slices(staged.rows, order))
+        large = Lookup.of(staged.large_groups(keys).select(*keys))
+        if large.staged.row_count == 0:
+            return cls(keys, order, staged.rows)
+        in_small = large.join_unskewed(staged.rows, keys, "left_anti")
+        in_large = large.join_unskewed(staged.rows, keys, "left_semi")
+        return cls(keys, order, in_small, _cut_into_slices(in_large, [*keys, *order]))
 
     @property
     def rows(self) -> DataFrame:
-        return self.table.drop(_PLACE, _SLICE)
+        if self.sliced is None:
+            return self.whole
+        return self.whole.unionByName(self.sliced.drop(_PLACE, _SLICE))
 
     def where(self, condition: Column) -> OrderedGroups:
-        return replace(self, table=self.table.where(condition))
+        sliced = None if self.sliced is None else self.sliced.where(condition)
+        return replace(self, whole=self.whole.where(condition), sliced=sliced)
 
     def split_by(self, *columns: str) -> OrderedGroups:
         return replace(self, keys=(*self.keys, *columns))
 
     def scan(self, **scans: Scan) -> OrderedGroups:
         """Add a column for each scan."""
-        if _SLICE not in self.table.columns:
-            return replace(self, table=self._scan_within(self.table, self.keys, scans))
-
-        table, pieces = materialise(self.table), (*self.keys, _SLICE)
-        slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
-        summaries = table.groupBy(*pieces).agg(
-            *(scan.slice_summary.alias(name) for name, scan in scans.items())
-        )
-        carried = {
-            f"carried_{name}": scan.carried(F.col(name), slices) for name, scan in scans.items()
-        }
-        carries = summaries.withColumns(carried).drop(*scans).dropna("all", subset=list(carried))
-        joined = Lookup.of(carries).join(self._scan_within(table, pieces, scans), pieces)
-        combined = {
-            name: scan.combine(F.col(name), F.col(f"carried_{name}")) for name, scan in scans.items()
-        }
-        return replace(self, table=joined.withColumns(combined).drop(*carried))
-
-    def _scan_within(
-        self, table: DataFrame, parts: Sequence[str], scans: dict[str, Scan]
-    ) -> DataFrame:
-        window = Window.partitionBy(*parts).orderBy(*self.order)
-        return table.withColumns({name: scan.within_slice(window) for name, scan in scans.items()})
+        whole = _scan_within(self.whole, Window.partitionBy(*self.keys).orderBy(*self.order), scans)
+        sliced = None if self.sliced is None else _scan_slices(self.sliced, self.keys, scans)
+        return replace(self, whole=whole, sliced=sliced)
+
+
+def _cut_into_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    placed = rows.orderBy(*order).withColumn(_PLACE, F.monotonically_increasing_id())
+    return placed.withColumn(_SLICE, F.expr(f"{_PLACE} div {group_row_limit(rows.sparkSession)}"))
+
+
+def _scan_within(rows: DataFrame, window: WindowSpec, scans: Mapping[str, Scan]) -> DataFrame:
+    return rows.withColumns({name: scan.within_slice(window) for name, scan in scans.items()})
+
+
+def _scan_slices(rows: DataFrame, keys: Sequence[str], scans: Mapping[str, Scan]) -> DataFrame:
+    # The rows are read twice, and both readings must see the same slices.
+    rows, pieces = materialise(rows), (*keys, _SLICE)
+    slices = Window.partitionBy(*keys).orderBy(_SLICE)
+    carried, combined = {}, {}
+    for name, scan in scans.items():
+        carried[f"carried_{name}"] = scan.carried(F.col(name), slices)
+        combined[name] = scan.combine(F.col(name), F.col(f"carried_{name}"))
+    carries = (
+        rows.groupBy(*pieces)
+        .agg(*(scan.slice_summary.alias(name) for name, scan in scans.items()))
+        .withColumns(carried)
+        .drop(*scans)
+        .dropna("all", subset=list(carried))
+    )
+    scanned = _scan_within(rows, Window.partitionBy(*pieces).orderBy(_PLACE), scans)
+    joined = Lookup.of(carries).join_unskewed(scanned, pieces, "left")
+    return joined.withColumns(combined).drop(*carried)

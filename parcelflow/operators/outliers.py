@@ -17,6 +17,7 @@ from parcelflow.functions.columns import as_column, flag
 from parcelflow.operators.quality import invalid_reason
 from parcelflow.operators.quantiles import Quantile, summarise
 from parcelflow.operators.records import number_in
+from parcelflow.operators.staging import Staged
 
 # How many interquartile ranges beyond a quartile a value may lie.
 REACH = 1.5
@@ -85,13 +86,13 @@ def bounds_from(summary: Row, columns: Sequence[str], reach: float = REACH) -> d
 
 
 def iqr_bounds(
-    numbers: DataFrame, columns: Sequence[str] = KEY_MEASURES, reach: float = REACH
+    numbers: DataFrame | Staged, columns: Sequence[str] = KEY_MEASURES, reach: float = REACH
 ) -> dict[str, Bounds]:
     """The bounds of each numeric column, from the exact quartiles of all its values.
 
     They come back as plain numbers, so applying them is a projection and needs no join.
     """
-    summary = summarise(numbers.select(*columns), [], quartiles(columns)).first()
+    summary = summarise(numbers, [], quartiles(columns)).first()
     return bounds_from(summary, columns, reach)
 
 

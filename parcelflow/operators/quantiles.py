@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelflow.functions.arithmetic import nan_to_null
-from parcelflow.operators.lookup import Lookup, large_groups
+from parcelflow.operators.lookup import Lookup
+from parcelflow.operators.staging import Staged, as_staged
 from parcelflow.settings import group_row_limit
-from parcelflow.sources.storage import materialise
 
 _BUCKETS_PER_DOUBLING = 256
 _BUCKETS_PER_SPLIT = 4096
@@ -46,16 +46,17 @@ def medians(*columns: str) -> dict[str, Quantile]:
     return {f"median_{column}": median(column) for column in columns}
 
 
-def summarise(rows: DataFrame, keys: Sequence[str], measures: Measures) -> DataFrame:
+def summarise(rows: DataFrame | Staged, keys: Sequence[str], measures: Measures) -> DataFrame:
     """Group by `keys` and compute the measures, each an aggregate expression or a `Quantile`.
 
-    Null keys form groups, and without keys there is exactly one row. `rows` is read more than
-    once and may be stored, so it should hold only the columns that are needed.
+    Null keys form groups, and without keys there is exactly one row. The rows are staged first,
+    so they should hold only the columns that are needed.
     """
-    if large_groups(rows, keys).isEmpty():
-        return _summarise_by_sorting(rows, keys, measures, sortable=F.lit(True))
+    staged = as_staged(rows)
+    numbered = _number_large_groups(staged, keys)
+    if numbered is None:
+        return _summarise_by_sorting(staged.rows, keys, measures, sortable=F.lit(True))
 
-    numbered = _number_large_groups(materialise(rows), keys)
     is_large = F.col("large_group").isNotNull()
     quantiles = _quantiles_among(measures)
     located = _locate_quantiles(numbered.where(is_large), quantiles)
@@ -94,13 +95,15 @@ def _summarise_by_sorting(
     return rows.groupBy(*keys).agg(*aggregates).withColumns(picked).select(*keys, *measures)
 
 
-def _number_large_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add `large_group`, which identifies a large group and is null in the others."""
+def _number_large_groups(staged: Staged, keys: Sequence[str]) -> DataFrame | None:
+    """Add `large_group`, which is null in the small groups. None if all groups are small."""
+    if staged.fits_one_task():
+        return None
     if not keys:
-        return rows.withColumn("large_group", F.lit(0))
-    large = large_groups(rows, keys)
-    numbers = large.select(*keys, F.monotonically_increasing_id().alias("large_group"))
-    return Lookup.of(numbers).join(rows, keys)
+        return staged.rows.withColumn("large_group", F.lit(0))
+    large = staged.large_groups(keys).withColumn("large_group", F.monotonically_increasing_id())
+    numbers = Lookup.of(large.drop("group_rows"))
+    return numbers.join(staged, keys) if numbers.staged.row_count else None
 
 
 def _locate_quantiles(rows: DataFrame, quantiles: Mapping[str, Quantile]) -> DataFrame:
@@ -145,10 +148,9 @@ def _values_at_ranks(values: DataFrame, fractions: Sequence[float]) -> DataFrame
     part = F.when(small, value).otherwise(F.rint((value - low) / (high - low) * _BUCKETS_PER_SPLIT))
     settled = []
     while True:
-        stored = Lookup.of(brackets)
+        stored = Lookup.of(brackets, still_large=F.count_if((low < high) & ~small))
         settled.append(stored.table.where(low == high))
-        unsettled = stored.part(low < high, *stored.table.columns)
-        inside = unsettled.join(values, series, "inner", value.between(low, high))
+        inside = stored.where(low < high).join(values, series, "inner", value.between(low, high))
         inside = inside.withColumnRenamed("below", "skipped")
         brackets = (
             _histogram(inside, [*series, "total", "rank", "skipped"], [part])
@@ -156,7 +158,7 @@ def _values_at_ranks(values: DataFrame, fractions: Sequence[float]) -> DataFrame
             .drop("skipped")
             .where(holds_rank)
         )
-        if unsettled.table.where(~small).isEmpty():
+        if not stored.staged.figures["still_large"]:
             return reduce(DataFrame.unionByName, settled, brackets)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from parcelflow.feeds import DATE_COLUMNS, NUMBER_COLUMNS, RESIDENTIAL, SECOND_COPY_SUFFIX
+from parcelflow.functions.columns import evaluated_once
 from parcelflow.functions.parsing import read_number, read_timestamp
 from parcelflow.functions.text import empty_to_null, folded
 
@@ -51,13 +52,12 @@ def coerce_dates(
 
 def typed(rows: DataFrame, *columns: str) -> DataFrame:
     """Select columns, reading those that hold numbers and dates as such."""
-
-    def read(column: str) -> Column | str:
-        if column in NUMBER_COLUMNS:
-            return number_in(rows, column).alias(column)
-        return timestamp_in(rows, column).alias(column) if column in DATE_COLUMNS else column
-
-    return rows.select(*map(read, columns))
+    numbers = {name: number_in(rows, name) for name in columns if name in NUMBER_COLUMNS}
+    dates = {name: timestamp_in(rows, name) for name in columns if name in DATE_COLUMNS}
+    read = numbers | dates
+    if read:
+        rows = rows.select(*(name for name in columns if name not in read), evaluated_once(read))
+    return rows.select(*columns)
 
 
 def second_copies(rows: DataFrame) -> dict[str, str]:

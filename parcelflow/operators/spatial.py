@@ -18,13 +18,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelflow.functions.arithmetic import clamp
+from parcelflow.functions.columns import evaluated_once
 from parcelflow.functions.geometry import Point, is_readable, make_point
 from parcelflow.operators.lookup import Lookup
-from parcelflow.sources.storage import materialise, observed
+from parcelflow.operators.staging import stage
+from parcelflow.settings import broadcast_byte_limit
 
 # Cell numbers stop here, so that absurd coordinates share the outermost cells.
 _LAST_CELL = 2**30
 _SMALLEST_CELL_SIZE = 1e-6
+_BYTES_PER_CELL = 128
 _EDGE = ("x1", "y1", "x2", "y2")
 
 
@@ -65,19 +68,21 @@ class ShapeIndex:
     cell_size: float
 
     @classmethod
-    def of(cls, shapes: DataFrame, cell_size: float | None = None) -> ShapeIndex:
+    def of(cls, shapes: DataFrame, points: int = 0, cell_size: float | None = None) -> ShapeIndex:
         """Index the column `shape`. The other columns identify a shape and are joined to points.
 
-        The cell size affects only speed. By default there is about one cell per four vertices.
+        The cell size affects only speed. A finer grid takes longer to build and less time per
+        point, so by default it follows from roughly how many `points` there will be.
         """
         labels = [name for name in shapes.columns if name != "shape"]
-        figures = {"area": F.sum(_box_area(F.col("ring"))), "vertices": F.sum(F.size("ring"))}
-        rings, layer = observed(shape_rings(shapes), figures)
-        rings = materialise(rings)
+        ring = F.col("ring")
+        rings = stage(shape_rings(shapes), area=F.sum(_box_area(ring)), edges=F.sum(F.size(ring)))
         if cell_size is None:
-            area_per_vertex = (layer.get["area"] or 1.0) / (layer.get["vertices"] or 1)
-            cell_size = max(2 * math.sqrt(area_per_vertex), _SMALLEST_CELL_SIZE)
-        return cls(Lookup.of(_index_cells(rings, labels, cell_size)), cell_size)
+            area, edges = rings.figures["area"] or 1.0, rings.figures["edges"] or 1
+            broadcastable = broadcast_byte_limit(shapes.sparkSession) / _BYTES_PER_CELL
+            cells = max(edges / 4, min(math.sqrt(points * edges), broadcastable))
+            cell_size = max(math.sqrt(area / cells), _SMALLEST_CELL_SIZE)
+        return cls(Lookup.of(_index_cells(rings.rows, labels, cell_size)), cell_size)
 
     def join(self, rows: DataFrame, point: Point, how: str = "left") -> DataFrame:
         """Pair each row with every shape that strictly contains its point.
@@ -86,7 +91,7 @@ class ShapeIndex:
         """
         at = make_point("point_x", "point_y")
         cell = _cell_id(_cell_no(at.x, self.cell_size), _cell_no(at.y, self.cell_size))
-        located = rows.withColumns({"point_x": point.x, "point_y": point.y})
+        located = rows.select("*", evaluated_once({"point_x": point.x, "point_y": point.y}))
         joined = self.cells.join(
             located.withColumn("cell", cell), ["cell"], how, _contains(F.col("rings"), at)
         )
@@ -112,13 +117,17 @@ def _cell_id(column_no: Column, row_no: Column) -> Column:
 
 
 def _index_cells(rings: DataFrame, labels: Sequence[str], cell_size: float) -> DataFrame:
-    """One row per shape and `cell`, with the `rings` that cross or surround the cell."""
+    """One row per shape and `cell`, with the `rings` that cross or surround the cell.
+
+    A ring is marked with its polygon's number from 1, negated for a hole. A cell that lies wholly
+    inside the shape needs no test, and has null for its rings.
+    """
     x1, y1, x2, y2 = map(F.col, _EDGE)
     column_no, row_no = F.col("column_no"), F.col("row_no")
     west, east = _cell_no(F.least(x1, x2), cell_size), _cell_no(F.greatest(x1, x2), cell_size)
     south, north = _cell_no(y1, cell_size), _cell_no(y2, cell_size)
     leaves_column = column_no < east
-    chain_end_y = F.when(~leaves_column, -math.inf).when(x1 > x2, y1).otherwise(y2)
+    chain_end_y = F.when(leaves_column, F.when(x1 > x2, y1).otherwise(y2))
 
     strip = [*labels, "column_no", "polygon_no", "ring_no"]
     crossed = (
@@ -128,7 +137,8 @@ def _index_cells(rings: DataFrame, labels: Sequence[str], cell_size: float) -> D
         .withColumn("row_no", F.explode(F.sequence(south, north)))
         .groupBy(*strip, "row_no")
         .agg(
-            F.collect_list(F.struct(*_EDGE, chain_end_y.alias("chain_end_y"))).alias("edges"),
+            F.collect_list(F.struct(*_EDGE)).alias("edges"),
+            F.collect_list(chain_end_y).alias("chain_ends"),
             F.count_if(leaves_column & (row_no == south)).alias("exits"),
         )
     )
@@ -145,14 +155,15 @@ def _index_cells(rings: DataFrame, labels: Sequence[str], cell_size: float) -> D
 
     is_crossed = F.col("covered_row") == row_no
     ring = F.struct(
-        "polygon_no",
-        (F.col("ring_no") > 0).alias("is_hole"),
+        ((F.col("polygon_no") + 1) * F.when(F.col("ring_no") == 0, 1).otherwise(-1)).alias("mark"),
         (~is_crossed | F.col("odd_above")).alias("odd_above"),
         F.when(is_crossed, F.col("edges")).otherwise(F.array()).alias("edges"),
+        F.when(is_crossed, F.col("chain_ends")).otherwise(F.array()).alias("chain_ends"),
     )
+    needs_test = F.bool_or(is_crossed | (F.col("ring_no") > 0))
     return (
         covered.groupBy(*labels, "column_no", "covered_row")
-        .agg(F.collect_list(ring).alias("rings"))
+        .agg(F.when(needs_test, F.collect_list(ring)).alias("rings"))
         .select(_cell_id(column_no, F.col("covered_row")).alias("cell"), *labels, "rings")
     )
 
@@ -160,26 +171,23 @@ def _index_cells(rings: DataFrame, labels: Sequence[str], cell_size: float) -> D
 def _contains(rings: Column, point: Point) -> Column:
     """Whether the point is inside an outline, outside that outline's holes and on no edge."""
 
-    def side(edge: Column) -> Column:
-        """Positive west of the edge, zero on its line."""
-        return (edge.x2 - edge.x1) * (point.y - edge.y1) - (edge.y2 - edge.y1) * (point.x - edge.x1)
-
-    def flips(edge: Column) -> Column:
-        crosses_ray = (edge.y1 <= point.y) & (point.y < edge.y2) & (side(edge) > 0)
-        return crosses_ray != (edge.chain_end_y > point.y)
-
-    def touches(edge: Column) -> Column:
-        beside = point.x.between(F.least(edge.x1, edge.x2), F.greatest(edge.x1, edge.x2))
-        return point.y.between(edge.y1, edge.y2) & beside & (side(edge) == 0)
-
-    def encloses(ring: Column) -> Column:
-        return F.aggregate(ring.edges, ring.odd_above, lambda odd, edge: odd != flips(edge))
-
-    def fills(outline: Column) -> Column:
-        in_hole = F.exists(
-            rings,
-            lambda ring: ring.is_hole & (ring.polygon_no == outline.polygon_no) & encloses(ring),
+    def cross_edge(odd: Column, edge: Column) -> Column:
+        """Flip the parity if the ray crosses the edge. On the edge it becomes null for good."""
+        x1, y1, x2, y2 = (edge[name] for name in _EDGE)
+        westward = (x2 - x1) * (point.y - y1) - (y2 - y1) * (point.x - x1)
+        touches = point.x.between(F.least(x1, x2), F.greatest(x1, x2)) & (westward == 0)
+        crosses = (point.y < y2) & (westward > 0)
+        return F.when((point.y < y1) | (point.y > y2), odd).when(~touches, odd != crosses)
+
+    def note_if_enclosing(marks: Column, ring: Column) -> Column:
+        beyond_cell = F.aggregate(
+            ring["chain_ends"], ring["odd_above"], lambda odd, end: odd != (end > point.y)
         )
-        return ~outline.is_hole & encloses(outline) & ~in_hole
+        odd = F.aggregate(ring["edges"], beyond_cell, cross_edge)
+        return F.concat(marks, F.array_repeat(ring["mark"], odd.cast("int")))
+
+    def fills_a_polygon(marks: Column) -> Column:
+        return F.exists(marks, lambda mark: (mark > 0) & ~F.array_contains(marks, -mark))
 
-    return F.exists(rings, fills) & ~F.exists(rings, lambda ring: F.exists(ring.edges, touches))
+    no_marks = F.array().cast("array<int>")
+    return rings.isNull() | F.aggregate(rings, no_marks, note_if_enclosing, fills_a_polygon)

@@ -19,14 +19,16 @@ from parcelflow.sources.tables import read_full_width
 def repeated_listing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find listing keys with several rows, telling plain copies from changed versions.
 
-    Rows are compared by a SHA-256 digest of their fields, so the fields are not shuffled.
+    Rows are compared by a 128-bit digest of their fields, so the fields are not shuffled.
     """
 
     def digests(feed: Feed) -> DataFrame:
         rows = read_full_width(spark, data_dir, feed.table).dropna(subset="listing_key")
-        fields = ", ".join(quoted(name) for name in rows.columns if name not in LOAD_COLUMNS)
-        digest = F.unhex(F.sha2(F.to_json(F.expr(f"array({fields})")), 256))
-        return rows.select("listing_key", *PULL_ORDER, digest.alias("digest"))
+        # The hash skips nulls, so each field is followed by whether it is null.
+        names = (quoted(name) for name in rows.columns if name not in LOAD_COLUMNS)
+        fields = ", ".join(f"{name}, {name} IS NULL" for name in names)
+        halves = (f"xxhash64({half}, {fields}) AS digest_{half}" for half in (1, 2))
+        return rows.selectExpr("listing_key", *PULL_ORDER, *halves)
 
     newest = F.max(F.struct(*PULL_ORDER))
     return (
@@ -34,7 +36,7 @@ def repeated_listing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("dataset", "listing_key")
         .agg(
             F.count("*").alias("row_count"),
-            F.count_distinct("digest").alias("distinct_versions"),
+            F.count_distinct("digest_1", "digest_2").alias("distinct_versions"),
             F.min("loaded_at").alias("first_loaded_at"),
             newest["loaded_at"].alias("last_loaded_at"),
             newest["row_id"].alias("latest_row_id"),

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from parcelflow.feeds import SOLD
 from parcelflow.functions.text import composed, folded
 from parcelflow.jobs import job
-from parcelflow.operators.lookup import Lookup
+from parcelflow.operators.lookup import with_group_totals
+from parcelflow.operators.staging import stage
 from parcelflow.plans import inputs
-from parcelflow.sources.storage import materialise
 
 # An agent is told apart by name and office together.
 AGENT = ("list_agent_full_name", "list_office_name")
@@ -43,7 +43,7 @@ def office_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     is_listing_side = F.col("side") == 0
     holds_both = F.col("list_office_name") == F.col("buyer_office_name")
-    offices = materialise(
+    offices = (
         inputs.sales(spark, data_dir, "county_or_parish", *_OFFICES)
         .select("*", F.posexplode(F.array(*_OFFICES)).alias("side", "office_name"))
         .dropna(subset=["county_or_parish", "office_name"])
@@ -55,13 +55,12 @@ def office_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     sides = F.col("list_sides") + F.col("buyer_sides")
-    counties = offices.groupBy("county_or_parish").agg(
-        F.sum(sides).alias("county_sides"),
-        (F.sum(F.pow(sides, 2)) / F.pow(F.sum(sides), 2)).alias("county_concentration"),
+    totals = {"all_sides": F.sum(sides), "squared_sides": F.sum(F.pow(sides, 2))}
+    return with_group_totals(offices, ["county_or_parish"], **totals).rows.select(
+        *offices.columns,
+        (sides / F.col("all_sides")).alias("side_share"),
+        (F.col("squared_sides") / F.pow("all_sides", 2)).alias("county_concentration"),
     )
-    share = (sides / F.col("county_sides")).alias("side_share")
-    shared = Lookup.of(counties).join(offices, ["county_or_parish"])
-    return shared.select(*offices.columns, share, "county_concentration")
 
 
 @job
@@ -71,21 +70,17 @@ def office_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     The standard is the spelling that is mentioned most.
     """
     names = F.explode(F.array(*_OFFICES)).alias("office_name")
-    spellings = materialise(
+    spellings = stage(
         inputs.per_dataset(lambda feed: inputs.records(spark, data_dir, feed).select(names))
         .dropna()
         .groupBy("office_name")
         .agg(F.count("*").alias("mentions"))
         .withColumn("office", folded(composed("office_name")))
-    ).dropna()
-    most_mentioned = F.min_by("office_name", F.struct(-F.col("mentions"), "office_name"))
-    offices = (
-        spellings.groupBy("office")
-        .agg(
-            most_mentioned.alias("standard_name"),
-            F.sum("mentions").alias("group_mentions"),
-            F.count("*").alias("spellings"),
-        )
-        .where("spellings > 1")
     )
-    return Lookup.of(offices).join(spellings, ["office"], "inner").drop("office", "spellings")
+    grouped = with_group_totals(
+        spellings.where(F.col("office").isNotNull()),
+        ["office"],
+        standard_name=F.min_by("office_name", F.struct(-F.col("mentions"), "office_name")),
+        group_mentions=F.sum("mentions"),
+    )
+    return grouped.rows.where("mentions < group_mentions").drop("office")

@@ -189,9 +189,10 @@ def file_column_layouts(
     """Show in which months each column was delivered, and in how many records it is filled."""
     delivery = open_delivery(spark, data_dir)
     files = chosen_files(delivery, MonthRange(first_month, last_month), file_prefix)
+    # An inner explode would add a filter on the array's size, which parses every line again.
     by_place = (
         delivery.cells(files)
-        .select("file_id", F.posexplode("cells").alias("place", "cell"))
+        .select("file_id", F.posexplode_outer("cells").alias("place", "cell"))
         .groupBy("file_id", "place")
         .agg(F.count("cell").alias("filled"), F.count_if(F.col("place") == 0).alias("records"))
     )

@@ -36,6 +36,7 @@ def _nearest_sales(
 ) -> DataFrame:
     """Each search's `nearest` sales, as an array ordered by distance and then key."""
     space, reach = earth_centred_m(make_point()), radius_m + _MARGIN_M
+    block_size = 4 * reach
 
     # Sales of one place and day tie on distance, so only those with the least keys can ever rank.
     tied = Window.partitionBy(*_PLACE, "closed_day").orderBy("sale_key")
@@ -47,8 +48,8 @@ def _nearest_sales(
     for axis, coordinate in space.items():
         block, own = f"block_{axis}", F.col(axis)
         box = {f"{axis}_low": coordinate, f"{axis}_high": coordinate}
-        items = items.withColumns({**box, block: F.floor(coordinate / (2 * reach))})
-        probes = probes.withColumn(block, _blocks_covering(own - reach, own + reach, 2 * reach))
+        items = items.withColumns({**box, block: F.floor(coordinate / block_size)})
+        probes = probes.withColumn(block, _blocks_covering(own - reach, own + reach, block_size))
 
     search = NearestSearch(
         axes=list(space),

@@ -18,6 +18,7 @@ from parcelflow.sources.feed_pages import (
     UNREADABLE,
     feed_entries,
     has_next_link,
+    may_mention,
     open_pages,
     with_fields,
     with_file_month,
@@ -43,8 +44,9 @@ def monthly_records(
     Pages that were stored twice are merged only after the month filter, when little is left.
     """
     problem = F.col("problem")
+    wanted = may_mention(months[0]) if len(months) == 1 else True
     entries = (
-        with_file_month(feed_entries(pages, feed), feed)
+        with_file_month(feed_entries(pages, feed, wanted), feed)
         .where(F.col("file_month").isin(*months) | problem.isNotNull())
         .distinct()
     )

@@ -40,14 +40,15 @@ def add_features(
     With `by_key`, districts are joined back through the listing key, as `districts_by_key` does.
     """
     attach = districts_by_key if by_key else districts_by_row
-    featured = attach(with_market_metrics(sales), ShapeIndex.of(select_districts(layer)))
+    located = sales.where(has_coordinates(position_in(sales))).count()
+    featured = attach(with_market_metrics(sales), ShapeIndex.of(select_districts(layer), located))
     featured, seen = observed(
         featured, {"rows": F.count("*"), "rows_with_district": F.count("school_district_name")}
     )
     written = output.write("sold_with_metrics", featured)
     output.report("sold_with_metrics", {
         **layer_counts(layer),
-        "rows_with_coordinates": sales.where(has_coordinates(position_in(sales))).count(),
+        "rows_with_coordinates": located,
         **seen.get,
         "preview": preview(written, *METRICS),
         **_report_segments(written, output),

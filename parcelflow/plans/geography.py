@@ -80,13 +80,13 @@ def fill_missing_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     pulls = inputs.per_dataset(lambda feed: typed(inputs.records(spark, data_dir, feed), *columns))
     donors = _at_home_and_postal_code(with_home(pulls.where(plausible).drop("dataset")))
     measures = {**{name: median(name) for name in position}, "donor_count": F.count("*")}
-    centres = summarise(materialise(wanted.join(donors, HOME, "left_semi")), HOME, measures)
+    centres = summarise(wanted.join(donors, HOME, "left_semi"), HOME, measures)
     is_home = F.col("address").isNotNull()
     source = F.when(is_home, "address").otherwise("postal_code").alias("filled_from")
     fills = Lookup.of(centres.select(*HOME, F.struct(source, *measures).alias("fill")))
 
-    by_home = fills.part(is_home, *HOME, "fill").join(lacking, HOME)
-    by_either = fills.part(~is_home, "postal_code", "fill").join(
+    by_home = fills.where(is_home).join(lacking, HOME)
+    by_either = fills.where(~is_home).select("postal_code", "fill").join(
         by_home.withColumnRenamed("fill", "home_fill"), ["postal_code"]
     )
     return (

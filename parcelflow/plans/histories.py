@@ -12,7 +12,7 @@ from parcelflow.functions.dates import day_of
 from parcelflow.functions.geometry import is_plausible, make_point
 from parcelflow.jobs import job
 from parcelflow.operators.components import connected_components
-from parcelflow.operators.lookup import Lookup
+from parcelflow.operators.lookup import Lookup, with_group_totals
 from parcelflow.operators.ordered import (
     OrderedGroups,
     following,
@@ -22,8 +22,8 @@ from parcelflow.operators.ordered import (
     running_sum,
 )
 from parcelflow.operators.records import HOME, PULL_ORDER, latest, typed, with_home
+from parcelflow.operators.staging import stage
 from parcelflow.plans import inputs
-from parcelflow.sources.storage import materialise
 
 
 @job
@@ -52,7 +52,7 @@ def listing_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def relisting_spells(spark: SparkSession, data_dir: str, *, gap_days: int = 90) -> DataFrame:
-    """Chain the listings of a home that was withdrawn and soon offered again, and add their days."""
+    """Chain the listings of a home that was withdrawn and soon offered again, adding up days."""
     listings = inputs.current(
         spark, data_dir, LISTINGS, "postal_code", "unparsed_address", "mls_status",
         "listing_contract_date", "contract_status_change_date", "days_on_market",
@@ -115,26 +115,32 @@ def group_into_homes(records: DataFrame) -> DataFrame:
     The keys that share an address or position are each linked to the least of them, not to one
     another, so the links grow no faster than the rows.
     """
-    has_home = F.col("postal_code").isNotNull() & F.col("address").isNotNull()
-    marks = F.array(
-        F.when(has_home, F.to_json(F.array(*HOME))),
-        F.when(is_plausible(make_point()), F.to_json(F.array("longitude", "latitude"))),
+    position = ("longitude", "latitude")
+    mark = (*HOME, *position)
+    by_home = F.when(F.col("postal_code").isNotNull() & F.col("address").isNotNull(), True)
+    by_position = F.when(is_plausible(make_point()), False)
+    # A mark is an address or a position. The other one's columns are null, or all are if the row
+    # has neither.
+    one_kind = {name: F.when(F.col("by_home") == (name in HOME), F.col(name)) for name in mark}
+    marked = stage(
+        with_home(records)
+        .withColumn("by_home", F.explode(F.array(by_home, by_position)))
+        .withColumns(one_kind)
+        .select("listing_key", "by_home", *mark)
     )
-    marked = with_home(records).select("listing_key", F.explode(marks).alias("mark"))
-    marked = materialise(marked.dropna().distinct())
     shared = (
-        marked.groupBy("mark")
-        .agg(F.min("listing_key").alias("least_key"), F.count("*").alias("keys"))
-        .where("keys > 1")
+        marked.rows.dropna(subset="by_home")
+        .groupBy(*mark)
+        .agg(F.min("listing_key").alias("least_key"), F.max("listing_key").alias("greatest_key"))
+        .where("least_key < greatest_key")
     )
-    linked = Lookup.of(shared.drop("keys")).join(marked, ["mark"], "inner")
+    linked = Lookup.of(shared.drop("greatest_key")).join(marked, mark, "inner")
 
-    members = materialise(connected_components(linked.select("listing_key", "least_key")))
-    homes = members.groupBy("component").agg(
-        F.min("node").alias("home_key"), F.count("*").alias("home_listings")
-    )
-    housed = Lookup.of(homes).join(members, ["component"]).withColumnRenamed("node", "listing_key")
-    return records.select("listing_key").distinct().join(housed, "listing_key", "left").select(
+    members = connected_components(linked.select("listing_key", "least_key"))
+    totals = {"home_key": F.min("node"), "home_listings": F.count("*")}
+    housed = with_group_totals(members, ["component"], **totals).rows
+    housed = housed.withColumnRenamed("node", "listing_key")
+    return marked.rows.select("listing_key").distinct().join(housed, "listing_key", "left").select(
         "listing_key",
         F.coalesce("home_key", "listing_key").alias("home_key"),
         F.coalesce("home_listings", F.lit(1)).alias("home_listings"),

@@ -61,5 +61,11 @@ def district_layer(spark: SparkSession, data_dir: str, path: str | None = None)
     return read_districts(spark, path or table_path(data_dir, "school_districts"))
 
 
+def index_for(shapes: DataFrame, data_dir: str, feed: Feed) -> ShapeIndex:
+    """Index shapes on a grid that suits the number of the feed's records."""
+    return ShapeIndex.of(shapes, points=records(shapes.sparkSession, data_dir, feed).count())
+
+
 def unified_districts(spark: SparkSession, data_dir: str) -> ShapeIndex:
-    return ShapeIndex.of(select_districts(district_layer(spark, data_dir)))
+    """The unified school districts, ready for the sales to be joined to them."""
+    return index_for(select_districts(district_layer(spark, data_dir)), data_dir, SOLD)

@@ -9,6 +9,7 @@ from parcelflow.feeds import LISTINGS, SOLD
 from parcelflow.functions.parsing import read_number
 from parcelflow.jobs import job
 from parcelflow.months import LAST_MONTH, MonthRange
+from parcelflow.operators.lookup import Lookup
 from parcelflow.operators.records import PULL_ORDER, filter_property_type, latest, typed
 from parcelflow.plans import inputs
 from parcelflow.plans.extraction import monthly_records
@@ -51,7 +52,7 @@ def refresh_sold_month(
     )
 
 
-def merge_listing_pages(table: SnapshotTable, pages: DataFrame, output: OutputFolder) -> DataFrame:
+def merge_listing_pages(table: SnapshotTable, pages: DataFrame, output: OutputFolder) -> Lookup:
     """Merge the latest fetched version of each listing into the table, if it is the newer one.
 
     Returns the `listing_key` and `outcome` of the rows that changed.
@@ -77,7 +78,8 @@ def merge_listing_pages(table: SnapshotTable, pages: DataFrame, output: OutputFo
     )
     changes = storage.materialise(changes)
 
-    untouched = stored.join(changes.select("listing_key"), "listing_key", "left_anti")
+    outcomes = Lookup.of(changes.select("listing_key", "outcome"))
+    untouched = outcomes.join_unskewed(stored, ["listing_key"], "left_anti")
     newer = with_fields(changes.selectExpr("fetched_at AS as_of", "record"), LISTINGS.fields)
     table.publish(untouched.unionByName(newer.drop("record")).select(*stored.columns))
     output.report("listings_current", {
@@ -85,7 +87,7 @@ def merge_listing_pages(table: SnapshotTable, pages: DataFrame, output: OutputFo
         "kept": table.read().count() - sum(changed.get.values()),
         "records_without_key": pulled.get["keyless"],
     })
-    return changes.select("listing_key", "outcome")
+    return outcomes
 
 
 @job
@@ -104,8 +106,9 @@ def upsert_listings_from_feed(
         newest = latest(pulls.select(*LISTINGS.columns, *PULL_ORDER))
         table.publish(newest.drop("row_id").withColumnRenamed("loaded_at", "as_of"))
 
-    changes = merge_listing_pages(table, read_table(spark, data_dir, "feed_pages"), output)
-    merged = table.read().join(changes, "listing_key", "left").fillna({"outcome": "kept"})
+    outcomes = merge_listing_pages(table, read_table(spark, data_dir, "feed_pages"), output)
+    merged = outcomes.join_unskewed(table.read(), ["listing_key"], "left")
+    merged = merged.fillna({"outcome": "kept"})
     return typed(
         merged, "listing_key", "outcome", "as_of", "mls_status", "property_type", "list_price",
         "close_price", "listing_contract_date",

@@ -28,9 +28,10 @@ from parcelflow.operators.profiling import tabulate
 from parcelflow.operators.quality import flag_totals, invalid_reason
 from parcelflow.operators.quantiles import Quantile, median, medians, summarise
 from parcelflow.operators.records import has_property_type, typed
+from parcelflow.operators.staging import stage
 from parcelflow.plans import inputs
 from parcelflow.sources.output import OutputFolder, funnel
-from parcelflow.sources.storage import materialise, observed, small_table
+from parcelflow.sources.storage import observed, small_table
 
 OUTLIER_FLAGS = ("invalid_flag", *map(outlier_flag, KEY_MEASURES), "any_outlier_flag")
 
@@ -76,7 +77,7 @@ def remove_sold_outliers(
 @job
 def outlier_summary(spark: SparkSession, data_dir: str, *, reach: float = REACH) -> DataFrame:
     """Give the outlier bounds of price, area and days on market, and the sales outside them."""
-    numbers = inputs.sales(spark, data_dir, *KEY_MEASURES)
+    numbers = stage(inputs.sales(spark, data_dir, *KEY_MEASURES))
     figures = {}
     for column, bounds in iqr_bounds(numbers, reach=reach).items():
         flagged = F.count_if(bounds.exclude(column))
@@ -85,16 +86,17 @@ def outlier_summary(spark: SparkSession, data_dir: str, *, reach: float = REACH)
             "flagged_rows": flagged,
             "flagged_pct": percent(flagged, F.count("*")),
         }
-    return tabulate(numbers, "field_name", figures)
+    return tabulate(numbers.rows, "field_name", figures)
 
 
 @job
 def median_shift(spark: SparkSession, data_dir: str, *, reach: float = REACH) -> DataFrame:
     """Show how far the medians move when invalid and outlying sales are removed."""
-    numbers = inputs.sales(spark, data_dir, *KEY_MEASURES)
+    numbers = stage(inputs.sales(spark, data_dir, *KEY_MEASURES))
     kept = is_clean(iqr_bounds(numbers, reach=reach))
     if_kept = {f"clean_{column}": F.when(kept, F.col(column)) for column in KEY_MEASURES}
-    summary = summarise(numbers.withColumns(if_kept), [], medians(*KEY_MEASURES, *if_kept))
+    both = numbers.narrowed(lambda rows: rows.withColumns(if_kept))
+    summary = summarise(both, [], medians(*KEY_MEASURES, *if_kept))
     lines = [
         F.struct(
             F.lit(column).alias("field_name"),
@@ -110,7 +112,7 @@ def median_shift(spark: SparkSession, data_dir: str, *, reach: float = REACH) ->
 @job
 def sold_row_funnel(spark: SparkSession, data_dir: str, *, reach: float = REACH) -> DataFrame:
     """Account for every sold row through the three filters between the raw and clean tables."""
-    numbers = typed(inputs.records(spark, data_dir, SOLD), "property_type", *KEY_MEASURES)
+    numbers = stage(typed(inputs.records(spark, data_dir, SOLD), "property_type", *KEY_MEASURES))
     residential = has_property_type()
     bounds = iqr_bounds(numbers.where(residential), reach=reach)
     survivors = {
@@ -129,7 +131,7 @@ def sold_row_funnel(spark: SparkSession, data_dir: str, *, reach: float = REACH)
             "removed_pct": percent(rows_in - rows_out, rows_in),
         }
         rows_in = rows_out
-    return tabulate(numbers, "stage", figures).select(
+    return tabulate(numbers.rows, "stage", figures).select(
         "stage_no", "stage", "rows_in", "rows_out", "rows_removed", "removed_pct"
     )
 
@@ -138,10 +140,10 @@ def sold_row_funnel(spark: SparkSession, data_dir: str, *, reach: float = REACH)
 def local_outlier_flags(spark: SparkSession, data_dir: str, *, reach: float = REACH) -> DataFrame:
     """Test each sale price against the bounds of its own county and subtype, and of the market."""
     peers = ["county_or_parish", "property_sub_type"]
-    sales = inputs.sales(spark, data_dir, "row_id", *peers, "close_price")
+    sales = stage(inputs.sales(spark, data_dir, "row_id", *peers, "close_price"))
     market = iqr_bounds(sales, ["close_price"], reach)["close_price"]
     measures = {"q1": Quantile("close_price", 0.25), "q3": Quantile("close_price", 0.75)}
-    local = summarise(sales.drop("row_id").dropna(subset=peers), peers, measures)
+    local = summarise(sales.narrowed(lambda rows: rows.dropna(subset=peers)), peers, measures)
     local = local.withColumns(bound_columns(reach=reach)).drop(*measures)
     return Lookup.of(local).join(sales, peers).select(
         "row_id",
@@ -156,7 +158,7 @@ def local_outlier_flags(spark: SparkSession, data_dir: str, *, reach: float = RE
 @job
 def repeated_outlier_trim(spark: SparkSession, data_dir: str, *, reach: float = REACH) -> DataFrame:
     """Remove outliers again and again until none is left, to show how stable one pass is."""
-    numbers = materialise(inputs.sales(spark, data_dir, *KEY_MEASURES))
+    numbers = stage(inputs.sales(spark, data_dir, *KEY_MEASURES))
     measures = {"rows": F.count("*"), **quartiles(KEY_MEASURES)}
     summary = summarise(numbers, [], measures).first()
     tightest, passes = bounds_from(summary, KEY_MEASURES, reach), []

@@ -31,7 +31,7 @@ from parcelflow.operators.metrics import SEGMENT_NUMBERS, segment_summary
 from parcelflow.operators.nearest import NearestSearch
 from parcelflow.operators.quantiles import medians, summarise
 from parcelflow.operators.records import typed
-from parcelflow.operators.spatial import ShapeIndex, ring_edges, shape_rings
+from parcelflow.operators.spatial import ring_edges, shape_rings
 from parcelflow.plans import inputs
 from parcelflow.sources.boundaries import boundary_features, features_in_degrees
 from parcelflow.sources.storage import materialise
@@ -95,7 +95,7 @@ def district_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     layer = inputs.district_layer(spark, data_dir)
     sales = inputs.sales(spark, data_dir, "row_id", *_POSITION)
     per_sale = (
-        ShapeIndex.of(select_districts(layer))
+        inputs.unified_districts(spark, data_dir)
         .join(sales, make_point())
         .groupBy("row_id", has_coordinates(make_point()).alias("has_coordinates"))
         .agg(F.count("*").alias("joined"), F.count("school_district_name").alias("named"))
@@ -116,8 +116,8 @@ def segment_by_school_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise residential sales by the unified school district in which they lie."""
     districts = select_districts(inputs.district_layer(spark, data_dir))
     sales = inputs.sales(spark, data_dir, *_POSITION, *SEGMENT_NUMBERS)
-    index = ShapeIndex.of(districts.select("district_id", "shape"))
-    inside = materialise(index.join(sales, make_point(), "inner").drop(*_POSITION))
+    index = inputs.index_for(districts.select("district_id", "shape"), data_dir, SOLD)
+    inside = index.join(sales, make_point(), "inner").drop(*_POSITION)
     summary = segment_summary(inside, ["district_id"])
     return districts.select(*DISTRICT_LABELS).join(summary, "district_id")
 
@@ -132,7 +132,7 @@ def listing_school_districts(spark: SparkSession, data_dir: str) -> DataFrame:
         for kind in (UNIFIED, ELEMENTARY, HIGH)
     ]
     return (
-        ShapeIndex.of(layer)
+        inputs.index_for(layer, data_dir, LISTINGS)
         .join(typed(rows, "row_id", "listing_key", *_POSITION), make_point())
         .groupBy("row_id", "listing_key")
         .agg(*least_ids, F.count("district_id").cast("int").alias("district_count"))
@@ -171,7 +171,7 @@ def nearest_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest the closest unified district for sales with a plausible position that lie in none."""
     districts = select_districts(inputs.district_layer(spark, data_dir))
     sales = inputs.sales(spark, data_dir, "row_id", *_POSITION).where(is_plausible(make_point()))
-    index = ShapeIndex.of(districts.select("district_id", "shape"))
+    index = inputs.index_for(districts.select("district_id", "shape"), data_dir, SOLD)
     unmatched = materialise(index.join(sales, make_point(), "left_anti"))
     closest = closest_districts(unmatched.select(*_POSITION).distinct(), districts)
     named = closest.join(districts.select(*DISTRICT_LABELS), "district_id")
@@ -186,6 +186,7 @@ def sales_by_boundary_edition(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "boundary_files")
     unified = features_in_degrees(documents).where(has_district_type()).select(*feature, "shape")
     sales = inputs.sales(spark, data_dir, *_POSITION, "close_price")
-    inside = materialise(ShapeIndex.of(unified).join(sales, make_point(), "inner").drop(*_POSITION))
+    index = inputs.index_for(unified, data_dir, SOLD)
+    inside = index.join(sales, make_point(), "inner").drop(*_POSITION)
     summary = summarise(inside, feature, {"sale_count": F.count("*"), **medians("close_price")})
     return unified.select(*feature).join(summary, feature, "left").fillna({"sale_count": 0})

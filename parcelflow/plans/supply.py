@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelflow.feeds import DATE_COLUMNS, LISTINGS, OFF_MARKET, SOLD, Feed
@@ -12,7 +12,6 @@ from parcelflow.months import FIRST_MONTH, LAST_MONTH, MonthRange, first_day
 from parcelflow.operators.quantiles import medians, summarise
 from parcelflow.operators.records import PULL_ORDER
 from parcelflow.plans import inputs
-from parcelflow.sources.storage import materialise
 
 _CONVERSION_DAYS = (30, 90, 180)
 
@@ -109,7 +108,7 @@ def listing_cohort_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     closed_within = {
         f"closed_{most}": F.count_if(F.col("days_to_close") <= most) for most in _CONVERSION_DAYS
     }
-    return summarise(materialise(listings), ["cohort_month"], {
+    return summarise(listings, ["cohort_month"], {
         "listings": F.count("*"),
         "closed": F.count("days_to_close"),
         **closed_within,

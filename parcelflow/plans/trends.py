@@ -14,6 +14,7 @@ from parcelflow.operators.metrics import price_per_sqft, price_ratio
 from parcelflow.operators.outliers import iqr_bounds, is_clean
 from parcelflow.operators.quantiles import median, medians, summarise
 from parcelflow.operators.rates import RATE, with_rate
+from parcelflow.operators.staging import stage
 from parcelflow.plans import inputs
 
 # Bands of days on market, each with the most days that it includes.
@@ -26,13 +27,10 @@ _FEWEST_MONTHS_TO_CORRELATE = 3
 @job
 def monthly_market_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the monthly series of the clean sales, with yearly price growth and the rate."""
-    sales = inputs.sales(spark, data_dir, "close_date", *KEY_MEASURES)
-    clean = sales.where(is_clean(iqr_bounds(sales))).dropna(subset="close_date").select(
-        month_start("close_date").alias("month"),
-        "close_price",
-        "days_on_market",
-        price_per_sqft().alias("price_per_sqft"),
-    )
+    derived = {"month": month_start("close_date"), "price_per_sqft": price_per_sqft()}
+    sales = stage(inputs.sales(spark, data_dir, "close_date", *KEY_MEASURES))
+    clean = sales.where(is_clean(iqr_bounds(sales)) & F.col("close_date").isNotNull())
+    clean = clean.narrowed(lambda rows: rows.withColumns(derived))
     measures = {
         "sale_count": F.count("*"),
         "volume": F.sum("close_price"),

@@ -108,7 +108,7 @@ def numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def completeness_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each field's share of nulls by month, to spot when a feed stops or starts filling it."""
+    """Track each field's share of nulls by month, to see when a feed stops or starts filling it."""
     counts = inputs.per_dataset(
         lambda feed: null_counts(
             inputs.residential(spark, data_dir, feed), feed.columns, ["file_month"]

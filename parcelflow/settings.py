@@ -24,7 +24,7 @@ _TUNING = {
 
 def group_row_limit(spark: SparkSession) -> int:
     """The most rows of one group that a single task may sort. Larger groups are split."""
-    return int(spark.conf.get(GROUP_ROW_LIMIT, "250000"))
+    return int(spark.conf.get(GROUP_ROW_LIMIT, "500000"))
 
 
 def broadcast_byte_limit(spark: SparkSession) -> int:

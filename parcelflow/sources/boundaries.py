@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelflow.functions.columns import evaluated_once
 from parcelflow.functions.geometry import GEOMETRY_SCHEMA, read_shape, web_mercator_to_degrees
 from parcelflow.sources.tables import SCHEMAS
 
@@ -39,11 +40,12 @@ def boundary_features(documents: DataFrame) -> DataFrame:
     A document in which no feature has a name is labelled by its first property instead.
     """
     features, feature = F.col("features"), F.col("feature")
+    parsed = F.from_json("geojson", _FEATURES_SCHEMA)
     named = F.exists(features, lambda one: F.map_contains_key(one["properties"], _NAME_PROPERTY))
     first_property = F.get(F.map_keys(F.get(features, 0)["properties"]), 0)
     return (
         _with_crs_name(documents)
-        .select("file_name", "crs_name", F.inline(F.array(F.from_json("geojson", _FEATURES_SCHEMA))))
+        .select("file_name", "crs_name", evaluated_once({"features": parsed["features"]}))
         .withColumn("label", F.when(named, _NAME_PROPERTY).otherwise(first_property))
         .select("file_name", "crs_name", "label", F.posexplode(features).alias("place", "feature"))
         .select(

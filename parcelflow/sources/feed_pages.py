@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelflow.feeds import Feed, column_name
-from parcelflow.functions.columns import flag
+from parcelflow.functions.columns import evaluated_once, flag
 from parcelflow.functions.dates import file_month_key
 from parcelflow.functions.parsing import read_timestamp
 from parcelflow.sources.csv_files import text_schema
@@ -29,11 +29,14 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "fault",
 }
 
-# In JSON a quote that follows a letter always ends a string, and a colon then makes that string
-# a member's name. So this cannot match inside a text value.
-_NAME_END = r'"(?<=[A-Za-z]")[ \t\r\n]*+:[ \t\r\n]*+'
 # The numbers that a JSON parser would respell: those with a fraction or exponent, and minus zero.
-_RESPELLED_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++)|-0"
+_RESPELLED = r"-?+(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++)|-0"
+
+# In JSON a quote that follows a letter always ends a string, and a colon then makes that string
+# a member's name. So these patterns cannot match inside a text value. They look back for the name
+# only once the rest has matched, which is several times faster.
+_RESPELLED_MEMBER = rf':(?=\s*+(?:{_RESPELLED}))(?<=[A-Za-z]"\s{{0,80}}:)(\s*+)({_RESPELLED})'
+_BOOLEAN_MEMBER = '":{0}(?<=[A-Za-z]":{0})'
 
 
 def _read_envelope(body: Column, members: str) -> Column:
@@ -56,23 +59,33 @@ def _is_complete(envelope: Column) -> Column:
     )
 
 
-def open_pages(pages: DataFrame) -> DataFrame:
-    """Add `problem`, null for a good page, and `records`, the JSON text of its records."""
+def open_pages(pages: DataFrame, wanted: Column | bool = True) -> DataFrame:
+    """Add `problem`, null for a good page, and `records`, the JSON text of its records.
+
+    Pages that are not `wanted` are only checked, at a fraction of the cost, and give no records.
+    """
     body, envelope = F.col("body_json"), F.col("envelope")
     succeeded = F.col("http_status") == _HTTP_OK
-    spelled = F.regexp_replace(body, f"{_NAME_END}({_RESPELLED_NUMBER})", '":"$1"')
-    parsed = _read_envelope(F.when(succeeded, spelled), "value: array<string>, ")
+    spelled = F.regexp_replace(body, _RESPELLED_MEMBER, ':$1"$2"')
+    parsed = _read_envelope(F.when(succeeded & wanted, spelled), "value: array<string>, ")
     # A `value` that is no array spoils the parse above, although the page itself is sound.
     readable = _is_complete(envelope) | F.exists(F.array(_read_envelope(body, "")), _is_complete)
+    problem = F.when(~succeeded, FAILED).when(~readable, UNREADABLE)
     return (
-        # Coming out of a generator, the parse is not repeated by filters further down.
-        pages.withColumn("envelope", F.explode(F.array(parsed)))
-        .withColumn("problem", F.when(~succeeded, FAILED).when(~readable, UNREADABLE))
+        pages.select("*", evaluated_once({"envelope": parsed}))
+        .select("*", evaluated_once({"problem": problem}))
         .withColumn("records", F.when(_is_complete(envelope), F.get(envelope["parts"], 0)["value"]))
         .drop("envelope")
     )
 
 
+def may_mention(month: str) -> Column:
+    """False only for pages in which no date of the month can stand, not even in JSON escapes."""
+    body = F.col("body_json")
+    escapes_digit_or_dash = body.contains("\\u003") | body.contains("\\u002")
+    return body.contains(f"{month[:4]}-{month[4:]}") | escapes_digit_or_dash
+
+
 def has_next_link(body: Column | str) -> Column:
     return flag(F.array_contains(F.json_object_keys(body), _NEXT_LINK))
 
@@ -98,7 +111,7 @@ def with_fields(entries: DataFrame, fields: Sequence[str]) -> DataFrame:
     """
     record = F.col("record")
     for literal in ("true", "false"):
-        record = F.regexp_replace(record, _NAME_END + literal, f'":"{literal.title()}"')
+        record = F.regexp_replace(record, _BOOLEAN_MEMBER.format(literal), f'":"{literal.title()}"')
     unpacked = F.inline(F.array(F.from_json(record, text_schema(fields))))
     columns = [column_name(field) for field in fields]
     return entries.select("*", unpacked.alias(*columns)).selectExpr(
@@ -115,6 +128,6 @@ def with_file_month(entries: DataFrame, feed: Feed) -> DataFrame:
     return dated.select(*entries.columns, month.alias("file_month"))
 
 
-def feed_entries(pages: DataFrame, feed: Feed) -> DataFrame:
+def feed_entries(pages: DataFrame, feed: Feed, wanted: Column | bool = True) -> DataFrame:
     """The entries of one feed's pages. A page that was stored twice still appears twice."""
-    return page_entries(open_pages(pages.where(F.col("feed") == feed.name)))
+    return page_entries(open_pages(pages.where(F.col("feed") == feed.name), wanted))

@@ -91,7 +91,7 @@ def scratch_path(spark: SparkSession) -> str:
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage, in a way that survives the loss of executors."""
     path = scratch_path(rows.sparkSession)
-    rows.write.parquet(path)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
