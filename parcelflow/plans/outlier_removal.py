@@ -121,9 +121,9 @@ def sold_row_funnel(spark: SparkSession, data_dir: str, *, reach: float = REACH)
         "within_bounds": residential & is_clean(bounds),
     }
     figures, rows_in = {}, F.count("*")
-    for stage_no, (stage, survives) in enumerate(survivors.items(), start=1):
+    for stage_no, (name, survives) in enumerate(survivors.items(), start=1):
         rows_out = F.count_if(survives)
-        figures[stage] = {
+        figures[name] = {
             "stage_no": F.lit(stage_no),
             "rows_in": rows_in,
             "rows_out": rows_out,
