@@ -19,6 +19,10 @@ _OPTION_HELP = {
     "file_prefix": "text in front of Listing and Sold in the names of the monthly files",
     "rates": "weekly mortgage rates, as a table or a two-column CSV file",
     "districts": "school districts, as a table or a GeoJSON file",
+    "districts_by_key": "give a row the districts of all rows with its listing key",
+    "page_files": "folder of pages saved as JSON files, to use instead of the feed_pages table",
+    "date_formats": "Spark datetime patterns to try on dates that are not ISO",
+    "csv": "also write every table as CSV under the feed's field names",
     "reach": "how many interquartile ranges beyond a quartile a value may lie",
 }
 
@@ -32,6 +36,8 @@ def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
         text = _OPTION_HELP.get(name, "")
         if default is False:
             parser.add_argument(option, action="store_true", help=text)
+        elif default == ():
+            parser.add_argument(option, nargs="+", default=default, help=text)
         elif default in (None, ""):
             parser.add_argument(option, default=default, help=text)
         else:

@@ -68,6 +68,11 @@ def column_name(field: str) -> str:
     return _WORD_BREAK.sub("_", field).lower()
 
 
+def field_name(column: str) -> str:
+    """The feed's own name for a column. Columns that jobs add keep theirs."""
+    return next((field for field in SOLD_FIELDS if column_name(field) == column), column)
+
+
 @dataclass(frozen=True)
 class Feed:
     """What sets one feed apart from the other."""

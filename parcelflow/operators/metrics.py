@@ -12,6 +12,7 @@ from parcelflow.functions.arithmetic import ratio
 from parcelflow.functions.dates import elapsed_days, month_key
 from parcelflow.operators.quantiles import medians, summarise
 from parcelflow.operators.records import number_in, timestamp_in
+from parcelflow.operators.staging import Staged, as_staged
 
 METRICS = (
     "price_ratio", "price_per_sqft", "close_year", "close_month", "close_yrmo",
@@ -55,7 +56,7 @@ def with_market_metrics(sales: DataFrame) -> DataFrame:
     })
 
 
-def segment_summary(numbers: DataFrame, keys: Sequence[str]) -> DataFrame:
+def segment_summary(numbers: DataFrame | Staged, keys: Sequence[str]) -> DataFrame:
     """The number of priced sales and four exact medians per segment.
 
     `numbers` holds the keys and `SEGMENT_NUMBERS`. A row with a null key is in no segment.
@@ -64,8 +65,8 @@ def segment_summary(numbers: DataFrame, keys: Sequence[str]) -> DataFrame:
         "sale_count": F.count("close_price"),
         **medians("close_price", "price_per_sqft", "days_on_market", "price_ratio"),
     }
-    segmented = with_price_ratios(numbers.dropna(subset=list(keys)))
-    return summarise(segmented.drop("original_list_price", "living_area"), keys, measures)
+    segmented = as_staged(numbers).narrowed(lambda rows: rows.dropna(subset=list(keys)))
+    return summarise(segmented.narrowed(with_price_ratios), keys, measures)
 
 
 def dearest_county_first() -> list[Column]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +33,9 @@ def with_rate(rows: DataFrame, series: DataFrame, month_column: str = "year_mont
     return joined.selectExpr(*map(quoted, rows.columns), RATE)
 
 
-def attach_monthly_rate(rows: DataFrame, series: DataFrame, date_column: str) -> DataFrame:
+def attach_monthly_rate(
+    rows: DataFrame, series: DataFrame, date_column: str, extra_formats: Sequence[str] = ()
+) -> DataFrame:
     """Convert `date_column` in place, then append its `year_month` and that month's rate."""
-    dated = coerce_dates(rows.drop("year_month", RATE), [date_column])
+    dated = coerce_dates(rows.drop("year_month", RATE), [date_column], extra_formats)
     return with_rate(dated.withColumn("year_month", month_key(date_column)), series)

@@ -19,7 +19,7 @@ from parcelflow.sources.storage import observed
 
 
 def clean(
-    rows: DataFrame, feed: Feed, output: OutputFolder, extra_date_formats: Sequence[str] = ()
+    rows: DataFrame, feed: Feed, output: OutputFolder, date_formats: Sequence[str] = ()
 ) -> DataFrame:
     """Overwrite `<dataset>_cleaned`: second copies dropped, dates converted, flags appended."""
     table = f"{feed.dataset}_cleaned"
@@ -28,7 +28,7 @@ def clean(
         drop_second_copies(rows), {"rows": F.count("*"), **null_totals(text_dates)}
     )
     flagged, after = observed(
-        flag_quality(coerce_dates(watched, extra_formats=extra_date_formats)),
+        flag_quality(coerce_dates(watched, extra_formats=date_formats)),
         {**flag_totals(), **null_totals(text_dates)},
     )
     cleaned = output.write(table, flagged)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +18,18 @@ from parcelflow.sources.storage import observed
 logger = logging.getLogger(__name__)
 
 
-def enrich(rows: DataFrame, series: DataFrame, feed: Feed, output: OutputFolder) -> DataFrame:
+def enrich(
+    rows: DataFrame,
+    series: DataFrame,
+    feed: Feed,
+    output: OutputFolder,
+    date_formats: Sequence[str] = (),
+) -> DataFrame:
     """Overwrite `<dataset>_with_rates`. Rows that get no rate stay, and cause a warning."""
     table, date = f"{feed.dataset}_with_rates", feed.date_column
     rows, before = observed(rows, {"dated": F.count(date)})
     enriched, after = observed(
-        attach_monthly_rate(rows, series, date),
+        attach_monthly_rate(rows, series, date, date_formats),
         {"rows": F.count("*"), "dated": F.count(date), "rated": F.count(RATE)},
     )
     written = output.write(table, enriched)

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelflow.concurrency import side_by_side
 from parcelflow.feeds import FEEDS, LISTINGS, SOLD, Feed
 from parcelflow.jobs import job
 from parcelflow.months import FIRST_MONTH, LAST_MONTH, MonthRange
 from parcelflow.sources import storage
-from parcelflow.sources.csv_files import csv_writer, read_written_csv, text_schema
+from parcelflow.sources.csv_files import csv_writer
+from parcelflow.sources.extracts import extract_path, finished_months, mark_finished, read_extracts
 from parcelflow.sources.feed_pages import (
     FAILED,
     UNREADABLE,
@@ -20,21 +22,13 @@ from parcelflow.sources.feed_pages import (
     has_next_link,
     may_mention,
     open_pages,
+    read_page_files,
     with_fields,
     with_file_month,
 )
 from parcelflow.sources.output import OutputFolder, Report
 from parcelflow.sources.tables import read_table
 
-# An extract is finished once this file is in its folder. Overwriting the folder takes it away.
-_FINISHED = "_SUCCESS"
-
-
-def extract_path(output: OutputFolder, feed: Feed, month: str | None = None) -> str:
-    """The folder of one month's extract, or of all the feed's extracts."""
-    folder = f"{output.path}/{feed.dataset}_extracts"
-    return f"{folder}/file_month={month}" if month else folder
-
 
 def monthly_records(
     pages: DataFrame, feed: Feed, months: Sequence[str], output: OutputFolder
@@ -70,17 +64,29 @@ def extract_month(pages: DataFrame, feed: Feed, month: str, output: OutputFolder
     """Replace one month's extract and return its records with their `page_id` and `record_no`."""
     entries, report = monthly_records(pages, feed, MonthRange(month, month).labels(), output)
     records = with_fields(entries, feed.fields)
-    csv_writer(_as_extract(records, feed)).save(extract_path(output, feed, month))
+    csv_writer(_as_extract(records, feed)).save(extract_path(output.path, feed, month))
+    mark_finished(output.spark, output.path, feed, month)
     output.report(f"{feed.dataset}_extract_{month}", report)
     return records
 
 
+def _pages(spark: SparkSession, data_dir: str, feed: Feed, page_files: str | None) -> DataFrame:
+    if page_files:
+        return read_page_files(spark, page_files, feed)
+    return read_table(spark, data_dir, "feed_pages")
+
+
 @job
 def extract_listings_month(
-    spark: SparkSession, data_dir: str, *, month: str = LAST_MONTH, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    month: str = LAST_MONTH,
+    page_files: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Write the CSV extract of the homes that were listed in one month, whatever their status."""
-    pages = read_table(spark, data_dir, "feed_pages")
+    pages = _pages(spark, data_dir, LISTINGS, page_files)
     return extract_month(pages, LISTINGS, month, OutputFolder(spark, output_dir)).select(
         "page_id", "record_no", "listing_key", "close_date", "close_price", "latitude",
         "longitude", "unparsed_address", "property_type", "living_area", "list_price",
@@ -91,10 +97,15 @@ def extract_listings_month(
 
 @job
 def extract_sold_month(
-    spark: SparkSession, data_dir: str, *, month: str = LAST_MONTH, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    month: str = LAST_MONTH,
+    page_files: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Write the CSV extract of the sales that closed in one month."""
-    pages = read_table(spark, data_dir, "feed_pages")
+    pages = _pages(spark, data_dir, SOLD, page_files)
     return extract_month(pages, SOLD, month, OutputFolder(spark, output_dir)).select(
         "page_id", "record_no", "view_yn", "original_list_price", "listing_key", "close_date",
         "close_price", "latitude", "longitude", "unparsed_address", "property_type",
@@ -103,32 +114,24 @@ def extract_sold_month(
     )
 
 
-def backfill(pages: DataFrame, feed: Feed, months: MonthRange, output: OutputFolder) -> list[str]:
-    """Write the extracts that are not finished, in one pass over the pages. Return their months."""
-    spark = output.spark
-    markers = {m: f"{extract_path(output, feed, m)}/{_FINISHED}" for m in months.labels()}
-    pending = [month for month, marker in markers.items() if not storage.exists(spark, marker)]
+def backfill(pages: DataFrame, feed: Feed, months: MonthRange, output: OutputFolder) -> None:
+    """Write the extracts that are not finished, in one pass over the pages."""
+    finished = finished_months(output.spark, output.path, feed)
+    pending = [month for month in months.labels() if month not in finished]
     if not pending:
-        return pending
+        return
 
     entries, report = monthly_records(pages, feed, pending, output)
     records = with_fields(entries.hint("rebalance", "file_month"), feed.fields)
     extracts = _as_extract(records, feed, "file_month")
     writer = csv_writer(extracts).partitionBy("file_month")
-    writer.option("partitionOverwriteMode", "dynamic").save(extract_path(output, feed))
+    writer.option("partitionOverwriteMode", "dynamic").save(extract_path(output.path, feed))
     header_only = extracts.drop("file_month").limit(0)
     for month in pending:
         if month not in report["months_with_records"]:
-            csv_writer(header_only).save(extract_path(output, feed, month))
-        storage.write_line(spark, markers[month])
+            csv_writer(header_only).save(extract_path(output.path, feed, month))
+        mark_finished(output.spark, output.path, feed, month)
     output.report(f"{feed.dataset}_backfill", {"months_written": pending, **report})
-    return pending
-
-
-def read_extracts(output: OutputFolder, feed: Feed) -> DataFrame:
-    """The feed's written extracts, under their CSV headers and with their `file_month`."""
-    schema = text_schema([*feed.fields, "file_month"])
-    return read_written_csv(output.spark, extract_path(output, feed), schema)
 
 
 def feed_calendar(spark: SparkSession, months: MonthRange) -> DataFrame:
@@ -153,19 +156,25 @@ def backfill_monthly_extracts(
     pages = read_table(spark, data_dir, "feed_pages")
     months, output = MonthRange(first_month, last_month), OutputFolder(spark, output_dir)
     figures = F.count("*").alias("records"), F.count_distinct("ListingKey").alias("listing_keys")
-    counts = []
-    for feed in FEEDS:
-        backfill(pages, feed, months, output)
-        counts.append(
-            read_extracts(output, feed)
-            .where(F.col("file_month").between(months.first, months.last))
-            .groupBy(F.lit(feed.name).alias("feed"), "file_month")
-            .agg(*figures)
-        )
+    side_by_side(spark, *(partial(backfill, pages, feed, months, output) for feed in FEEDS))
+    counts = (
+        read_extracts(spark, output.path, feed)
+        .where(F.col("file_month").between(months.first, months.last))
+        .groupBy(F.lit(feed.name).alias("feed"), "file_month")
+        .agg(*figures)
+        for feed in FEEDS
+    )
     written = reduce(DataFrame.unionByName, counts)
     return feed_calendar(spark, months).join(written, ["feed", "file_month"], "left").fillna(0)
 
 
+@job
+def bad_feed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the pages that failed or cannot be read, so that they can be fetched again."""
+    checked = open_pages(read_table(spark, data_dir, "feed_pages"), wanted=False)
+    return checked.dropna(subset="problem").drop("body_json", "records").distinct()
+
+
 @job
 def feed_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell, for each extraction run, what it delivered and whether it got to the end.

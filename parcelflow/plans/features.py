@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+from itertools import chain
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelflow.concurrency import side_by_side
 from parcelflow.feeds import SOLD
 from parcelflow.functions.geometry import has_coordinates
 from parcelflow.jobs import job
@@ -27,10 +31,13 @@ from parcelflow.operators.metrics import (
 from parcelflow.operators.ordered import OrderedGroups, row_number
 from parcelflow.operators.records import typed
 from parcelflow.operators.spatial import ShapeIndex
+from parcelflow.operators.staging import stage
 from parcelflow.plans import inputs
 from parcelflow.sources.output import OutputFolder, Report, preview
 from parcelflow.sources.storage import observed
 
+_SEGMENTATIONS = {"segments_by_type": BY_TYPE, "segments_by_county": BY_COUNTY}
+
 
 def add_features(
     sales: DataFrame, layer: DataFrame, output: OutputFolder, by_key: bool = False
@@ -46,28 +53,29 @@ def add_features(
         featured, {"rows": F.count("*"), "rows_with_district": F.count("school_district_name")}
     )
     written = output.write("sold_with_metrics", featured)
-    output.report("sold_with_metrics", {
-        **layer_counts(layer),
-        "rows_with_coordinates": located,
-        **seen.get,
-        "preview": preview(written, *METRICS),
-        **_report_segments(written, output),
-    })
+    counts, first_rows, segments = side_by_side(
+        output.spark,
+        lambda: layer_counts(layer),
+        lambda: preview(written, *METRICS),
+        lambda: _report_segments(written, output),
+    )
+    figures = {**counts, "rows_with_coordinates": located, **seen.get, "preview": first_rows}
+    output.report("sold_with_metrics", figures | segments)
     return written
 
 
 def _report_segments(sales: DataFrame, output: OutputFolder) -> Report:
     """Save the segment summaries for which the table has the columns."""
-    segmentations = {
-        "segments_by_type": (BY_TYPE, BY_TYPE),
-        "segments_by_county": (BY_COUNTY, dearest_county_first()),
-    }
-    paths = {}
-    for name, (keys, order) in segmentations.items():
-        if set(keys) <= set(sales.columns):
-            summary = segment_summary(typed(sales, *keys, *SEGMENT_NUMBERS), keys)
-            paths[name] = output.report_table(name, summary.orderBy(*order))
-    return paths
+    possible = {name: by for name, by in _SEGMENTATIONS.items() if set(by) <= set(sales.columns)}
+    numbers = stage(typed(sales, *chain(*possible.values()), *SEGMENT_NUMBERS))
+
+    def save(name: str) -> str:
+        keys = possible[name]
+        order = dearest_county_first() if keys == BY_COUNTY else keys
+        return output.report_table(name, segment_summary(numbers, keys).orderBy(*order))
+
+    paths = side_by_side(output.spark, *(partial(save, name) for name in possible))
+    return dict(zip(possible, paths))
 
 
 @job

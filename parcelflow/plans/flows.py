@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import hashlib
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelflow.feeds import KEY_MEASURES, LISTINGS, SOLD, Feed
+from parcelflow.feeds import KEY_MEASURES, LISTINGS, SOLD, Feed, field_name
 from parcelflow.jobs import job
 from parcelflow.months import FIRST_MONTH, LAST_MONTH, MonthRange
 from parcelflow.operators.quality import QUALITY_FLAGS
@@ -39,19 +39,31 @@ class Progress:
 
     def __init__(self, output: OutputFolder) -> None:
         self.output = output
+        self.tables: list[str] = []
         self._inputs_so_far = hashlib.sha256()
 
-    def stage(self, table: str, build: Callable[[], DataFrame], *inputs: object) -> DataFrame:
-        """Return the table, first having `build` write it unless it is up to date."""
-        self._inputs_so_far.update(repr((table, inputs)).encode())
-        marker = f"{self.output.table_path(table)}/_finished_{self._inputs_so_far.hexdigest()}"
-        if storage.exists(self.output.spark, marker):
-            logger.info("%s: finished earlier, so it is kept along with its report", table)
-            return self.output.read(table)
+    def stage(
+        self, tables: Sequence[str], build: Callable[[], DataFrame], *inputs: object
+    ) -> DataFrame:
+        """Have `build` write the tables unless they are up to date, and return the last one."""
+        self._inputs_so_far.update(repr((tables, inputs)).encode())
+        self.tables += tables
+        spark, name = self.output.spark, f"_finished_{self._inputs_so_far.hexdigest()}"
+        markers = [f"{self.output.table_path(table)}/{name}" for table in tables]
+        if all(storage.exists(spark, marker) for marker in markers):
+            logger.info("%s: finished earlier, so it is kept along with its report", tables[-1])
+            return self.output.read(tables[-1])
         written = build()
-        storage.write_line(self.output.spark, marker)
+        for marker in markers:
+            storage.write_line(spark, marker)
         return written
 
+    def export_csv(self) -> None:
+        """Copy every stage's table to CSV, headed by the feed's own field names."""
+        for table in self.tables:
+            rows = self.output.read(table)
+            self.output.export_csv(table, rows.toDF(*map(field_name, rows.columns)))
+
 
 def _prepare(
     data_dir: str,
@@ -59,6 +71,7 @@ def _prepare(
     months: MonthRange,
     file_prefix: str,
     rates: str | None,
+    date_formats: Sequence[str],
     progress: Progress,
 ) -> DataFrame:
     """The stages that both flows share: combine the files, attach rates, flag bad values."""
@@ -66,7 +79,7 @@ def _prepare(
     delivery = open_delivery(spark, data_dir)
     files = files_of(feed, chosen_files(delivery, months, file_prefix))
     combined = progress.stage(
-        f"{feed.dataset}_combined",
+        [f"{feed.dataset}_combined"],
         lambda: combine(delivery, files, feed, months, output),
         months,
         files,
@@ -74,11 +87,14 @@ def _prepare(
     )
     rates = rates or rate_series_path(spark, data_dir)
     enriched = progress.stage(
-        f"{feed.dataset}_with_rates",
-        lambda: enrich(combined, read_rate_series(spark, rates), feed, output),
+        [f"{feed.dataset}_with_rates"],
+        lambda: enrich(combined, read_rate_series(spark, rates), feed, output, date_formats),
         storage.fingerprint(spark, rates),
+        *date_formats,
+    )
+    return progress.stage(
+        [f"{feed.dataset}_cleaned"], lambda: clean(enriched, feed, output, date_formats)
     )
-    return progress.stage(f"{feed.dataset}_cleaned", lambda: clean(enriched, feed, output))
 
 
 @job
@@ -90,12 +106,16 @@ def listings_end_to_end(
     last_month: str = LAST_MONTH,
     file_prefix: str = "",
     rates: str | None = None,
+    date_formats: Sequence[str] = (),
+    csv: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Run the listings flow: combine the monthly files, attach rates and flag bad values."""
     progress = Progress(OutputFolder(spark, output_dir))
     months = MonthRange(first_month, last_month)
-    cleaned = _prepare(data_dir, LISTINGS, months, file_prefix, rates, progress)
+    cleaned = _prepare(data_dir, LISTINGS, months, file_prefix, rates, date_formats, progress)
+    if csv:
+        progress.export_csv()
     return cleaned.select("line_id", "listing_key", "year_month", RATE, *QUALITY_FLAGS)
 
 
@@ -110,20 +130,24 @@ def sold_end_to_end(
     rates: str | None = None,
     districts: str | None = None,
     districts_by_key: bool = False,
+    date_formats: Sequence[str] = (),
+    csv: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Run the sold flow: combine, attach rates, flag, add metrics and districts, drop outliers."""
     output = OutputFolder(spark, output_dir)
     progress, months = Progress(output), MonthRange(first_month, last_month)
-    cleaned = _prepare(data_dir, SOLD, months, file_prefix, rates, progress)
+    cleaned = _prepare(data_dir, SOLD, months, file_prefix, rates, date_formats, progress)
     districts = districts or table_path(data_dir, "school_districts")
     featured = progress.stage(
-        "sold_with_metrics",
+        ["sold_with_metrics"],
         lambda: add_features(cleaned, read_districts(spark, districts), output, districts_by_key),
         storage.fingerprint(spark, districts),
         districts_by_key,
     )
-    kept = progress.stage("sold_clean", lambda: remove_outliers(featured, output))
+    kept = progress.stage(["sold_flagged", "sold_clean"], lambda: remove_outliers(featured, output))
+    if csv:
+        progress.export_csv()
     return typed(
         kept, "line_id", "district_id", "listing_key", *KEY_MEASURES, "close_yrmo", RATE,
         "price_ratio", "price_per_sqft", "negative_timeline_flag", "school_district_name",

@@ -129,10 +129,10 @@ def deduplicate_sold(
 ) -> DataFrame:
     """Overwrite `sold_deduplicated`, so that a sale pulled several times counts once."""
     output = OutputFolder(spark, output_dir)
-    merged = deduplicate(inputs.residential_full_width(spark, data_dir, SOLD))
-    merged, seen = storage.observed(merged, {"before": F.sum("rows_merged"), "after": F.count("*")})
-    written = output.write("sold_deduplicated", merged)
+    sales = inputs.residential_full_width(spark, data_dir, SOLD)
+    figures = {"before": F.sum("rows_merged"), "after": F.count("*")}
+    merged, seen = storage.observed(deduplicate(sales), figures)
+    output.write("sold_deduplicated", merged.drop("rows_merged"))
     output.report("sold_deduplicated", funnel(seen.get["before"] or 0, seen.get["after"]))
-    return typed(
-        written, "row_id", "listing_key", "file_month", "close_date", "close_price", "rows_merged"
-    )
+    columns = ("row_id", "listing_key", "file_month", "close_date", "close_price")
+    return deduplicate(typed(sales, *columns, "loaded_at")).drop("loaded_at")

@@ -8,6 +8,7 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelflow.concurrency import side_by_side
 from parcelflow.feeds import KEY_MEASURES, SOLD
 from parcelflow.functions.arithmetic import nan_to_null, percent
 from parcelflow.jobs import job
@@ -45,18 +46,23 @@ def remove_outliers(sales: DataFrame, output: OutputFolder, reach: float = REACH
 
     totals = {"rows": F.count("*"), "clean": F.count_if(is_unflagged())}
     flagged, seen = observed(flag_outliers(sales, bounds), {**totals, **flag_totals(OUTLIER_FLAGS)})
-    clean = output.write("sold_clean", output.write("sold_flagged", flagged).where(is_unflagged()))
-    after = summarise(typed(clean, *KEY_MEASURES), [], middles).first()
+    kept = output.write("sold_flagged", flagged).where(is_unflagged())
+    clean, after = side_by_side(
+        output.spark,
+        lambda: output.write("sold_clean", kept),
+        lambda: summarise(typed(kept, *KEY_MEASURES), [], middles).first(),
+    )
 
     rows, per_column = seen.get["rows"], {}
     for column in KEY_MEASURES:
-        flagged_rows = seen.get[outlier_flag(column)]
+        flagged_rows, old, new = seen.get[outlier_flag(column)], before[column], after[column]
         per_column[column] = {
             **asdict(bounds[column]),
             "flagged_rows": flagged_rows,
             "flagged_pct": 100 * flagged_rows / rows if rows else None,
-            "median_before": before[column],
-            "median_after": after[column],
+            "median_before": old,
+            "median_after": new,
+            "median_change_pct": 100 * (new - old) / old if old and new is not None else None,
         }
     counts = {**funnel(rows, seen.get["clean"]), "invalid_rows": seen.get["invalid_flag"]}
     output.report("sold_clean", {**counts, **per_column})

@@ -8,4 +8,4 @@ LEFT JOIN monthly_null_counts earlier
     ON earlier.dataset = this.dataset
     AND earlier.column_name = this.column_name
     AND earlier.file_month = strftime(try_strptime(this.file_month, '%Y%m') - INTERVAL 1 MONTH, '%Y%m')
-WHERE NOT ends_with(this.column_name, '_1')
+WHERE this.row_count > 0 AND NOT ends_with(this.column_name, '_1')

@@ -1,13 +1,5 @@
 -- The rows and nulls of every field column among each dataset's residential rows of a month.
-WITH cells AS (
-    SELECT 'sold' AS dataset, file_month, column_name, cell
-    FROM (SELECT * FROM sold_records WHERE property_type = 'Residential')
-    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (row_id, file_month, loaded_at))))
-    UNION ALL
-    SELECT 'listings', file_month, column_name, cell
-    FROM (SELECT * FROM listing_records WHERE property_type = 'Residential')
-    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (row_id, file_month, loaded_at))))
-)
-SELECT dataset, file_month, column_name, count(*) AS row_count, count(*) - count(cell) AS null_count
-FROM cells
+-- uses: field_cells
+SELECT dataset, file_month, column_name, count(row_id) AS row_count, count(row_id) - count(cell) AS null_count
+FROM field_cells
 GROUP BY ALL

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from parcelflow.concurrency import side_by_side
 from parcelflow.feeds import KEY_MEASURES, LISTINGS, LOAD_COLUMNS, SOLD, Feed
 from parcelflow.functions.arithmetic import percent
 from parcelflow.functions.columns import flag
@@ -30,17 +31,18 @@ def validate(data_dir: str, feed: Feed, output: OutputFolder) -> DataFrame:
     """
     spark = output.spark
     rows, source = read_with_fallback(spark, data_dir, feed.table, f"{feed.dataset}_combined")
+    kept = filter_property_type(rows) if source == feed.table else rows
     types = rows.groupBy("property_type").agg(F.count("*").alias("row_count"))
     types, before = observed(types, {"rows": F.sum("row_count")})
-    types_path = output.report_table(f"{feed.dataset}_property_types", types)
-
-    kept = filter_property_type(rows) if source == feed.table else rows
-    kept, after = observed(kept, {"rows": F.count("*")})
-    validated = output.write(f"{feed.dataset}_validated", kept)
-
-    missing = missing_report(validated, _field_columns(validated))
-    per_column = missing.collect()
-    per_measure = distributions(typed(validated, *KEY_MEASURES)).collect()
+    validated, after = observed(kept, {"rows": F.count("*")})
+    missing = missing_report(kept, _field_columns(kept))
+    _, types_path, per_column, per_measure = side_by_side(
+        spark,
+        lambda: output.write(f"{feed.dataset}_validated", validated),
+        lambda: output.report_table(f"{feed.dataset}_property_types", types),
+        missing.collect,
+        lambda: distributions(typed(kept, *KEY_MEASURES)).collect(),
+    )
     output.report(f"{feed.dataset}_validated", {
         "source": source,
         "property_types": types_path,

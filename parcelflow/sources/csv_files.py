@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import csv
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -73,19 +74,28 @@ def split_lines(lines: DataFrame, line_column: str, width: int) -> DataFrame:
     )
 
 
-def read_cells(spark: SparkSession, paths: Sequence[str], width: int) -> DataFrame:
-    """The records of CSV files as `cells`, by position, beside the scan's `_metadata`."""
+def read_header(spark: SparkSession, path: str) -> str:
+    """The first line of a CSV file, or of a folder of part files that share their header."""
+    parts = storage.matching_paths(spark, f"{storage.escape_glob(path)}/[!_.]*") or [path]
+    return next(filter(None, (storage.first_line(spark, part) for part in parts)), "")
+
+
+def read_cells(spark: SparkSession, paths: Mapping[int, str], width: int) -> DataFrame:
+    """The records of CSV files as `cells`, by position, each with its path's key as `file_id`."""
     slots = _slots(width)
     reader = spark.read.schema(text_schema(slots)).options(**_FILE_DIALECT)
-    records = reader.csv([storage.escape_glob(path) for path in paths])
-    return records.select("_metadata", _cell_array(slots).alias("cells"))
+    files = (
+        reader.csv(storage.escape_glob(path)).withColumn("file_id", F.lit(file_id).cast("long"))
+        for file_id, path in paths.items()
+    )
+    return reduce(DataFrame.union, files).select("file_id", _cell_array(slots).alias("cells"))
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """One delivered CSV file as text columns that are named after its header."""
-    columns = column_names(header_fields(storage.first_line(spark, path))).values()
+    columns = column_names(header_fields(read_header(spark, path))).values()
     named = [f"cells[{position}] AS {quoted(name)}" for position, name in enumerate(columns)]
-    return read_cells(spark, [path], len(named)).selectExpr(*named)
+    return read_cells(spark, {0: path}, len(named)).selectExpr(*named)
 
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from parcelflow.sources import storage
-from parcelflow.sources.csv_files import read_cells, split_lines
+from parcelflow.feeds import FEEDS
+from parcelflow.sources.csv_files import read_cells, read_header, split_lines
+from parcelflow.sources.extracts import extract_path, finished_months
+from parcelflow.sources.storage import escape_glob, exists, matching_paths, small_table
 from parcelflow.sources.tables import read_table, table_path
 
 
@@ -66,37 +68,39 @@ class TableDelivery:
 
 @dataclass(frozen=True)
 class FolderDelivery:
-    """CSV files in a folder. Quoted line breaks make each file the work of one task."""
+    """CSV files in storage, as `locations` by name.
+
+    Quoted line breaks make a file the work of one task, so a large month is best delivered as a
+    folder of part files, which stands wherever a file can.
+    """
 
     spark: SparkSession
-    folder: str
+    locations: Mapping[str, str]
 
     def listing(self) -> DataFrame:
-        files = self.spark.read.load(self.folder, format="binaryFile", pathGlobFilter="*.csv")
-        name = self._file_name()
-        return files.select(F.xxhash64(name).alias("file_id"), name.alias("file_name"))
+        return small_table(self.spark, enumerate(self.locations), "file_id long, file_name string")
 
     def header_line(self, listed: Row) -> str:
-        return storage.first_line(self.spark, f"{self.folder}/{listed.file_name}")
+        return read_header(self.spark, self.locations[listed.file_name])
 
     def paths(self, files: Sequence[MonthlyFile]) -> list[str]:
-        return [f"{self.folder}/{file.file_name}" for file in files]
+        return [self.locations[file.file_name] for file in files]
 
     def cells(self, files: Sequence[MonthlyFile]) -> DataFrame:
-        return read_cells(self.spark, self.paths(files), _widest(files)).select(
-            F.monotonically_increasing_id().alias("line_id"),
-            F.xxhash64(self._file_name()).alias("file_id"),
-            "cells",
-        )
-
-    @staticmethod
-    def _file_name() -> Column:
-        """A scan reports names as in a URI, where a plus sign stands for itself."""
-        return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+        if not files:
+            return small_table(self.spark, [], "file_id long, cells array<string>, line_id long")
+        paths = {file.file_id: self.locations[file.file_name] for file in files}
+        records = read_cells(self.spark, paths, _widest(files))
+        return records.withColumn("line_id", F.monotonically_increasing_id())
 
 
 def open_delivery(spark: SparkSession, folder: str) -> Delivery:
-    """The monthly files of a data folder: its two file tables if it has them, else its CSVs."""
-    if not storage.exists(spark, table_path(folder, "monthly_files")):
-        return FolderDelivery(spark, folder)
-    return TableDelivery(folder, read_table(spark, folder, "monthly_file_rows"))
+    """A data folder's two file tables if it has them, else its CSV files and finished extracts."""
+    if exists(spark, table_path(folder, "monthly_files")):
+        return TableDelivery(folder, read_table(spark, folder, "monthly_file_rows"))
+    downloads = matching_paths(spark, f"{escape_glob(folder)}/*.csv")
+    locations = {path.rpartition("/")[2]: path for path in downloads}
+    for feed in FEEDS:
+        for month in finished_months(spark, folder, feed):
+            locations[f"{feed.file_stem}{month}.csv"] = extract_path(folder, feed, month)
+    return FolderDelivery(spark, locations)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelflow.feeds import Feed, column_name
@@ -39,6 +39,18 @@ _RESPELLED_MEMBER = rf':(?=\s*+(?:{_RESPELLED}))(?<=[A-Za-z]"\s{{0,80}}:)(\s*+)(
 _BOOLEAN_MEMBER = '":{0}(?<=[A-Za-z]":{0})'
 
 
+def read_page_files(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
+    """A feed's pages that were saved as one JSON file each, anywhere below a folder."""
+    reader = spark.read.options(pathGlobFilter="*.json", recursiveFileLookup=True)
+    return reader.text(folder, wholetext=True).select(
+        F.xxhash64("_metadata.file_path").alias("page_id"),
+        F.lit(feed.name).alias("feed"),
+        F.col("_metadata.file_path"),
+        F.lit(_HTTP_OK).alias("http_status"),
+        F.col("value").alias("body_json"),
+    )
+
+
 def _read_envelope(body: Column, members: str) -> Column:
     """Parse a body followed by an end mark, which only one complete JSON value leaves in place.
 

@@ -23,8 +23,8 @@ class SnapshotTable:
     def version(self) -> int:
         """The number of the current version, counted from 0, or -1 before the first."""
         pattern = f"{storage.escape_glob(self._path)}/slot_[01]/{_MARKER}*"
-        markers = storage.matching_names(self._spark, pattern)
-        return max((int(name.removeprefix(_MARKER)) for name in markers), default=-1)
+        markers = storage.matching_paths(self._spark, pattern)
+        return max((int(path.rpartition(_MARKER)[2]) for path in markers), default=-1)
 
     def exists(self) -> bool:
         return self.version() >= 0

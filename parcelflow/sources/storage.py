@@ -41,10 +41,10 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def matching_names(spark: SparkSession, pattern: str) -> list[str]:
-    """The last part of each path that matches a glob pattern."""
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a glob pattern."""
     file_system, location = _locate(spark.sparkContext, pattern)
-    return [status.getPath().getName() for status in file_system.globStatus(location) or ()]
+    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
 def write_line(spark: SparkSession, path: str, line: str = "") -> None:

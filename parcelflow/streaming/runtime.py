@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from parcelflow.operators.lookup import Lookup
 from parcelflow.sources import storage
 from parcelflow.sources.output import OutputFolder
 from parcelflow.sources.snapshots import SnapshotTable
@@ -94,14 +95,24 @@ def route_stream(
     ]
 
 
+def _merge(stored: DataFrame, news: DataFrame, key: str, reduce_rows: Step) -> DataFrame:
+    """If the news can be broadcast, the stored rows of other keys pass by without a shuffle."""
+    changes = Lookup.of(news)
+    if not changes.fits_broadcast():
+        return reduce_rows(stored.unionByName(changes.table))
+    touched = changes.join_unskewed(stored, [key], "left_semi")
+    untouched = changes.join_unskewed(stored, [key], "left_anti")
+    return untouched.unionByName(reduce_rows(touched.unionByName(changes.table)))
+
+
 def fold_stream(
-    output: OutputFolder, name: str, stream: DataFrame, reduce_rows: Step, **views: Step
+    output: OutputFolder, name: str, stream: DataFrame, key: str, reduce_rows: Step, **views: Step
 ) -> list[DataFrame]:
     """Keep the table `name` equal to `reduce_rows` of all rows so far. Return it and its views.
 
-    `reduce_rows` keeps the schema and is applied to the table together with each batch. The
-    `views` of the table are stored anew after each batch. The table's version is the number of
-    the last batch in it, so a repeated batch is recognised and skipped.
+    `reduce_rows` turns the rows of each `key` into one row of the same schema. The `views` of
+    the table are stored anew after each batch. The table's version is the number of the last
+    batch in it, so a repeated batch is recognised and skipped.
     """
     state, *derived = (
         SnapshotTable(output.spark, f"{output.path}/{table}") for table in (name, *views)
@@ -111,7 +122,8 @@ def fold_stream(
         if state.version() not in (batch_id - 1, batch_id):
             raise RuntimeError(f"{name} and its checkpoint are out of step at batch {batch_id}")
         if state.version() < batch_id:
-            state.publish(reduce_rows(batch.unionByName(state.read()) if batch_id else batch))
+            news = reduce_rows(batch)
+            state.publish(_merge(state.read(), news, key, reduce_rows) if batch_id else news)
         for table, view in zip(derived, views.values()):
             table.publish(view(state.read()))
 

@@ -52,6 +52,7 @@ def stream_county_month_sales(
         OutputFolder(spark, output_dir),
         "sale_versions",
         versions,
+        "listing_key",
         latest,
         county_month_sales=lambda sales: _totals(sales.dropna(), "county_or_parish", "year_month"),
     )
@@ -74,7 +75,8 @@ def stream_current_listings(
     states = states.withColumns(
         {"rows_seen": F.lit(1).cast("long"), "highest_list_price": F.col("list_price")}
     )
-    (listings,) = fold_stream(OutputFolder(spark, output_dir), "listing_states", states, merge)
+    output = OutputFolder(spark, output_dir)
+    (listings,) = fold_stream(output, "listing_states", states, "listing_key", merge)
     is_reduced = flag(F.col("list_price") < F.col("highest_list_price"))
     return listings.withColumn("is_reduced", is_reduced)
 

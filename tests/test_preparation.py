@@ -17,7 +17,7 @@ from parcelflow.plans import flows
 from parcelflow.plans.cleaning import clean_listings
 from parcelflow.plans.combining import combine_listing_files, combine_sold_files
 from parcelflow.plans.enrichment import enrich_sold_with_rates
-from parcelflow.plans.extraction import backfill_monthly_extracts, extract_path, extract_sold_month
+from parcelflow.plans.extraction import backfill_monthly_extracts, extract_sold_month
 from parcelflow.plans.maintenance import (
     deduplicate,
     deduplicate_sold,
@@ -26,6 +26,7 @@ from parcelflow.plans.maintenance import (
 )
 from parcelflow.plans.outlier_removal import OUTLIER_FLAGS, remove_sold_outliers
 from parcelflow.plans.validation import validate_sold
+from parcelflow.sources.extracts import extract_path
 from parcelflow.sources.storage import small_table
 from parcelflow.sql_specs import spec
 from tests.awkward import awkward_tables, boundary_document
@@ -87,14 +88,14 @@ def test_an_extract_replaces_its_own_month_only(spark, tmp_path, output):
     folder = write_tables(tmp_path, feed_pages=pages)
 
     extract_sold_month(spark, folder, month="202604", output_dir=output.path)
-    april_files = data_files(extract_path(output, SOLD, "202604"))
+    april_files = data_files(extract_path(output.path, SOLD, "202604"))
     for _ in range(2):
         extract_sold_month(spark, folder, month="202605", output_dir=output.path)
 
-    (written,) = csv_records(extract_path(output, SOLD, "202605"))
+    (written,) = csv_records(extract_path(output.path, SOLD, "202605"))
     assert tuple(written) == SOLD.fields
     assert (written["ListingKey"], written["ViewYN"], written["City"]) == ("may", "True", "")
-    assert data_files(extract_path(output, SOLD, "202604")) == april_files
+    assert data_files(extract_path(output.path, SOLD, "202604")) == april_files
     report = output.read_report("sold_extract_202605")
     assert (report["records"], report["failed_pages"], report["unreadable_pages"]) == (1, 1, 1)
     assert sorted(row["page_id"] for row in csv_records(report["bad_pages"])) == ["2", "3"]
@@ -110,7 +111,7 @@ def test_a_restarted_backfill_writes_only_unfinished_months(spark, tmp_path, out
     }
 
     # April is made to look as if the job had stopped while writing it.
-    march, april = (extract_path(output, SOLD, month) for month in ("202603", "202604"))
+    march, april = (extract_path(output.path, SOLD, month) for month in ("202603", "202604"))
     march_files = data_files(march)
     Path(april, "_SUCCESS").unlink()
     Path(april, "part-half-written.csv").write_text("header\nleft,over\n")
@@ -120,6 +121,21 @@ def test_a_restarted_backfill_writes_only_unfinished_months(spark, tmp_path, out
     assert data_files(march) == march_files
 
 
+def test_page_files_become_extracts_that_combine_with_downloads(spark, tmp_path, output):
+    for key in "ab":
+        (tmp_path / f"{key}.json").write_text(page(1, sale(key, "2026-05-01"))["body_json"])
+    extract_sold_month(spark, str(tmp_path), page_files=str(tmp_path), output_dir=output.path)
+
+    parts = Path(output.path, "Sold202604.csv")
+    unfinished = Path(extract_path(output.path, SOLD, "202603"))
+    for folder in (parts, unfinished):
+        folder.mkdir()
+        for key in "cd":
+            (folder / f"{key}.csv").write_text(f"PropertyType,ListingKey\nResidential,{key}\n")
+    combined = combine_sold_files(spark, output.path).select("listing_key", "file_month")
+    assert_same_rows(combined, zip("abcd", ["202605", "202605", "202604", "202604"]))
+
+
 def test_a_folder_of_files_combines_like_its_tables(spark, awkward_dir, download, output):
     combined = combine_listing_files(spark, str(download), output_dir=output.path)
     expected = query(awkward_dir, spec("combine_listing_files"))
@@ -249,7 +265,7 @@ def test_merging_the_same_pages_again_changes_nothing(spark, tmp_path, output):
 def test_deduplicating_again_removes_nothing(spark, awkward_dir, output):
     deduplicate_sold(spark, awkward_dir, output_dir=output.path)
     once, report = output.read("sold_deduplicated"), output.read_report("sold_deduplicated")
-    assert once.columns == [*SOLD_COLUMNS, "rows_merged"]
+    assert once.columns == SOLD_COLUMNS
     assert deduplicate(once).count() == once.count() == report["rows_after"]
     assert report["rows_removed"] > 0
 
@@ -281,6 +297,23 @@ def test_the_sold_flow_runs_on_plain_files_and_resumes(
     assert len(prices) > 1 and prices == sorted(prices, reverse=True)
 
 
+def test_a_flow_reads_further_date_formats_and_exports_csv(spark, download, output):
+    header = "PropertyType,ListingContractDate,CloseDate"
+    (download / "Listing202410.csv").write_text(f"{header}\nResidential,10/05/2024,09/05/2024\n")
+    flows.listings_end_to_end(
+        spark,
+        str(download),
+        first_month="202410",
+        last_month="202410",
+        date_formats=["MM/dd/yyyy"],
+        csv=True,
+        output_dir=output.path,
+    )
+    (row,) = csv_records(f"{output.path}/listings_cleaned_csv")
+    assert row["CloseDate"].startswith("2024-09-05")
+    assert (row["year_month"], row["listing_after_close_flag"]) == ("2024-10", "true")
+
+
 def test_a_flow_is_rebuilt_when_a_new_file_arrives(spark, download, output):
     before = flows.listings_end_to_end(spark, str(download), output_dir=output.path).count()
     (download / "Listing202410.csv").write_text("PropertyType\nResidential\n")
