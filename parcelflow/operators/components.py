@@ -1,8 +1,8 @@
 """Connected components by repeated contraction.
 
 In each pass every node merges into the lowest-ranking of itself and its neighbours, and the links
-are rewritten between the merged nodes. Ranks are hashes that change from pass to pass, which
-shrinks even a long chain by a constant share each time. See Bögeholz, Brand and Todor,
+are rewritten between the merged nodes. Ranks are hashes that keep changing, which shrinks even a
+long chain by a constant share each time. See Bögeholz, Brand and Todor,
 "In-database connected component analysis", ICDE 2020.
 """
 
@@ -47,10 +47,14 @@ def _merge_and_swap(links: DataFrame | Staged, merges: Lookup) -> DataFrame:
 
 
 def _choose_merges(links: DataFrame, pass_no: int) -> DataFrame:
-    """The first pass ranks by name, which settles at once the stars around a least node."""
+    """Each ranking serves two passes, which is what a star of any size needs to collapse.
+
+    The first ranking is by name, and settles at once the stars around a least node.
+    """
+    ranking = pass_no // 2
     ranked = (
         F.struct(
-            (F.xxhash64(F.lit(pass_no), end) if pass_no else F.lit(0)).alias("rank"),
+            (F.xxhash64(F.lit(ranking), end) if ranking else F.lit(0)).alias("rank"),
             F.col(end).alias("name"),
         )
         for end in ("node", "other")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from parcelflow.functions.columns import quoted
 from parcelflow.operators.staging import Staged, as_staged, stage
 from parcelflow.settings import broadcast_byte_limit
 
@@ -20,18 +21,19 @@ _MOST_HOT_KEYS = 10_000
 _BYTES_PER_VALUE = 8
 
 
-def _size_in_bytes(value: Column, kind: DataType) -> Column | int:
-    """About how much memory a value takes. It is a plain number if the type alone decides it."""
+def _size_in_bytes(value: str, kind: DataType) -> str:
+    """SQL for about how much memory a value takes."""
     if isinstance(kind, StructType):
-        content = sum(_size_in_bytes(value[part.name], part.dataType) for part in kind.fields)
+        parts = (_size_in_bytes(f"{value}.{quoted(part.name)}", part.dataType) for part in kind)
+        content = " + ".join(parts)
     elif isinstance(kind, ArrayType):
-        sizes = F.transform(value, lambda item: F.lit(_size_in_bytes(item, kind.elementType)))
-        content = F.zeroifnull(F.aggregate(sizes, F.lit(0), lambda total, size: total + size))
+        item_size = _size_in_bytes("item", kind.elementType)
+        content = f"aggregate({value}, 0, (total, item) -> total + {item_size})"
     elif isinstance(kind, StringType | BinaryType):
-        content = F.zeroifnull(F.octet_length(value))
+        content = f"octet_length({value})"
     else:
-        content = 0
-    return _BYTES_PER_VALUE + content
+        return str(_BYTES_PER_VALUE)
+    return f"{_BYTES_PER_VALUE} + coalesce({content}, 0)"
 
 
 @dataclass(frozen=True)
@@ -42,8 +44,8 @@ class Lookup:
 
     @classmethod
     def of(cls, table: DataFrame, **figures: Column) -> Lookup:
-        row_bytes = sum(_size_in_bytes(F.col(part.name), part.dataType) for part in table.schema)
-        return cls(stage(table, bytes=F.sum(F.lit(row_bytes)), **figures))
+        sizes = (_size_in_bytes(quoted(part.name), part.dataType) for part in table.schema)
+        return cls(stage(table, bytes=F.sum(F.expr(" + ".join(sizes))), **figures))
 
     @property
     def table(self) -> DataFrame:
@@ -52,11 +54,15 @@ class Lookup:
     def fits_broadcast(self) -> bool:
         return (self.staged.figures["bytes"] or 0) <= broadcast_byte_limit(self.table.sparkSession)
 
+    def narrowed(self, step: Callable[[DataFrame], DataFrame]) -> Lookup:
+        """Apply a cheap step that does not make the table larger."""
+        return Lookup(self.staged.narrowed(step))
+
     def where(self, condition: Column) -> Lookup:
-        return Lookup(self.staged.where(condition))
+        return self.narrowed(lambda rows: rows.where(condition))
 
     def select(self, *columns: str) -> Lookup:
-        return Lookup(self.staged.narrowed(lambda rows: rows.select(*columns)))
+        return self.narrowed(lambda rows: rows.select(*columns))
 
     def join(
         self,

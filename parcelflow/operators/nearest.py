@@ -9,7 +9,7 @@ it is already sure of, and it finally meets only the items of the leaves that re
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -17,16 +17,20 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from parcelflow.functions.columns import evaluated_once
 from parcelflow.operators.lookup import Lookup
-from parcelflow.operators.staging import stage
+from parcelflow.operators.staging import spread, stage
 
-LEAF_SIZE = 64
+# A node with more items than this is crowded, unless they all lie at the same place.
+_LEAF_SIZE = 64
 
 # A node's number spells out its path from the root in base 64, so ten levels fit in a long.
 _ROOT = 1
 _MOST_CHILDREN = 64
 _MOST_LEVELS = 10
 
+_WITNESSES = ("earliest", "latest")
+
 
 class Period(NamedTuple):
     """Restricts a probe to items whose `moment` lies from the probe's `first` to its `last`.
@@ -56,7 +60,6 @@ class NearestSearch:
     radius: float = math.inf
     tolerance: float = 0.0
     period: Period | None = None
-    leaf_size: int = LEAF_SIZE
 
     def candidates(self, probes: DataFrame, items: DataFrame) -> DataFrame:
         """Pairs of a probe and an item, for the caller to measure and rank.
@@ -67,60 +70,60 @@ class NearestSearch:
         root = F.lit(_ROOT).cast("long")
         leaves, levels = self._grow_tree(Lookup.of(items.withColumn("node", root)))
         frontier = probes.withColumns({
+            # A probe that lacks a coordinate starts at no node, and so meets no item.
             "node": F.when(sum(map(F.col, self.axes)).isNotNull(), root),
+            "probe_hash": F.xxhash64(*self.probe_id),
             "near": F.lit(0.0),
             "far": F.lit(math.inf),
             "sure_within": F.lit(float(self.radius)),
         })
         if levels:
-            frontier = frontier.repartition(*self.probe_id)
+            frontier = spread(frontier, "probe_hash")
         for level in levels:
             frontier = self._descend(frontier, level)
 
-        promising = self._is_promising(self._least_distance(F.col))
+        promising = self._is_promising(self._least_distance())
         if self.period:
             promising &= self._in_period(F.col(self.period.moment))
         pairs = leaves.join(frontier, [*self.keys, "node"], "inner", promising)
-        return pairs.drop("node", "near", "far", "sure_within")
+        return pairs.drop("node", "probe_hash", "near", "far", "sure_within")
 
     def _grow_tree(self, roots: Lookup) -> tuple[Lookup, list[Lookup]]:
         """The items, each with the leaf it ended in, and the nodes of each level below the root."""
-        items, settled, levels = roots.staged, [], []
+        items, settled, levels, box = roots.staged, [], [], self._sides("box_")
         nodes = self._describe_nodes(items.rows)
         while nodes.staged.figures["crowded"] and len(levels) < _MOST_LEVELS:
-            crowded = nodes.where(F.col("is_crowded")).select(*self.keys, "node", "box")
+            crowded = nodes.where(F.col("is_crowded")).select(*self.keys, "node", *box)
             placed = crowded.join(items, [*self.keys, "node"])
-            settled.append(placed.where(F.col("box").isNull()).drop("box"))
-            moving = placed.where(F.col("box").isNotNull())
-            items = stage(moving.withColumn("node", self._child_node()).drop("box"))
+            settled.append(placed.where(F.col(box[0]).isNull()).drop(*box))
+            moving = placed.where(F.col(box[0]).isNotNull())
+            items = stage(moving.withColumn("node", self._child_node()).drop(*box))
             nodes = self._describe_nodes(items.rows)
             levels.append(nodes)
         leaves = Lookup.of(reduce(DataFrame.unionByName, settled, items.rows)) if levels else roots
         return leaves, levels
 
     def _describe_nodes(self, items: DataFrame) -> Lookup:
-        """Each node's `parent`, whether it is worth splitting, and its `box`.
-
-        The box comes with the boxes of the node's earliest and latest item, as witnesses.
-        """
-        lows, highs = ([f"{axis}_{side}" for axis in self.axes] for side in ("low", "high"))
-        moment = F.col(self.period.moment) if self.period else F.xxhash64(*lows)
-        witness = F.struct(moment.alias("moment"), *lows, *highs)
-        box = F.struct(
-            "node",
-            *(F.min(low).alias(low) for low in lows),
-            *(F.max(high).alias(high) for high in highs),
+        """Each node's box, whether it is worth splitting, and two of its items as witnesses."""
+        sides = self._sides()
+        moment = F.col(self.period.moment) if self.period else F.xxhash64(*sides)
+        witness = F.struct(moment.alias("moment"), *sides)
+        extent = sum(F.max(self._centre(axis)) - F.min(self._centre(axis)) for axis in self.axes)
+        nodes = items.groupBy(*self.keys, "node").agg(
+            ((F.count("*") > _LEAF_SIZE) & (extent > 0)).alias("is_crowded"),
+            *(F.min(f"{axis}_low").alias(f"box_{axis}_low") for axis in self.axes),
+            *(F.max(f"{axis}_high").alias(f"box_{axis}_high") for axis in self.axes),
             F.min(witness).alias("earliest"),
             F.max(witness).alias("latest"),
         )
-        spread = sum(F.max(self._centre(axis)) - F.min(self._centre(axis)) for axis in self.axes)
-        nodes = items.groupBy(*self.keys, "node").agg(
-            F.expr(f"node div {_MOST_CHILDREN}").alias("parent"),
-            ((F.count("*") > self.leaf_size) & (spread > 0)).alias("is_crowded"),
-            box.alias("box"),
-        )
+        for name in _WITNESSES:
+            flat = {f"{name}_{part}": F.col(f"{name}.{part}") for part in ("moment", *sides)}
+            nodes = nodes.withColumns(flat).drop(name)
         return Lookup.of(nodes, crowded=F.count_if("is_crowded"))
 
+    def _sides(self, prefix: str = "") -> list[str]:
+        return [f"{prefix}{axis}_{side}" for axis in self.axes for side in ("low", "high")]
+
     @staticmethod
     def _centre(axis: str) -> Column:
         return (F.col(f"{axis}_low") + F.col(f"{axis}_high")) / 2
@@ -130,7 +133,7 @@ class NearestSearch:
         parts = 2 ** (int(math.log2(_MOST_CHILDREN)) // len(self.axes))
         child = F.lit(0)
         for axis in self.axes:
-            low, high = F.col(f"box.{axis}_low"), F.col(f"box.{axis}_high")
+            low, high = F.col(f"box_{axis}_low"), F.col(f"box_{axis}_high")
             share = F.try_divide(self._centre(axis) - low, high - low)
             child = child * parts + F.least(F.floor(share * parts), F.lit(parts - 1))
         return F.col("node") * _MOST_CHILDREN + child
@@ -138,47 +141,47 @@ class NearestSearch:
     def _descend(self, frontier: DataFrame, level: Lookup) -> DataFrame:
         """Replace the nodes that were split by their children, and drop the hopeless ones.
 
-        No item of a node is nearer than `near`, and an eligible one is no farther than `far`.
+        No item of a node is nearer than `near`, and its witness is no farther than `far`.
         """
-        box = F.col("box")
-        witnessed = []
-        for witness in (box["earliest"], box["latest"]):
-            eligible = self._in_period(witness["moment"]) if self.period else F.lit(True)
-            witnessed.append(F.when(eligible, self._greatest_distance(witness.getField)))
+        witness = {side: F.col(f"earliest_{side}") for side in ("moment", *self._sides())}
+        if self.period:
+            earliest_counts = self._in_period(witness["moment"])
+            witness = {
+                side: F.when(earliest_counts, value).otherwise(F.col(f"latest_{side}"))
+                for side, value in witness.items()
+            }
+        under_parent = {"child": F.col("node"), "node": F.expr(f"node div {_MOST_CHILDREN}")}
+        children = level.narrowed(lambda nodes: nodes.withColumns(under_parent))
+        opened = children.join(frontier, [*self.keys, "node"]).withColumns(witness)
+        if self.period:
+            opened = opened.where(F.col("child").isNull() | self._in_period(F.col("moment")))
+
         of_child = {
-            "node": box["node"],
-            "near": self._least_distance(box.getField),
-            "far": F.least(*witnessed),
+            "node": F.col("child"),
+            "near": self._least_distance("box_"),
+            "far": self._greatest_distance(),
         }
         moved = {
-            name: F.when(box.isNull(), F.col(name)).otherwise(value)
+            name: F.when(F.col("child").isNull(), F.col(name)).otherwise(value)
             for name, value in of_child.items()
         }
-        nearest_first = Window.partitionBy(*self.probe_id).orderBy("far")
+        nearest_first = Window.partitionBy("probe_hash", *self.probe_id).orderBy("far")
         whole = nearest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         sure_within = F.least(F.nth_value("far", self.count).over(whole), "sure_within")
         return (
-            level.select(*self.keys, "parent", "box")
-            .join(frontier.withColumn("parent", F.col("node")), [*self.keys, "parent"])
-            .withColumns(moved)
-            .drop("parent", "box")
-            .where(F.col("far").isNotNull() & self._is_promising(F.col("near")))
+            opened.select(*frontier.drop(*moved).columns, evaluated_once(moved))
+            .where(self._is_promising(F.col("near")))
             .withColumn("sure_within", sure_within)
             .where(self._is_promising(F.col("near")))
         )
 
-    def _overshoots(self, side: Callable[[str], Column]) -> list[tuple[Column, Column]]:
-        """Per axis, how far the probe is before a box's low side and beyond its high side."""
-        return [
-            (side(f"{axis}_low") - F.col(axis), F.col(axis) - side(f"{axis}_high"))
-            for axis in self.axes
-        ]
-
-    def _least_distance(self, side: Callable[[str], Column]) -> Column:
-        return _length(F.greatest(*pair, F.lit(0.0)) for pair in self._overshoots(side))
+    def _least_distance(self, box: str = "") -> Column:
+        """The distance to an item's box, or to the box whose columns have this prefix."""
+        return _length(f"greatest({box}{a}_low - {a}, {a} - {box}{a}_high, 0)" for a in self.axes)
 
-    def _greatest_distance(self, side: Callable[[str], Column]) -> Column:
-        return _length(F.least(*pair) for pair in self._overshoots(side))
+    def _greatest_distance(self) -> Column:
+        """The distance to the far corner of an item's box."""
+        return _length(f"greatest({a} - {a}_low, {a}_high - {a})" for a in self.axes)
 
     def _is_promising(self, distance: Column) -> Column:
         return distance <= F.col("sure_within") + self.tolerance
@@ -187,5 +190,5 @@ class NearestSearch:
         return moment.between(F.col(self.period.first), F.col(self.period.last))
 
 
-def _length(parts: Iterable[Column]) -> Column:
-    return F.sqrt(sum(part * part for part in parts))
+def _length(parts: Iterable[str]) -> Column:
+    return F.sqrt(F.expr(" + ".join(f"pow({part}, 2)" for part in parts)))

@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelflow.functions.arithmetic import nan_to_null
+from parcelflow.functions.columns import quoted
 from parcelflow.operators.lookup import Lookup
 from parcelflow.operators.staging import Staged, as_staged
 from parcelflow.settings import group_row_limit
@@ -23,6 +23,9 @@ from parcelflow.settings import group_row_limit
 _BUCKETS_PER_DOUBLING = 256
 _BUCKETS_PER_SPLIT = 4096
 
+# The functions that give the ranks on either side of a position.
+_ENDS = ("floor", "ceil")
+
 
 class Quantile(NamedTuple):
     """The value at 0-based position `fraction * (n - 1)` of a column's n non-null values.
@@ -69,10 +72,15 @@ def _quantiles_among(measures: Measures) -> dict[str, Quantile]:
     return {name: measure for name, measure in measures.items() if isinstance(measure, Quantile)}
 
 
-def _interpolate(lower: Column, upper: Column, position: Column) -> Column:
-    weight = position - F.floor(position)
-    between = nan_to_null(lower * (1 - weight) + upper * weight)
-    return F.when(lower == upper, lower).otherwise(between)
+def _position(count: str, fraction: float) -> str:
+    return f"(({count} - 1) * double({fraction}))"
+
+
+def _interpolate(lower: str, upper: str, position: str) -> Column:
+    """The value at a position between two neighbours, all three being given as SQL."""
+    weight = f"({position} - floor({position}))"
+    between = f"nanvl({lower} * (1 - {weight}) + {upper} * {weight}, NULL)"
+    return F.expr(f"if({lower} = {upper}, {lower}, {between})")
 
 
 def _summarise_by_sorting(
@@ -81,9 +89,9 @@ def _summarise_by_sorting(
     """Compute all measures, but quantiles only from the `sortable` rows."""
 
     def pick(quantile: Quantile) -> Column:
-        values = F.col(f"sorted_{quantile.column}")
-        position = (F.size(values) - 1) * float(quantile.fraction)
-        lower, upper = (F.get(values, end(position).cast("int")) for end in (F.floor, F.ceil))
+        values = quoted(f"sorted_{quantile.column}")
+        position = _position(f"size({values})", quantile.fraction)
+        lower, upper = (f"get({values}, int({end}({position})))" for end in _ENDS)
         return _interpolate(lower, upper, position)
 
     quantiles = _quantiles_among(measures)
@@ -114,12 +122,10 @@ def _locate_quantiles(rows: DataFrame, quantiles: Mapping[str, Quantile]) -> Dat
     ranked = _values_at_ranks(values, sorted({one.fraction for one in quantiles.values()}))
 
     def pick(quantile: Quantile) -> Column:
-        own = F.col("column_no") == columns.index(quantile.column)
-        position = F.when(own, (F.col("total") - 1) * float(quantile.fraction))
-        lower, upper = (
-            F.max(F.when(F.col("rank") == end(position), F.col("low"))) for end in (F.floor, F.ceil)
-        )
-        return _interpolate(lower, upper, F.max(position))
+        own = f"column_no = {columns.index(quantile.column)}"
+        position = f"if({own}, {_position('total', quantile.fraction)}, NULL)"
+        lower, upper = (f"max(if(rank = {end}({position}), low, NULL))" for end in _ENDS)
+        return _interpolate(lower, upper, f"max({position})")
 
     picked = [pick(quantile).alias(f"located_{name}") for name, quantile in quantiles.items()]
     return ranked.groupBy("large_group").agg(*picked)
@@ -135,12 +141,11 @@ def _values_at_ranks(values: DataFrame, fractions: Sequence[float]) -> DataFrame
     holds_rank = F.col("rank").between(F.col("below"), F.col("below") + F.col("size") - 1)
 
     magnitude = [F.signum(value), F.rint(F.log2(F.abs(value)) * _BUCKETS_PER_DOUBLING)]
-    positions = [(F.col("total") - 1) * float(fraction) for fraction in fractions]
-    ranks = F.array(*(end(position) for position in positions for end in (F.floor, F.ceil)))
+    ranks = [F.expr(f"{end}({_position('total', share)})") for share in fractions for end in _ENDS]
     brackets = (
         _histogram(values, series, magnitude)
         .withColumn("total", F.sum("size").over(Window.partitionBy(*series)))
-        .withColumn("rank", F.explode(F.array_distinct(ranks)))
+        .withColumn("rank", F.explode(F.array_distinct(F.array(*ranks))))
         .where(holds_rank)
     )
 

@@ -21,7 +21,7 @@ from parcelflow.functions.arithmetic import clamp
 from parcelflow.functions.columns import evaluated_once
 from parcelflow.functions.geometry import Point, is_readable, make_point
 from parcelflow.operators.lookup import Lookup
-from parcelflow.operators.staging import stage
+from parcelflow.operators.staging import spread, stage
 from parcelflow.settings import broadcast_byte_limit
 
 # Cell numbers stop here, so that absurd coordinates share the outermost cells.
@@ -130,10 +130,9 @@ def _index_cells(rings: DataFrame, labels: Sequence[str], cell_size: float) -> D
     chain_end_y = F.when(leaves_column, F.when(x1 > x2, y1).otherwise(y2))
 
     strip = [*labels, "column_no", "polygon_no", "ring_no"]
+    in_columns = ring_edges(rings).withColumn("column_no", F.explode(F.sequence(west, east)))
     crossed = (
-        ring_edges(rings)
-        .withColumn("column_no", F.explode(F.sequence(west, east)))
-        .repartition(*labels, "column_no")
+        spread(in_columns, *labels, "column_no")
         .withColumn("row_no", F.explode(F.sequence(south, north)))
         .groupBy(*strip, "row_no")
         .agg(

@@ -45,5 +45,10 @@ def stage(rows: DataFrame, **figures: Column) -> Staged:
     return Staged(stored, measured.pop("row_count"), measured)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows that are about to multiply, however small they look to adaptive execution."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def as_staged(rows: DataFrame | Staged) -> Staged:
     return rows if isinstance(rows, Staged) else stage(rows)
