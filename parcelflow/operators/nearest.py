@@ -21,9 +21,6 @@ from parcelflow.functions.columns import evaluated_once
 from parcelflow.operators.lookup import Lookup
 from parcelflow.operators.staging import spread, stage
 
-# A node with more items than this is crowded, unless they all lie at the same place.
-_LEAF_SIZE = 64
-
 # A node's number spells out its path from the root in base 64, so ten levels fit in a long.
 _ROOT = 1
 _MOST_CHILDREN = 64
@@ -50,7 +47,8 @@ class NearestSearch:
 
     For every axis, a probe has its coordinate in the column of that name, and an item has the
     sides of the box around it in `<axis>_low` and `<axis>_high`. A probe is identified by
-    `probe_id` and has one row for each combination of `keys` in which it is to search.
+    `probe_id` and has one row for each combination of `keys` in which it is to search. A node
+    with more than `leaf_size` items is crowded, unless they all lie at the same place.
     """
 
     axes: Sequence[str]
@@ -60,6 +58,7 @@ class NearestSearch:
     radius: float = math.inf
     tolerance: float = 0.0
     period: Period | None = None
+    leaf_size: int = 64
 
     def candidates(self, probes: DataFrame, items: DataFrame) -> DataFrame:
         """Pairs of a probe and an item, for the caller to measure and rank.
@@ -110,7 +109,7 @@ class NearestSearch:
         witness = F.struct(moment.alias("moment"), *sides)
         extent = sum(F.max(self._centre(axis)) - F.min(self._centre(axis)) for axis in self.axes)
         nodes = items.groupBy(*self.keys, "node").agg(
-            ((F.count("*") > _LEAF_SIZE) & (extent > 0)).alias("is_crowded"),
+            ((F.count("*") > self.leaf_size) & (extent > 0)).alias("is_crowded"),
             *(F.min(f"{axis}_low").alias(f"box_{axis}_low") for axis in self.axes),
             *(F.max(f"{axis}_high").alias(f"box_{axis}_high") for axis in self.axes),
             F.min(witness).alias("earliest"),

@@ -32,9 +32,9 @@ from parcelflow.operators.nearest import NearestSearch
 from parcelflow.operators.quantiles import medians, summarise
 from parcelflow.operators.records import typed
 from parcelflow.operators.spatial import ring_edges, shape_rings
+from parcelflow.operators.staging import stage
 from parcelflow.plans import inputs
-from parcelflow.sources.boundaries import boundary_features, features_in_degrees
-from parcelflow.sources.storage import materialise
+from parcelflow.sources.boundaries import boundary_features, features_in_degrees, require_known_crs
 from parcelflow.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
@@ -71,7 +71,9 @@ def read_boundary_files(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def reproject_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every vertex of every boundary file in longitude and latitude."""
-    rows = features_in_degrees(read_table(spark, data_dir, "boundary_files"))
+    documents = read_table(spark, data_dir, "boundary_files")
+    require_known_crs(documents)
+    rows = features_in_degrees(documents)
     places = ["file_name", "feature_no"]
     for number in ("polygon_no", "ring_no", "vertex_no"):
         rows = rows.select(*places, F.posexplode("shape").alias(number, "shape"))
@@ -150,12 +152,15 @@ def closest_districts(places: DataFrame, districts: DataFrame) -> DataFrame:
         "latitude_low": F.col("y1"),
         "latitude_high": F.col("y2"),
     })
-    search = NearestSearch(axes=_POSITION, probe_id=_POSITION, tolerance=2 * _SAME_DISTANCE)
+    search = NearestSearch(
+        axes=_POSITION, probe_id=_POSITION, tolerance=2 * _SAME_DISTANCE, leaf_size=1024
+    )
     distance = distance_to_segment(make_point(), make_point("x1", "y1"), make_point("x2", "y2"))
     least = F.min("distance")
     return (
         search.candidates(places, edges.drop("polygon_no", "ring_no"))
-        .select(*_POSITION, "district_id", distance.alias("distance"))
+        .groupBy(*_POSITION, "district_id")
+        .agg(F.min(distance).alias("distance"))
         .withColumn("least", least.over(Window.partitionBy(*_POSITION)))
         .where(F.col("distance") <= F.col("least") + _SAME_DISTANCE)
         .groupBy(*_POSITION)
@@ -172,8 +177,8 @@ def nearest_district(spark: SparkSession, data_dir: str) -> DataFrame:
     districts = select_districts(inputs.district_layer(spark, data_dir))
     sales = inputs.sales(spark, data_dir, "row_id", *_POSITION).where(is_plausible(make_point()))
     index = inputs.index_for(districts.select("district_id", "shape"), data_dir, SOLD)
-    unmatched = materialise(index.join(sales, make_point(), "left_anti"))
-    closest = closest_districts(unmatched.select(*_POSITION).distinct(), districts)
+    unmatched = stage(index.join(sales, make_point(), "left_anti"))
+    closest = closest_districts(unmatched.rows.select(*_POSITION).distinct(), districts)
     named = closest.join(districts.select(*DISTRICT_LABELS), "district_id")
     suggested = Lookup.of(named).join(unmatched, _POSITION)
     return suggested.select("row_id", *DISTRICT_LABELS, "distance_deg")

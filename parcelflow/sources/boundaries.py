@@ -60,14 +60,18 @@ def boundary_features(documents: DataFrame) -> DataFrame:
     )
 
 
-def features_in_degrees(documents: DataFrame) -> DataFrame:
-    """The features with shapes in longitude and latitude. Unknown coordinate systems raise."""
+def require_known_crs(documents: DataFrame) -> None:
+    """Raise if a document names a coordinate system other than degrees and Web Mercator."""
     crs_name = F.col("crs_name")
     known = crs_name.rlike(_DEGREES) | crs_name.rlike(_WEB_MERCATOR)
     unknown = _with_crs_name(documents).where(~known).select("file_name", "crs_name").first()
     if unknown:
         raise ValueError(f"Cannot convert {unknown.file_name} from {unknown.crs_name} to degrees")
-    converted = F.when(crs_name.rlike(_WEB_MERCATOR), web_mercator_to_degrees("shape"))
+
+
+def features_in_degrees(documents: DataFrame) -> DataFrame:
+    """The features with Web Mercator shapes converted. All others are taken to be in degrees."""
+    converted = F.when(F.col("crs_name").rlike(_WEB_MERCATOR), web_mercator_to_degrees("shape"))
     return boundary_features(documents).withColumn("shape", converted.otherwise(F.col("shape")))
 
 
@@ -77,7 +81,9 @@ def read_districts(spark: SparkSession, path: str) -> DataFrame:
     The path names a table or one GeoJSON file, whose features are then numbered from 1.
     """
     if path.lower().endswith((".geojson", ".json")):
-        return features_in_degrees(read_documents(spark, path)).select(
+        documents = read_documents(spark, path)
+        require_known_crs(documents)
+        return features_in_degrees(documents).select(
             F.col("feature_no").cast("long").alias("district_id"),
             "school_district_name",
             "district_type",

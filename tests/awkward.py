@@ -17,6 +17,7 @@ from parcelflow.feeds import FEEDS, LISTINGS, Feed, column_name
 
 BAD_NUMBERS = (None, "", " ", "0", "-0.0", "-7", "1,200", "12d", "NaN", "0x1p3", "5\n", "inf")
 BAD_DATES = (None, "", "2024", "01/05/2024", "2024-02-30", "2024-1-5", "2024-03-01 24:00:00")
+FAR_DATES = ("0001-01-02", "1500-02-28 12:00:00", "9999-12-30")
 TIMES_OF_DAY = ("", "", "", " 02:30:00", "T18:00:00.250Z", " ")
 ADDRESSES = (
     None, "", " ", "1 Elm St", " 1  ELM\tst ", '2 "Oak", Ave', "3 Back\\slash\\", "4 Two\r\nLines",
@@ -35,7 +36,7 @@ def _record(random: Random) -> dict[str, str | None]:
 
     def moment(day: date) -> str | None:
         if random.random() < 0.1:
-            return random.choice(BAD_DATES)
+            return random.choice(BAD_DATES + FAR_DATES)
         return day.isoformat() + random.choice(TIMES_OF_DAY)
 
     def coordinate(origin: float) -> str | None:

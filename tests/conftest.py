@@ -7,6 +7,9 @@ from parcelflow.sources.output import OutputFolder
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
+# The tests are thousands of tiny queries, which never repay the optimising compiler.
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session", autouse=True)
 def spark():
@@ -14,6 +17,7 @@ def spark():
     session = build_session("parcelflow tests", {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": _QUICK_START,
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.log.level": "FATAL",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from parcelflow.jobs import all_jobs
@@ -12,15 +14,26 @@ JOBS = all_jobs()
 SPECIFIED = [name for name in JOBS if has_spec(name)]
 
 
-@pytest.mark.parametrize("name", SPECIFIED)
-def test_result_on_awkward_data(spark, awkward_dir, name):
-    assert_matches_spec(JOBS[name](spark, awkward_dir), name, awkward_dir)
+@pytest.fixture(scope="module", params=["awkward", "sf0.01"])
+def comparisons(request, spark, awkward_dir):
+    """Compare the selected jobs with their SQL, several at a time since each uses few cores."""
+    folder = awkward_dir if request.param == "awkward" else data_folder(request.param)
+    selected = {item.name for item in request.session.items}
+
+    def compare(name: str) -> None:
+        assert_matches_spec(JOBS[name](spark, folder), name, folder)
+
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            name: pool.submit(compare, name)
+            for name in SPECIFIED
+            if f"test_result[{request.param}-{name}]" in selected
+        }
 
 
 @pytest.mark.parametrize("name", SPECIFIED)
-def test_result_on_sample_data(spark, name):
-    folder = data_folder("sf0.01")
-    assert_matches_spec(JOBS[name](spark, folder), name, folder)
+def test_result(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize(
