@@ -42,7 +42,8 @@ def postal_market_clusters(
     points = codes.withColumn("logs", array_to_vector(F.array(*logs)))
     scaler = StandardScaler(inputCol="logs", outputCol="features", withMean=True)
     points = scaler.fit(points).transform(points)
-    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01).fit(points)
+    # The default solver fails if there are fewer distinct points than clusters.
+    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01, solver="row").fit(points)
 
     price_levels = [centre[0] for centre in model.clusterCenters()]
     cheapest_first = sorted(range(len(price_levels)), key=price_levels.__getitem__)

@@ -2,11 +2,12 @@
 -- uses: monthly_null_counts
 SELECT
     *,
-    null_pct > 90 AS high_null,
+    (null_pct > 90) IS TRUE AS high_null,
     row_number() OVER (PARTITION BY dataset ORDER BY null_pct DESC, column_name)::INT AS report_order
 FROM (
     SELECT dataset, column_name, sum(m.null_count)::BIGINT AS null_count,
-           round_even(sum(m.null_count)::DOUBLE / sum(row_count)::DOUBLE * 100 * 100, 0) / 100 AS null_pct
+           round_even(sum(m.null_count)::DOUBLE / nullif(sum(row_count), 0)::DOUBLE * 100 * 100, 0) / 100
+               AS null_pct
     FROM monthly_null_counts m
     GROUP BY ALL
 )

@@ -194,6 +194,16 @@ def test_market_clusters_are_compact(spark, folder, sales):
     assert distances[range(len(codes)), codes.cluster_no].sum() <= 0.5 * points.size
 
 
+@pytest.mark.parametrize("prices", [[], ["1"], ["1", "1", "2"]])
+def test_market_clusters_of_fewer_postal_codes_than_clusters(spark, tmp_path, prices):
+    sales = (
+        {"postal_code": str(code), "close_price": price, "living_area": "1", "days_on_market": "1"}
+        for code, price in enumerate(prices)
+    )
+    codes = postal_market_clusters(spark, write_tables(tmp_path, sold_records=pulls(*sales)))
+    assert sorted(row.cluster_no for row in codes.collect()) == [int(price) - 1 for price in prices]
+
+
 def test_forecast_beats_repeating_last_year(spark, folder, sales):
     forecast = county_sales_forecast(spark, folder).toPandas()
     counts = sales.groupby(["county_or_parish", "month"]).size()
