@@ -46,6 +46,7 @@ def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
     parser.add_argument("--save", metavar="PATH", help="write the whole result to this new folder")
     parser.add_argument("--format", choices=("parquet", "csv"), default="parquet")
     parser.add_argument("--rows", type=int, default=20, help="rows to print without --save")
+    parser.add_argument("--spark-log", default="ERROR", help="Spark's log level (default: ERROR)")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -66,7 +67,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("parcelflow").setLevel(logging.INFO)
 
-    result = job(build_session(f"parcelflow {job.__name__}"), **options)
+    spark = build_session(f"parcelflow {job.__name__}")
+    spark.sparkContext.setLogLevel(options.pop("spark_log"))
+    result = job(spark, **options)
     if path is None:
         result.show(rows, truncate=40)
     else:

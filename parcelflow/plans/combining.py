@@ -14,11 +14,11 @@ from parcelflow.operators.records import filter_property_type, has_property_type
 from parcelflow.plans.extraction import feed_calendar
 from parcelflow.sources.deliveries import Delivery, MonthlyFile, open_delivery
 from parcelflow.sources.monthly_files import (
+    align_records,
     chosen_files,
     combined_columns,
     file_manifest,
     files_of,
-    read_records,
 )
 from parcelflow.sources.output import OutputFolder, funnel
 from parcelflow.sources.storage import observed, small_table
@@ -41,13 +41,14 @@ def combine(
 ) -> DataFrame:
     """Overwrite `<dataset>_combined` with the residential records of the feed's chosen files."""
     require_inputs(feed, files, months)
-    stacked = read_records(delivery, files, combined_columns(feed, files)).drop("feed")
+    cells = delivery.cells(files)
+    stacked = align_records(cells, files, combined_columns(feed, files)).drop("feed")
     stacked, seen = observed(
         stacked, {"rows": F.count("*"), "residential": F.count_if(has_property_type())}
     )
     combined = output.write(f"{feed.dataset}_combined", filter_property_type(stacked))
 
-    counted = dict(delivery.cells(files).groupBy("file_id").count().collect())
+    counted = dict(cells.groupBy("file_id").count().collect())
     if sum(counted.values()) != seen.get["rows"]:
         raise RuntimeError(
             f"The files hold {sum(counted.values())} records, but {seen.get['rows']} were combined"
@@ -161,7 +162,7 @@ def rows_per_file(
     delivery = open_delivery(spark, data_dir)
     files = chosen_files(delivery, MonthRange(first_month, last_month), file_prefix)
     counts = (
-        read_records(delivery, files, {"PropertyType": "property_type"})
+        align_records(delivery.cells(files), files, {"PropertyType": "property_type"})
         .groupBy("feed", "file_month")
         .agg(
             F.count("*").alias("records"),

@@ -1,4 +1,4 @@
-"""Session settings: the library's two size limits, and a session tuned for its jobs."""
+"""Session settings: the library's size limits, and a session tuned for its jobs."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 GROUP_ROW_LIMIT = "spark.parcelflow.groupRowLimit"
 BROADCAST_BYTE_LIMIT = "spark.parcelflow.broadcastByteLimit"
+WHOLE_FILE_BYTE_LIMIT = "spark.parcelflow.wholeFileByteLimit"
 
 # These affect speed only. Results are the same in any session.
 _TUNING = {
@@ -32,6 +33,11 @@ def broadcast_byte_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTE_LIMIT, str(64 * 2**20)))
 
 
+def whole_file_byte_limit(spark: SparkSession) -> int:
+    """The size of the largest CSV file that is left to a single task."""
+    return int(spark.conf.get(WHOLE_FILE_BYTE_LIMIT, str(2**30)))
+
+
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     chosen = {**_TUNING, **(settings or {})}
     return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from parcelflow.feeds import FEEDS
+from parcelflow.settings import whole_file_byte_limit
 from parcelflow.sources.csv_files import read_cells, read_header, split_lines
 from parcelflow.sources.extracts import extract_path, finished_months
-from parcelflow.sources.storage import escape_glob, exists, matching_paths, small_table
+from parcelflow.sources.large_csv import csv_lines
+from parcelflow.sources.storage import escape_glob, exists, file_size, matching_paths, small_table
 from parcelflow.sources.tables import read_table, table_path
 
 
@@ -68,11 +71,7 @@ class TableDelivery:
 
 @dataclass(frozen=True)
 class FolderDelivery:
-    """CSV files in storage, as `locations` by name.
-
-    Quoted line breaks make a file the work of one task, so a large month is best delivered as a
-    folder of part files, which stands wherever a file can.
-    """
+    """CSV files as `locations` by name. A folder of part files stands wherever a file can."""
 
     spark: SparkSession
     locations: Mapping[str, str]
@@ -87,10 +86,19 @@ class FolderDelivery:
         return [self.locations[file.file_name] for file in files]
 
     def cells(self, files: Sequence[MonthlyFile]) -> DataFrame:
-        if not files:
-            return small_table(self.spark, [], "file_id long, cells array<string>, line_id long")
-        paths = {file.file_id: self.locations[file.file_name] for file in files}
-        records = read_cells(self.spark, paths, _widest(files))
+        width, limit = _widest(files), whole_file_byte_limit(self.spark)
+        parts = [small_table(self.spark, [], "file_id long, cells array<string>")]
+        read_whole = {}
+        for file, path in zip(files, self.paths(files)):
+            lines = csv_lines(self.spark, path) if file_size(self.spark, path) > limit else None
+            if lines is None:
+                read_whole[file.file_id] = path
+            else:
+                lines = lines.withColumn("file_id", F.lit(file.file_id))
+                parts.append(split_lines(lines, "csv_line", width))
+        if read_whole:
+            parts.append(read_cells(self.spark, read_whole, width))
+        records = reduce(DataFrame.unionByName, parts)
         return records.withColumn("line_id", F.monotonically_increasing_id())
 
 
@@ -98,6 +106,8 @@ def open_delivery(spark: SparkSession, folder: str) -> Delivery:
     """A data folder's two file tables if it has them, else its CSV files and finished extracts."""
     if exists(spark, table_path(folder, "monthly_files")):
         return TableDelivery(folder, read_table(spark, folder, "monthly_file_rows"))
+    if not exists(spark, folder):
+        raise FileNotFoundError(f"There is no folder {folder}")
     downloads = matching_paths(spark, f"{escape_glob(folder)}/*.csv")
     locations = {path.rpartition("/")[2]: path for path in downloads}
     for feed in FEEDS:

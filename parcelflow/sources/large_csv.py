@@ -1,0 +1,64 @@
+"""Reading one very large CSV file with many tasks.
+
+Spark does not split a file whose quoted cells may hold line breaks, since a task starting midway
+cannot know whether it is inside a quote. But a line break is inside one exactly if an odd number
+of quotes comes before it. So the file is read as plain lines, a running count of the quotes shows
+which lines are pieces of a longer record, and only those are put back together.
+"""
+
+from __future__ import annotations
+
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from parcelflow.operators.ordered import OrderedGroups, previous, running_sum
+from parcelflow.operators.staging import stage
+from parcelflow.sources.storage import escape_glob
+
+logger = logging.getLogger(__name__)
+
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_CELL = rf'(?:"{_QUOTED_TEXT}"|(?!")[^,\r]*+)'
+_CELLS = rf"(?:{_CELL},)*+"
+
+# A line that starts outside quotes and ends outside them, and one that ends inside them.
+_CLOSED_LINE = rf"\A{_CELLS}{_CELL}\r?\z"
+_OPEN_LINE = rf'\A{_CELLS}"{_QUOTED_TEXT}\z'
+
+
+def csv_lines(spark: SparkSession, path: str) -> DataFrame | None:
+    """Each whole record after the header as `csv_line`, in no particular order.
+
+    Gives None if stray quotes in unquoted cells make the count unreliable.
+    """
+    text, order = F.col("value"), ["block", "line_no"]
+    lines = spark.read.text(escape_glob(path), lineSep="\n").select(
+        text,
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line_no"),
+        (F.regexp_count(text, F.lit('"')) % 2).alias("is_odd"),
+    )
+    counted = OrderedGroups.of(lines, [], order).scan(
+        odd_lines=running_sum("is_odd"), before=previous("line_no")
+    )
+    odd_before = F.col("odd_lines") - F.col("is_odd")
+    starts_inside, ends_inside = odd_before % 2 == 1, F.col("odd_lines") % 2 == 1
+
+    reopened = F.when(starts_inside, F.concat(F.lit('"'), text)).otherwise(text)
+    agrees = F.when(ends_inside, reopened.rlike(_OPEN_LINE)).otherwise(reopened.rlike(_CLOSED_LINE))
+    checked = stage(counted.rows.where("before IS NOT NULL"), miscounted=F.count_if(~agrees))
+    if checked.figures["miscounted"]:
+        logger.warning("%s has stray quotes, so it cannot be split between tasks", path)
+        return None
+
+    is_piece = starts_inside | ends_inside
+    pieces = F.sort_array(F.collect_list(F.struct(*order, text)))["value"]
+    mended = (
+        checked.rows.where(is_piece)
+        .groupBy(F.floor(odd_before / 2))
+        .agg(F.array_join(pieces, "\n").alias("value"))
+    )
+    records = checked.rows.where(~is_piece).select(text).union(mended.select(text))
+    return records.select(F.regexp_replace(text, r"\r\z", "").alias("csv_line"))

@@ -71,15 +71,14 @@ def combined_columns(feed: Feed, files: Sequence[MonthlyFile]) -> dict[str, str]
     return column_names([*feed.fields, *second_copies, *delivered], taken=_RECORD_COLUMNS)
 
 
-def read_records(
-    delivery: Delivery, files: Sequence[MonthlyFile], columns: Mapping[str, str]
+def align_records(
+    cells: DataFrame, files: Sequence[MonthlyFile], columns: Mapping[str, str]
 ) -> DataFrame:
-    """Stack the files' records, with `columns` mapping the fields to read to their column names.
+    """Turn the files' `cells` into columns, with `columns` mapping each wanted field to its name.
 
     Every layout goes through the same scan: cells are read by position and then picked through
     a table that says where each file keeps each field. A field that a file lacks is null.
     """
-    cells = delivery.cells(files)
     layouts = small_table(
         cells.sparkSession,
         [(file.file_id, file.feed, file.file_month, _places(file, columns)) for file in files],

@@ -29,6 +29,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    """A file's size in bytes, or 0 for a folder."""
+    file_system, location = _locate(spark.sparkContext, path)
+    status = file_system.getFileStatus(location)
+    return status.getLen() if status.isFile() else 0
+
+
 def fingerprint(spark: SparkSession, path: str) -> tuple[str, int, int]:
     """A file's or folder's path, size and time of change, to tell later whether it was altered."""
     file_system, location = _locate(spark.sparkContext, path)

@@ -13,7 +13,7 @@ from parcelflow.months import FIRST_MONTH, LAST_MONTH, MonthRange
 from parcelflow.operators.records import filter_property_type, typed
 from parcelflow.sources.deliveries import TableDelivery
 from parcelflow.sources.feed_pages import open_pages, page_entries, with_fields
-from parcelflow.sources.monthly_files import chosen_files, combined_columns, files_of, read_records
+from parcelflow.sources.monthly_files import align_records, chosen_files, combined_columns, files_of
 from parcelflow.sources.output import OutputFolder
 from parcelflow.streaming.runtime import append_streams, read_stream, route_stream
 
@@ -66,7 +66,7 @@ def stream_monthly_files(
     streams = {}
     for feed in FEEDS:
         files = files_of(feed, chosen)
-        records = read_records(delivery, files, combined_columns(feed, files))
+        records = align_records(delivery.cells(files), files, combined_columns(feed, files))
         streams[f"{feed.dataset}_delivered"] = filter_property_type(records)
     listings, sales = append_streams(OutputFolder(spark, output_dir), streams, "file_month")
     columns = (

@@ -22,6 +22,11 @@ def test_options_reach_the_job_and_the_result_is_printed(awkward_dir, capsys):
     assert printed.count("202404") == 2 and "202403" not in printed
 
 
+def test_a_mistyped_folder_is_not_taken_for_an_empty_one(tmp_path):
+    with pytest.raises(FileNotFoundError):
+        main(["missing_months", str(tmp_path / "nowhere")])
+
+
 def test_a_result_is_saved_but_never_over_an_existing_folder(spark, awkward_dir, tmp_path):
     path = str(tmp_path / "agents")
     command = ["top_listing_agents", awkward_dir, "--top", "1", "--save", path, "--format", "csv"]

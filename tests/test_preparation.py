@@ -26,11 +26,12 @@ from parcelflow.plans.maintenance import (
 )
 from parcelflow.plans.outlier_removal import OUTLIER_FLAGS, remove_sold_outliers
 from parcelflow.plans.validation import validate_sold
+from parcelflow.settings import WHOLE_FILE_BYTE_LIMIT
 from parcelflow.sources.extracts import extract_path
 from parcelflow.sources.storage import small_table
 from parcelflow.sql_specs import spec
 from tests.awkward import awkward_tables, boundary_document
-from tests.support import assert_same_rows, pulls, query, tuples, write_tables
+from tests.support import assert_same_rows, configured, pulls, query, tuples, write_tables
 
 SOLD_COLUMNS = ["row_id", "file_month", "loaded_at", *SOLD.columns]
 
@@ -149,6 +150,15 @@ def test_a_folder_of_files_combines_like_its_tables(spark, awkward_dir, download
     assert report["rows_after"] == expected.num_rows
 
 
+def test_files_too_large_for_one_task_combine_the_same(spark, download):
+    (download / "Sold202312.csv").write_text('PropertyType,Flooring\nResidential,6" oak\n')
+    months = {"first_month": "202312", "last_month": "202402"}
+    whole = combine_sold_files(spark, str(download), **months).drop("line_id")
+    with configured(spark, {WHOLE_FILE_BYTE_LIMIT: 10}):
+        split = combine_sold_files(spark, str(download), **months).drop("line_id")
+    assert_same_rows(split, whole)
+
+
 def test_combining_needs_a_file_with_a_property_type(spark, tmp_path):
     (tmp_path / "AcmeSold202401.csv").write_text("ListingKey,City\n1,Ash\n")
     with pytest.raises(FileNotFoundError):

@@ -14,10 +14,11 @@ from parcelflow.sources import storage
 from parcelflow.sources.boundaries import read_districts
 from parcelflow.sources.csv_files import column_names, header_fields, read_csv, split_lines
 from parcelflow.sources.feed_pages import may_mention, open_pages, page_entries, with_fields
+from parcelflow.sources.large_csv import csv_lines
 from parcelflow.sources.snapshots import SnapshotTable
 from parcelflow.sources.storage import small_table
 from tests.awkward import boundary_document
-from tests.support import assert_same_rows, configured, tuples
+from tests.support import assert_same_rows, configured, tight_limits, tuples
 
 
 def awkward_rows(count: int) -> list[tuple]:
@@ -58,6 +59,22 @@ def test_lines_of_a_standard_writer_split_into_their_cells(spark):
     assert_same_rows((row.cells for row in cells.collect()), empty_as_null(rows))
 
 
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_a_large_file_is_cut_at_its_records_by_many_tasks(spark, tmp_path, ending):
+    rows, path = [*awkward_rows(2000), ("tall", "line\n" * 5000, "", "")], tmp_path / "large.csv"
+    with path.open("w", newline="", encoding="utf-8") as file:
+        csv.writer(file, lineterminator=ending).writerows([("id", "a", "b", "c"), *rows])
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": 8000}), tight_limits(spark, 500):
+        cells = split_lines(csv_lines(spark, str(path)), "csv_line", 4).collect()
+    assert_same_rows((row.cells for row in cells), empty_as_null(rows))
+
+
+def test_a_large_file_with_stray_quotes_is_not_cut_wrongly(spark, tmp_path):
+    path = tmp_path / "large.csv"
+    path.write_text('id,size\n1,6"\n2,none\n3,8"\n')
+    assert csv_lines(spark, str(path)) is None
+
+
 def test_repeated_and_clashing_header_names():
     assert header_fields('\ufeffa,b,a,"c,d",a') == ["a", "b", "a.1", "c,d", "a.2"]
     named = column_names(["City", "city", "FileMonth", ""], taken=["file_month"])
