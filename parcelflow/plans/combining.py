@@ -11,7 +11,7 @@ from parcelflow.feeds import LISTINGS, SOLD, Feed
 from parcelflow.jobs import job
 from parcelflow.months import FIRST_MONTH, LAST_MONTH, MonthRange
 from parcelflow.operators.records import filter_property_type, has_property_type
-from parcelflow.plans.extraction import feed_calendar
+from parcelflow.plans.inputs import feed_calendar
 from parcelflow.sources.deliveries import Delivery, MonthlyFile, open_delivery
 from parcelflow.sources.monthly_files import (
     align_records,

@@ -12,6 +12,7 @@ from parcelflow.concurrency import side_by_side
 from parcelflow.feeds import FEEDS, LISTINGS, SOLD, Feed
 from parcelflow.jobs import job
 from parcelflow.months import FIRST_MONTH, LAST_MONTH, MonthRange
+from parcelflow.plans.inputs import feed_calendar
 from parcelflow.sources import storage
 from parcelflow.sources.csv_files import csv_writer
 from parcelflow.sources.extracts import extract_path, finished_months, mark_finished, read_extracts
@@ -134,12 +135,6 @@ def backfill(pages: DataFrame, feed: Feed, months: MonthRange, output: OutputFol
     output.report(f"{feed.dataset}_backfill", {"months_written": pending, **report})
 
 
-def feed_calendar(spark: SparkSession, months: MonthRange) -> DataFrame:
-    """Every `feed` and `file_month` that a complete history has."""
-    expected = [(feed.name, month) for feed in FEEDS for month in months.labels()]
-    return storage.small_table(spark, expected, "feed string, file_month string")
-
-
 @job
 def backfill_monthly_extracts(
     spark: SparkSession,

@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelflow.feeds import FEEDS, SOLD, Feed
+from parcelflow.months import MonthRange
 from parcelflow.operators.districts import select_districts
 from parcelflow.operators.records import PULL_ORDER, filter_property_type, latest, typed
 from parcelflow.operators.spatial import ShapeIndex
 from parcelflow.sources.boundaries import read_districts
 from parcelflow.sources.rates import rate_series_path, read_rate_series
+from parcelflow.sources.storage import small_table
 from parcelflow.sources.tables import read_full_width, read_table, table_path
 
 
@@ -53,6 +55,12 @@ def per_dataset(build: Callable[[Feed], DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def feed_calendar(spark: SparkSession, months: MonthRange) -> DataFrame:
+    """Every `feed` and `file_month` that a complete history has."""
+    expected = [(feed.name, month) for feed in FEEDS for month in months.labels()]
+    return small_table(spark, expected, "feed string, file_month string")
+
+
 def rate_series(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     return read_rate_series(spark, path or rate_series_path(spark, data_dir))
 

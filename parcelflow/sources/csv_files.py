@@ -58,19 +58,28 @@ def _slots(width: int) -> list[str]:
     return [f"cell_{position}" for position in range(width)]
 
 
-def _cell_array(slots: Iterable[str]) -> Column:
-    cells = F.expr(f"array({', '.join(slots)})")
+def _array_of(slots: Iterable[str]) -> Column:
+    return F.expr(f"array({', '.join(slots)})")
+
+
+def _with_nulls(cells: Column) -> Column:
     return F.transform(cells, lambda cell: F.when(~cell.isin(*NULL_CELLS), cell))
 
 
 def split_lines(lines: DataFrame, line_column: str, width: int) -> DataFrame:
-    """Replace a column of CSV records by `cells`, an array of the first `width` cells of each."""
-    slots = _slots(width)
+    """Replace a column of CSV records by `cells`, an array of up to `width` cells of each.
+
+    A record without quotes is simply split at its commas, which takes half the time.
+    """
+    line, slots = F.col(line_column), _slots(width)
+    has_quotes = line.contains('"')
+    parsed = F.from_csv(F.when(has_quotes, line), text_schema(slots), _DIALECT)
+    cells = F.when(has_quotes, _array_of(f"parsed.{slot}" for slot in slots))
     return (
-        lines.where(F.col(line_column) != "")
-        .withColumn(line_column, F.from_csv(line_column, text_schema(slots), _DIALECT))
-        .withColumn("cells", _cell_array(f"{line_column}.{slot}" for slot in slots))
-        .drop(line_column)
+        lines.where(line != "")
+        .withColumn("parsed", parsed)
+        .withColumn("cells", _with_nulls(cells.otherwise(F.slice(F.split(line, ","), 1, width))))
+        .drop(line_column, "parsed")
     )
 
 
@@ -88,7 +97,8 @@ def read_cells(spark: SparkSession, paths: Mapping[int, str], width: int) -> Dat
         reader.csv(storage.escape_glob(path)).withColumn("file_id", F.lit(file_id).cast("long"))
         for file_id, path in paths.items()
     )
-    return reduce(DataFrame.union, files).select("file_id", _cell_array(slots).alias("cells"))
+    cells = _with_nulls(_array_of(slots))
+    return reduce(DataFrame.union, files).select("file_id", cells.alias("cells"))
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:

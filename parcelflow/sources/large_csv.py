@@ -20,7 +20,7 @@ from parcelflow.sources.storage import escape_glob
 logger = logging.getLogger(__name__)
 
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_CELL = rf'(?:"{_QUOTED_TEXT}"|(?!")[^,\r]*+)'
+_CELL = rf'(?:"{_QUOTED_TEXT}"|(?!")[^,]*+)'
 _CELLS = rf"(?:{_CELL},)*+"
 
 # A line that starts outside quotes and ends outside them, and one that ends inside them.
@@ -34,11 +34,12 @@ def csv_lines(spark: SparkSession, path: str) -> DataFrame | None:
     Gives None if stray quotes in unquoted cells make the count unreliable.
     """
     text, order = F.col("value"), ["block", "line_no"]
+    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
     lines = spark.read.text(escape_glob(path), lineSep="\n").select(
         text,
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line_no"),
-        (F.regexp_count(text, F.lit('"')) % 2).alias("is_odd"),
+        (quotes % 2).alias("is_odd"),
     )
     counted = OrderedGroups.of(lines, [], order).scan(
         odd_lines=running_sum("is_odd"), before=previous("line_no")
@@ -48,7 +49,8 @@ def csv_lines(spark: SparkSession, path: str) -> DataFrame | None:
 
     reopened = F.when(starts_inside, F.concat(F.lit('"'), text)).otherwise(text)
     agrees = F.when(ends_inside, reopened.rlike(_OPEN_LINE)).otherwise(reopened.rlike(_CLOSED_LINE))
-    checked = stage(counted.rows.where("before IS NOT NULL"), miscounted=F.count_if(~agrees))
+    miscounted = F.count_if(text.contains('"') & ~agrees)
+    checked = stage(counted.rows.where("before IS NOT NULL"), miscounted=miscounted)
     if checked.figures["miscounted"]:
         logger.warning("%s has stray quotes, so it cannot be split between tasks", path)
         return None
@@ -61,4 +63,4 @@ def csv_lines(spark: SparkSession, path: str) -> DataFrame | None:
         .agg(F.array_join(pieces, "\n").alias("value"))
     )
     records = checked.rows.where(~is_piece).select(text).union(mended.select(text))
-    return records.select(F.regexp_replace(text, r"\r\z", "").alias("csv_line"))
+    return records.select(F.rtrim(text, F.lit("\r")).alias("csv_line"))
