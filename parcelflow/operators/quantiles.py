@@ -62,10 +62,15 @@ def summarise(rows: DataFrame | Staged, keys: Sequence[str], measures: Measures)
 
     is_large = F.col("large_group").isNotNull()
     quantiles = _quantiles_among(measures)
-    located = Lookup.of(_locate_quantiles(numbered.where(is_large), quantiles))
+    located = _locate_quantiles(numbered.where(is_large), quantiles)
     summary = _summarise_by_sorting(numbered, [*keys, "large_group"], measures, ~is_large)
-    merged = {name: F.coalesce(name, f"located_{name}") for name in quantiles}
-    return located.join(summary, ["large_group"]).withColumns(merged).select(*keys, *measures)
+    if keys:
+        summary = Lookup.of(located).join(summary, ["large_group"])
+        merged = {name: F.coalesce(name, f"located_{name}") for name in quantiles}
+    else:
+        row = located.first()
+        merged = {name: F.lit(row and row[f"located_{name}"]).cast("double") for name in quantiles}
+    return summary.withColumns(merged).select(*keys, *measures)
 
 
 def _quantiles_among(measures: Measures) -> dict[str, Quantile]:

@@ -74,11 +74,12 @@ def split_lines(lines: DataFrame, line_column: str, width: int) -> DataFrame:
     line, slots = F.col(line_column), _slots(width)
     has_quotes = line.contains('"')
     parsed = F.from_csv(F.when(has_quotes, line), text_schema(slots), _DIALECT)
-    cells = F.when(has_quotes, _array_of(f"parsed.{slot}" for slot in slots))
+    of_quoted = _array_of(f"parsed.{slot}" for slot in slots)
+    cells = F.when(has_quotes, of_quoted).otherwise(F.slice(F.split(line, ","), 1, width))
     return (
         lines.where(line != "")
         .withColumn("parsed", parsed)
-        .withColumn("cells", _with_nulls(cells.otherwise(F.slice(F.split(line, ","), 1, width))))
+        .withColumn("cells", _with_nulls(cells))
         .drop(line_column, "parsed")
     )
 

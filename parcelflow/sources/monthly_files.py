@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelflow.feeds import FEEDS, Feed
-from parcelflow.functions.columns import flag, quoted
+from parcelflow.functions.columns import evaluated_once, flag, quoted
 from parcelflow.functions.text import empty_to_null
 from parcelflow.months import MonthRange
 from parcelflow.sources.csv_files import column_names, header_fields
@@ -88,7 +88,8 @@ def align_records(
         f"get(cells, get(places, {index})) AS {quoted(name)}"
         for index, name in enumerate(columns.values())
     ]
-    return cells.join(F.broadcast(layouts), "file_id").selectExpr(*_RECORD_COLUMNS, *picked)
+    parsed = cells.select("line_id", "file_id", evaluated_once({"cells": F.col("cells")}))
+    return parsed.join(F.broadcast(layouts), "file_id").selectExpr(*_RECORD_COLUMNS, *picked)
 
 
 def _places(file: MonthlyFile, columns: Mapping[str, str]) -> list[int | None]:

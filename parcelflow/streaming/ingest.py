@@ -42,6 +42,7 @@ def stream_feed_ingest(
         "feed_ingest",
         open_pages(pages),
         {**routes, "pages_quarantined": _bad_pages},
+        stateful=True,
     )
     columns = (
         "page_id", "record_no", "feed", "listing_key", "mls_status", "property_type",

@@ -72,15 +72,22 @@ def append_streams(
 
 
 def route_stream(
-    output: OutputFolder, name: str, stream: DataFrame, routes: Mapping[str, Step]
+    output: OutputFolder,
+    name: str,
+    stream: DataFrame,
+    routes: Mapping[str, Step],
+    stateful: bool = False,
 ) -> list[DataFrame]:
-    """Read a stream once and append to each table what its route makes of it. Return the tables.
+    """Append to each table what its route makes of the stream. Return the tables.
 
     Every batch has a folder of its own in each table, which a repeat of the batch overwrites.
+    The batches of a `stateful` stream are cached, so that its state is updated only once. Others
+    are cheaper to read again for each route.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        if stateful:
+            batch.persist()
         try:
             for table, route in routes.items():
                 path = f"{output.table_path(table)}/batch={batch_id}"

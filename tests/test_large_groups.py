@@ -72,6 +72,12 @@ def test_quantiles_are_exact(spark, either_path):
 def test_quantiles_of_a_whole_table(spark, either_path, size):
     summary = summarise(spark.range(size), [], {"q": Quantile("id", 0.25)})
     assert tuples(summary) == [(quantile_by_sorting(list(range(size)), 0.25),)]
+    assert "NestedLoop" not in plan_of(summary)
+
+
+def test_quantiles_of_a_whole_table_without_values(spark, either_path):
+    rows = spark.range(50).withColumn("x", F.lit(None).cast("double"))
+    assert tuples(summarise(rows, [], {"n": F.count("*"), "q": Quantile("x", 0.5)})) == [(50, None)]
 
 
 def test_scans_continue_across_slices(spark, either_path):

@@ -9,11 +9,15 @@ import pytest
 from parcelflow.feeds import SOLD
 from parcelflow.functions.geometry import is_plausible, make_point
 from parcelflow.jobs import all_jobs
+from parcelflow.months import MonthRange
 from parcelflow.operators.districts import districts_by_row
 from parcelflow.operators.metrics import with_market_metrics
 from parcelflow.operators.quality import flag_quality
 from parcelflow.operators.rates import attach_monthly_rate
+from parcelflow.operators.records import filter_property_type
 from parcelflow.plans import inputs
+from parcelflow.sources.deliveries import open_delivery
+from parcelflow.sources.monthly_files import align_records, chosen_files
 from tests.support import configured, plan_of
 
 
@@ -50,6 +54,13 @@ def test_files_of_all_layouts_are_parsed_in_one_pass(spark, awkward_dir, name):
     assert plan_of(all_jobs()[name](spark, awkward_dir)).count("from_csv(") == 1
 
 
+def test_a_filter_on_aligned_records_does_not_parse_the_lines_again(spark, awkward_dir):
+    delivery = open_delivery(spark, awkward_dir)
+    files = chosen_files(delivery, MonthRange())
+    records = align_records(delivery.cells(files), files, {"PropertyType": "property_type"})
+    assert plan_of(filter_property_type(records)).count("from_csv(") == 1
+
+
 def test_top_agents_are_cut_down_before_the_shuffle(spark, awkward_dir):
     plan = plan_of(all_jobs()["top_listing_agents"](spark, awkward_dir))
     assert re.search(r"WindowGroupLimit .*Partial", plan)
