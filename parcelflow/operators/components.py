@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelflow.operators.lookup import Lookup
-from parcelflow.operators.staging import Staged, stage
+from parcelflow.operators.staging import Staged, stage, superseding
 
 
 def connected_components(links: DataFrame) -> Staged:
@@ -20,25 +20,30 @@ def connected_components(links: DataFrame) -> Staged:
 
     `links` has two columns of non-null nodes. Their direction does not matter.
     """
-    remaining = _between_different_nodes(links.toDF("node", "other"))
+    spark = links.sparkSession
+    remaining = stage(_between_different_nodes(links.toDF("node", "other")))
     passes: list[Lookup] = []
     while remaining.row_count or not passes:
         merges = Lookup.of(_choose_merges(remaining.rows, pass_no=len(passes)))
         passes.append(merges)
-        half_merged = _merge_and_swap(remaining, merges)
-        remaining = _between_different_nodes(_merge_and_swap(half_merged, merges))
+        with superseding(spark, remaining) as table:
+            merged = _merge_and_swap(_merge_and_swap(remaining, merges), merges)
+            remaining = stage(_between_different_nodes(merged), table)
+    remaining.release()
 
     labels = passes.pop()
     for merges in reversed(passes):
         members = merges.staged.narrowed(lambda rows: rows.toDF("member", "node"))
-        onward = labels.join(members, ["node"]).select("member", F.coalesce("component", "node"))
-        labels = Lookup.of(onward.toDF("node", "component"))
+        with superseding(spark, labels.staged, members) as table:
+            onward = labels.join(members, ["node"])
+            onward = onward.select("member", F.coalesce("component", "node"))
+            labels = Lookup.of(onward.toDF("node", "component"), table)
     return labels.staged
 
 
-def _between_different_nodes(links: DataFrame) -> Staged:
+def _between_different_nodes(links: DataFrame) -> DataFrame:
     ends = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
-    return stage(links.where(F.col("node") != F.col("other")).select(*ends).distinct())
+    return links.where(F.col("node") != F.col("other")).select(*ends).distinct()
 
 
 def _merge_and_swap(links: DataFrame | Staged, merges: Lookup) -> DataFrame:

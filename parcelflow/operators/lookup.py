@@ -14,6 +14,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 from parcelflow.functions.columns import quoted
 from parcelflow.operators.staging import Staged, as_staged, stage
 from parcelflow.settings import broadcast_byte_limit
+from parcelflow.sources.storage import ScratchTable
 
 # Once this many of the busiest keys are taken out, no other key has over a 10,000th of the rows.
 _MOST_HOT_KEYS = 10_000
@@ -43,9 +44,9 @@ class Lookup:
     staged: Staged
 
     @classmethod
-    def of(cls, table: DataFrame, **figures: Column) -> Lookup:
+    def of(cls, table: DataFrame, into: ScratchTable | None = None, **figures: Column) -> Lookup:
         sizes = (_size_in_bytes(quoted(part.name), part.dataType) for part in table.schema)
-        return cls(stage(table, bytes=F.sum(F.expr(" + ".join(sizes))), **figures))
+        return cls(stage(table, into, bytes=F.sum(F.expr(" + ".join(sizes))), **figures))
 
     @property
     def table(self) -> DataFrame:

@@ -106,7 +106,7 @@ class OrderedGroups:
         if staged.fits_one_task():
             return cls(keys, order, staged.rows)
         if not keys:
-            return cls(keys, order, staged.rows.limit(0), _cut_into_slices(staged.rows, order))
+            return cls.by_ranges(staged.rows, keys, order)
         large = Lookup.of(staged.large_groups(keys).select(*keys))
         if large.staged.row_count == 0:
             return cls(keys, order, staged.rows)
@@ -114,6 +114,16 @@ class OrderedGroups:
         in_large = large.join_unskewed(staged.rows, keys, "left_semi")
         return cls(keys, order, in_small, _cut_into_slices(in_large, [*keys, *order]))
 
+    @classmethod
+    def by_ranges(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+    ) -> OrderedGroups:
+        """Treat every group as large: sort all rows across the cluster, partitioned by range.
+
+        The rows are read twice, first to choose the ranges, so they should be cheap to compute.
+        """
+        return cls(keys, order, rows.limit(0), _cut_into_slices(rows, [*keys, *order]))
+
     @property
     def rows(self) -> DataFrame:
         if self.sliced is None:

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelflow.settings import group_row_limit
-from parcelflow.sources.storage import materialise, observed
+from parcelflow.settings import group_row_limit, shuffle_partitions
+from parcelflow.sources.storage import ScratchTable, observed, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -20,6 +21,7 @@ class Staged:
     rows: DataFrame
     row_count: int
     figures: Mapping[str, Any]
+    table: ScratchTable
 
     def narrowed(self, step: Callable[[DataFrame], DataFrame]) -> Staged:
         """Apply a cheap step that adds no rows. The measurements remain as upper bounds."""
@@ -36,18 +38,36 @@ class Staged:
         sizes = self.rows.groupBy(*keys).agg(F.count("*").alias("group_rows"))
         return sizes.where(F.col("group_rows") > group_row_limit(self.rows.sparkSession))
 
+    def release(self) -> None:
+        """Free the table's space, once nothing will read it again."""
+        self.table.release()
 
-def stage(rows: DataFrame, **figures: Column) -> Staged:
+
+def stage(rows: DataFrame, into: ScratchTable | None = None, **figures: Column) -> Staged:
     """Write rows to the shared folder, counting them and computing the `figures` on the way."""
     watched, seen = observed(rows, {"row_count": F.count("*"), **figures})
-    stored = materialise(watched)
+    table = into or ScratchTable(rows.sparkSession)
+    stored = table.fill(watched)
     measured = seen.get
-    return Staged(stored, measured.pop("row_count"), measured)
+    return Staged(stored, measured.pop("row_count"), measured, table)
+
+
+@contextmanager
+def superseding(spark: SparkSession, *old: Staged) -> Iterator[ScratchTable]:
+    """One pass of a loop, which fills the table that it is given.
+
+    Afterwards the `old` tables are released, with all others that were made during the pass.
+    """
+    table = ScratchTable(spark)
+    with scratch_scope():
+        yield table
+    for staged in old:
+        staged.release()
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition rows that are about to multiply, however small they look to adaptive execution."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def as_staged(rows: DataFrame | Staged) -> Staged:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -38,6 +39,31 @@ def whole_file_byte_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(WHOLE_FILE_BYTE_LIMIT, str(2**30)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change settings for a block of code, and leave the caller's session as it was."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have each query in a block remove its shuffle files when it ends, not at some later time."""
+    return configured(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     chosen = {**_TUNING, **(settings or {})}
     return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()

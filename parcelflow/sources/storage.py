@@ -5,8 +5,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
-from contextlib import closing
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import Any
 
@@ -95,11 +96,48 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{_application_folder(spark.sparkContext, shared_folder(spark))}/{uuid.uuid4().hex}"
 
 
+_scope: ContextVar[list[ScratchTable] | None] = ContextVar("scratch_scope", default=None)
+
+
+class ScratchTable:
+    """A new folder for one intermediate table.
+
+    It lasts until it is released, the `scratch_scope` in which it was made ends, or the
+    application exits.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark, self._path = spark, scratch_path(spark)
+        if (tables := _scope.get()) is not None:
+            tables.append(self)
+
+    def fill(self, rows: DataFrame) -> DataFrame:
+        """Write the rows, and return them as read from here."""
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        writer.parquet(self._path)
+        return self._spark.read.schema(rows.schema).parquet(self._path)
+
+    def release(self) -> None:
+        file_system, location = _locate(self._spark.sparkContext, self._path)
+        file_system.delete(location, True)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release the scratch tables that this thread makes in the block, when the block ends."""
+    tables: list[ScratchTable] = []
+    outer = _scope.set(tables)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        for table in tables:
+            table.release()
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage, in a way that survives the loss of executors."""
-    path = scratch_path(rows.sparkSession)
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return ScratchTable(rows.sparkSession).fill(rows)
 
 
 def observed(rows: DataFrame, figures: Mapping[str, Column]) -> tuple[DataFrame, Observation]:

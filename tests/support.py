@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 from pathlib import Path
 
@@ -17,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from parcelflow.feeds import LISTINGS, column_name
-from parcelflow.settings import BROADCAST_BYTE_LIMIT, GROUP_ROW_LIMIT
+from parcelflow.settings import BROADCAST_BYTE_LIMIT, GROUP_ROW_LIMIT, configured
 from parcelflow.sources.tables import SCHEMAS
 from parcelflow.sql_specs import spec
 
@@ -26,21 +25,6 @@ def data_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
-@contextmanager
-def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def tight_limits(spark: SparkSession, rows: int = 5, size: int = 200):
     """Make small data take the paths that are meant for huge groups and lookups."""
     return configured(spark, {GROUP_ROW_LIMIT: rows, BROADCAST_BYTE_LIMIT: size})
