@@ -9,6 +9,7 @@ from parcelflow.functions.geometry import Point, has_coordinates
 from parcelflow.operators.lookup import Lookup
 from parcelflow.operators.records import number_in
 from parcelflow.operators.spatial import ShapeIndex
+from parcelflow.operators.staging import spread
 
 UNIFIED = "Unified"
 ELEMENTARY = "Elementary"
@@ -18,6 +19,8 @@ DISTRICT_LABELS = ("district_id", "school_district_name")
 
 # Copies of a row are made in batches of this size, so that no array grows with a hot key.
 _COPIES_PER_BATCH = 1000
+# The rows of a key with more labels than this are spread over the cluster before they multiply.
+_MOST_LABELS_IN_PLACE = 16
 
 
 def has_district_type(district_type: str = UNIFIED) -> Column:
@@ -56,11 +59,17 @@ def districts_by_key(rows: DataFrame, districts: ShapeIndex) -> DataFrame:
     located = rows.select("listing_key", "longitude", "latitude").where(has_coordinates(position))
     counted = districts.join(located, position).groupBy("listing_key", *DISTRICT_LABELS).count()
     remaining = F.explode(F.sequence("count", F.lit(1), F.lit(-_COPIES_PER_BATCH)))
-    batches = counted.withColumn("remaining", remaining).drop("count")
+    batches = Lookup.of(counted.withColumn("remaining", remaining).drop("count"))
     copies = F.least(F.coalesce("remaining", F.lit(1)), F.lit(_COPIES_PER_BATCH))
+
+    key = ["listing_key"]
+    labels = batches.table.groupBy(*key).agg(F.sum(copies).alias("labels"))
+    heavy = Lookup.of(labels.where(F.col("labels") > _MOST_LABELS_IN_PLACE).select(*key))
+    heavy_batches = Lookup.of(heavy.join_unskewed(batches.table, key, "left_semi"))
+    heavy_rows = heavy_batches.join(spread(heavy.join_unskewed(rows, key, "left_semi")), key)
+    other_rows = batches.join(heavy.join_unskewed(rows, key, "left_anti"), key)
     return (
-        Lookup.of(batches)
-        .join(rows, ["listing_key"])
+        other_rows.unionByName(spread(heavy_rows))
         .withColumn("remaining", F.explode(F.sequence(F.lit(1), copies)))
         .drop("remaining")
     )

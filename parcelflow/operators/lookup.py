@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -13,13 +14,16 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 
 from parcelflow.functions.columns import quoted
 from parcelflow.operators.staging import Staged, as_staged, stage
-from parcelflow.settings import broadcast_byte_limit
+from parcelflow.settings import broadcast_byte_limit, group_row_limit
 from parcelflow.sources.storage import ScratchTable
 
+logger = logging.getLogger(__name__)
+
 # Once this many of the busiest keys are taken out, no other key has over a 10,000th of the rows.
 _MOST_HOT_KEYS = 10_000
 
 _BYTES_PER_VALUE = 8
+_SALT = "hot_key_salt"
 
 
 def _size_in_bytes(value: str, kind: DataType) -> str:
@@ -74,8 +78,9 @@ class Lookup:
     ) -> DataFrame:
         """Join `rows`, on the left, to the lookup. Null keys match each other.
 
-        A small lookup is broadcast. A large one is joined by shuffle, except that the rows of
-        hot keys stay where they are and have their few lookup rows sent to them.
+        A small lookup is broadcast. A large one is joined by shuffle, except for the rows of hot
+        keys. Those stay where they are and have their lookup rows sent to them, or, if even these
+        are too many, are salted over as many tasks as their number needs.
         """
         plain = rows.rows if isinstance(rows, Staged) else rows
         if self.fits_broadcast() or plain.isStreaming:
@@ -83,16 +88,34 @@ class Lookup:
 
         staged = as_staged(rows)
         busiest = staged.large_groups(keys).orderBy(F.desc("group_rows")).limit(_MOST_HOT_KEYS)
-        hot_keys = Lookup.of(busiest.select(*keys))
+        salts = F.ceil(F.col("group_rows") / group_row_limit(plain.sparkSession))
+        hot_keys = Lookup.of(busiest.select(*keys, salts.alias(_SALT)))
         if hot_keys.staged.row_count == 0:
             return self.join_unskewed(staged.rows, keys, how, condition)
-        hot_part = Lookup.of(hot_keys.join_unskewed(self.table, keys, "left_semi"))
-        hot_rows = hot_keys.join_unskewed(staged.rows, keys, "left_semi")
+        if hot_keys.staged.row_count == _MOST_HOT_KEYS:
+            logger.warning("Only the %d busiest values of %s are split", _MOST_HOT_KEYS, keys)
+
+        hot_part = Lookup.of(hot_keys.join_unskewed(self.table, keys, "inner"))
+        hot_rows = hot_keys.join_unskewed(staged.rows, keys, "inner")
         other_rows = hot_keys.join_unskewed(staged.rows, keys, "left_anti")
-        return hot_part.join_unskewed(hot_rows, keys, how, condition).unionByName(
+        return hot_part._join_hot(hot_rows, keys, how, condition).unionByName(
             self.join_unskewed(other_rows, keys, how, condition)
         )
 
+    def _join_hot(
+        self, rows: DataFrame, keys: Sequence[str], how: str, condition: Column | None
+    ) -> DataFrame:
+        """Join sides in which the salt column says over how many tasks to spread each key."""
+        if self.fits_broadcast():
+            unsalted = self.narrowed(lambda table: table.drop(_SALT))
+            return unsalted.join_unskewed(rows.drop(_SALT), keys, how, condition)
+        every_salt = F.explode(F.sequence(F.lit(0), F.col(_SALT) - 1))
+        copies = Lookup.of(self.table.withColumn(_SALT, every_salt))
+        # Hashing the id keeps the first rows of all partitions from meeting in one task.
+        one_salt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), _SALT)
+        salted = rows.withColumn(_SALT, one_salt)
+        return copies.join_unskewed(salted, [*keys, _SALT], how, condition).drop(_SALT)
+
     def join_unskewed(
         self, rows: DataFrame, keys: Sequence[str], how: str, condition: Column | None = None
     ) -> DataFrame:

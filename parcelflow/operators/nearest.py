@@ -8,6 +8,7 @@ it is already sure of, and it finally meets only the items of the leaves that re
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -21,6 +22,8 @@ from parcelflow.functions.columns import evaluated_once
 from parcelflow.operators.lookup import Lookup
 from parcelflow.operators.staging import spread, stage
 
+logger = logging.getLogger(__name__)
+
 # A node's number spells out its path from the root in base 64, so ten levels fit in a long.
 _ROOT = 1
 _MOST_CHILDREN = 64
@@ -99,6 +102,8 @@ class NearestSearch:
             items = stage(moving.withColumn("node", self._child_node()).drop(*box))
             nodes = self._describe_nodes(items.rows)
             levels.append(nodes)
+        if crowded := nodes.staged.figures["crowded"]:
+            logger.warning("%d nodes are still crowded after %d levels", crowded, len(levels))
         leaves = Lookup.of(reduce(DataFrame.unionByName, settled, items.rows)) if levels else roots
         return leaves, levels
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from parcelflow.operators.components import connected_components
+from parcelflow.operators.districts import districts_by_key
 from parcelflow.operators.lookup import Lookup, with_group_totals
 from parcelflow.operators.ordered import (
     OrderedGroups,
@@ -21,10 +22,12 @@ from parcelflow.operators.ordered import (
 )
 from parcelflow.operators.quantiles import Quantile, summarise
 from parcelflow.operators.sampling import stratified_sample
-from parcelflow.sources.storage import small_table
-from tests.support import assert_same_rows, plan_of, tight_limits, tuples
+from parcelflow.operators.spatial import ShapeIndex
+from parcelflow.sources.storage import matching_paths, scratch_path, small_table
+from tests.support import assert_same_rows, configured, plan_of, tight_limits, tuples
 
 FRACTIONS = (0, 0.25, 0.5, 0.99, 1)
+NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 @pytest.fixture(params=["whole", "split"])
@@ -117,6 +120,33 @@ def test_lookup_join_with_hot_and_null_keys(spark, either_path, how):
     assert_same_rows(lookup.join(rows, ["key"], how), expected[how])
 
 
+def largest_share_of_a_partition(rows):
+    sizes = Counter(row.task for row in rows.withColumn("task", F.spark_partition_id()).collect())
+    return max(sizes.values()) / sizes.total()
+
+
+def test_a_hot_key_is_salted_when_even_its_own_lookup_rows_are_too_large(spark):
+    rows = spark.range(400).withColumn("key", F.lit(0))
+    lookup = Lookup.of(small_table(spark, [(0, "x" * 500), (0, "y")], "key int, label string"))
+    with tight_limits(spark, rows=10), configured(spark, NO_COALESCING):
+        joined = lookup.join(rows, ["key"])
+        assert largest_share_of_a_partition(joined) < 0.4
+    assert_same_rows(joined, [(n, 0, label) for n in range(400) for label in ("x" * 500, "y")])
+
+
+def test_the_pairs_of_one_listing_key_are_made_by_many_tasks(spark):
+    square = [[[[0.0, 0.0], [2.0, 0.0], [2.0, 2.0], [0.0, 2.0], [0.0, 0.0]]]]
+    shape = "shape array<array<array<array<double>>>>"
+    schema = f"district_id long, school_district_name string, {shape}"
+    index = ShapeIndex.of(small_table(spark, [(1, "Elm", square)], schema))
+    rows = spark.range(60, numPartitions=1).withColumns(
+        dict.fromkeys(("listing_key", "longitude", "latitude"), F.lit("1"))
+    )
+    labelled = districts_by_key(rows, index)
+    assert largest_share_of_a_partition(labelled) < 0.4
+    assert_same_rows(labelled.select("id", "district_id"), [(n, 1) for n in range(60)] * 60)
+
+
 def test_a_lookup_is_measured_in_bytes_not_rows(spark):
     def with_text(length):
         nested = F.array(F.struct(F.repeat(F.lit("x"), length).alias("text")))
@@ -134,6 +164,13 @@ def test_group_totals(spark, either_path):
     assert_same_rows(totals.rows, [(n, key, keys.count(key)) for n, key in enumerate(keys)])
 
 
+def test_components_leave_only_their_result_in_the_shared_folder(spark):
+    everything = scratch_path(spark).rpartition("/")[0] + "/*"
+    before = len(matching_paths(spark, everything))
+    connected_components(spark.range(6).selectExpr("id", "id + 1"))
+    assert len(matching_paths(spark, everything)) == before + 1
+
+
 def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
     chain = [(node, node + 1) for node in range(300)]
     star = [(1100, node) for node in range(1000, 1100)]
