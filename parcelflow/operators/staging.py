@@ -27,6 +27,10 @@ class Staged:
         """Apply a cheap step that adds no rows. The measurements remain as upper bounds."""
         return replace(self, rows=step(self.rows))
 
+    def multiplied(self, step: Callable[[DataFrame], DataFrame], times: int) -> Staged:
+        """Apply a cheap step that makes up to `times` rows of each, without storing those."""
+        return replace(self, rows=step(self.rows), row_count=self.row_count * times)
+
     def where(self, condition: Column) -> Staged:
         return self.narrowed(lambda rows: rows.where(condition))
 

@@ -11,6 +11,7 @@ from parcelflow.operators.lookup import Lookup
 from parcelflow.operators.metrics import price_per_sqft
 from parcelflow.operators.quantiles import median, medians, summarise
 from parcelflow.operators.records import HOME, typed, with_home
+from parcelflow.operators.staging import stage
 from parcelflow.plans import inputs
 from parcelflow.sources.storage import materialise
 
@@ -30,8 +31,11 @@ def geography_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         column: F.when(F.col("depth") > place, F.col(column))
         for place, column in enumerate(_PLACE_COLUMNS)
     }
+    at_every_level = stage(sales).multiplied(
+        lambda rows: rows.select("*", levels).withColumns(within_level), len(_GEO_LEVELS)
+    )
     return summarise(
-        sales.select("*", levels).withColumns(within_level).drop("depth"),
+        at_every_level,
         ["geo_level", *_PLACE_COLUMNS],
         {"row_count": F.count("*"), **medians("close_price", "days_on_market")},
     )
@@ -41,19 +45,20 @@ def geography_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_heat_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the median prices of the sales in each map cell, at three zoom levels."""
     sales = inputs.sales(spark, data_dir, "longitude", "latitude", "close_price", "living_area")
-    zoom = F.col("cells_per_degree")
-    in_cells = (
+    priced = stage(
         sales.where(is_plausible(make_point()))
         .where("close_price > 0 AND living_area > 0")
-        .withColumn("cells_per_degree", F.explode(F.lit(list(_CELLS_PER_DEGREE))))
-        .select(
-            zoom,
-            F.floor(F.col("longitude") * zoom).alias("cell_x"),
-            F.floor(F.col("latitude") * zoom).alias("cell_y"),
-            "close_price",
-            price_per_sqft().alias("price_per_sqft"),
-        )
+        .select("longitude", "latitude", "close_price", price_per_sqft().alias("price_per_sqft"))
     )
+
+    def at_every_zoom(rows: DataFrame) -> DataFrame:
+        zoomed = rows.withColumn("cells_per_degree", F.explode(F.lit(list(_CELLS_PER_DEGREE))))
+        return zoomed.withColumns({
+            "cell_x": F.floor(F.col("longitude") * F.col("cells_per_degree")),
+            "cell_y": F.floor(F.col("latitude") * F.col("cells_per_degree")),
+        })
+
+    in_cells = priced.multiplied(at_every_zoom, len(_CELLS_PER_DEGREE))
     measures = {"sale_count": F.count("*"), **medians("close_price", "price_per_sqft")}
     return summarise(in_cells, ["cells_per_degree", "cell_x", "cell_y"], measures)
 

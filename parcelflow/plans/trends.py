@@ -72,13 +72,15 @@ def rolling_county_prices(
     """Smooth each county's price trend with the median of all sales in the trailing months."""
     months_later = F.explode(F.sequence(F.lit(0), F.lit(window_months - 1)))
     window_end = F.add_months("month", F.col("months_later"))
-    in_windows = (
-        _county_prices(spark, data_dir)
-        .withColumn("months_later", months_later)
-        .where(MonthRange(first_month, last_month).holds(window_end))
-        .withColumn("year_month", month_key(window_end))
-        .drop("month")
-    )
+
+    def in_every_window(rows: DataFrame) -> DataFrame:
+        return (
+            rows.withColumn("months_later", months_later)
+            .where(MonthRange(first_month, last_month).holds(window_end))
+            .withColumn("year_month", month_key(window_end))
+        )
+
+    in_windows = stage(_county_prices(spark, data_dir)).multiplied(in_every_window, window_months)
     return summarise(in_windows, ["county_or_parish", "year_month"], {
         "month_sales": F.count_if(F.col("months_later") == 0),
         "window_sales": F.count("*"),
