@@ -33,9 +33,9 @@ _STRICT_JSON = {
 _RESPELLED = r"-?+(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++)|-0"
 
 # In JSON a quote that follows a letter always ends a string, and a colon then makes that string
-# a member's name. So these patterns cannot match inside a text value. They look back for the name
-# only once the rest has matched, which is several times faster.
-_RESPELLED_MEMBER = rf':(?=\s*+(?:{_RESPELLED}))(?<=[A-Za-z]"\s{{0,80}}:)(\s*+)({_RESPELLED})'
+# a member's name. So these patterns cannot match inside a text value. They start at the quote and
+# look back for the letter, which is several times faster than starting at every letter.
+_RESPELLED_MEMBER = rf'"(?<=[A-Za-z]")(\s*+:\s*+)({_RESPELLED})'
 _BOOLEAN_MEMBER = '":{0}(?<=[A-Za-z]":{0})'
 
 
@@ -78,7 +78,7 @@ def open_pages(pages: DataFrame, wanted: Column | bool = True) -> DataFrame:
     """
     body, envelope = F.col("body_json"), F.col("envelope")
     succeeded = F.col("http_status") == _HTTP_OK
-    spelled = F.regexp_replace(body, _RESPELLED_MEMBER, ':$1"$2"')
+    spelled = F.regexp_replace(body, _RESPELLED_MEMBER, '"$1"$2"')
     parsed = _read_envelope(F.when(succeeded & wanted, spelled), "value: array<string>, ")
     # A `value` that is no array spoils the parse above, although the page itself is sound.
     readable = _is_complete(envelope) | F.exists(F.array(_read_envelope(body, "")), _is_complete)
