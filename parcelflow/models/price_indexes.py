@@ -6,6 +6,7 @@ make up the normal equations, and only that months-by-months system is solved lo
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 import numpy as np
@@ -18,7 +19,9 @@ from parcelflow.jobs import job
 from parcelflow.months import FIRST_MONTH, LAST_MONTH, MonthRange
 from parcelflow.plans import inputs
 from parcelflow.plans.histories import home_sales, successive_sales
-from parcelflow.sources.storage import small_table
+from parcelflow.sources.storage import observed, small_table
+
+logger = logging.getLogger(__name__)
 
 # A resale at less than half or more than twice the price is not the same home in the same state.
 _CREDIBLE_MULTIPLES = (0.5, 2.0)
@@ -142,15 +145,19 @@ def hedonic_price_index(
     """
     columns = ("county_or_parish", "close_date", "close_price", "living_area")
     terms = {"month": month_key("close_date"), "x": F.log("living_area"), "y": F.log("close_price")}
-    sums = _within_county_sums(
+    sales, seen = observed(
         inputs.sales(spark, data_dir, *columns)
         .where("close_price > 0 AND living_area > 0 AND county_or_parish IS NOT NULL")
         .where(MonthRange(first_month, last_month).holds("close_date"))
-        .withColumns(terms)
-    ).collect()
+        .withColumns(terms),
+        {"infinite": F.count_if(F.greatest("x", "y") == np.inf)},
+    )
+    sums = _within_county_sums(sales).collect()
     schema = "year_month string, sale_count bigint, price_index double, area_elasticity double"
     if not sums:
         return small_table(spark, [], schema)
+    if infinite := seen.get["infinite"]:
+        logger.warning("%d sales have an infinite price or area, so no index can be fit", infinite)
 
     # The unknowns are the months' levels and, last, the elasticity of area.
     months = sorted(row for row in sums if row.month == row.other_month)

@@ -110,14 +110,41 @@ def test_with_next_to_nothing_to_learn_from(spark, tmp_path, predict, training_r
     assert (scored[-1] is None) == (training_rows == 0)
 
 
-def test_later_outcomes_do_not_leak_into_predictions(spark, tmp_path):
-    folder = data_folder("sf0.01")
-    original = predictions.days_on_market_model(spark, folder).drop("days_on_market").collect()
-    scored = {row.row_id for row in original}
-    outcome = {"days_on_market": "999", "close_price": "1", "list_price": "1"}
+@pytest.mark.parametrize(
+    ("predict", "outcome"),
+    [
+        (predictions.close_price_model, {"close_price": "1"}),
+        (
+            predictions.days_on_market_model,
+            {"days_on_market": "999", "close_price": "1", "list_price": "1"},
+        ),
+        (predictions.over_asking_model, {"close_price": "1", "days_on_market": "999"}),
+        (predictions.impute_living_area, {"living_area": None}),
+    ],
+)
+def test_later_outcomes_do_not_leak_into_predictions(spark, tmp_path, predict, outcome):
+    def estimates(folder):
+        return [(row.row_id, row[-1]) for row in predict(spark, folder).collect()]
+
+    original = estimates(data_folder("sf0.01"))
+    scored = dict(original)
     rows = [row | outcome if row["row_id"] in scored else row for row in stored_sales("sf0.01")]
-    altered = predictions.days_on_market_model(spark, write_tables(tmp_path, sold_records=rows))
-    assert_same_rows(altered.drop("days_on_market"), original)
+    assert_same_rows(estimates(write_tables(tmp_path, sold_records=rows)), original)
+
+
+def test_the_forecast_does_not_see_the_months_that_it_forecasts(spark, tmp_path):
+    original = county_sales_forecast(spark, data_folder("sf0.01")).drop("actual_sales").collect()
+    months = tuple({row.year_month for row in original})
+    rows = [row for row in stored_sales("sf0.01") if not str(row["close_date"]).startswith(months)]
+    blind = county_sales_forecast(spark, write_tables(tmp_path, sold_records=rows))
+    assert_same_rows(blind.drop("actual_sales"), original)
+
+
+def test_an_infinite_price_that_blanks_the_hedonic_index_is_reported(spark, tmp_path, caplog):
+    sale = {"county_or_parish": "A", "close_date": "2024-01-01", "living_area": "1"}
+    sales = pulls(sale | {"close_price": "1"}, sale | {"close_price": "inf"})
+    hedonic_price_index(spark, write_tables(tmp_path, sold_records=sales))
+    assert "1 sales have an infinite price or area" in caplog.text
 
 
 def test_hedonic_index_is_the_least_squares_fit(spark, folder, sales):
