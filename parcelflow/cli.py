@@ -12,7 +12,8 @@ from parcelflow.settings import build_session
 from parcelflow.sources.csv_files import csv_writer
 
 _OPTION_HELP = {
-    "output_dir": "folder for the job's tables and reports; without it they are not kept",
+    "output_dir": "folder for the job's tables and reports",
+    "source": "the table to work on, as Parquet or CSV, such as the previous stage's",
     "month": "the month, as yyyyMM",
     "first_month": "the first month covered, as yyyyMM",
     "last_month": "the last month covered, as yyyyMM",
@@ -34,7 +35,9 @@ def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
             continue
         option, default = f"--{name.replace('_', '-')}", parameter.default
         text = _OPTION_HELP.get(name, "")
-        if default is False:
+        if name == "output_dir":
+            parser.add_argument(option, required=True, help=text)
+        elif default is False:
             parser.add_argument(option, action="store_true", help=text)
         elif default == ():
             parser.add_argument(option, nargs="+", default=default, help=text)

@@ -68,9 +68,17 @@ def column_name(field: str) -> str:
     return _WORD_BREAK.sub("_", field).lower()
 
 
+# How CSV headers spell the feed's columns, and the added ones that are named in its style.
+_FIELD_NAMES = {
+    column_name(field + suffix): field + suffix
+    for field in (*SOLD_FIELDS, "SchoolDistrictName")
+    for suffix in ("", ".1", "_outlier_flag")
+}
+
+
 def field_name(column: str) -> str:
-    """The feed's own name for a column. Columns that jobs add keep theirs."""
-    return next((field for field in SOLD_FIELDS if column_name(field) == column), column)
+    """The feed's own name for a column. Most columns that jobs add keep theirs."""
+    return _FIELD_NAMES.get(column, column)
 
 
 @dataclass(frozen=True)

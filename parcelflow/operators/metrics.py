@@ -14,10 +14,16 @@ from parcelflow.operators.quantiles import medians, summarise
 from parcelflow.operators.records import number_in, timestamp_in
 from parcelflow.operators.staging import Staged, as_staged
 
-METRICS = (
-    "price_ratio", "price_per_sqft", "close_year", "close_month", "close_yrmo",
-    "listing_to_contract_days", "contract_to_close_days",
-)
+METRIC_TYPES = {
+    "price_ratio": "double",
+    "price_per_sqft": "double",
+    "close_year": "long",
+    "close_month": "long",
+    "close_yrmo": "string",
+    "listing_to_contract_days": "long",
+    "contract_to_close_days": "long",
+}
+METRICS = tuple(METRIC_TYPES)
 
 # The numbers that a segment summary is computed from.
 SEGMENT_NUMBERS = ("close_price", "original_list_price", "living_area", "days_on_market")

@@ -32,10 +32,14 @@ def missing_report(
     rows: DataFrame, columns: Sequence[str], high_null_pct: float = HIGH_NULL_PCT
 ) -> DataFrame:
     """Each column's nulls, with the emptiest first in `report_order`."""
+    return rank_missing(null_counts(rows, columns), high_null_pct)
+
+
+def rank_missing(counts: DataFrame, high_null_pct: float = HIGH_NULL_PCT) -> DataFrame:
+    """Turn a table's `null_counts` into its `missing_report`."""
     emptiest_first = Window.orderBy(F.desc("null_pct"), "column_name")
     return (
-        null_counts(rows, columns)
-        .withColumn("null_pct", rounded_percent("null_count", "row_count"))
+        counts.withColumn("null_pct", rounded_percent("null_count", "row_count"))
         .withColumn("high_null", flag(F.col("null_pct") > high_null_pct))
         .withColumn("report_order", F.row_number().over(emptiest_first))
         .drop("row_count")

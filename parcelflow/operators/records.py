@@ -12,6 +12,7 @@ from parcelflow.feeds import DATE_COLUMNS, NUMBER_COLUMNS, RESIDENTIAL, SECOND_C
 from parcelflow.functions.columns import evaluated_once
 from parcelflow.functions.parsing import read_number, read_timestamp
 from parcelflow.functions.text import empty_to_null, folded
+from parcelflow.sources.csv_files import headers_of
 
 # Of two pulls of a listing, the one that is greater in these columns is the more recent.
 PULL_ORDER = ("loaded_at", "row_id")
@@ -28,6 +29,16 @@ def filter_property_type(rows: DataFrame, property_type: str = RESIDENTIAL) -> D
     return rows.where(has_property_type(property_type))
 
 
+def id_columns(rows: DataFrame) -> list[str]:
+    """What identifies the rows: `row_id` for stored pulls, `line_id` for records of files."""
+    return [column for column in ("row_id", "line_id") if column in rows.columns]
+
+
+def identified(rows: DataFrame, *columns: str) -> DataFrame:
+    """The rows' id, and those of the columns that the table has."""
+    return rows.select(*id_columns(rows), *(name for name in columns if name in rows.columns))
+
+
 def number_in(rows: DataFrame, column: str) -> Column:
     """A column read as a number. It is null throughout if the table lacks the column."""
     return read_number(column if column in rows.columns else F.lit(None))
@@ -67,7 +78,13 @@ def second_copies(rows: DataFrame) -> dict[str, str]:
 
 
 def drop_second_copies(rows: DataFrame) -> DataFrame:
-    return rows.drop(*second_copies(rows).values())
+    """Drop the columns whose header ends in `.1`. Without a known header, the name decides."""
+    by_name = second_copies(rows).values()
+    return rows.drop(*(
+        name
+        for name, header in headers_of(rows).items()
+        if header.endswith(".1") or (header == name and name in by_name)
+    ))
 
 
 def latest(

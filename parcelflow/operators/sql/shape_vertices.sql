@@ -14,6 +14,6 @@ WITH whole AS (
 )
 SELECT
     shape_id, polygon_no, ring_no, vertex_no,
-    CASE WHEN crs_name LIKE '%3857' THEN degrees(xy[1] / 6378137) ELSE xy[1] END AS x,
-    CASE WHEN crs_name LIKE '%3857' THEN degrees(atan(sinh(xy[2] / 6378137))) ELSE xy[2] END AS y
+    CASE WHEN crs_name ~ '.*(3857|102100)' THEN degrees(xy[1] / 6378137) ELSE xy[1] END AS x,
+    CASE WHEN crs_name ~ '.*(3857|102100)' THEN degrees(atan(sinh(xy[2] / 6378137))) ELSE xy[2] END AS y
 FROM vertices

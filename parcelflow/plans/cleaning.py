@@ -12,7 +12,7 @@ from parcelflow.functions.parsing import read_timestamp
 from parcelflow.jobs import job
 from parcelflow.operators.profiling import null_totals, tabulate
 from parcelflow.operators.quality import QUALITY_FLAGS, flag_quality, flag_totals
-from parcelflow.operators.records import coerce_dates, drop_second_copies, second_copies
+from parcelflow.operators.records import coerce_dates, drop_second_copies, identified
 from parcelflow.plans import inputs
 from parcelflow.sources.output import OutputFolder
 from parcelflow.sources.storage import observed
@@ -40,30 +40,48 @@ def clean(
         "rows": rows_written,
         "columns_before": len(rows.columns),
         "columns_after": len(cleaned.columns),
-        "dropped_columns": list(second_copies(rows).values()),
+        "dropped_columns": [name for name in rows.columns if name not in cleaned.columns],
         "unreadable_dates": {name: after.get[name] - before.get[name] for name in text_dates},
         "flag_totals": {name: after.get[name] for name in QUALITY_FLAGS},
     })
     return cleaned
 
 
-def _clean_table(data_dir: str, feed: Feed, output: OutputFolder) -> DataFrame:
-    cleaned = clean(inputs.residential_full_width(output.spark, data_dir, feed), feed, output)
-    return cleaned.select("row_id", "listing_key", *DATE_COLUMNS, *QUALITY_FLAGS)
+def _clean_table(
+    data_dir: str, feed: Feed, source: str | None, date_formats: Sequence[str], output: OutputFolder
+) -> DataFrame:
+    rows = inputs.stage_input(output.spark, data_dir, feed, "with_rates", source)
+    cleaned = clean(rows, feed, output, date_formats)
+    return identified(cleaned, "listing_key", *DATE_COLUMNS, *QUALITY_FLAGS)
 
 
 @job
-def clean_sold(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def clean_sold(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    source: str | None = None,
+    date_formats: Sequence[str] = (),
+    csv: bool = False,
+    output_dir: str | None = None,
+) -> DataFrame:
     """Convert the dates of residential sales and flag bad numbers, timelines and coordinates."""
-    return _clean_table(data_dir, SOLD, OutputFolder(spark, output_dir))
+    return _clean_table(data_dir, SOLD, source, date_formats, OutputFolder(spark, output_dir, csv))
 
 
 @job
 def clean_listings(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    source: str | None = None,
+    date_formats: Sequence[str] = (),
+    csv: bool = False,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Drop the repeated columns of residential listings, convert dates and flag bad values."""
-    return _clean_table(data_dir, LISTINGS, OutputFolder(spark, output_dir))
+    output = OutputFolder(spark, output_dir, csv)
+    return _clean_table(data_dir, LISTINGS, source, date_formats, output)
 
 
 @job

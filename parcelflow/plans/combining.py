@@ -19,6 +19,7 @@ from parcelflow.sources.monthly_files import (
     combined_columns,
     file_manifest,
     files_of,
+    split_records,
 )
 from parcelflow.sources.output import OutputFolder, funnel
 from parcelflow.sources.storage import observed, small_table
@@ -41,14 +42,15 @@ def combine(
 ) -> DataFrame:
     """Overwrite `<dataset>_combined` with the residential records of the feed's chosen files."""
     require_inputs(feed, files, months)
-    cells = delivery.cells(files)
-    stacked = align_records(cells, files, combined_columns(feed, files)).drop("feed")
+    per_file = {str(file.file_id): F.count_if(F.col("file_id") == file.file_id) for file in files}
+    records, delivered = observed(delivery.records(files), per_file)
+    stacked = align_records(records, files, combined_columns(feed, files)).drop("feed")
     stacked, seen = observed(
         stacked, {"rows": F.count("*"), "residential": F.count_if(has_property_type())}
     )
     combined = output.write(f"{feed.dataset}_combined", filter_property_type(stacked))
 
-    counted = dict(cells.groupBy("file_id").count().collect())
+    counted = {file.file_name: delivered.get[str(file.file_id)] for file in files}
     if sum(counted.values()) != seen.get["rows"]:
         raise RuntimeError(
             f"The files hold {sum(counted.values())} records, but {seen.get['rows']} were combined"
@@ -56,13 +58,13 @@ def combine(
     present = {file.file_month for file in files}
     output.report(f"{feed.dataset}_combined", {
         "missing_months": [month for month in months.labels() if month not in present],
-        "rows_per_file": {file.file_name: counted.get(file.file_id, 0) for file in files},
+        "rows_per_file": counted,
         **funnel(seen.get["rows"], seen.get["residential"]),
     })
     return combined
 
 
-def _combine_folder(
+def combine_folder(
     data_dir: str, feed: Feed, months: MonthRange, file_prefix: str, output: OutputFolder
 ) -> DataFrame:
     delivery = open_delivery(output.spark, data_dir)
@@ -78,11 +80,12 @@ def combine_listing_files(
     first_month: str = FIRST_MONTH,
     last_month: str = LAST_MONTH,
     file_prefix: str = "",
+    csv: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Combine the monthly listing files, aligned by column name, into one residential table."""
-    months, output = MonthRange(first_month, last_month), OutputFolder(spark, output_dir)
-    return _combine_folder(data_dir, LISTINGS, months, file_prefix, output).select(
+    months, output = MonthRange(first_month, last_month), OutputFolder(spark, output_dir, csv)
+    return combine_folder(data_dir, LISTINGS, months, file_prefix, output).select(
         "line_id", "file_month", "listing_key", "latitude", "longitude", "unparsed_address",
         "property_type", "living_area", "list_price", "list_office_name", "mls_status",
         "purchase_contract_date", "listing_contract_date", "latitude_1", "list_price_1",
@@ -98,11 +101,12 @@ def combine_sold_files(
     first_month: str = FIRST_MONTH,
     last_month: str = LAST_MONTH,
     file_prefix: str = "",
+    csv: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Combine the monthly sold files, aligned by column name, into one residential table."""
-    months, output = MonthRange(first_month, last_month), OutputFolder(spark, output_dir)
-    return _combine_folder(data_dir, SOLD, months, file_prefix, output).select(
+    months, output = MonthRange(first_month, last_month), OutputFolder(spark, output_dir, csv)
+    return combine_folder(data_dir, SOLD, months, file_prefix, output).select(
         "line_id", "file_month", "buyer_agent_aor", "flooring", "listing_key", "close_date",
         "close_price", "unparsed_address", "property_type", "living_area", "days_on_market",
         "list_office_name", "county_or_parish", "purchase_contract_date", "postal_code",
@@ -162,7 +166,7 @@ def rows_per_file(
     delivery = open_delivery(spark, data_dir)
     files = chosen_files(delivery, MonthRange(first_month, last_month), file_prefix)
     counts = (
-        align_records(delivery.cells(files), files, {"PropertyType": "property_type"})
+        align_records(delivery.records(files), files, {"PropertyType": "property_type"})
         .groupBy("feed", "file_month")
         .agg(
             F.count("*").alias("records"),
@@ -192,7 +196,7 @@ def file_column_layouts(
     files = chosen_files(delivery, MonthRange(first_month, last_month), file_prefix)
     # An inner explode would add a filter on the array's size, which parses every line again.
     by_place = (
-        delivery.cells(files)
+        split_records(delivery.records(files), files)
         .select("file_id", F.posexplode_outer("cells").alias("place", "cell"))
         .groupBy("file_id", "place")
         .agg(F.count("cell").alias("filled"), F.count_if(F.col("place") == 0).alias("records"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from parcelflow.feeds import LISTINGS, SOLD, Feed
 from parcelflow.jobs import job
 from parcelflow.operators.rates import RATE, attach_monthly_rate, monthly_mean_rates
+from parcelflow.operators.records import identified
 from parcelflow.plans import inputs
 from parcelflow.sources.output import OutputFolder, preview
 from parcelflow.sources.storage import observed
@@ -46,26 +47,50 @@ def enrich(
     return written
 
 
-def _enrich_table(data_dir: str, feed: Feed, rates: str | None, output: OutputFolder) -> DataFrame:
-    rows = inputs.residential_full_width(output.spark, data_dir, feed)
-    enriched = enrich(rows, inputs.rate_series(output.spark, data_dir, rates), feed, output)
-    return enriched.select("row_id", "listing_key", feed.date_column, "year_month", RATE)
+def _enrich_table(
+    data_dir: str,
+    feed: Feed,
+    source: str | None,
+    rates: str | None,
+    date_formats: Sequence[str],
+    output: OutputFolder,
+) -> DataFrame:
+    rows = inputs.stage_input(output.spark, data_dir, feed, "combined", source)
+    series = inputs.rate_series(output.spark, data_dir, rates)
+    enriched = enrich(rows, series, feed, output, date_formats)
+    return identified(enriched, "listing_key", feed.date_column, "year_month", RATE)
 
 
 @job
 def enrich_sold_with_rates(
-    spark: SparkSession, data_dir: str, *, rates: str | None = None, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    source: str | None = None,
+    rates: str | None = None,
+    date_formats: Sequence[str] = (),
+    csv: bool = False,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Give each residential sale the average mortgage rate of the month in which it closed."""
-    return _enrich_table(data_dir, SOLD, rates, OutputFolder(spark, output_dir))
+    output = OutputFolder(spark, output_dir, csv)
+    return _enrich_table(data_dir, SOLD, source, rates, date_formats, output)
 
 
 @job
 def enrich_listings_with_rates(
-    spark: SparkSession, data_dir: str, *, rates: str | None = None, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    source: str | None = None,
+    rates: str | None = None,
+    date_formats: Sequence[str] = (),
+    csv: bool = False,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Give each residential listing the average mortgage rate of the month it was listed."""
-    return _enrich_table(data_dir, LISTINGS, rates, OutputFolder(spark, output_dir))
+    output = OutputFolder(spark, output_dir, csv)
+    return _enrich_table(data_dir, LISTINGS, source, rates, date_formats, output)
 
 
 @job

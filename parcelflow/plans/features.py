@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from parcelflow.concurrency import side_by_side
 from parcelflow.feeds import SOLD
-from parcelflow.functions.geometry import has_coordinates
+from parcelflow.functions.geometry import has_coordinates, make_point
 from parcelflow.jobs import job
 from parcelflow.operators.districts import (
     districts_by_key,
@@ -29,12 +29,12 @@ from parcelflow.operators.metrics import (
     with_market_metrics,
 )
 from parcelflow.operators.ordered import OrderedGroups, row_number
-from parcelflow.operators.records import typed
+from parcelflow.operators.records import identified, typed
 from parcelflow.operators.spatial import ShapeIndex
-from parcelflow.operators.staging import stage
+from parcelflow.operators.staging import Staged, stage
 from parcelflow.plans import inputs
 from parcelflow.sources.output import OutputFolder, Report, preview
-from parcelflow.sources.storage import observed
+from parcelflow.sources.storage import materialise, observed
 
 _SEGMENTATIONS = {"segments_by_type": BY_TYPE, "segments_by_county": BY_COUNTY}
 
@@ -47,8 +47,13 @@ def add_features(
     With `by_key`, districts are joined back through the listing key, as `districts_by_key` does.
     """
     attach = districts_by_key if by_key else districts_by_row
-    located = sales.where(has_coordinates(position_in(sales))).count()
-    featured = attach(with_market_metrics(sales), ShapeIndex.of(select_districts(layer), located))
+    index = ShapeIndex.of(select_districts(layer), points=sales.count())
+    watched, before = observed(
+        sales, {"rows_with_coordinates": F.count_if(has_coordinates(position_in(sales)))}
+    )
+    measured = with_market_metrics(watched)
+    # Joining by key reads the sales several times.
+    featured = attach(materialise(measured) if by_key else measured, index)
     featured, seen = observed(
         featured, {"rows": F.count("*"), "rows_with_district": F.count("school_district_name")}
     )
@@ -59,7 +64,7 @@ def add_features(
         lambda: preview(written, *METRICS),
         lambda: _report_segments(written, output),
     )
-    figures = {**counts, "rows_with_coordinates": located, **seen.get, "preview": first_rows}
+    figures = {**counts, **before.get, **seen.get, "preview": first_rows}
     output.report("sold_with_metrics", figures | segments)
     return written
 
@@ -83,17 +88,19 @@ def sold_market_features(
     spark: SparkSession,
     data_dir: str,
     *,
+    source: str | None = None,
     districts: str | None = None,
+    csv: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Add price ratios, timeline lengths and the unified school district to residential sales.
 
     `districts` may name a GeoJSON file to use instead of the folder's district table.
     """
-    sales = inputs.residential_full_width(spark, data_dir, SOLD)
+    sales = inputs.stage_input(spark, data_dir, SOLD, "cleaned", source)
     layer = inputs.district_layer(spark, data_dir, districts)
-    featured = add_features(sales, layer, OutputFolder(spark, output_dir))
-    return featured.select("row_id", "district_id", "listing_key", *METRICS, "school_district_name")
+    featured = add_features(sales, layer, OutputFolder(spark, output_dir, csv))
+    return identified(featured, "district_id", "listing_key", *METRICS, "school_district_name")
 
 
 @job
@@ -106,5 +113,29 @@ def segment_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank counties by median sale price, with price per square foot, speed and price ratio."""
     sales = inputs.sales(spark, data_dir, *BY_COUNTY, *SEGMENT_NUMBERS)
-    counties = OrderedGroups.of(segment_summary(sales, BY_COUNTY), [], dearest_county_first())
+    return _ranked_counties(sales)
+
+
+def _ranked_counties(numbers: DataFrame | Staged) -> DataFrame:
+    counties = OrderedGroups.of(segment_summary(numbers, BY_COUNTY), [], dearest_county_first())
     return counties.scan(price_rank=row_number()).rows
+
+
+@job
+def segments_after_district_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarise sales by subtype and county, counting each once per district in which it lies.
+
+    These are the figures of a dashboard that reads the joined table, overlaps included.
+    """
+    keys = ("property_sub_type", *BY_COUNTY)
+    sales = inputs.sales(spark, data_dir, "longitude", "latitude", *keys, *SEGMENT_NUMBERS)
+    joined = inputs.unified_districts(spark, data_dir).join(sales, make_point())
+    numbers = stage(joined.select(*keys, *SEGMENT_NUMBERS))
+
+    def labelled(kind: str, summary: DataFrame) -> DataFrame:
+        named = summary.withColumnRenamed(summary.columns[0], "segment")
+        return named.select(F.lit(kind).alias("segment_by"), "*")
+
+    types = labelled("type", segment_summary(numbers, ["property_sub_type"]))
+    counties = labelled("county", _ranked_counties(numbers))
+    return counties.unionByName(types, allowMissingColumns=True)

@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelflow.feeds import KEY_MEASURES, LISTINGS, SOLD, Feed, field_name
+from parcelflow.feeds import KEY_MEASURES, LISTINGS, SOLD, Feed
 from parcelflow.jobs import job
 from parcelflow.months import FIRST_MONTH, LAST_MONTH, MonthRange
 from parcelflow.operators.quality import QUALITY_FLAGS
@@ -61,8 +61,7 @@ class Progress:
     def export_csv(self) -> None:
         """Copy every stage's table to CSV, headed by the feed's own field names."""
         for table in self.tables:
-            rows = self.output.read(table)
-            self.output.export_csv(table, rows.toDF(*map(field_name, rows.columns)))
+            self.output.deliver_csv(table, self.output.read(table))
 
 
 def _prepare(

@@ -15,7 +15,8 @@ from parcelflow.operators.records import PULL_ORDER, filter_property_type, lates
 from parcelflow.operators.spatial import ShapeIndex
 from parcelflow.sources.boundaries import read_districts
 from parcelflow.sources.rates import rate_series_path, read_rate_series
-from parcelflow.sources.storage import small_table
+from parcelflow.sources.stage_tables import find_stage_table, read_stage_table
+from parcelflow.sources.storage import exists, small_table
 from parcelflow.sources.tables import read_full_width, read_table, table_path
 
 
@@ -33,6 +34,20 @@ def residential_full_width(spark: SparkSession, data_dir: str, feed: Feed) -> Da
     return filter_property_type(read_full_width(spark, data_dir, feed.table))
 
 
+def stage_input(
+    spark: SparkSession, data_dir: str, feed: Feed, previous_stage: str, source: str | None
+) -> DataFrame:
+    """The rows that a preparation stage works on when it runs alone.
+
+    They are the table at `source` if one is named, else the folder's residential pulls if it has
+    any, else the table that the previous stage left in the folder.
+    """
+    if not source and exists(spark, table_path(data_dir, feed.table)):
+        return residential_full_width(spark, data_dir, feed)
+    previous = f"{feed.dataset}_{previous_stage}"
+    return read_stage_table(spark, source or find_stage_table(spark, data_dir, previous))
+
+
 def sales(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Columns of the residential sales, repeats included, with numbers and dates read."""
     return typed(residential(spark, data_dir, SOLD), *columns)

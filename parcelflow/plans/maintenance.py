@@ -11,6 +11,7 @@ from parcelflow.jobs import job
 from parcelflow.months import LAST_MONTH, MonthRange
 from parcelflow.operators.lookup import Lookup
 from parcelflow.operators.records import PULL_ORDER, filter_property_type, latest, typed
+from parcelflow.operators.staging import stage
 from parcelflow.plans import inputs
 from parcelflow.plans.extraction import monthly_records
 from parcelflow.sources import storage
@@ -130,9 +131,8 @@ def deduplicate_sold(
     """Overwrite `sold_deduplicated`, so that a sale pulled several times counts once."""
     output = OutputFolder(spark, output_dir)
     sales = inputs.residential_full_width(spark, data_dir, SOLD)
-    figures = {"before": F.sum("rows_merged"), "after": F.count("*")}
-    merged, seen = storage.observed(deduplicate(sales), figures)
-    output.write("sold_deduplicated", merged.drop("rows_merged"))
-    output.report("sold_deduplicated", funnel(seen.get["before"] or 0, seen.get["after"]))
-    columns = ("row_id", "listing_key", "file_month", "close_date", "close_price")
-    return deduplicate(typed(sales, *columns, "loaded_at")).drop("loaded_at")
+    merged = stage(deduplicate(sales), before=F.sum("rows_merged"))
+    output.write("sold_deduplicated", merged.rows.drop("rows_merged"))
+    output.report("sold_deduplicated", funnel(merged.figures["before"] or 0, merged.row_count))
+    columns = ("row_id", "listing_key", "file_month", "close_date", "close_price", "rows_merged")
+    return typed(merged.rows, *columns)

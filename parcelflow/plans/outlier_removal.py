@@ -14,6 +14,7 @@ from parcelflow.functions.arithmetic import nan_to_null, percent
 from parcelflow.jobs import job
 from parcelflow.operators.lookup import Lookup
 from parcelflow.operators.outliers import (
+    OUTLIER_FLAGS,
     REACH,
     bound_columns,
     bounds_from,
@@ -28,14 +29,12 @@ from parcelflow.operators.outliers import (
 from parcelflow.operators.profiling import tabulate
 from parcelflow.operators.quality import flag_totals, invalid_reason
 from parcelflow.operators.quantiles import Quantile, median, medians, summarise
-from parcelflow.operators.records import has_property_type, typed
+from parcelflow.operators.records import has_property_type, id_columns, typed
 from parcelflow.operators.staging import stage
 from parcelflow.plans import inputs
 from parcelflow.sources.output import OutputFolder, funnel
 from parcelflow.sources.storage import observed, small_table
 
-OUTLIER_FLAGS = ("invalid_flag", *map(outlier_flag, KEY_MEASURES), "any_outlier_flag")
-
 
 def remove_outliers(sales: DataFrame, output: OutputFolder, reach: float = REACH) -> DataFrame:
     """Overwrite `sold_flagged` and its unflagged subset `sold_clean`, and return the latter."""
@@ -71,12 +70,19 @@ def remove_outliers(sales: DataFrame, output: OutputFolder, reach: float = REACH
 
 @job
 def remove_sold_outliers(
-    spark: SparkSession, data_dir: str, *, reach: float = REACH, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    source: str | None = None,
+    reach: float = REACH,
+    csv: bool = False,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Flag invalid and outlying residential sales, and save them all and the clean ones apart."""
-    output = OutputFolder(spark, output_dir)
-    remove_outliers(inputs.residential_full_width(spark, data_dir, SOLD), output, reach)
-    flagged = typed(output.read("sold_flagged"), "row_id", *KEY_MEASURES, *OUTLIER_FLAGS)
+    sales = inputs.stage_input(spark, data_dir, SOLD, "with_metrics", source)
+    output = OutputFolder(spark, output_dir, csv)
+    remove_outliers(sales, output, reach)
+    flagged = typed(output.read("sold_flagged"), *id_columns(sales), *KEY_MEASURES, *OUTLIER_FLAGS)
     return flagged.withColumn("is_clean", is_unflagged())
 
 

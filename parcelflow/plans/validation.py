@@ -11,7 +11,14 @@ from parcelflow.functions.arithmetic import percent
 from parcelflow.functions.columns import flag
 from parcelflow.functions.dates import file_month_start, month_number
 from parcelflow.jobs import job
-from parcelflow.operators.profiling import HIGH_NULL_PCT, distributions, missing_report, null_counts
+from parcelflow.operators.profiling import (
+    HIGH_NULL_PCT,
+    distributions,
+    missing_report,
+    null_counts,
+    null_totals,
+    rank_missing,
+)
 from parcelflow.operators.records import filter_property_type, has_property_type, typed
 from parcelflow.plans import inputs
 from parcelflow.sources.output import OutputFolder, funnel
@@ -32,21 +39,28 @@ def validate(data_dir: str, feed: Feed, output: OutputFolder) -> DataFrame:
     spark = output.spark
     rows, source = read_with_fallback(spark, data_dir, feed.table, f"{feed.dataset}_combined")
     kept = filter_property_type(rows) if source == feed.table else rows
-    types = rows.groupBy("property_type").agg(F.count("*").alias("row_count"))
+    watched, nulls = observed(kept, null_totals(_field_columns(kept)))
+    watched, seen = observed(watched, {"rows": F.count("*")})
+    validated = output.write(f"{feed.dataset}_validated", watched)
+    rows_kept = seen.get["rows"]
+    counts = [(rows_kept, *column) for column in nulls.get.items()]
+    missing = rank_missing(
+        small_table(spark, counts, "row_count long, column_name string, null_count long")
+    )
+
+    unfiltered = rows if source == feed.table else validated
+    types = unfiltered.groupBy("property_type").agg(F.count("*").alias("row_count"))
     types, before = observed(types, {"rows": F.sum("row_count")})
-    validated, after = observed(kept, {"rows": F.count("*")})
-    missing = missing_report(kept, _field_columns(kept))
-    _, types_path, per_column, per_measure = side_by_side(
+    types_path, per_column, per_measure = side_by_side(
         spark,
-        lambda: output.write(f"{feed.dataset}_validated", validated),
         lambda: output.report_table(f"{feed.dataset}_property_types", types),
         missing.collect,
-        lambda: distributions(typed(kept, *KEY_MEASURES)).collect(),
+        lambda: distributions(typed(validated, *KEY_MEASURES)).collect(),
     )
     output.report(f"{feed.dataset}_validated", {
         "source": source,
         "property_types": types_path,
-        **funnel(before.get["rows"] or 0, after.get["rows"]),
+        **funnel(before.get["rows"] or 0, rows_kept),
         "null_counts": {line.column_name: line.null_count for line in per_column},
         "high_null_columns": [line.column_name for line in per_column if line.high_null],
         "distributions": [line.asDict() for line in sorted(per_measure)],

@@ -9,7 +9,6 @@ from pyspark.sql import SparkSession
 
 GROUP_ROW_LIMIT = "spark.parcelflow.groupRowLimit"
 BROADCAST_BYTE_LIMIT = "spark.parcelflow.broadcastByteLimit"
-WHOLE_FILE_BYTE_LIMIT = "spark.parcelflow.wholeFileByteLimit"
 
 # These affect speed only. Results are the same in any session.
 _TUNING = {
@@ -34,11 +33,6 @@ def broadcast_byte_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTE_LIMIT, str(64 * 2**20)))
 
 
-def whole_file_byte_limit(spark: SparkSession) -> int:
-    """The size of the largest CSV file that is left to a single task."""
-    return int(spark.conf.get(WHOLE_FILE_BYTE_LIMIT, str(2**30)))
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

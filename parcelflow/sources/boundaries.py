@@ -11,9 +11,10 @@ from parcelflow.sources.tables import SCHEMAS
 
 DEFAULT_CRS = "EPSG:4326"
 
-# How the names of the supported coordinate systems end.
-_DEGREES = r"(CRS84|4326)\z"
-_WEB_MERCATOR = r"3857\z"
+# How the names of the supported coordinate systems end. NAD83 (4269) lies within two metres of
+# WGS 84, and 102100 is an older code for Web Mercator.
+_DEGREES = r"(CRS84|4326|4269)\z"
+_WEB_MERCATOR = r"(3857|102100)\z"
 
 _NAME_PROPERTY = "DistrictName"
 _TYPE_PROPERTY = "DistrictType"

@@ -5,15 +5,14 @@ from __future__ import annotations
 import csv
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from parcelflow.feeds import column_name
-from parcelflow.functions.columns import quoted
-from parcelflow.sources import storage
+from parcelflow.feeds import column_name, field_name
+from parcelflow.functions.columns import evaluated_once, quoted
+from parcelflow.sources.csv_records import QUOTED_TEXT, read_header, read_records
 
 # The cell texts that mean "no value" in delivered files.
 NULL_CELLS = (
@@ -21,8 +20,17 @@ NULL_CELLS = (
     "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
-_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-_FILE_DIALECT = {**_DIALECT, "header": "true", "multiLine": "true"}
+_FILE_DIALECT = {
+    "escape": '"',
+    "header": "true",
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+_CELL_AFTER_COMMA = rf',((?:"{QUOTED_TEXT}"?+)?+[^,]*+)'
+_QUOTED_CELL = rf'(?s)"({QUOTED_TEXT})"?(.*)'
+# The key of a column's metadata under which the spelling of its header is kept.
+_HEADER = "header"
 _BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -54,59 +62,53 @@ def column_names(fields: Iterable[str], taken: Sequence[str] = ()) -> dict[str,
     return columns
 
 
-def _slots(width: int) -> list[str]:
-    return [f"cell_{position}" for position in range(width)]
+def with_headers(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Have columns remember the fields they came from, where their names would not tell."""
+    for field, name in columns.items():
+        if field_name(name) != field:
+            rows = rows.withMetadata(name, {_HEADER: field})
+    return rows
 
 
-def _array_of(slots: Iterable[str]) -> Column:
-    return F.expr(f"array({', '.join(slots)})")
+def headers_of(rows: DataFrame) -> dict[str, str]:
+    """The name of each column in a CSV header."""
+    return {one.name: one.metadata.get(_HEADER, field_name(one.name)) for one in rows.schema}
 
 
-def _with_nulls(cells: Column) -> Column:
-    return F.transform(cells, lambda cell: F.when(~cell.isin(*NULL_CELLS), cell))
+def _unquoted(cell: Column) -> Column:
+    inside, after = (F.regexp_extract(cell, _QUOTED_CELL, group) for group in (1, 2))
+    content = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+    return F.when(cell.startswith('"'), content).otherwise(cell)
 
 
-def split_lines(lines: DataFrame, line_column: str, width: int) -> DataFrame:
+def split_lines(
+    lines: DataFrame, line_column: str, width: int, null_cells: Sequence[str] = NULL_CELLS
+) -> DataFrame:
     """Replace a column of CSV records by `cells`, an array of up to `width` cells of each.
 
     A record without quotes is simply split at its commas, which takes half the time.
     """
-    line, slots = F.col(line_column), _slots(width)
-    has_quotes = line.contains('"')
-    parsed = F.from_csv(F.when(has_quotes, line), text_schema(slots), _DIALECT)
-    of_quoted = _array_of(f"parsed.{slot}" for slot in slots)
-    cells = F.when(has_quotes, of_quoted).otherwise(F.slice(F.split(line, ","), 1, width))
-    return (
-        lines.where(line != "")
-        .withColumn("parsed", parsed)
-        .withColumn("cells", _with_nulls(cells))
-        .drop(line_column, "parsed")
-    )
-
-
-def read_header(spark: SparkSession, path: str) -> str:
-    """The first line of a CSV file, or of a folder of part files that share their header."""
-    parts = storage.matching_paths(spark, f"{storage.escape_glob(path)}/[!_.]*") or [path]
-    return next(filter(None, (storage.first_line(spark, part) for part in parts)), "")
-
-
-def read_cells(spark: SparkSession, paths: Mapping[int, str], width: int) -> DataFrame:
-    """The records of CSV files as `cells`, by position, each with its path's key as `file_id`."""
-    slots = _slots(width)
-    reader = spark.read.schema(text_schema(slots)).options(**_FILE_DIALECT)
-    files = (
-        reader.csv(storage.escape_glob(path)).withColumn("file_id", F.lit(file_id).cast("long"))
-        for file_id, path in paths.items()
-    )
-    cells = _with_nulls(_array_of(slots))
-    return reduce(DataFrame.union, files).select("file_id", cells.alias("cells"))
-
-
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """One delivered CSV file as text columns that are named after its header."""
-    columns = column_names(header_fields(read_header(spark, path))).values()
-    named = [f"cells[{position}] AS {quoted(name)}" for position, name in enumerate(columns)]
-    return read_cells(spark, {0: path}, len(named)).selectExpr(*named)
+    line = F.col(line_column)
+    written = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL_AFTER_COMMA))
+    cells = F.when(line.contains('"'), F.transform(written, _unquoted))
+    wanted = F.slice(cells.otherwise(F.split(line, ",")), 1, width)
+    with_nulls = F.transform(wanted, lambda cell: F.when(~cell.isin(*null_cells), cell))
+    return lines.where(line != "").withColumn("cells", with_nulls).drop(line_column)
+
+
+def read_cells(
+    spark: SparkSession, path: str, width: int, null_cells: Sequence[str] = NULL_CELLS
+) -> DataFrame:
+    """The records of one CSV file, or folder of part files, as `cells` by position."""
+    split = split_lines(read_records(spark, {0: path}), "csv_line", width, null_cells)
+    return split.select(evaluated_once({"cells": F.col("cells")}))
+
+
+def read_csv(spark: SparkSession, path: str, null_cells: Sequence[str] = NULL_CELLS) -> DataFrame:
+    """One CSV file, or folder of part files, as text columns that are named after its header."""
+    columns = column_names(header_fields(read_header(spark, path)))
+    named = [f"get(cells, {at}) AS {quoted(name)}" for at, name in enumerate(columns.values())]
+    return with_headers(read_cells(spark, path, len(named), null_cells).selectExpr(*named), columns)
 
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:

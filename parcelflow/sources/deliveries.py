@@ -4,19 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from parcelflow.feeds import FEEDS
-from parcelflow.settings import whole_file_byte_limit
-from parcelflow.sources.csv_files import read_cells, read_header, split_lines
+from parcelflow.sources.csv_records import read_header, read_records
 from parcelflow.sources.extracts import extract_path, finished_months
-from parcelflow.sources.large_csv import csv_lines
-from parcelflow.sources.storage import escape_glob, exists, file_size, matching_paths, small_table
-from parcelflow.sources.tables import read_table, table_path
+from parcelflow.sources.storage import escape_glob, exists, matching_paths, small_table
+from parcelflow.sources.tables import SCHEMAS, read_table, table_path
+
+# A file's line ids start at its month times this, so that they stay the same as files are added.
+_LINE_IDS_PER_MONTH = 10**12
 
 
 @dataclass(frozen=True)
@@ -40,12 +40,8 @@ class Delivery(Protocol):
     def paths(self, files: Sequence[MonthlyFile]) -> list[str]:
         """Where the records of these files are stored."""
 
-    def cells(self, files: Sequence[MonthlyFile]) -> DataFrame:
-        """The records of these files as `line_id`, `file_id` and `cells`."""
-
-
-def _widest(files: Sequence[MonthlyFile]) -> int:
-    return max([1, *(len(file.fields) for file in files)])
+    def records(self, files: Sequence[MonthlyFile]) -> DataFrame:
+        """The records of these files as `line_id`, `file_id` and `csv_line`."""
 
 
 @dataclass(frozen=True)
@@ -64,9 +60,9 @@ class TableDelivery:
     def paths(self, files: Sequence[MonthlyFile]) -> list[str]:
         return [table_path(self.folder, "monthly_file_rows")]
 
-    def cells(self, files: Sequence[MonthlyFile]) -> DataFrame:
-        wanted = self.lines.where(F.col("file_id").isin([file.file_id for file in files]))
-        return split_lines(wanted, "csv_line", _widest(files))
+    def records(self, files: Sequence[MonthlyFile]) -> DataFrame:
+        wanted = F.col("file_id").isin([file.file_id for file in files])
+        return self.lines.where(wanted & (F.col("csv_line") != ""))
 
 
 @dataclass(frozen=True)
@@ -85,21 +81,14 @@ class FolderDelivery:
     def paths(self, files: Sequence[MonthlyFile]) -> list[str]:
         return [self.locations[file.file_name] for file in files]
 
-    def cells(self, files: Sequence[MonthlyFile]) -> DataFrame:
-        width, limit = _widest(files), whole_file_byte_limit(self.spark)
-        parts = [small_table(self.spark, [], "file_id long, cells array<string>")]
-        read_whole = {}
-        for file, path in zip(files, self.paths(files)):
-            lines = csv_lines(self.spark, path) if file_size(self.spark, path) > limit else None
-            if lines is None:
-                read_whole[file.file_id] = path
-            else:
-                lines = lines.withColumn("file_id", F.lit(file.file_id))
-                parts.append(split_lines(lines, "csv_line", width))
-        if read_whole:
-            parts.append(read_cells(self.spark, read_whole, width))
-        records = reduce(DataFrame.unionByName, parts)
-        return records.withColumn("line_id", F.monotonically_increasing_id())
+    def records(self, files: Sequence[MonthlyFile]) -> DataFrame:
+        if not files:
+            return small_table(self.spark, [], SCHEMAS["monthly_file_rows"])
+        ids = [file.file_id for file in files]
+        months = F.map_from_arrays(F.lit(ids), F.lit([int(file.file_month) for file in files]))
+        first_id = months[F.col("file_id").cast("int")] * _LINE_IDS_PER_MONTH
+        records = read_records(self.spark, dict(zip(ids, self.paths(files))))
+        return records.withColumn("line_id", first_id + F.col("line_id"))
 
 
 def open_delivery(spark: SparkSession, folder: str) -> Delivery:

@@ -11,7 +11,7 @@ from parcelflow.feeds import FEEDS, Feed
 from parcelflow.functions.columns import evaluated_once, flag, quoted
 from parcelflow.functions.text import empty_to_null
 from parcelflow.months import MonthRange
-from parcelflow.sources.csv_files import column_names, header_fields
+from parcelflow.sources.csv_files import column_names, header_fields, split_lines, with_headers
 from parcelflow.sources.deliveries import Delivery, MonthlyFile
 from parcelflow.sources.storage import small_table
 
@@ -71,16 +71,21 @@ def combined_columns(feed: Feed, files: Sequence[MonthlyFile]) -> dict[str, str]
     return column_names([*feed.fields, *second_copies, *delivered], taken=_RECORD_COLUMNS)
 
 
+def split_records(records: DataFrame, files: Sequence[MonthlyFile]) -> DataFrame:
+    """Replace `csv_line` by as many `cells` as the widest of the files has fields."""
+    return split_lines(records, "csv_line", max([1, *(len(file.fields) for file in files)]))
+
+
 def align_records(
-    cells: DataFrame, files: Sequence[MonthlyFile], columns: Mapping[str, str]
+    records: DataFrame, files: Sequence[MonthlyFile], columns: Mapping[str, str]
 ) -> DataFrame:
-    """Turn the files' `cells` into columns, with `columns` mapping each wanted field to its name.
+    """Turn the files' records into columns, with `columns` mapping each wanted field to its name.
 
     Every layout goes through the same scan: cells are read by position and then picked through
     a table that says where each file keeps each field. A field that a file lacks is null.
     """
     layouts = small_table(
-        cells.sparkSession,
+        records.sparkSession,
         [(file.file_id, file.feed, file.file_month, _places(file, columns)) for file in files],
         "file_id bigint, feed string, file_month string, places array<int>",
     )
@@ -88,8 +93,11 @@ def align_records(
         f"get(cells, get(places, {index})) AS {quoted(name)}"
         for index, name in enumerate(columns.values())
     ]
-    parsed = cells.select("line_id", "file_id", evaluated_once({"cells": F.col("cells")}))
-    return parsed.join(F.broadcast(layouts), "file_id").selectExpr(*_RECORD_COLUMNS, *picked)
+    parsed = split_records(records, files).select(
+        "line_id", "file_id", evaluated_once({"cells": F.col("cells")})
+    )
+    aligned = parsed.join(F.broadcast(layouts), "file_id").selectExpr(*_RECORD_COLUMNS, *picked)
+    return with_headers(aligned, columns)
 
 
 def _places(file: MonthlyFile, columns: Mapping[str, str]) -> list[int | None]:

@@ -8,8 +8,9 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from parcelflow.operators.records import id_columns
 from parcelflow.sources import storage
-from parcelflow.sources.csv_files import csv_writer, read_written_csv
+from parcelflow.sources.csv_files import csv_writer, headers_of, read_written_csv
 from parcelflow.sources.tables import read_full_width, table_path
 
 logger = logging.getLogger(__name__)
@@ -18,11 +19,15 @@ Report = dict[str, Any]
 
 
 class OutputFolder:
-    """A job's output. Without a path it is a scratch folder that lasts as long as the session."""
+    """A job's output. Without a path it is a scratch folder that lasts as long as the session.
 
-    def __init__(self, spark: SparkSession, path: str | None = None) -> None:
+    With `csv`, every table that is written is delivered as CSV as well.
+    """
+
+    def __init__(self, spark: SparkSession, path: str | None = None, csv: bool = False) -> None:
         self.spark = spark
         self.path = path or storage.scratch_path(spark)
+        self._csv = csv
 
     def table_path(self, table: str) -> str:
         return table_path(self.path, table)
@@ -30,16 +35,25 @@ class OutputFolder:
     def write(self, table: str, rows: DataFrame) -> DataFrame:
         """Overwrite a table and return what was written."""
         rows.write.mode("overwrite").parquet(self.table_path(table))
-        return self.spark.read.schema(rows.schema).parquet(self.table_path(table))
+        written = self.spark.read.schema(rows.schema).parquet(self.table_path(table))
+        if self._csv:
+            self.deliver_csv(table, written)
+        return written
 
     def read(self, table: str) -> DataFrame:
         return read_full_width(self.spark, self.path, table)
 
+    def csv_path(self, table: str) -> str:
+        return f"{self.path}/{table}_csv"
+
     def export_csv(self, table: str, rows: DataFrame) -> DataFrame:
         """Overwrite the folder `<table>_csv` and return what its files hold."""
-        path = f"{self.path}/{table}_csv"
-        csv_writer(rows).save(path)
-        return read_written_csv(self.spark, path, rows.schema)
+        csv_writer(rows).save(self.csv_path(table))
+        return read_written_csv(self.spark, self.csv_path(table), rows.schema)
+
+    def deliver_csv(self, table: str, rows: DataFrame) -> None:
+        """Overwrite the folder `<table>_csv`, with headers in the feed's own spelling."""
+        csv_writer(rows.toDF(*headers_of(rows).values())).save(self.csv_path(table))
 
     def report(self, name: str, figures: Report) -> None:
         """Log a job's figures and keep them as `reports/<name>.json`."""
@@ -70,5 +84,6 @@ def funnel(rows_before: int, rows_after: int) -> Report:
 
 
 def preview(rows: DataFrame, *columns: str, count: int = 5) -> list[Report]:
-    """The first few rows, for a report."""
-    return [row.asDict() for row in rows.select(*columns).take(count)]
+    """The first few rows by id, and then by the columns shown, for a report."""
+    first = rows.orderBy(*id_columns(rows), *columns).select(*columns).take(count)
+    return [row.asDict() for row in first]

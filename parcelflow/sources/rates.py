@@ -27,7 +27,7 @@ def read_rate_series(spark: SparkSession, path: str) -> DataFrame:
     if not path.lower().endswith(".csv"):
         return spark.read.schema(SCHEMAS["mortgage_rates"]).parquet(path)
     cells = F.col("cells")
-    return read_cells(spark, {0: path}, width=2).select(
-        day_of(read_timestamp(cells[0])).alias("observation_date"),
-        read_number(cells[1]).alias("rate_pct"),
+    return read_cells(spark, path, width=2).select(
+        day_of(read_timestamp(F.get(cells, 0))).alias("observation_date"),
+        read_number(F.get(cells, 1)).alias("rate_pct"),
     )

@@ -1,15 +1,21 @@
-"""A Parquet table that is replaced as a whole without ever being seen half written."""
+"""Stored tables that change without ever being seen half written."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from parcelflow.operators.lookup import Lookup
 from parcelflow.sources import storage
 
 _MARKER = "_version_"
+_MOST_DELTAS = 1000
 
 
-class SnapshotTable:
+class SnapshotFolder:
     """Versions take turns in two folders, and a version counts once its marker file exists.
 
     A new version is thus written beside the current one, which it may read from, and a job
@@ -22,23 +28,99 @@ class SnapshotTable:
 
     def version(self) -> int:
         """The number of the current version, counted from 0, or -1 before the first."""
-        pattern = f"{storage.escape_glob(self._path)}/slot_[01]/{_MARKER}*"
-        markers = storage.matching_paths(self._spark, pattern)
-        return max((int(path.rpartition(_MARKER)[2]) for path in markers), default=-1)
+        return self._latest()[0]
 
     def exists(self) -> bool:
         return self.version() >= 0
 
-    def read(self) -> DataFrame:
-        version = self.version()
+    def current(self) -> str:
+        """The folder of the current version."""
+        version, slot = self._latest()
         if version < 0:
             raise FileNotFoundError(f"{self._path} has no finished version")
-        return self._spark.read.parquet(self._slot(version))
+        return f"{self._path}/slot_{slot}"
+
+    @contextmanager
+    def next_version(self) -> Iterator[str]:
+        """A folder to overwrite, which becomes the current version if the block ends well."""
+        version, slot = self._latest()
+        folder = f"{self._path}/slot_{1 - slot}"
+        yield folder
+        storage.write_line(self._spark, f"{folder}/{_MARKER}{version + 1}")
+
+    def _versions_in(self, folder: str) -> list[int]:
+        markers = storage.matching_paths(self._spark, f"{storage.escape_glob(folder)}/{_MARKER}*")
+        return sorted(int(path.rpartition(_MARKER)[2]) for path in markers)
+
+    def _latest(self) -> tuple[int, int]:
+        in_slot = (self._versions_in(f"{self._path}/slot_{slot}") for slot in (0, 1))
+        return max((max(versions, default=-1), slot) for slot, versions in enumerate(in_slot))
+
+
+class SnapshotTable(SnapshotFolder):
+    """A Parquet table that is replaced as a whole."""
+
+    def read(self) -> DataFrame:
+        return self._spark.read.parquet(self.current())
 
     def publish(self, rows: DataFrame) -> None:
-        version = self.version() + 1
-        rows.write.mode("overwrite").parquet(self._slot(version))
-        storage.write_line(self._spark, f"{self._slot(version)}/{_MARKER}{version}")
+        with self.next_version() as folder:
+            rows.write.mode("overwrite").parquet(folder)
+
+
+class KeyedTable(SnapshotFolder):
+    """A table with one row per key, in which a merge writes only the rows that it is given.
+
+    `reduce_rows` turns the rows of each key into one row of the same schema, in any grouping and
+    order. Merges are stored as deltas beside a base and applied on reading. They are folded into a
+    new base once they hold as many rows as it does, so a row is rewritten only now and then.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: str,
+        reduce_rows: Callable[[DataFrame], DataFrame],
+    ) -> None:
+        super().__init__(spark, path)
+        self.key, self.reduce_rows = key, reduce_rows
+
+    def read(self) -> DataFrame:
+        base, deltas = self._base(), self._deltas()
+        return base if deltas is None else self.reduce_rows(base.unionByName(deltas))
+
+    def read_keys(self, rows: DataFrame) -> DataFrame:
+        """The stored row of each key in `rows`. Files outside the keys' range are skipped."""
+        key = self.key
+        keys = Lookup.of(rows.select(key), least=F.min(key), greatest=F.max(key))
+        base, deltas = self._base(), self._deltas()
+        stored = base if deltas is None else base.unionByName(deltas)
+        least, greatest = (F.lit(keys.staged.figures[end]) for end in ("least", "greatest"))
+        in_range = stored.where(F.col(key).between(least, greatest))
+        return self.reduce_rows(keys.join_unskewed(in_range, [key], "left_semi"))
+
+    def merge(self, news: DataFrame) -> None:
+        """Make the next version. `news` has one row per key, and is cheap to read twice."""
+        if self.exists():
+            folder, base, deltas = self.current(), self._base(), self._deltas()
+            versions = self._versions_in(folder)
+            pending = news if deltas is None else news.unionByName(deltas)
+            if pending.count() < base.count() and len(versions) <= _MOST_DELTAS:
+                self._write(news, f"{folder}/delta_{versions[-1] + 1}")
+                storage.write_line(self._spark, f"{folder}/{_MARKER}{versions[-1] + 1}")
+                return
+            news = self.reduce_rows(base.unionByName(pending))
+        with self.next_version() as folder:
+            self._write(news, folder)
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        rows.sortWithinPartitions(self.key).write.mode("overwrite").parquet(folder)
+
+    def _base(self) -> DataFrame:
+        return self._spark.read.parquet(f"{storage.escape_glob(self.current())}/part-*")
 
-    def _slot(self, version: int) -> str:
-        return f"{self._path}/slot_{version % 2}"
+    def _deltas(self) -> DataFrame | None:
+        folder = self.current()
+        paths = [f"{folder}/delta_{version}" for version in self._versions_in(folder)[1:]]
+        return self._spark.read.parquet(*map(storage.escape_glob, paths)) if paths else None

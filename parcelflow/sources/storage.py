@@ -30,13 +30,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def file_size(spark: SparkSession, path: str) -> int:
-    """A file's size in bytes, or 0 for a folder."""
-    file_system, location = _locate(spark.sparkContext, path)
-    status = file_system.getFileStatus(location)
-    return status.getLen() if status.isFile() else 0
-
-
 def fingerprint(spark: SparkSession, path: str) -> tuple[str, int, int]:
     """A file's or folder's path, size and time of change, to tell later whether it was altered."""
     file_system, location = _locate(spark.sparkContext, path)
@@ -69,6 +62,12 @@ def first_line(spark: SparkSession, path: str) -> str:
         return java_io.BufferedReader(java_io.InputStreamReader(stream, "UTF-8")).readLine() or ""
 
 
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    file_system, location = _locate(spark.sparkContext, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readNBytes(count))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
     context = spark.sparkContext

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +12,15 @@ from parcelflow.feeds import FEEDS, Feed
 from parcelflow.jobs import job
 from parcelflow.months import FIRST_MONTH, LAST_MONTH, MonthRange
 from parcelflow.operators.records import filter_property_type, typed
-from parcelflow.sources.deliveries import TableDelivery
+from parcelflow.sources.deliveries import MonthlyFile, TableDelivery
 from parcelflow.sources.feed_pages import open_pages, page_entries, with_fields
 from parcelflow.sources.monthly_files import align_records, chosen_files, combined_columns, files_of
 from parcelflow.sources.output import OutputFolder
-from parcelflow.streaming.runtime import append_streams, read_stream, route_stream
+from parcelflow.sources.snapshots import SnapshotTable
+from parcelflow.sources.storage import exists, small_table, write_line
+from parcelflow.streaming.runtime import read_if_written, read_stream, route_stream
+
+_WAITING = "lines_waiting"
 
 
 def _records_of(feed: Feed, opened: DataFrame) -> DataFrame:
@@ -61,17 +66,66 @@ def stream_monthly_files(
     file_prefix: str = "",
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Append the residential records among arriving CSV lines to a table per feed, by month."""
-    delivery = TableDelivery(data_dir, read_stream(spark, data_dir, "monthly_file_rows"))
-    chosen = chosen_files(delivery, MonthRange(first_month, last_month), file_prefix)
-    streams = {}
-    for feed in FEEDS:
-        files = files_of(feed, chosen)
-        records = align_records(delivery.cells(files), files, combined_columns(feed, files))
-        streams[f"{feed.dataset}_delivered"] = filter_property_type(records)
-    listings, sales = append_streams(OutputFolder(spark, output_dir), streams, "file_month")
+    """Append the residential records among arriving CSV lines to a table per feed, by month.
+
+    Lines of files outside the range wait in `lines_waiting`, and are loaded once a later run's
+    range takes their file in. A run that would give up a file already loaded is refused.
+    """
+    output, months = OutputFolder(spark, output_dir), MonthRange(first_month, last_month)
+    lines = read_stream(spark, data_dir, "monthly_file_rows")
+    chosen = chosen_files(TableDelivery(data_dir, lines), months, file_prefix)
+    _record_choice(output, chosen)
+
+    is_chosen = F.col("file_id").isin([file.file_id for file in chosen])
+    routes = {_delivered_table(feed): partial(_residential, feed, chosen) for feed in FEEDS}
+    *_, waiting = route_stream(
+        output,
+        "monthly_files",
+        lines,
+        {**routes, _WAITING: lambda batch: batch.where(~is_chosen)},
+        split_by={**dict.fromkeys(routes, ["file_month"]), _WAITING: ["file_id"]},
+    )
+    _load_waiting(output, waiting.where(is_chosen), chosen)
+    listings, sales = (
+        read_if_written(spark, output.table_path(table), route(lines).schema)
+        for table, route in routes.items()
+    )
     columns = (
         "line_id", "feed", "file_month", "listing_key", "unparsed_address", "postal_code",
         "listing_contract_date", "purchase_contract_date", "close_date", "close_price",
     )
     return typed(listings, *columns).unionByName(typed(sales, *columns))
+
+
+def _delivered_table(feed: Feed) -> str:
+    return f"{feed.dataset}_delivered"
+
+
+def _residential(feed: Feed, chosen: Sequence[MonthlyFile], lines: DataFrame) -> DataFrame:
+    files = files_of(feed, chosen)
+    own = lines.where(F.col("file_id").isin([file.file_id for file in files]))
+    return filter_property_type(align_records(own, files, combined_columns(feed, files)))
+
+
+def _record_choice(output: OutputFolder, chosen: Sequence[MonthlyFile]) -> None:
+    """Store which files count. Rows cannot be taken back, so the choice may only grow."""
+    stored = SnapshotTable(output.spark, f"{output.path}/files_chosen")
+    now = {(file.file_id, file.file_name) for file in chosen}
+    before = set(map(tuple, stored.read().collect())) if stored.exists() else set()
+    if given_up := sorted(name for _, name in before - now):
+        raise ValueError(f"{given_up} are loaded but no longer chosen: use a new output folder")
+    if now != before:
+        stored.publish(small_table(output.spark, now, "file_id long, file_name string"))
+
+
+def _load_waiting(output: OutputFolder, waiting: DataFrame, chosen: Sequence[MonthlyFile]) -> None:
+    """Load the lines that came before their file was chosen, as one extra batch for each file."""
+    has_lines = {row.file_id for row in waiting.select("file_id").distinct().collect()}
+    for feed in FEEDS:
+        for file in files_of(feed, chosen):
+            batch = f"{output.table_path(_delivered_table(feed))}/batch=file_{file.file_id}"
+            if file.file_id in has_lines and not exists(output.spark, f"{batch}/_loaded"):
+                lines = waiting.where(F.col("file_id") == file.file_id)
+                records = _residential(feed, chosen, lines)
+                records.write.mode("overwrite").partitionBy("file_month").parquet(batch)
+                write_line(output.spark, f"{batch}/_loaded")

@@ -1,26 +1,38 @@
 """Reading tables as streams, and sinks that neither lose nor double rows after a restart.
 
-No job sets a watermark, because corrections to a listing may come months late.
+No job sets a watermark, because corrections to a listing may come months late. State therefore
+grows with the number of keys, and is kept on disk.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import threading
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from parcelflow.operators.lookup import Lookup
+from parcelflow.settings import configured
 from parcelflow.sources import storage
 from parcelflow.sources.output import OutputFolder
-from parcelflow.sources.snapshots import SnapshotTable
+from parcelflow.sources.snapshots import KeyedTable, SnapshotTable
 from parcelflow.sources.tables import SCHEMAS, read_full_width, table_path
 
 # The most input files that one batch takes. If it is unset, a run is a single batch.
 FILES_PER_BATCH = "spark.parcelflow.filesPerBatch"
 
+# State lives in RocksDB, off the heap, and a batch checkpoints only what it changed.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
+_starting = threading.Lock()
+
 Step = Callable[[DataFrame], DataFrame]
 
 
@@ -43,13 +55,14 @@ def catch_up(output: OutputFolder, writers: Mapping[str, DataStreamWriter]) -> N
         queries = []
         for name, writer in writers.items():
             resumable = writer.option("checkpointLocation", f"{output.path}/checkpoints/{name}")
-            queries.append(resumable.trigger(availableNow=True).start())
+            with _starting, configured(output.spark, _STATE_ON_DISK):
+                queries.append(resumable.trigger(availableNow=True).start())
             running.callback(queries[-1].stop)
         for query in queries:
             query.awaitTermination()
 
 
-def _read_if_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_if_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     if not storage.exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path).drop("batch")
@@ -66,7 +79,7 @@ def append_streams(
         for table, stream in streams.items()
     })
     return [
-        _read_if_written(output.spark, output.table_path(table), stream.schema)
+        read_if_written(output.spark, output.table_path(table), stream.schema)
         for table, stream in streams.items()
     ]
 
@@ -77,6 +90,7 @@ def route_stream(
     stream: DataFrame,
     routes: Mapping[str, Step],
     stateful: bool = False,
+    split_by: Mapping[str, Sequence[str]] | None = None,
 ) -> list[DataFrame]:
     """Append to each table what its route makes of the stream. Return the tables.
 
@@ -91,54 +105,48 @@ def route_stream(
         try:
             for table, route in routes.items():
                 path = f"{output.table_path(table)}/batch={batch_id}"
-                route(batch).write.mode("overwrite").parquet(path)
+                folders = (split_by or {}).get(table, ())
+                route(batch).write.mode("overwrite").partitionBy(*folders).parquet(path)
         finally:
             batch.unpersist()
 
     catch_up(output, {name: stream.writeStream.foreachBatch(write_batch)})
     return [
-        _read_if_written(output.spark, output.table_path(table), route(stream).schema)
+        read_if_written(output.spark, output.table_path(table), route(stream).schema)
         for table, route in routes.items()
     ]
 
 
-def _merge(stored: DataFrame, news: DataFrame, key: str, reduce_rows: Step) -> DataFrame:
-    """If the news can be broadcast, the stored rows of other keys pass by without a shuffle."""
-    changes = Lookup.of(news)
-    if not changes.fits_broadcast():
-        return reduce_rows(stored.unionByName(changes.table))
-    touched = changes.join_unskewed(stored, [key], "left_semi")
-    untouched = changes.join_unskewed(stored, [key], "left_anti")
-    return untouched.unionByName(reduce_rows(touched.unionByName(changes.table)))
-
-
 def fold_stream(
-    output: OutputFolder, name: str, stream: DataFrame, key: str, reduce_rows: Step, **views: Step
-) -> list[DataFrame]:
-    """Keep the table `name` equal to `reduce_rows` of all rows so far. Return it and its views.
+    output: OutputFolder,
+    name: str,
+    stream: DataFrame,
+    key: str,
+    reduce_rows: Step,
+    on_change: Callable[[DataFrame, DataFrame, int], None] | None = None,
+) -> DataFrame:
+    """Keep the `KeyedTable` called `name` equal to `reduce_rows` of all rows so far. Return it.
 
-    `reduce_rows` turns the rows of each `key` into one row of the same schema. The `views` of
-    the table are stored anew after each batch. The table's version is the number of the last
-    batch in it, so a repeated batch is recognised and skipped.
+    The table's version is the number of the last batch in it, so a repeated batch is skipped.
+    Before a batch is merged, `on_change` gets its keys' old rows, their new rows and its number.
+    It may get the same batch again after a restart.
     """
-    state, *derived = (
-        SnapshotTable(output.spark, f"{output.path}/{table}") for table in (name, *views)
-    )
+    table = KeyedTable(output.spark, f"{output.path}/{name}", key, reduce_rows)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        if state.version() not in (batch_id - 1, batch_id):
+        if table.version() == batch_id:
+            return
+        if table.version() != batch_id - 1:
             raise RuntimeError(f"{name} and its checkpoint are out of step at batch {batch_id}")
-        if state.version() < batch_id:
-            news = reduce_rows(batch)
-            state.publish(_merge(state.read(), news, key, reduce_rows) if batch_id else news)
-        for table, view in zip(derived, views.values()):
-            table.publish(view(state.read()))
+        with storage.scratch_scope():
+            news = storage.materialise(reduce_rows(batch))
+            if on_change:
+                old = table.read_keys(news) if table.exists() else news.limit(0)
+                on_change(old, reduce_rows(old.unionByName(news)), batch_id)
+            table.merge(news)
 
     catch_up(output, {name: stream.writeStream.foreachBatch(merge_batch)})
-    if not state.exists():
-        nothing = output.spark.createDataFrame([], stream.schema)
-        return [nothing, *(view(nothing) for view in views.values())]
-    return [table.read() for table in (state, *derived)]
+    return table.read() if table.exists() else output.spark.createDataFrame([], stream.schema)
 
 
 def publish_aggregate(output: OutputFolder, name: str, totals: DataFrame) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelflow.feeds import LISTINGS, SOLD, Feed
@@ -10,6 +12,7 @@ from parcelflow.functions.columns import flag
 from parcelflow.functions.dates import day_of, month_key
 from parcelflow.functions.geometry import make_point
 from parcelflow.jobs import job
+from parcelflow.operators import exact_sums
 from parcelflow.operators.records import (
     PULL_ORDER,
     filter_property_type,
@@ -19,13 +22,10 @@ from parcelflow.operators.records import (
 )
 from parcelflow.plans import inputs
 from parcelflow.sources.output import OutputFolder
+from parcelflow.sources.snapshots import SnapshotTable
 from parcelflow.streaming.runtime import append_streams, fold_stream, publish_aggregate, read_stream
 
-
-def _totals(sales: DataFrame, *keys: str) -> DataFrame:
-    return sales.groupBy(*keys).agg(
-        F.count("*").alias("sale_count"), F.sum("close_price").alias("volume")
-    )
+_COUNTY_MONTH = ("county_or_parish", "year_month")
 
 
 @job
@@ -34,7 +34,8 @@ def stream_county_month_sales(
 ) -> DataFrame:
     """Keep sales totals by county and month, in which a correction replaces the earlier record.
 
-    A version that does not count is kept too, since it must displace the one that did.
+    A version that does not count is kept too, since it must displace the one that did. A
+    batch takes its keys' old versions out of the sums and puts their new ones in.
     """
     pulls = read_stream(spark, data_dir, SOLD.table).dropna(subset="listing_key")
     counts = has_property_type() & (F.col("close_price") > 0)
@@ -48,15 +49,29 @@ def stream_county_month_sales(
         month_key("close_date").alias("year_month"),
         F.when(counts, F.col("close_price")).alias("close_price"),
     )
-    _, totals = fold_stream(
-        OutputFolder(spark, output_dir),
-        "sale_versions",
-        versions,
-        "listing_key",
-        latest,
-        county_month_sales=lambda sales: _totals(sales.dropna(), "county_or_parish", "year_month"),
+    output = OutputFolder(spark, output_dir)
+    sums, totals = (
+        SnapshotTable(spark, f"{output.path}/county_month_{name}") for name in ("sums", "sales")
     )
-    return totals
+
+    def revise(old: DataFrame, new: DataFrame, batch_id: int) -> None:
+        if sums.version() < batch_id:
+            terms = [
+                exact_sums.as_terms(sales.dropna(), _COUNTY_MONTH, "close_price", sign)
+                for sales, sign in ((old, -1), (new, 1))
+            ]
+            terms += [sums.read()] if sums.exists() else []
+            sums.publish(exact_sums.add_terms(reduce(DataFrame.union, terms), _COUNTY_MONTH))
+        totals.publish(_sales_totals(sums.read()))
+
+    sales = fold_stream(output, "sale_versions", versions, "listing_key", latest, revise)
+    if not totals.exists():
+        return _sales_totals(exact_sums.as_terms(sales, _COUNTY_MONTH, "close_price"))
+    return totals.read()
+
+
+def _sales_totals(terms: DataFrame) -> DataFrame:
+    return exact_sums.totals(terms, _COUNTY_MONTH).toDF(*_COUNTY_MONTH, "sale_count", "volume")
 
 
 @job
@@ -76,7 +91,7 @@ def stream_current_listings(
         {"rows_seen": F.lit(1).cast("long"), "highest_list_price": F.col("list_price")}
     )
     output = OutputFolder(spark, output_dir)
-    (listings,) = fold_stream(output, "listing_states", states, "listing_key", merge)
+    listings = fold_stream(output, "listing_states", states, "listing_key", merge)
     is_reduced = flag(F.col("list_price") < F.col("highest_list_price"))
     return listings.withColumn("is_reduced", is_reduced)
 
@@ -93,7 +108,9 @@ def stream_district_sales(
         .withColumn("year_month", month_key("close_date"))
     )
     inside = inputs.unified_districts(spark, data_dir).join(sales, make_point(), "inner")
-    totals = _totals(inside, "district_id", "year_month", "school_district_name")
+    totals = inside.groupBy("district_id", "year_month", "school_district_name").agg(
+        F.count("*").alias("sale_count"), F.sum("close_price").alias("volume")
+    )
     return publish_aggregate(OutputFolder(spark, output_dir), "district_month_sales", totals)
 
 
@@ -104,7 +121,8 @@ def stream_listing_sale_matches(
     """Match the two streams by listing key, recording each sale that follows its listing in time.
 
     Each side is reduced to distinct keys and days before the join. That makes every match come
-    out once, and lets the calendar bound the state of even the busiest key.
+    out once, and lets the calendar bound the state of even the busiest key. A sale meets only
+    the listings of its own period of `within_days` and of the one before.
     """
 
     def days(feed: Feed, name: str) -> DataFrame:
@@ -112,9 +130,16 @@ def stream_listing_sale_matches(
         dated = typed(rows, "listing_key", feed.date_column)
         return dated.select("listing_key", day_of(feed.date_column).alias(name)).dropna().distinct()
 
+    def period(day: str) -> Column:
+        return F.floor(F.unix_date(day) / (within_days + 1))
+
+    reached = F.explode(F.array(period("listed_on"), period("listed_on") + 1))
+    closings = days(SOLD, "closed_on").withColumn("period", period("closed_on"))
     matches = (
         days(LISTINGS, "listed_on")
-        .join(days(SOLD, "closed_on"), "listing_key")
+        .withColumn("period", reached)
+        .join(closings, ["listing_key", "period"])
+        .drop("period")
         .withColumn("days_to_close", F.datediff("closed_on", "listed_on").cast("long"))
         .where(F.col("days_to_close").between(0, within_days))
     )

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -100,3 +101,18 @@ def assert_matches_spec(result: DataFrame, name: str, folder: str) -> None:
 
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that holds, once the block has ended, the plan of every query that it ran."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def last_query() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId() if store.executionsCount() else -1
+
+    before = last_query()
+    yield plans
+    queries = map(store.execution, range(before + 1, last_query() + 1))
+    plans += [query.get().physicalPlanDescription() for query in queries if query.isDefined()]

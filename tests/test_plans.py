@@ -18,7 +18,7 @@ from parcelflow.operators.records import filter_property_type
 from parcelflow.plans import inputs
 from parcelflow.sources.deliveries import open_delivery
 from parcelflow.sources.monthly_files import align_records, chosen_files
-from tests.support import configured, plan_of
+from tests.support import configured, plan_of, recorded_plans
 
 
 @pytest.fixture(autouse=True)
@@ -51,14 +51,14 @@ def test_rates_flags_metrics_and_districts_do_not_shuffle_the_sales(spark, awkwa
 
 @pytest.mark.parametrize("name", ["rows_per_file", "file_column_layouts"])
 def test_files_of_all_layouts_are_parsed_in_one_pass(spark, awkward_dir, name):
-    assert plan_of(all_jobs()[name](spark, awkward_dir)).count("from_csv(") == 1
+    assert plan_of(all_jobs()[name](spark, awkward_dir)).count("regexp_extract_all(") == 1
 
 
 def test_a_filter_on_aligned_records_does_not_parse_the_lines_again(spark, awkward_dir):
     delivery = open_delivery(spark, awkward_dir)
     files = chosen_files(delivery, MonthRange())
-    records = align_records(delivery.cells(files), files, {"PropertyType": "property_type"})
-    assert plan_of(filter_property_type(records)).count("from_csv(") == 1
+    records = align_records(delivery.records(files), files, {"PropertyType": "property_type"})
+    assert plan_of(filter_property_type(records)).count("regexp_extract_all(") == 1
 
 
 def test_top_agents_are_cut_down_before_the_shuffle(spark, awkward_dir):
@@ -68,3 +68,23 @@ def test_top_agents_are_cut_down_before_the_shuffle(spark, awkward_dir):
 
 def test_reconciliation_joins_on_the_shuffles_it_already_made(spark, awkward_dir):
     assert plan_of(all_jobs()["feed_reconciliation"](spark, awkward_dir)).count("Exchange") == 2
+
+
+def plans_reading_sales(spark, folder, name):
+    with recorded_plans(spark) as plans:
+        all_jobs()[name](spark, folder).collect()
+    return [plan for plan in plans if "sold_records.parquet" in plan]
+
+
+def test_deduplication_reads_and_groups_the_sales_once(spark, awkward_dir):
+    assert len(plans_reading_sales(spark, awkward_dir, "deduplicate_sold")) == 1
+
+
+def test_validation_reads_all_columns_once(spark, awkward_dir):
+    _, second = plans_reading_sales(spark, awkward_dir, "validate_sold")
+    assert "ReadSchema: struct<property_type:string>" in second
+
+
+def test_features_read_no_coordinates_just_to_size_the_grid(spark, awkward_dir):
+    first, _ = plans_reading_sales(spark, awkward_dir, "sold_market_features")
+    assert "ReadSchema: struct<property_type:string>" in first

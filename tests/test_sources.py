@@ -14,7 +14,6 @@ from parcelflow.sources import storage
 from parcelflow.sources.boundaries import read_districts
 from parcelflow.sources.csv_files import column_names, header_fields, read_csv, split_lines
 from parcelflow.sources.feed_pages import may_mention, open_pages, page_entries, with_fields
-from parcelflow.sources.large_csv import csv_lines
 from parcelflow.sources.snapshots import SnapshotTable
 from parcelflow.sources.storage import small_table
 from tests.awkward import boundary_document
@@ -59,20 +58,13 @@ def test_lines_of_a_standard_writer_split_into_their_cells(spark):
     assert_same_rows((row.cells for row in cells.collect()), empty_as_null(rows))
 
 
-@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+@pytest.mark.parametrize("ending", ["\n", "\r\n", "\r"])
 def test_a_large_file_is_cut_at_its_records_by_many_tasks(spark, tmp_path, ending):
     rows, path = [*awkward_rows(2000), ("tall", "line\n" * 5000, "", "")], tmp_path / "large.csv"
     with path.open("w", newline="", encoding="utf-8") as file:
         csv.writer(file, lineterminator=ending).writerows([("id", "a", "b", "c"), *rows])
     with configured(spark, {"spark.sql.files.maxPartitionBytes": 8000}), tight_limits(spark, 500):
-        cells = split_lines(csv_lines(spark, str(path)), "csv_line", 4).collect()
-    assert_same_rows((row.cells for row in cells), empty_as_null(rows))
-
-
-def test_a_large_file_with_stray_quotes_is_not_cut_wrongly(spark, tmp_path):
-    path = tmp_path / "large.csv"
-    path.write_text('id,size\n1,6"\n2,none\n3,8"\n')
-    assert csv_lines(spark, str(path)) is None
+        assert_same_rows(read_csv(spark, str(path)), empty_as_null(rows))
 
 
 def test_repeated_and_clashing_header_names():
@@ -117,6 +109,12 @@ def test_fields_keep_their_spelling(spark):
     assert [row.city for row in cities] == list(spellings.values())
 
 
+def test_a_number_keeps_its_spelling_after_any_amount_of_space(spark):
+    body = '{"value": [{"ClosePrice"' + " " * 200 + ":" + " " * 200 + "12345678.50}]}"
+    entries = page_entries(open_pages(pages_of(spark, body)))
+    assert with_fields(entries, ["ClosePrice"]).first().close_price == "12345678.50"
+
+
 @pytest.mark.parametrize("wanted", [True, False])
 def test_only_one_complete_object_is_a_good_page(spark, wanted):
     good = ["{}", ' {"value": null} ', '{"value": "none"}', '{"value": {"a": 1}}', '{"value": []}']
@@ -178,3 +176,11 @@ def test_scratch_tables_go_to_the_shared_folder(spark, tmp_path):
         stored = storage.materialise(spark.range(3))
     assert all(str(tmp_path) in file for file in stored.inputFiles())
     assert stored.count() == 3
+
+
+def test_a_scope_releases_only_the_tables_made_in_it(spark):
+    before = storage.materialise(spark.range(3))
+    with storage.scratch_scope():
+        files = storage.materialise(before).inputFiles()
+    assert files and not any(storage.exists(spark, file) for file in files)
+    assert before.count() == 3

@@ -10,11 +10,13 @@ import pytest
 
 from parcelflow.jobs import all_jobs
 from parcelflow.operators.quality import QUALITY_FLAGS
-from parcelflow.streaming.ingest import stream_feed_ingest
+from parcelflow.sources import storage
+from parcelflow.streaming.ingest import stream_feed_ingest, stream_monthly_files
 from parcelflow.streaming.runtime import FILES_PER_BATCH
 from parcelflow.streaming.screening import stream_clean_sold, stream_outlier_alerts
+from parcelflow.streaming.tracking import stream_county_month_sales
 from tests.awkward import awkward_tables
-from tests.support import arrow_table, assert_matches_spec, configured, pulls, tuples
+from tests.support import arrow_table, assert_matches_spec, configured, pulls, tight_limits, tuples
 
 STREAMED_TABLES = {
     "stream_feed_ingest": ["feed_pages"],
@@ -44,6 +46,16 @@ def forget_last_commit(output_dir: str) -> None:
 
 @pytest.mark.parametrize("name", STREAMED_TABLES)
 def test_shuffled_arrival_with_a_repeated_batch(spark, tmp_path, output, name):
+    assert_survives_shuffled_arrival(spark, tmp_path, output, name)
+
+
+@pytest.mark.parametrize("name", ["stream_county_month_sales", "stream_current_listings"])
+def test_shuffled_arrival_of_batches_too_large_to_broadcast(spark, tmp_path, output, name):
+    with tight_limits(spark, size=1):
+        assert_survives_shuffled_arrival(spark, tmp_path, output, name)
+
+
+def assert_survives_shuffled_arrival(spark, tmp_path, output, name):
     job, tables = all_jobs()[name], awkward_tables()
     for table, rows in tables.items():
         Random(4).shuffle(rows)
@@ -99,3 +111,72 @@ def test_a_stream_to_which_nothing_has_come_yet(spark, tmp_path, name):
     for table in STREAMED_TABLES[name]:
         (tmp_path / f"{table}.parquet").mkdir()
     assert all_jobs()[name](spark, str(tmp_path)).isEmpty()
+
+
+def test_a_month_that_a_wider_range_takes_in_is_loaded_exactly_once(spark, tmp_path, output):
+    def arrive(*lines):
+        rows = [{"line_id": id_, "file_id": file, "csv_line": "Residential"} for id_, file in lines]
+        deliver(tmp_path, "monthly_file_rows", rows)
+
+    def loaded(last_month):
+        rows = stream_monthly_files(
+            spark, str(tmp_path), last_month=last_month, output_dir=output.path
+        )
+        return sorted(tuples(rows.select("line_id", "file_month")))
+
+    deliver(tmp_path, "monthly_files", [
+        {"file_id": month, "file_name": f"Sold20260{month}.csv", "header_line": "PropertyType"}
+        for month in (5, 6)
+    ])
+    arrive((1, 5), (2, 6))
+    assert loaded("202605") == [(1, "202605")]
+    arrive((3, 6))
+    loaded("202605")
+    forget_last_commit(output.path)
+    arrive((4, 6))
+    everything = [(1, "202605"), (2, "202606"), (3, "202606"), (4, "202606")]
+    assert loaded("202606") == loaded("202606") == everything
+    with pytest.raises(ValueError, match="Sold202606"):
+        loaded("202605")
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [("stream_county_month_sales", "sale_versions"), ("stream_current_listings", "listing_states")],
+)
+def test_a_batch_of_one_key_writes_one_row_and_no_scratch(spark, tmp_path, output, name, table):
+    def run(*keys):
+        deliver(tmp_path, *STREAMED_TABLES[name], pulls(*({"listing_key": key} for key in keys)))
+        all_jobs()[name](spark, str(tmp_path), output_dir=output.path)
+        return set(Path(output.path, table).rglob("part-*"))
+
+    def scratch_tables():
+        return storage.matching_paths(spark, storage.scratch_path(spark).rpartition("/")[0] + "/*")
+
+    before, scratch = run(*map(str, range(50))), scratch_tables()
+    after = run("7")
+    assert before < after and sum(pq.read_metadata(file).num_rows for file in after - before) == 1
+    assert scratch_tables() == scratch
+
+
+def test_corrected_absurd_prices_leave_no_trace_in_the_volume(spark, tmp_path, output):
+    def volume_after(row_id, key, price, county="A"):
+        sale = {"listing_key": key, "close_price": price, "county_or_parish": county}
+        sale |= {"row_id": row_id, "close_date": "2024-01-01"}
+        deliver(tmp_path, "sold_records", pulls(sale))
+        totals = stream_county_month_sales(spark, str(tmp_path), output_dir=output.path)
+        return dict(tuples(totals.select("county_or_parish", "volume")))
+
+    assert volume_after(1, "a", "0.1") == {"A": 0.1}
+    assert volume_after(2, "b", "inf") == {"A": float("inf")}
+    assert volume_after(3, "b", "1e300") == {"A": 1e300}
+    assert volume_after(4, "b", "5", county="B") == {"A": 0.1, "B": 5}
+    assert volume_after(5, "a", "0") == {"B": 5}
+
+
+@pytest.mark.parametrize("name", ["stream_feed_ingest", "stream_listing_sale_matches"])
+def test_state_is_kept_on_disk_without_changing_the_session(spark, awkward_dir, output, name):
+    all_jobs()[name](spark, awkward_dir, output_dir=output.path)
+    kinds = {file.suffix for file in Path(output.path).glob("checkpoints/*/state/**/1.*")}
+    assert ".changelog" in kinds and ".delta" not in kinds
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
