@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,10 +33,9 @@ from parcelflow.operators.spatial import ring_edges, shape_rings
 from parcelflow.operators.staging import stage
 from parcelflow.plans import inputs
 from parcelflow.sources.boundaries import boundary_features, features_in_degrees, require_known_crs
+from parcelflow.sources.output import OutputFolder
 from parcelflow.sources.tables import read_table
 
-logger = logging.getLogger(__name__)
-
 _POSITION = ("longitude", "latitude")
 
 # Distances, in degrees, that differ by no more than this count as equal.
@@ -46,14 +43,16 @@ _SAME_DISTANCE = 1e-9
 
 
 @job
-def read_boundary_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_boundary_files(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Describe the unified districts in each GeoJSON boundary file: label, system and shape."""
 
     def size(items: Column) -> Column:
         return F.coalesce(F.array_size(items), F.lit(0))
 
     features = boundary_features(read_table(spark, data_dir, "boundary_files"))
-    logger.info("boundary_files: %s", layer_counts(features))
+    OutputFolder(spark, output_dir).report("boundary_files", layer_counts(features))
     shape = F.col("shape")
     holes = F.flatten(F.transform(shape, lambda polygon: F.slice(polygon, 2, F.size(polygon))))
     return features.where(has_district_type()).select(
@@ -195,3 +194,44 @@ def sales_by_boundary_edition(spark: SparkSession, data_dir: str) -> DataFrame:
     inside = index.join(sales, make_point(), "inner").drop(*_POSITION)
     summary = summarise(inside, feature, {"sale_count": F.count("*"), **medians("close_price")})
     return unified.select(*feature).join(summary, feature, "left").fillna({"sale_count": 0})
+
+
+@job
+def district_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map each boundary file's unified districts onto the current ones, weighted by sales.
+
+    `weight_share` is the part of an old district's figures that belongs to a current district. A
+    sale in several districts is shared equally, and null stands for lying in none.
+    """
+    documents = read_table(spark, data_dir, "boundary_files")
+    require_known_crs(documents)
+    editions = [row.file_name for row in documents.select("file_name").collect()]
+    old = features_in_degrees(documents).where(has_district_type())
+    current = select_districts(inputs.district_layer(spark, data_dir))
+    shapes = old.select("file_name", "feature_no", "shape").unionByName(
+        current.select("district_id", "shape"), allowMissingColumns=True
+    )
+    sales = inputs.sales(spark, data_dir, *_POSITION).where(has_coordinates(make_point()))
+    feature = F.when(F.col("file_name").isNotNull(), F.struct("file_name", "feature_no"))
+    places = (
+        inputs.index_for(shapes, data_dir, SOLD)
+        .join(sales.groupBy(*_POSITION).agg(F.count("*").alias("sales")), make_point())
+        .groupBy(*_POSITION, "sales")
+        .agg(F.collect_list(feature).alias("old"), F.collect_list("district_id").alias("current"))
+    )
+
+    def or_none(items: Column) -> Column:
+        return F.when(F.size(items) > 0, items).otherwise(F.array(F.lit(None)))
+
+    of_edition = F.filter("old", lambda one: one["file_name"] == F.col("file_name"))["feature_no"]
+    pairs = (
+        places.withColumn("file_name", F.explode(F.lit(editions).cast("array<string>")))
+        .withColumns({"old": or_none(of_edition), "current": or_none(F.col("current"))})
+        .withColumn("weight", F.col("sales") / (F.size("old") * F.size("current")))
+        .withColumn("feature_no", F.explode("old"))
+        .withColumn("district_id", F.explode("current"))
+        .groupBy("file_name", "feature_no", "district_id")
+        .agg(F.sum("sales").alias("sale_count"), F.sum("weight").alias("sale_weight"))
+    )
+    total = F.sum("sale_weight").over(Window.partitionBy("file_name", "feature_no"))
+    return pairs.withColumn("weight_share", F.col("sale_weight") / total)

@@ -13,11 +13,12 @@ from parcelflow.feeds import DATE_COLUMNS, LISTINGS, SOLD
 from parcelflow.operators.metrics import METRICS
 from parcelflow.operators.quality import QUALITY_FLAGS, flag_quality
 from parcelflow.operators.records import drop_second_copies
-from parcelflow.plans import flows
-from parcelflow.plans.cleaning import clean_listings
+from parcelflow.plans import flows, publishing
+from parcelflow.plans.cleaning import clean_listings, clean_sold
 from parcelflow.plans.combining import combine_listing_files, combine_sold_files
 from parcelflow.plans.enrichment import enrich_sold_with_rates
 from parcelflow.plans.extraction import backfill_monthly_extracts, extract_sold_month
+from parcelflow.plans.features import sold_market_features
 from parcelflow.plans.maintenance import (
     deduplicate,
     deduplicate_sold,
@@ -26,8 +27,9 @@ from parcelflow.plans.maintenance import (
 )
 from parcelflow.plans.outlier_removal import OUTLIER_FLAGS, remove_sold_outliers
 from parcelflow.plans.validation import validate_sold
-from parcelflow.settings import WHOLE_FILE_BYTE_LIMIT
 from parcelflow.sources.extracts import extract_path
+from parcelflow.sources.output import OutputFolder, preview
+from parcelflow.sources.snapshots import SnapshotFolder
 from parcelflow.sources.storage import small_table
 from parcelflow.sql_specs import spec
 from tests.awkward import awkward_tables, boundary_document
@@ -153,9 +155,9 @@ def test_a_folder_of_files_combines_like_its_tables(spark, awkward_dir, download
 def test_files_too_large_for_one_task_combine_the_same(spark, download):
     (download / "Sold202312.csv").write_text('PropertyType,Flooring\nResidential,6" oak\n')
     months = {"first_month": "202312", "last_month": "202402"}
-    whole = combine_sold_files(spark, str(download), **months).drop("line_id")
-    with configured(spark, {WHOLE_FILE_BYTE_LIMIT: 10}):
-        split = combine_sold_files(spark, str(download), **months).drop("line_id")
+    whole = combine_sold_files(spark, str(download), **months)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
+        split = combine_sold_files(spark, str(download), **months)
     assert_same_rows(split, whole)
 
 
@@ -329,3 +331,81 @@ def test_a_flow_is_rebuilt_when_a_new_file_arrives(spark, download, output):
     (download / "Listing202410.csv").write_text("PropertyType\nResidential\n")
     after = flows.listings_end_to_end(spark, str(download), output_dir=output.path).count()
     assert after == before + 1
+
+
+@pytest.mark.parametrize("via_csv", [False, True])
+def test_five_single_jobs_give_the_clean_table_of_the_flow(spark, download, tmp_path, via_csv):
+    whole, steps = (OutputFolder(spark, str(tmp_path / name)) for name in ("whole", "steps"))
+    districts, rates = str(download / "districts.geojson"), str(download / "mortgage_rates.csv")
+    (download / "Sold202409.csv").write_bytes(b'PropertyType,odd Name\nResidential,"a\r\nb"\n')
+    flows.sold_end_to_end(spark, str(download), districts=districts, output_dir=whole.path)
+
+    def run(job, previous, **options):
+        source = steps.csv_path(previous) if via_csv else None
+        job(spark, steps.path, source=source, csv=via_csv, output_dir=steps.path, **options)
+
+    with pytest.raises(FileNotFoundError):
+        run(clean_sold, "sold_with_rates")
+    combine_sold_files(spark, str(download), csv=via_csv, output_dir=steps.path)
+    combined_files = data_files(steps.path)
+    run(enrich_sold_with_rates, "sold_combined", rates=rates)
+    run(clean_sold, "sold_with_rates")
+    run(sold_market_features, "sold_cleaned", districts=districts)
+    run(remove_sold_outliers, "sold_with_metrics")
+
+    assert steps.read("sold_clean").dtypes == whole.read("sold_clean").dtypes
+    assert_same_rows(steps.read("sold_clean"), whole.read("sold_clean"))
+    assert combined_files <= data_files(steps.path)
+    if via_csv:
+        spelled = {"ClosePrice", "SchoolDistrictName", "ClosePrice_outlier_flag", "odd Name"}
+        assert spelled <= csv_records(steps.csv_path("sold_clean"))[0].keys()
+
+
+def test_a_preview_shows_the_first_rows_by_id(spark):
+    rows = spark.range(100).selectExpr("99 - id AS row_id", "id AS value").repartition(5)
+    assert preview(rows, "value", count=2) == [{"value": 99}, {"value": 98}]
+
+
+def test_a_month_is_published_whole_once_and_from_its_own_file(
+    spark, tmp_path, awkward_dir, output, monkeypatch
+):
+    def deliver(month, *prices):
+        lines = ["PropertyType,ClosePrice", *(f"Residential,{price}" for price in prices)]
+        (tmp_path / f"Sold{month}.csv").write_text("\n".join(lines))
+
+    def publish(month):
+        changes = publishing.publish_new_sold_month(
+            spark,
+            str(tmp_path),
+            month=month,
+            rates=f"{awkward_dir}/mortgage_rates.parquet",
+            districts=f"{awkward_dir}/school_districts.parquet",
+            output_dir=output.path,
+        )
+        return sorted(tuples(changes.select("change", "close_price")))
+
+    def stored():
+        published = SnapshotFolder(spark, f"{output.path}/sold_published")
+        version = OutputFolder(spark, published.current())
+        return [version.read(table).count() for table in ("sold_flagged", "sold_clean")]
+
+    # The upper bound is 7 at first, 8.5 with May and 4.875 with June, when the lower is 1.875.
+    deliver("202604", 1, 2, 3, 4, 8)
+    deliver("202605", 5)
+    assert publish("202605") == [("added", 5), ("readmitted", 8)]
+    deliver("202604", 1000)
+    assert publish("202605") == publish("202606") == [] and stored() == [6, 6]
+    assert output.read_report("sold_published_202606") == {"missing_months": ["202606"]}
+
+    def stop(*_):
+        raise InterruptedError
+
+    deliver("202606", 3, 3, 3, 3)
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr("parcelflow.plans.outlier_removal.side_by_side", stop)
+        publish("202606")
+    assert stored() == [6, 6]
+    assert publish("202606") == [("added", 3)] * 4 + [("removed", price) for price in (1, 5, 8)]
+    report = output.read_report("sold_published_202606")
+    assert [bounds["close_price"]["upper_bound"] for bounds in report.values()] == [8.5, 4.875]
+    assert stored() == [10, 7]
