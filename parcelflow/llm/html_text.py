@@ -7,6 +7,8 @@ kept, with those of its siblings that look like more of the same.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +24,9 @@ _FURNITURE_WORDS = frozenset(
     pager pagination popup promo related replies reply respond share sharing sidebar social sponsor
     sponsored subscribe toolbar widget""".split()
 )
-_CONTENT_WORDS = frozenset("article body content entry main post story text".split())
+_ARTICLE_WORDS = frozenset({"article", "entry", "post", "story"})
+_CONTENT_WORDS = _ARTICLE_WORDS | {"body", "content", "main", "text"}
+_ARTICLE_TAGS = frozenset({"article", "main"})
 _HEADER = frozenset({"header"})
 
 # What a paragraph's parent, grandparent and so on each get of its points.
@@ -66,14 +70,15 @@ def _main_text(html: bytes) -> str:
     _measure(elements, blocks)
     scores = _scores(blocks)
     best = _whole_article(max(elements, key=lambda element: scores.get(element, -1)))
-    kept = {best}
+    scores[best] = max(scores.values())
+    if best.link_chars == best.chars:
+        return ""
+    kept = {best, *(title for title in _titles(elements) if title.parent is best.parent)}
     for element in elements:
         if element.parent is best.parent and _continues(best, element, scores):
             kept.add(element)
         elif element.parent in kept and not _is_link_list(element):
             kept.add(element)
-    if best.link_chars == best.chars:
-        return ""
     return "\n".join(block.text for block in blocks if block.owner in kept)
 
 
@@ -103,15 +108,16 @@ def _furniture(elements: list[Element]) -> set[Element]:
     reasons: dict[Element | None, frozenset[str]] = {None: frozenset()}
     for element in elements:
         marks = (_FURNITURE_TAGS & {element.tag}) | (_FURNITURE_WORDS & element.words)
-        if element in wrappers and 2 * element.chars > page.chars and marks != _HEADER:
+        holds_article = element.tag in _ARTICLE_TAGS or 2 * element.chars > page.chars
+        if element in wrappers and holds_article and marks != _HEADER:
             marks = frozenset()
         reasons[element] = marks | reasons[element.parent]
-    return {
-        element
-        for element in elements
-        if reasons[element]
-        and not (reasons[element] == _HEADER and element.article and element.tag in HEADINGS)
-    }
+
+    def heads_article(element: Element) -> bool:
+        is_heading = element.tag in HEADINGS and reasons[element] == _HEADER
+        return is_heading and bool(element.article or _ARTICLE_WORDS & element.parent.words)
+
+    return {element for element in elements if reasons[element] and not heads_article(element)}
 
 
 def _scores(blocks: list[Block]) -> dict[Element, float]:
@@ -128,7 +134,7 @@ def _scores(blocks: list[Block]) -> dict[Element, float]:
             ancestor = ancestor.parent
 
     def score(element: Element, earned: float) -> float:
-        named = element.tag in ("article", "main") or _CONTENT_WORDS & element.words
+        named = element.tag in _ARTICLE_TAGS or _CONTENT_WORDS & element.words
         return (earned + _CONTENT_BONUS * bool(named)) * (1 - element.link_density)
 
     return {element: score(element, earned) for element, earned in points.items()}
@@ -142,14 +148,23 @@ def _whole_article(best: Element) -> Element:
     return best
 
 
+def _titles(elements: list[Element]) -> Iterator[Element]:
+    """The top-level headings that are not links, each as the largest element holding only it."""
+    for title in elements:
+        if title.tag == "h1" and title.link_chars < title.chars:
+            while title.parent and title.parent.chars == title.chars:
+                title = title.parent
+            yield title
+
+
 def _continues(best: Element, sibling: Element, scores: dict[Element, float]) -> bool:
     if sibling.link_density > _MOST_LINKS_IN_SIBLING:
         return False
-    scores_well = scores.get(sibling, 0) >= max(10, _SIBLING_SHARE * scores.get(best, 0))
-    same_kind = (sibling.tag, sibling.words) == (best.tag, best.words)
-    if best.tag in ("article", "main"):
+    scores_well = scores.get(sibling, 0) >= max(10, _SIBLING_SHARE * scores[best])
+    same_kind = (sibling.tag, sibling.style_class) == (best.tag, best.style_class)
+    if best.tag in _ARTICLE_TAGS:
         return same_kind and scores_well
-    named_alike = same_kind and (bool(best.words) or best.tag == "section")
+    named_alike = same_kind and (bool(best.style_class) or best.tag == "section")
     return scores_well or named_alike or sibling.is_part_of_prose
 
 

@@ -40,9 +40,10 @@ _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 @dataclass(eq=False)
 class Element:
-    """A block-level element, with the `words` of its class, id and role."""
+    """A block-level element, with its `style_class` and the `words` of its class, id and role."""
 
     tag: str
+    style_class: str
     words: frozenset[str]
     parent: Element | None
     article: Element | None = None
@@ -81,7 +82,7 @@ def parse_page(html: str) -> tuple[list[Element], list[Block]]:
 class _PageReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.elements = [Element("body", frozenset(), None)]
+        self.elements = [Element("body", "", frozenset(), None)]
         self.blocks: list[Block] = []
         self._open = [_OpenTag("body", self.elements[0], False)]
         self._open_counts: Counter[str] = Counter()
@@ -109,7 +110,7 @@ class _PageReader(HTMLParser):
             self._end_block()
             names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
             words = frozenset(word.lower() for word in _NAME_WORD.findall(names))
-            element = Element(tag, words, element, element.article)
+            element = Element(tag, values.get("class", ""), words, element, element.article)
             if tag == "article":
                 element.article = element
             self.elements.append(element)

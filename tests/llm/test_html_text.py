@@ -38,6 +38,15 @@ PAGES = {
         f"<form><div class=has-sidebar><main>{STORY}</main><div class=sidebar>Tags</div></form>",
         TOLD,
     ),
+    "a title in a header of its own": (
+        f"<div class=post-header><h1>Ice</h1><p>Monday</p></div><div>{STORY * 2}</div>",
+        f"Ice\n{TOLD}\n{TOLD}",
+    ),
+    "an article tagged like furniture": (
+        f"<article class=tag-social><h1>Ice</h1>{STORY}</article><aside>{CHATTER}</aside>",
+        f"Ice\n{TOLD}",
+    ),
+    "meaningless class names": (f"<div class=c1>{STORY}</div><div class=c2>Visit us</div>", TOLD),
     "a layout table": (f"<table><tr><td>{LINKS}<td>{ONE}<br><br>{TWO}</table>", TOLD),
     "lists, quotes and links in the story": (
         f"<div>{STORY}<ol><li>Salt<li>Rope</ol><blockquote><p>See <a href=x>this</a>.</blockquote>",
