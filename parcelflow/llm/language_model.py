@@ -86,6 +86,9 @@ class LanguageModel:
             lambda messages, shard: _answer(messages, shard, layout.word_columns),
             _message_schema(_answer_columns(layout.order), "block"),
         )
+        # The questions are the largest shuffle. Once the answers are stored, they can go.
+        with freeing_shuffles(docs.sparkSession):
+            answers = materialise(answers)
         return _together(blocks.rows, answers, "block").applyInArrow(
             lambda block, replies: _interpolate(block, replies, layout, totals),
             f"doc_id {id_type.simpleString()}, n_tokens long, n_known long, "
