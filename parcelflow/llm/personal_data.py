@@ -94,14 +94,14 @@ def sanitise(
     text_column: str = "text",
     max_disclosure: float = 0.9,
     context_chars: int = 100,
-    min_texts: int = 2,
+    min_texts: int = 1,
 ) -> DataFrame:
     """Each row's `doc_id`, `entities` and revealing `terms` as spans, and its `sanitised` text.
 
     A term is near an entity if it lies within `context_chars` of it. It is revealing there if it
     discloses more than the share `max_disclosure` of the entity's information, and the two meet
-    in at least `min_texts` different texts, since one meeting is no evidence of a connection.
-    Only texts that hold personal data are changed.
+    in at least `min_texts` different texts. Raising that spares words that are merely rare, but
+    also a surname that occurs once. Only texts that hold personal data are changed.
 
     Null texts count as empty, and texts of any length are read whole. Every row gets a result,
     repeated rows the same one. An empty table gives no rows, and other columns are ignored.
@@ -191,26 +191,26 @@ def _revealing_terms(
             F.count("*").alias("together"), F.count_distinct("text_hash").alias("texts")
         )
     )
-    suspects = _with_forms(pairs.where(F.col("texts") >= min_texts).select("entity", "term"))
-    counts = (
-        (["kept", "form"], _with_forms(vocabulary.rows), F.sum("occurrences").alias("of_form")),
-        (["entity"], pairs, F.sum("together").alias("of_entity")),
-        (["entity", "kept", "form"], _with_forms(pairs), F.sum("together").alias("of_both")),
+    form = ["kept", "form"]
+    meetings = stage(
+        _with_forms(pairs)
+        .groupBy("entity", *form)
+        .agg(F.sum("together").alias("of_both"), F.max("texts").alias("texts"))
     )
-    for keys, table, total in counts:
-        wanted = Lookup.of(suspects.select(*keys).distinct())
-        totals = wanted.join_unskewed(table.groupBy(*keys).agg(total), keys, "left_semi")
-        suspects = Lookup.of(totals).join(suspects, keys)
+    near_any = Lookup.of(meetings.rows.select(*form).distinct())
+    overall = _with_forms(vocabulary.rows).groupBy(*form).agg(F.sum("occurrences").alias("of_form"))
+    of_form = Lookup.of(near_any.join_unskewed(overall, form, "left_semi"))
+    of_entity = Lookup.of(pairs.groupBy("entity").agg(F.sum("together").alias("of_entity")))
 
     information = F.log(F.lit(vocabulary.figures["total"] or 1) / F.col("of_entity"))
     disclosed = information + F.log(F.col("of_both") / F.col("of_form"))
-    reveals, whole = disclosed > max_disclosure * information, F.col("kept") == 0
-    return (
-        suspects.groupBy("entity", "term")
-        .agg(
-            F.bool_or(whole & reveals).alias("reveals"),
-            F.max(F.when(~whole & ~reveals, F.col("form")).otherwise("")).alias("prefix"),
-        )
-        .where("reveals")
-        .drop("reveals")
+    unsafe = Lookup.of(
+        of_entity.join(of_form.join(meetings, form), ["entity"])
+        .where(disclosed > max_disclosure * information)
+        .select("entity", *form, "texts")
     )
+    terms = unsafe.table.where((F.col("kept") == 0) & (F.col("texts") >= min_texts))
+    options = _with_forms(terms.select("entity", F.col("form").alias("term")))
+    safe_form = F.when(F.col("texts").isNull(), F.col("form")).otherwise("")
+    judged = unsafe.join_unskewed(options, ["entity", *form], "left")
+    return judged.groupBy("entity", "term").agg(F.max(safe_form).alias("prefix"))

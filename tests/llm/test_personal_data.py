@@ -74,8 +74,9 @@ def test_revealing_terms_are_generalised_or_removed(spark):
         *["ask Quillfeather at q@mail.invalid"] * 2,
         *["ask of koalas at noon today"] * 300,
     ]
+    assert sanitised(documents(spark, texts))[2] == "ask [REMOVED] at [EMAIL]"
     with tight_limits(spark):
-        assert sanitised(documents(spark, texts)) == [
+        assert sanitised(documents(spark, texts), min_texts=2) == [
             "ask ko* of [REMOVED] at [EMAIL] today",
             "today ask [EMAIL] of [REMOVED] at ko*",
             *["ask Quillfeather at [EMAIL]"] * 2,
@@ -86,7 +87,7 @@ def test_revealing_terms_are_generalised_or_removed(spark):
 def test_odd_long_overlapping_and_repeated_rows(spark):
     runs = ["a" * 300_000 + " @", "7" * 300_000, "1 " * 100_000]
     many = [f"{prose(3, seed % 2)} u{seed}@mail.invalid " for seed in range(5000)]
-    texts = [*ODD_TEXTS, *runs, "".join(many), "x +1.2.3.4 5678 y 10.0.0.1@mail.invalid"]
+    texts = [*ODD_TEXTS, *runs, "".join(many), "+1.2.3.4 5678, 10.0.0.1@mail.invalid"]
     docs = with_clashes(documents(spark, texts), "entities", "terms", "text_hash", "sanitised")
     assert sanitised(docs.union(docs.where("doc_id = 0"))) == [
         "",
@@ -94,6 +95,6 @@ def test_odd_long_overlapping_and_repeated_rows(spark):
         *ODD_TEXTS[1:],
         *runs,
         re.sub(r"\S+@\S+", "[EMAIL]", texts[-2]),
-        "x [PHONE] y [EMAIL]",
+        "[PHONE], [EMAIL]",
     ]
     assert sanitised(docs.limit(0)) == []
