@@ -68,7 +68,7 @@ def _encode_batch(batch: pa.RecordBatch, encoder: Encoder, round_trip: bool) ->
     ids, ends, decoded = array("i"), [0], []
     for text in each(batch["text"]):
         for stable in encoder.stream(text.decode(errors="replace")):
-            ids.fromlist(stable)
+            ids.extend(stable)
         if round_trip:
             decoded.append("".join(decode_stream(encoder.vocabulary, ids[ends[-1] :])))
         ends.append(len(ids))

@@ -9,15 +9,14 @@ token that ends that far before the last byte read is final. See Berglund and va
 from __future__ import annotations
 
 import codecs
-import heapq
 import json
 import re
 import sys
 import unicodedata
+from array import array
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import chain, count, pairwise
 
 import regex
@@ -27,7 +26,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 _PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?{letter}+| ?{number}+| ?[^\s{letter}{number}]+|\s+(?!\S)|\s+"
 # A piece of this length is a run that no further text can turn into another kind of piece.
 _LONG_PIECE = 32
-_CACHED_PIECES = 2**18
+_CACHED_PIECES = 2**19
+_NO_RULE = 2**29
 _IDS_AT_ONCE = 4096
 
 Merges = Mapping[tuple[int, int], tuple[int, int]]
@@ -112,6 +112,21 @@ def _recent_letters() -> str:
     return "".join(one for one in unknown_here if len(splitter.pre_tokenize_str("!" + one)) == 1)
 
 
+class _PieceCache(dict):
+    """The packed ids of pieces. Short ones are remembered, until there are too many."""
+
+    def __init__(self, encode: Callable[[bytes], list[int]]) -> None:
+        self._encode = encode
+
+    def __missing__(self, piece: str) -> bytes:
+        packed = array("i", self._encode(piece.encode())).tobytes()
+        if len(self) == _CACHED_PIECES:
+            self.clear()
+        if len(piece) < _LONG_PIECE:
+            self[piece] = packed
+        return packed
+
+
 class Encoder:
     """Turns text into ids, `chunk_chars` at a time. Its memory does not depend on the text."""
 
@@ -119,7 +134,12 @@ class Encoder:
         self.vocabulary, self._chunk_chars = vocabulary, chunk_chars
         specials = sorted(vocabulary.special_ids, key=len, reverse=True)
         self._special = re.compile("|".join(map(re.escape, specials)) or "(?!)")
-        self._short_piece = lru_cache(_CACHED_PIECES)(self._piece)
+        self._packed_ids = _PieceCache(self._finish).__getitem__
+        self._window = 2 * (vocabulary.lookahead + max(map(len, vocabulary.spellings)))
+        self._rank_after: list[dict[int, int]] = [{} for _ in range(len(vocabulary.spellings) + 1)]
+        for (left, right), (rank, _) in vocabulary.merges.items():
+            self._rank_after[left][right] = rank
+        self._result_of = dict(vocabulary.merges.values())
 
         # Leaving out the recent letters slows the pattern, so texts without any are spared it.
         recent = vocabulary.recent_letters or chr(sys.maxunicode)
@@ -129,7 +149,7 @@ class Encoder:
         letter, number = (rf"[\p{{{kind}}}--[{recent}]]" for kind in "LN")
         self._older_pieces = regex.compile(_PIECES.format(letter=letter, number=number), regex.V1)
 
-    def stream(self, text: str) -> Iterator[list[int]]:
+    def stream(self, text: str) -> Iterator[Sequence[int]]:
         """The ids of a text in short runs, each as soon as no later text can change it."""
         start = 0
         for special in self._special.finditer(text):
@@ -138,7 +158,7 @@ class Encoder:
             start = special.end()
         yield from self._stream_ordinary(text, start, len(text))
 
-    def _stream_ordinary(self, text: str, start: int, end: int) -> Iterator[list[int]]:
+    def _stream_ordinary(self, text: str, start: int, end: int) -> Iterator[Sequence[int]]:
         """The state is the text that is not yet split, and the open piece's unsettled bytes."""
         unsplit, unsettled = "", b""
         for place in range(start, end, self._chunk_chars):
@@ -149,9 +169,9 @@ class Encoder:
             held = 0 if stop == end else 1 if in_long_piece else min(2, len(pieces))
             closed, unsplit = pieces[: len(pieces) - held], "".join(pieces[len(pieces) - held :])
             if closed and unsettled:
-                yield self._merge(unsettled + closed.pop(0).encode())
+                yield self._finish(unsettled + closed.pop(0).encode())
                 unsettled = b""
-            yield self._encode_pieces(closed)
+            yield array("i", b"".join(map(self._packed_ids, closed)))
             if in_long_piece:
                 stable, unsettled = self._settle(unsettled + unsplit[:-2].encode())
                 unsplit = unsplit[-2:]
@@ -161,47 +181,40 @@ class Encoder:
         has_recent = self._may_be_recent(text) and not self._recent.isdisjoint(text)
         return (self._older_pieces if has_recent else self._usual_pieces).findall(text)
 
-    def _encode_pieces(self, pieces: list[str]) -> list[int]:
-        """Short pieces are remembered, in a cache of fixed size."""
-        short, long = self._short_piece, self._piece
-        encoded = [short(piece) if len(piece) < _LONG_PIECE else long(piece) for piece in pieces]
-        return list(chain.from_iterable(encoded))
-
-    def _piece(self, piece: str) -> tuple[int, ...]:
-        return tuple(self._merge(piece.encode()))
-
-    def _settle(self, window: bytes) -> tuple[list[int], bytes]:
-        """The tokens that end at least the lookahead before the window does, and the rest of it."""
-        stable, used = [], 0
-        for token in self._merge(window):
-            width = len(self.vocabulary.spellings[token])
-            if used + width > len(window) - self.vocabulary.lookahead:
-                break
-            stable.append(token)
-            used += width
-        return stable, window[used:]
+    def _finish(self, piece: bytes) -> list[int]:
+        """The tokens of a piece, or of its unsettled rest, whose end is known."""
+        if len(piece) <= self._window:
+            return self._merge(piece)
+        stable, rest = self._settle(piece)
+        return stable + self._merge(rest) if rest else stable
+
+    def _settle(self, piece: bytes) -> tuple[list[int], bytes]:
+        """Slide a window along a piece, taking the tokens that end a lookahead before it does.
+
+        Returns them and the rest of the piece, which is shorter than half a window.
+        """
+        stable, used, end, spellings = [], 0, 0, self.vocabulary.spellings
+        while end < len(piece):
+            end = min(used + self._window, len(piece))
+            for token in self._merge(piece[used:end]):
+                if used + len(spellings[token]) > end - self.vocabulary.lookahead:
+                    break
+                stable.append(token)
+                used += len(spellings[token])
+        return stable, piece[used:]
 
     def _merge(self, window: bytes) -> list[int]:
-        """Apply the rules by rank, leftmost first, to a linked list of tokens that ends in None."""
-        rule_for, byte_ids = self.vocabulary.merges.get, self.vocabulary.byte_ids
-        tokens: list[int | None] = [byte_ids[byte] for byte in window]
-        queue = [(rule, at) for at, rule in enumerate(map(rule_for, pairwise(tokens))) if rule]
-        heapq.heapify(queue)
-        tokens.append(None)
-        before, after = list(range(-1, len(tokens))), list(range(1, len(tokens) + 1))
-        while queue:
-            rule, at = heapq.heappop(queue)
-            absorbed = after[at]
-            if rule_for((tokens[at], tokens[absorbed])) is not rule:
-                continue
-            tokens[at], tokens[absorbed] = rule[1], None
-            left, right = before[at], after[absorbed]
-            after[at], before[right] = right, at
-            if follow_up := rule_for((tokens[left], rule[1])):
-                heapq.heappush(queue, (follow_up, left))
-            if follow_up := rule_for((rule[1], tokens[right])):
-                heapq.heappush(queue, (follow_up, at))
-        return [token for token in tokens if token is not None]
+        """Apply the rules by rank, leftmost first. A last token of -1 stands for either edge."""
+        rank_after, byte_ids = self._rank_after, self.vocabulary.byte_ids
+        tokens = [*map(byte_ids.__getitem__, window), -1]
+        ranks = [rank_after[left].get(right, _NO_RULE) for left, right in pairwise(tokens)]
+        while (best := min(ranks)) != _NO_RULE:
+            at = ranks.index(best)
+            tokens[at] = merged = self._result_of[best]
+            del tokens[at + 1], ranks[at]
+            ranks[at] = rank_after[merged].get(tokens[at + 1], _NO_RULE)
+            ranks[at - 1] = rank_after[tokens[at - 1]].get(merged, _NO_RULE)
+        return tokens[:-1]
 
 
 def decode_stream(vocabulary: Vocabulary, ids: Sequence[int]) -> Iterator[str]:

@@ -73,7 +73,7 @@ def test_the_lookahead_suffices_for_random_merge_lists(seed):
             spellings.append(spellings[left] + spellings[right])
     own = Vocabulary(spellings, range(256), merges, {}, sufficient_lookahead(merges, spellings), "")
     text = b"".join(spellings[token] for token in generator.choices(tokens, k=600)).decode()
-    whole = streamed(Encoder(own, len(text)), text)
+    whole = streamed(Encoder(replace(own, lookahead=len(text))), text)
     assert streamed(Encoder(own, 1), text) == whole
     assert streamed(Encoder(replace(own, lookahead=0), 1), text) != whole
 
