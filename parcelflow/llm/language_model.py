@@ -32,7 +32,7 @@ from parcelflow.sources.storage import materialise
 _ADDED_COUNT = 0.5
 # A word is spread if it would fill more than this share of a shard.
 _SPREAD_SHARE = 1 / 8
-_NGRAMS_AT_ONCE = 2**16
+_NGRAMS_AT_ONCE = 2**15
 
 
 class _Totals(NamedTuple):
@@ -69,7 +69,7 @@ class LanguageModel:
             texts.mapInArrow(
                 lambda batches: _store_blocks(batches, layout, task_tokens, to_arrow_type(id_type)),
                 f"doc_ids array<{id_type.simpleString()}>, "
-                "lengths binary, tokens binary, size long",
+                "lengths binary, words binary, tokens binary, size long",
             ).withColumn("block", F.monotonically_increasing_id()),
             tokens=F.sum("size"),
         )
@@ -183,16 +183,14 @@ def _backoffs(shards: DataFrame, spread_counts: np.ndarray) -> np.ndarray:
 
 def _count_words(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for block in hashed_blocks(batches, size):
-        yield pa.record_batch(list(np.unique(block.tokens, return_counts=True)), ["word", "n"])
+        yield pa.record_batch({"word": block.words, "n": np.bincount(block.tokens)})
 
 
 def _count_ngrams(
     batches: Iterator[pa.RecordBatch], layout: Layout, size: int
 ) -> Iterator[pa.RecordBatch]:
     for block in hashed_blocks(batches, size):
-        ngrams = layout.deal(layout.coded(block))
-        counts = varints.pack(np.bincount(ngrams.numbers), ngrams.bounds)
-        yield pa.record_batch(ngrams.messages() | {"counts": counts})
+        yield pa.record_batch(layout.messages(layout.coded(block), with_counts=True))
 
 
 def _build_shard(messages: pa.Table, layout: Layout, spread_counts: np.ndarray) -> pa.Table:
@@ -208,24 +206,26 @@ def _build_shard(messages: pa.Table, layout: Layout, spread_counts: np.ndarray)
 def _store_blocks(
     batches: Iterator[pa.RecordBatch], layout: Layout, size: int, id_type: pa.DataType
 ) -> Iterator[pa.RecordBatch]:
-    for doc_ids, lengths, tokens in map(layout.coded, hashed_blocks(batches, size)):
+    for block in map(layout.coded, hashed_blocks(batches, size)):
+        steps = np.diff(block.words, prepend=0)
+        runs = {"lengths": block.lengths, "words": steps, "tokens": block.tokens}
         yield pa.record_batch({
-            "doc_ids": pa.array([doc_ids], pa.list_(id_type)),
-            "lengths": varints.pack(lengths, np.array([0, len(lengths)])),
-            "tokens": varints.pack(tokens, np.array([0, len(tokens)])),
-            "size": [len(tokens)],
+            "doc_ids": pa.array([block.doc_ids], pa.list_(id_type)),
+            **{name: varints.pack(run, np.array([0, len(run)])) for name, run in runs.items()},
+            "size": [len(block.tokens)],
         })
 
 
 def _load_block(row: pa.RecordBatch | pa.Table) -> Block:
-    return Block([], varints.unpack(row["lengths"]), varints.unpack(row["tokens"]))
+    lengths, steps, tokens = (varints.unpack(row[name]) for name in ("lengths", "words", "tokens"))
+    return Block([], lengths, np.cumsum(steps), tokens.astype(np.int32))
 
 
 def _ask(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at, block_id in enumerate(batch["block"].to_pylist()):
-            ngrams = layout.deal(_load_block(batch.slice(at, 1)))
-            yield pa.record_batch(ngrams.messages() | {"block": [block_id] * len(ngrams.shards)})
+            messages = layout.messages(_load_block(batch.slice(at, 1)))
+            yield pa.record_batch(messages | {"block": [block_id] * len(messages["shard"])})
 
 
 def _answer(messages: pa.Table, shard: pa.Table, word_columns: Sequence[str]) -> pa.Table:
@@ -242,35 +242,41 @@ def _answer(messages: pa.Table, shard: pa.Table, word_columns: Sequence[str]) ->
             rows = slice(start, start + _NGRAMS_AT_ONCE)
             for column, found in zip(answers.values(), trie.look_up([one[rows] for one in words])):
                 column[rows] = found
-    packed = {name: varints.pack(column, bounds) for name, column in answers.items()}
+    packed = {"count": varints.pack(answers.pop("count"), bounds)}
+    packed |= {name: varints.cut(bounds, column) for name, column in answers.items()}
     return pa.table({"shard": messages["shard"], **packed, "block": messages["block"]})
 
 
 def _interpolate(stored: pa.Table, replies: pa.Table, layout: Layout, totals: _Totals) -> pa.Table:
     """Score a block's documents. Dealing its n-grams again shows which answer belongs where."""
     block, replies = _load_block(stored), replies.sort_by("shard")
-    numbers, starts = layout.deal(block).numbers, block.starts
-    is_spread = block.tokens < layout.spread_words
-
-    def answers(name: str, of_spread_words: np.ndarray | None = None) -> np.ndarray:
-        values = varints.unpack(replies[name])[numbers]
-        if of_spread_words is not None:
-            values[is_spread] = of_spread_words[block.tokens[is_spread]]
-        return values
+    numbers, starts = layout.ngrams(block).numbers(), block.starts
+
+    # A word's count and backoff are the same in all its answers, so any one of them serves.
+    any_answer = np.empty(len(block.words), np.int32)
+    any_answer[block.tokens] = numbers
+    counts = varints.unpack(replies["count"])[any_answer]
+    word_backoffs = varints.bytes_of(replies["backoff_1"])[any_answer]
+    spread_words = block.words[block.words < layout.spread_words]
+    counts[: len(spread_words)] = totals.spread_counts[spread_words]
+    word_backoffs[: len(spread_words)] = totals.spread_backoffs[spread_words]
+    alone = (counts + _ADDED_COUNT) / (totals.tokens + _ADDED_COUNT * (totals.distinct_tokens + 1))
 
     # Each place predicts the token after it, from the contexts that end there.
-    counts = np.roll(answers("count", totals.spread_counts), -1)
-    alone = (counts + _ADDED_COUNT) / (totals.tokens + _ADDED_COUNT * (totals.distinct_tokens + 1))
-    probability, place = alone, np.arange(len(counts)) - np.repeat(starts, block.lengths)
+    predicted = np.roll(block.tokens, -1)
+    probability, place = alone[predicted], np.arange(len(numbers)) - starts.repeat(block.lengths)
     for length in range(1, layout.order):
-        backoff = answers(f"backoff_{length}", totals.spread_backoffs if length == 1 else None)
-        share, backoff = (np.roll(x, length - 1) for x in (answers(f"share_{length}"), backoff))
-        longer = SHARES[share] + BACKOFFS[backoff] * probability
-        probability = np.where(place >= length - 1, np.minimum(longer, 1), probability)
+        context = np.roll(numbers, length - 1)
+        share, backoff = (
+            varints.bytes_of(replies[f"{kind}_{length}"])[context] for kind in ("share", "backoff")
+        )
+        backoff = word_backoffs[block.tokens] if length == 1 else backoff
+        longer = SHARES.take(share) + BACKOFFS.take(backoff) * probability
+        np.minimum(longer, 1, out=probability, where=place >= length - 1)
     return pa.table({
         "doc_id": stored["doc_ids"][0].values,
         "n_tokens": block.lengths,
-        "n_known": np.add.reduceat(counts > 0, starts, dtype=np.int64),
-        "base_score": np.add.reduceat(np.log10(alone), starts),
+        "n_known": np.add.reduceat((counts > 0)[predicted], starts, dtype=np.int64),
+        "base_score": np.add.reduceat(np.log10(alone)[predicted], starts),
         "score": np.add.reduceat(np.log10(probability), starts),
     })

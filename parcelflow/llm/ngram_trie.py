@@ -20,6 +20,7 @@ import numpy as np
 
 from parcelflow.llm import elias_fano
 from parcelflow.llm.elias_fano import EliasFano
+from parcelflow.llm.row_keys import RowKeys, run_numbers, run_starts
 
 # Frequent words are coded by their rank, and the others by a hash that has this bit set.
 RARE = 1 << 62
@@ -40,23 +41,6 @@ def quantise(probabilities: np.ndarray) -> np.ndarray:
     return np.minimum(1 - np.round(_STEPS_PER_BIT * np.log2(probabilities)), 255).astype(np.uint8)
 
 
-def distinct_rows(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """One row's index for each distinct row, in sorted order, and each row's number among those."""
-    key, span = np.zeros(len(columns[0]), np.int64), 1
-    for column in columns:
-        rare = column >= RARE
-        dense = np.where(rare, 0, column)
-        dense[rare] = dense.max() + 1 + np.unique(column[rare], return_inverse=True)[1]
-        width = int(dense.max()) + 1
-        if span * width >= 2**63:
-            key, span = np.unique(key, return_inverse=True)[1], len(key)
-        key, span = key * width + dense, span * width
-    distinct, numbers = np.unique(key, return_inverse=True)
-    examples = np.empty(len(distinct), np.int64)
-    examples[numbers] = np.arange(len(key))
-    return examples, numbers
-
-
 def build(
     words: Sequence[np.ndarray], counts: np.ndarray, ranked_words: int, spread_counts: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -65,19 +49,19 @@ def build(
     `words` has a column of codes for each place in the n-grams. The lowest codes are of words
     whose n-grams are spread over all shards, so their counts are given.
     """
-    examples, numbers = distinct_rows(words)
-    counts = np.bincount(numbers, counts).astype(np.int64)
-    words = [column[examples] for column in words]
-    rare_words = np.unique(np.concatenate([column[column >= RARE] for column in words]))
+    rare_words = np.sort(np.concatenate([column[column >= RARE] for column in words]))
+    rare_words = rare_words[run_starts(rare_words)]
+    ids = [_word_ids(column, ranked_words, rare_words) for column in words]
+    words, counts = RowKeys(ids).counted(counts)
 
-    new_node = np.diff(words[0], prepend=-1) != 0
+    new_node = run_starts(words[0])
     rows = np.flatnonzero(new_node)
-    first_words, node_counts = words[0][rows], np.add.reduceat(counts, rows)
-    spread = first_words[first_words < len(spread_counts)]
+    first_words, node_counts = words[0][rows].astype(np.int64), np.add.reduceat(counts, rows)
+    spread = first_words[first_words <= len(spread_counts)] - 1
     parts = [
         np.array([ranked_words]),
         rare_words,
-        elias_fano.encode(_word_ids(first_words, ranked_words, rare_words)),
+        elias_fano.encode(first_words),
         elias_fano.encode(np.concatenate([[0], np.cumsum(node_counts)])),
     ]
     node_counts[: len(spread)] = spread_counts[spread]
@@ -87,8 +71,8 @@ def build(
         context_rows, context_counts = rows, node_counts
         stored = np.full(len(column), -1)
         stored[context_rows] = np.arange(len(context_rows))
-        context_of_row = stored[np.flatnonzero(new_node)][np.cumsum(new_node) - 1]
-        new_node |= np.diff(column, prepend=-1) != 0
+        context_of_row = stored[np.flatnonzero(new_node)][run_numbers(new_node)]
+        new_node |= run_starts(column)
         rows = np.flatnonzero(new_node)
         node_counts, contexts = np.add.reduceat(counts, rows), context_of_row[rows]
 
@@ -100,9 +84,8 @@ def build(
         left = node_counts - discounts / DISCOUNT_UNIT
         kept = left > 0
         rows, node_counts, contexts = rows[kept], node_counts[kept], contexts[kept]
-        ids = _word_ids(column[rows], ranked_words, rare_words)
         parts += [
-            *_encode_children(contexts, len(context_rows), ids),
+            *_encode_children(contexts, len(context_rows), column[rows]),
             quantise(given_up / DISCOUNT_UNIT / context_counts),
             quantise(left[kept] / context_counts[contexts]),
         ]
@@ -112,16 +95,17 @@ def build(
 def _encode_children(contexts: np.ndarray, context_count: int, ids: np.ndarray) -> list[np.ndarray]:
     """A level's pointers, and its ids relative to the last value of the context before."""
     pointers = np.concatenate([[0], np.cumsum(np.bincount(contexts, minlength=context_count))])
-    is_first = np.diff(contexts, prepend=-1) != 0
-    steps = np.where(is_first, ids, np.diff(ids, prepend=0))
+    steps = np.where(run_starts(contexts), ids, np.diff(ids, prepend=0))
     return [elias_fano.encode(pointers), elias_fano.encode(np.cumsum(steps))]
 
 
 def _word_ids(codes: np.ndarray, ranked_words: int, rare_words: np.ndarray) -> np.ndarray:
     """Ids from 1: the ranked words, then the shard's rare words, then one for all it lacks."""
-    ids, rare = codes + 1, np.flatnonzero(codes >= RARE)
-    first, beyond = (np.searchsorted(rare_words, codes[rare], side) for side in ("left", "right"))
-    ids[rare] = 1 + ranked_words + np.where(first < beyond, first, len(rare_words))
+    ids, rare = codes.astype(np.int32) + 1, np.flatnonzero(codes >= RARE)
+    places = np.searchsorted(rare_words, codes[rare])
+    if len(rare_words):
+        places[rare_words.take(places, mode="clip") != codes[rare]] = len(rare_words)
+    ids[rare] = 1 + ranked_words + places
     return ids
 
 
@@ -134,8 +118,8 @@ class _Level(NamedTuple):
     def children(self, contexts: np.ndarray, ids: np.ndarray) -> np.ndarray:
         """The node of each context's child with that word id, or -1."""
         nodes = np.full(len(contexts), -1)
-        changes = np.diff(contexts, prepend=-1) != 0
-        distinct, numbers = contexts[changes], np.cumsum(changes) - 1
+        begins = run_starts(contexts)
+        distinct, numbers = contexts[begins], run_numbers(begins)
         begin, end = self.pointers[distinct], self.pointers[distinct + 1]
         bases, needed = np.zeros(len(distinct), np.int64), (0 < begin) & (begin < end)
         bases[needed] = self.ids[begin[needed] - 1]
@@ -172,23 +156,23 @@ class Trie:
 
         Neighbouring n-grams that begin alike share their way down, so sorted ones are quickest.
         """
-        changes = np.diff(words[0], prepend=-1) != 0
-        first_ids = _word_ids(words[0][changes], *self._vocabulary)
+        begins = run_starts(words[0])
+        first_ids = _word_ids(words[0][begins], *self._vocabulary)
         places, found = self._first_words.successors(first_ids)
         counts = np.zeros(len(places), np.int64)
         counts[found] = self._count_sums[places[found] + 1] - self._count_sums[places[found]]
-        numbers = np.cumsum(changes) - 1
-        answers, nodes = [counts[numbers]], np.where(found, places, -1)[numbers]
+        nodes, numbers = np.where(found, places, -1), run_numbers(begins)
+        answers = [counts[numbers]]
 
         for level, column in zip(self._levels, words[1:]):
-            answers.append(_values_at(level.context_backoffs, nodes))
-            changes |= np.diff(column, prepend=-1) != 0
-            children, codes = nodes[changes], column[changes]
-            known = np.flatnonzero(children >= 0)
-            ids = _word_ids(codes[known], *self._vocabulary)
-            children[known] = level.children(children[known], ids)
-            nodes = children[np.cumsum(changes) - 1]
-            answers.append(_values_at(level.shares, nodes))
+            answers.append(_values_at(level.context_backoffs, nodes)[numbers])
+            begins |= run_starts(column)
+            rows = np.flatnonzero(begins)
+            nodes, numbers = nodes[numbers[rows]], run_numbers(begins)
+            known = np.flatnonzero(nodes >= 0)
+            ids = _word_ids(column[rows[known]], *self._vocabulary)
+            nodes[known] = level.children(nodes[known], ids)
+            answers.append(_values_at(level.shares, nodes)[numbers])
         return answers
 
 

@@ -8,21 +8,27 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 from parcelflow.llm import varints
-from parcelflow.llm.ngram_trie import RARE, distinct_rows
-from parcelflow.llm.rows import each
+from parcelflow.llm.ngram_trie import RARE
+from parcelflow.llm.row_keys import RowKeys, run_starts
 
+_TEXTS_AT_ONCE = 16
 # 2**64 over the golden ratio, the usual multiplier for scattering consecutive numbers.
 _SCATTER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Block(NamedTuple):
-    """Whole documents end to end. Each begins with a boundary, which also ends the one before."""
+    """Whole documents end to end. Each begins with a boundary, which also ends the one before.
+
+    `words` has the code of each distinct word, and `tokens` are places in it.
+    """
 
     doc_ids: list
     lengths: np.ndarray
+    words: np.ndarray
     tokens: np.ndarray
 
     @property
@@ -31,38 +37,33 @@ class Block(NamedTuple):
 
 
 def hashed_blocks(batches: Iterator[pa.RecordBatch], block_tokens: int) -> Iterator[Block]:
-    """Rows of `doc_id` and binary `text` as hashes of words. The boundary is the empty word."""
-
-    def block() -> Block:
-        hashes = np.concatenate(texts) >> np.uint64(2)
-        return Block(doc_ids, np.array(list(map(len, texts))), hashes.view(np.int64) | RARE)
-
+    """Rows of `doc_id` and binary `text`, in blocks of about `block_tokens` tokens."""
     doc_ids, texts, size = [], [], 0
     for batch in batches:
-        for doc_id, text in zip(each(batch["doc_id"]), each(batch["text"])):
-            words = [b"", *text.lower().split()]
-            doc_ids.append(doc_id)
-            texts.append(np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)))
-            size += len(words)
+        for start in range(0, len(batch), _TEXTS_AT_ONCE):
+            some = batch.slice(start, _TEXTS_AT_ONCE)
+            doc_ids += some["doc_id"].to_pylist()
+            texts.append(_words_of(some["text"]))
+            size += len(texts[-1].values)
             if size >= block_tokens:
-                yield block()
+                yield _hashed(doc_ids, pa.concat_arrays(texts))
                 doc_ids, texts, size = [], [], 0
     if texts:
-        yield block()
+        yield _hashed(doc_ids, pa.concat_arrays(texts))
 
 
-class DealtNgrams(NamedTuple):
-    """A block's distinct n-grams by shard, and the number among them of each place's n-gram."""
+def _words_of(texts: pa.Array) -> pa.Array:
+    """Each text's words after an empty one, the boundary, which a space in front splits off."""
+    spaced = pc.binary_replace_slice(texts, 0, 0, b" ").cast(pa.string(), safe=False)
+    return pc.ascii_split_whitespace(pc.ascii_rtrim_whitespace(pc.ascii_lower(spaced)))
 
-    shards: np.ndarray
-    bounds: np.ndarray
-    words: list[np.ndarray]
-    numbers: np.ndarray
 
-    def messages(self) -> dict[str, pa.Array]:
-        """One row per shard, with a packed column for each place in the n-grams."""
-        packed = {f"word_{at}": varints.pack(one, self.bounds) for at, one in enumerate(self.words)}
-        return {"shard": pa.array(self.shards), **packed}
+def _hashed(doc_ids: list, texts: pa.Array) -> Block:
+    words = texts.values.view(pa.binary()).dictionary_encode()
+    hashes = np.array(list(map(xxhash.xxh3_64_intdigest, words.dictionary.to_numpy(False))), "u8")
+    lengths = texts.value_lengths().to_numpy().astype(np.int64)
+    codes = (hashes >> np.uint64(2)).view(np.int64) | RARE
+    return Block(doc_ids, lengths, codes, words.indices.to_numpy())
 
 
 @dataclass(frozen=True)
@@ -84,25 +85,37 @@ class Layout:
         return [f"word_{at}" for at in range(self.order)]
 
     def coded(self, block: Block) -> Block:
-        """Replace the hashes of frequent words by their ranks, which pack into fewer bytes."""
-        if len(self.ranks) == 0:
-            return block
-        hashes, numbers = np.unique(block.tokens, return_inverse=True)
-        places = np.minimum(np.searchsorted(self.sorted_hashes, hashes), len(self.ranks) - 1)
-        codes = np.where(self.sorted_hashes[places] == hashes, self.ranks[places], hashes)
-        return block._replace(tokens=codes[numbers])
-
-    def deal(self, block: Block) -> DealtNgrams:
-        """The n-gram that starts at each place, padded with boundaries at its document's end."""
+        """Replace the hashes of frequent words by their shorter ranks, and sort words by code."""
+        by_hash = np.argsort(block.words)
+        codes = block.words[by_hash]
+        if len(self.ranks):
+            places = np.minimum(np.searchsorted(self.sorted_hashes, codes), len(self.ranks) - 1)
+            codes = np.where(self.sorted_hashes[places] == codes, self.ranks[places], codes)
+        by_code, renumbered = np.argsort(codes), np.empty(len(codes), np.int32)
+        renumbered[by_hash[by_code]] = np.arange(len(codes))
+        return block._replace(words=codes[by_code], tokens=renumbered.take(block.tokens))
+
+    def messages(self, block: Block, with_counts: bool = False) -> dict[str, pa.Array]:
+        """One row per shard, with a packed column for each place in its distinct n-grams."""
+        (shards, *columns), counts = self.ngrams(block).counted()
+        bounds = np.append(np.flatnonzero(run_starts(shards)), len(shards))
+        codes = varints.Table(block.words)
+        packed = {name: codes.pack(one, bounds) for name, one in zip(self.word_columns, columns)}
+        if with_counts:
+            packed["counts"] = varints.pack(counts, bounds)
+        return {"shard": pa.array(shards[bounds[:-1]], pa.int64()), **packed}
+
+    def ngrams(self, block: Block) -> RowKeys:
+        """The shard and the n-gram that starts at each place, padded with boundaries at an end."""
         boundary = block.tokens[0]
-        words = [block.tokens, np.roll(block.tokens, -1)]
-        while len(words) < self.order:
-            words.append(np.where(words[-1] == boundary, boundary, np.roll(words[-1], -1)))
-
-        route = words[0].view(np.uint64) * _SCATTER
-        route += np.where(words[0] < self.spread_words, words[1], 0).view(np.uint64)
-        shards = ((route * _SCATTER) >> np.uint64(24)).view(np.int64) % self.shard_count
-        examples, numbers = distinct_rows([shards, *words])
-        owners = shards[examples]
-        bounds = np.flatnonzero(np.diff(owners, prepend=-1, append=-1))
-        return DealtNgrams(owners[bounds[:-1]], bounds, [one[examples] for one in words], numbers)
+        columns = [block.tokens, np.roll(block.tokens, -1)]
+        while len(columns) < self.order:
+            columns.append(np.where(columns[-1] == boundary, boundary, np.roll(columns[-1], -1)))
+
+        scattered = (block.words.view(np.uint64) * _SCATTER) >> np.uint64(24)
+        homes = (scattered % self.shard_count).astype(np.int32).take(block.tokens)
+        shards = (homes + np.roll(homes, -1) * self.is_spread(block)) % self.shard_count
+        return RowKeys([shards, *columns])
+
+    def is_spread(self, block: Block) -> np.ndarray:
+        return block.tokens < int(np.searchsorted(block.words, self.spread_words))

@@ -6,6 +6,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# Few enough for the working arrays to stay in the processor's cache.
+_BYTES_AT_ONCE = 2**16
+
 
 def pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """One cell for each run `values[bounds[i]:bounds[i + 1]]`."""
@@ -19,13 +22,39 @@ def pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
         longer = np.flatnonzero(values >= 128)
         values, at = values[longer] >> 7, at[longer] + 1
         data[at - 1] |= 128
-    buffers = [None, pa.py_buffer(starts[bounds].astype(np.int32)), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+    return cut(starts[bounds], data)
+
+
+class Table:
+    """Values that are packed once, for runs that use them again and again."""
+
+    def __init__(self, values: np.ndarray) -> None:
+        self._packed = pack(values, np.arange(len(values) + 1))
+
+    def pack(self, places: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        """As `pack` of the values at these places."""
+        _, starts, data = self._packed.take(places).buffers()
+        return cut(np.frombuffer(starts, np.int32)[bounds], data)
+
+
+def cut(starts: np.ndarray, data: pa.Buffer | np.ndarray) -> pa.Array:
+    """Bytes as they are, in one cell from each start to the next."""
+    buffers = [None, pa.py_buffer(starts.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(starts) - 1, buffers)
 
 
 def unpack(cells: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The values of all the cells, end to end."""
-    data = _bytes_of(cells)
+    data, parts = bytes_of(cells), [np.empty(0, np.int64)]
+    while len(data):
+        values, used = _unpack_start(data[:_BYTES_AT_ONCE])
+        parts.append(values)
+        data = data[used:]
+    return np.concatenate(parts)
+
+
+def _unpack_start(data: np.ndarray) -> tuple[np.ndarray, int]:
+    """The whole values in some bytes, and how many of the bytes they take."""
     last = np.flatnonzero(data < 128)
     values, widths = data[last].astype(np.int64), np.diff(last, prepend=-1)
     longer, back = np.flatnonzero(widths > 1), 1
@@ -33,14 +62,14 @@ def unpack(cells: pa.Array | pa.ChunkedArray) -> np.ndarray:
         values[longer] = (values[longer] << 7) | (data[last[longer] - back] & 127)
         back += 1
         longer = longer[widths[longer] > back]
-    return values
+    return values, last[-1] + 1
 
 
 def bounds_of(cells: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Where each cell's values begin among those that `unpack` returns, and where the last end."""
     ends = np.cumsum(pc.binary_length(cells).to_numpy())
-    return np.concatenate([[0], np.searchsorted(np.flatnonzero(_bytes_of(cells) < 128), ends)])
+    return np.concatenate([[0], np.searchsorted(np.flatnonzero(bytes_of(cells) < 128), ends)])
 
 
-def _bytes_of(cells: pa.Array | pa.ChunkedArray) -> np.ndarray:
+def bytes_of(cells: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(cells.to_pylist()), np.uint8)

@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 
 from parcelflow.llm import elias_fano, queries, varints
 from parcelflow.llm.language_model import train_language_model
+from parcelflow.llm.row_keys import RowKeys
 from tests.llm.support import ODD_TEXTS, documents, prose, sample_rows, with_clashes
 from tests.support import assert_same_rows, data_folder
 
@@ -79,6 +80,16 @@ def test_varints_round_trip(runs):
     assert varints.bounds_of(cells).tolist() == bounds.tolist()
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.tuples(*[st.sampled_from([0, 1, 7, 2**30])] * 5), min_size=1))
+def test_rows_too_wide_for_one_key_are_counted_all_the_same(rows):
+    keys, distinct = RowKeys(np.array(rows).T), sorted(set(rows))
+    columns, counts = keys.counted(np.full(len(rows), 2))
+    assert list(zip(*columns)) == distinct
+    assert counts.tolist() == [2 * rows.count(row) for row in distinct]
+    assert keys.numbers().tolist() == list(map(distinct.index, rows))
+
+
 @pytest.mark.parametrize(
     ("order", "task_tokens", "ranked_words"),
     [(3, 2**20, 2**20), (3, 400, 30), (2, 900, 0), (4, 700, 99)],
