@@ -58,25 +58,27 @@ class SecretScanner:
     def findings(self, text: Column | str, path: Column | str) -> Column:
         """Every candidate in a text, as a span with its `kind` and `probability` of being real."""
         arrow_type = to_arrow_type(DataType.fromDDL(_FINDINGS))
+        dictionary, forest = self.dictionary, self.forest
 
         @F.arrow_udf(_FINDINGS)
         def scan(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-            describer = Describer(self.dictionary)
+            describer = Describer(dictionary)
             for texts, paths in batches:
                 rows = zip(each(texts), each(paths))
-                yield pa.array([self._scan(*row, describer) for row in rows], arrow_type)
+                yield pa.array([_scan(*row, describer, forest) for row in rows], arrow_type)
 
         return scan(utf8(text), utf8(path))
 
-    def _scan(self, raw_text: bytes, raw_path: bytes, describer: Describer) -> list[tuple]:
-        text, path = raw_text.decode(errors="replace"), raw_path.decode(errors="replace")
-        candidates, found = find_candidates(text), []
-        for start in range(0, len(candidates), _CANDIDATES_AT_ONCE):
-            some = candidates[start : start + _CANDIDATES_AT_ONCE]
-            features = [describer.features(path, *in_context(text, one)) for one in some]
-            chances = self.forest.probabilities(np.array(features, float))
-            found += [(*one, chance) for one, chance in zip(some, chances)]
-        return found
+
+def _scan(raw_text: bytes, raw_path: bytes, describer: Describer, forest: Forest) -> list[tuple]:
+    text, path = raw_text.decode(errors="replace"), raw_path.decode(errors="replace")
+    candidates, found = find_candidates(text), []
+    for start in range(0, len(candidates), _CANDIDATES_AT_ONCE):
+        some = candidates[start : start + _CANDIDATES_AT_ONCE]
+        features = [describer.features(path, *in_context(text, one)) for one in some]
+        chances = forest.probabilities(np.array(features, float))
+        found += [(*one, chance) for one, chance in zip(some, chances)]
+    return found
 
 
 def corpus_dictionary(
