@@ -1,9 +1,10 @@
 """Grouped summaries with exact quantiles, for groups of any size.
 
-Spark's `percentile` keeps all of a group's values in one task's memory. Here that happens only
-to groups that were counted and found small. For a large group, the wanted ranks are located with
-histograms instead: each pass counts the values per bucket, keeps the bucket that holds the rank
-and splits it further, until the bucket holds a single value. Only counts are shuffled.
+Spark's `percentile` keeps the values of all a task's groups in memory. Here that happens only if
+the whole table was counted and found small. Otherwise small groups are ranked by Spark's sorter,
+which spills. For a large group, the wanted ranks are located with histograms: each pass counts the
+values per bucket, keeps the bucket that holds the rank and splits it further, until the bucket
+holds a single value. Only counts are shuffled.
 """
 
 from __future__ import annotations
@@ -56,25 +57,31 @@ def summarise(rows: DataFrame | Staged, keys: Sequence[str], measures: Measures)
     so they should hold only the columns that are needed.
     """
     staged = as_staged(rows)
-    numbered = _number_large_groups(staged, keys)
-    if numbered is None:
-        return _summarise_by_sorting(staged.rows, keys, measures, sortable=F.lit(True))
-
-    is_large = F.col("large_group").isNotNull()
-    quantiles = _quantiles_among(measures)
-    located = _locate_quantiles(numbered.where(is_large), quantiles)
-    summary = _summarise_by_sorting(numbered, [*keys, "large_group"], measures, ~is_large)
-    if keys:
-        summary = Lookup.of(located).join(summary, ["large_group"])
-        merged = {name: F.coalesce(name, f"located_{name}") for name in quantiles}
-    else:
-        row = located.first()
-        merged = {name: F.lit(row and row[f"located_{name}"]).cast("double") for name in quantiles}
-    return summary.withColumns(merged).select(*keys, *measures)
+    if staged.fits_one_task():
+        return _summarise_in_memory(staged.rows, keys, measures)
+    if not keys:
+        one_group = staged.rows.withColumn("large_group", F.lit(0))
+        return _summarise_by_histograms(one_group, keys, measures)
 
+    large = staged.large_groups(keys).withColumn("large_group", F.monotonically_increasing_id())
+    numbers = Lookup.of(large.drop("group_rows"))
+    if numbers.staged.row_count == 0:
+        return _summarise_by_sorting(staged.rows, keys, measures)
+    in_small, in_large = (numbers.join(staged, keys, how) for how in ("left_anti", "inner"))
+    return _summarise_by_sorting(in_small, keys, measures).union(
+        _summarise_by_histograms(in_large, keys, measures)
+    )
 
-def _quantiles_among(measures: Measures) -> dict[str, Quantile]:
-    return {name: measure for name, measure in measures.items() if isinstance(measure, Quantile)}
+
+def _separate(measures: Measures) -> tuple[list[Column], dict[str, Quantile]]:
+    """The named aggregate expressions, and the quantiles."""
+    quantiles = {name: value for name, value in measures.items() if isinstance(value, Quantile)}
+    aggregates = [value.alias(name) for name, value in measures.items() if name not in quantiles]
+    return aggregates, quantiles
+
+
+def _columns_of(quantiles: Mapping[str, Quantile]) -> list[str]:
+    return list(dict.fromkeys(quantile.column for quantile in quantiles.values()))
 
 
 def _position(count: str, fraction: float) -> str:
@@ -88,40 +95,59 @@ def _interpolate(lower: str, upper: str, position: str) -> Column:
     return F.expr(f"if({lower} = {upper}, {lower}, {between})")
 
 
-def _summarise_by_sorting(
-    rows: DataFrame, keys: Sequence[str], measures: Measures, sortable: Column
-) -> DataFrame:
-    """Compute all measures, but quantiles only from the `sortable` rows."""
-
+def _summarise_in_memory(rows: DataFrame, keys: Sequence[str], measures: Measures) -> DataFrame:
     def pick(quantile: Quantile) -> Column:
         values = quoted(f"sorted_{quantile.column}")
         position = _position(f"size({values})", quantile.fraction)
         lower, upper = (f"get({values}, int({end}({position})))" for end in _ENDS)
         return _interpolate(lower, upper, position)
 
-    quantiles = _quantiles_among(measures)
-    aggregates = [value.alias(name) for name, value in measures.items() if name not in quantiles]
-    for column in dict.fromkeys(quantile.column for quantile in quantiles.values()):
-        values = F.collect_list(F.when(sortable, F.col(column).cast("double")))
+    aggregates, quantiles = _separate(measures)
+    for column in _columns_of(quantiles):
+        values = F.collect_list(F.col(column).cast("double"))
         aggregates.append(F.sort_array(values).alias(f"sorted_{column}"))
     picked = {name: pick(quantile) for name, quantile in quantiles.items()}
     return rows.groupBy(*keys).agg(*aggregates).withColumns(picked).select(*keys, *measures)
 
 
-def _number_large_groups(staged: Staged, keys: Sequence[str]) -> DataFrame | None:
-    """Add `large_group`, which is null in the small groups. None if all groups are small."""
-    if staged.fits_one_task():
-        return None
-    if not keys:
-        return staged.rows.withColumn("large_group", F.lit(0))
-    large = staged.large_groups(keys).withColumn("large_group", F.monotonically_increasing_id())
-    numbers = Lookup.of(large.drop("group_rows"))
-    return numbers.join(staged, keys) if numbers.staged.row_count else None
+def _summarise_by_sorting(rows: DataFrame, keys: Sequence[str], measures: Measures) -> DataFrame:
+    """Rank each column's values within their group. One shuffle serves all sorts and the totals."""
+
+    def pick(quantile: Quantile) -> Column:
+        value, place, count = (quoted(part + quantile.column) for part in ("", "place_", "count_"))
+        position = _position(count, quantile.fraction)
+        lower, upper = (
+            f"max(if({place} = {end}({position}), double({value}), NULL))" for end in _ENDS
+        )
+        return _interpolate(lower, upper, f"max({position})")
+
+    aggregates, quantiles = _separate(measures)
+    ranks = {}
+    for column in _columns_of(quantiles):
+        ascending = Window.partitionBy(*keys).orderBy(F.col(column).cast("double").asc_nulls_last())
+        whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        ranks[f"place_{column}"] = F.row_number().over(ascending) - 1
+        ranks[f"count_{column}"] = F.count(column).over(whole)
+    picked = [pick(quantile).alias(name) for name, quantile in quantiles.items()]
+    summary = rows.withColumns(ranks).groupBy(*keys).agg(*aggregates, *picked)
+    return summary.select(*keys, *measures)
+
+
+def _summarise_by_histograms(rows: DataFrame, keys: Sequence[str], measures: Measures) -> DataFrame:
+    """Summarise rows whose groups are numbered by `large_group`."""
+    aggregates, quantiles = _separate(measures)
+    located = _locate_quantiles(rows, quantiles)
+    totals = rows.groupBy(*keys).agg(F.max("large_group").alias("large_group"), *aggregates)
+    if keys:
+        return Lookup.of(located).join(totals, ["large_group"]).select(*keys, *measures)
+    row = located.first()
+    found = {name: F.lit(row and row[name]).cast("double") for name in quantiles}
+    return totals.withColumns(found).select(*measures)
 
 
 def _locate_quantiles(rows: DataFrame, quantiles: Mapping[str, Quantile]) -> DataFrame:
-    """One row per `large_group`, with each quantile as `located_<name>`."""
-    columns = list(dict.fromkeys(quantile.column for quantile in quantiles.values()))
+    """One row per `large_group`, with a column for each quantile."""
+    columns = _columns_of(quantiles)
     stacked = F.posexplode(F.array(*(F.col(column).cast("double") for column in columns)))
     values = rows.select("large_group", stacked.alias("column_no", "value")).dropna()
     ranked = _values_at_ranks(values, sorted({one.fraction for one in quantiles.values()}))
@@ -132,7 +158,7 @@ def _locate_quantiles(rows: DataFrame, quantiles: Mapping[str, Quantile]) -> Dat
         lower, upper = (f"max(if(rank = {end}({position}), low, NULL))" for end in _ENDS)
         return _interpolate(lower, upper, f"max({position})")
 
-    picked = [pick(quantile).alias(f"located_{name}") for name, quantile in quantiles.items()]
+    picked = [pick(quantile).alias(name) for name, quantile in quantiles.items()]
     return ranked.groupBy("large_group").agg(*picked)
 
 

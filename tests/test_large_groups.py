@@ -71,6 +71,27 @@ def test_quantiles_are_exact(spark, either_path):
     assert set(tuples(summary)) == expected
 
 
+@pytest.mark.parametrize("hot_rows", [0, 100])
+def test_many_small_groups_are_not_gathered_in_memory(spark, hot_rows):
+    random = Random(3)
+    keys = [key for key in (None, *range(40)) for _ in range(random.randint(1, 12))]
+    rows = [
+        (key, random.choice([None, random.random()]), random.randint(0, 3))
+        for key in keys + [99] * hot_rows
+    ]
+    measures = {"x": Quantile("x", 0.25), "y": Quantile("y", 0.5)}
+    with tight_limits(spark, rows=20, size=10**6):
+        summary = summarise(small_table(spark, rows, "key int, x double, y int"), ["key"], measures)
+    assert "collect_list" not in plan_of(summary)
+    assert hot_rows or plan_of(summary).count("Exchange") == 1
+
+    def expected(key):
+        _, xs, ys = zip(*(row for row in rows if row[0] == key))
+        return key, quantile_by_sorting(xs, 0.25), quantile_by_sorting(ys, 0.5)
+
+    assert_same_rows(summary, map(expected, {row[0] for row in rows}))
+
+
 @pytest.mark.parametrize("size", [0, 4, 101])
 def test_quantiles_of_a_whole_table(spark, either_path, size):
     summary = summarise(spark.range(size), [], {"q": Quantile("id", 0.25)})
