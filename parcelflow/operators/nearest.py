@@ -94,6 +94,7 @@ class NearestSearch:
         """The items, each with the leaf it ended in, and the nodes of each level below the root."""
         items, settled, levels, box = roots.staged, [], [], self._sides("box_")
         nodes = self._describe_nodes(items.rows)
+        superseded = [items, nodes.staged]
         while nodes.staged.figures["crowded"] and len(levels) < _MOST_LEVELS:
             crowded = nodes.where(F.col("is_crowded")).select(*self.keys, "node", *box)
             placed = crowded.join(items, [*self.keys, "node"])
@@ -102,9 +103,14 @@ class NearestSearch:
             items = stage(moving.withColumn("node", self._child_node()).drop(*box))
             nodes = self._describe_nodes(items.rows)
             levels.append(nodes)
+            superseded.append(items)
+        if not levels:
+            return roots, levels
         if crowded := nodes.staged.figures["crowded"]:
             logger.warning("%d nodes are still crowded after %d levels", crowded, len(levels))
-        leaves = Lookup.of(reduce(DataFrame.unionByName, settled, items.rows)) if levels else roots
+        leaves = Lookup.of(reduce(DataFrame.unionByName, settled, items.rows))
+        for table in superseded:
+            table.release()
         return leaves, levels
 
     def _describe_nodes(self, items: DataFrame) -> Lookup:

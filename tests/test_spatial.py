@@ -16,7 +16,7 @@ from parcelflow.operators.nearest import NearestSearch
 from parcelflow.operators.spatial import ShapeIndex
 from parcelflow.plans.comparables import comparable_sales
 from parcelflow.plans.school_districts import nearest_district
-from parcelflow.sources.storage import small_table
+from parcelflow.sources.storage import matching_paths, scratch_path, small_table
 from tests.support import (
     assert_matches_spec,
     assert_same_rows,
@@ -124,6 +124,18 @@ def test_nearest_search_meets_few_items_and_misses_none(spark):
     assert len(found) < 20 * len(probes)
 
 
+def test_nearest_search_keeps_one_copy_of_its_items(spark):
+    items = spark.range(200).toDF("item")
+    items = items.withColumns(dict.fromkeys(("x_low", "x_high"), F.pow("item", 2)))
+    everything = scratch_path(spark).rpartition("/")[0] + "/*"
+    before = set(matching_paths(spark, everything))
+    search = NearestSearch(axes=["x"], probe_id=["x"], leaf_size=8)
+    pairs = search.candidates(small_table(spark, [(50.0,)], "x double"), items)
+    assert (7,) in tuples(pairs.select("item"))
+    left = set(matching_paths(spark, everything)) - before
+    assert sum("item" in spark.read.parquet(path).columns for path in left) == 1
+
+
 @pytest.mark.parametrize("latitude", [34.0, 89.99])
 def test_comparables_in_a_crowded_neighbourhood(spark, tmp_path, latitude):
     random = Random(8)
