@@ -4,9 +4,11 @@ Patterns find the protected entities: e-mail and IP addresses, card and phone nu
 one is not enough if a word beside it, such as a rare surname, occurs with hardly anything else.
 Over all term occurrences of the corpus, an entity e holds the information IC(e) = -log p(e), where
 p(e) is the share of occurrences that lie near it, and a term t discloses log(p(e | t) / p(e)) of
-that. Terms that disclose too much of an entity beside them are generalised to a prefix that many
-other terms share, or removed if no prefix is safe. See Sánchez and Batet, "C-sanitized: a privacy
-model for document redaction and sanitization", JASIST 2016.
+that, where p(e | t) is the share of the term's occurrences that lie anywhere in a text with e.
+A term that stands beside an entity and discloses too much of it is generalised to a prefix that
+many other terms share, or removed if no prefix is safe, throughout every text with that entity. See
+Sánchez and Batet, "C-sanitized: a privacy model for document redaction and sanitization", JASIST
+2016.
 
 Everything here is built-in Spark expressions.
 """
@@ -23,13 +25,14 @@ from parcelflow.functions.columns import evaluated_once
 from parcelflow.llm.rows import text_or_empty
 from parcelflow.llm.spans import excerpt, let, matches, paginate, replace_spans
 from parcelflow.operators.lookup import Lookup
-from parcelflow.operators.staging import Staged, stage
+from parcelflow.operators.staging import Staged, spread, stage
 from parcelflow.sources.storage import materialise
 
 _TERM = r"[\p{L}\p{M}\p{N}]++"
 # A term may be generalised to a prefix of one of these lengths, if that hides half of it or more.
 _PREFIX_LENGTHS = (1, 2, 3)
 _DOCUMENT = ("doc_id", "text_hash")
+_FORM = ("kept", "form")
 
 
 def _digits(value: Column) -> Column:
@@ -98,10 +101,11 @@ def sanitise(
 ) -> DataFrame:
     """Each row's `doc_id`, `entities` and revealing `terms` as spans, and its `sanitised` text.
 
-    A term is near an entity if it lies within `context_chars` of it. It is revealing there if it
-    discloses more than the share `max_disclosure` of the entity's information, and the two meet
-    in at least `min_texts` different texts. Raising that spares words that are merely rare, but
-    also a surname that occurs once. Only texts that hold personal data are changed.
+    A term is judged against an entity if it lies within `context_chars` of it in any text. It is
+    revealing if it discloses more than the share `max_disclosure` of the entity's information, and
+    the two meet in at least `min_texts` different texts. Raising that spares words that are merely
+    rare, but also a surname that occurs once. In the texts that hold the entity, every mention of
+    the term is counted and replaced, however far away. Texts without personal data are not changed.
 
     Null texts count as empty, and texts of any length are read whole. Every row gets a result,
     repeated rows the same one. An empty table gives no rows, and other columns are ignored.
@@ -112,19 +116,32 @@ def sanitise(
         "*", evaluated_once({"entities": entity_spans(text), "text_hash": F.xxhash64(text)})
     )
 
-    neighbours = stage(_neighbouring_terms(found, context_chars))
+    blanked = replace_spans(
+        text, F.col("entities"), lambda s: F.repeat(F.lit(" "), s["end"] - s["start"])
+    )
+    with_entities = found.where(F.size("entities") > 0)
+    personal = spread(
+        materialise(with_entities.select(*_DOCUMENT, "entities", blanked.alias("blanked"))),
+        *_DOCUMENT,
+    )
     every_term = texts.select(F.explode(F.regexp_extract_all(text, F.lit(_TERM), 0)).alias("term"))
     spellings = every_term.groupBy("term").agg(F.count("*").alias("occurrences"))
     vocabulary = stage(spellings.withColumn("term", F.lower("term")), total=F.sum("occurrences"))
-    revealing = Lookup.of(_revealing_terms(neighbours.rows, vocabulary, max_disclosure, min_texts))
+    revealing = Lookup.of(
+        _revealing_terms(personal, vocabulary, context_chars, max_disclosure, min_texts)
+    )
 
-    # A term between two entities gets the shorter, and so safer, of its two prefixes.
+    affected = Lookup.of(revealing.table.select(*_DOCUMENT).distinct())
+    mentions = (
+        affected.join_unskewed(personal, _DOCUMENT, "left_semi")
+        .select(*_DOCUMENT, F.inline(matches(F.col("blanked"), _TERM)))
+        .select(*_DOCUMENT, "start", "end", F.lower("value").alias("term"))
+    )
     term = F.struct("start", "end", F.lit("term").alias("kind"), "replacement")
     generalised = F.when(F.col("prefix") != "", F.concat("prefix", F.lit("*")))
     terms = Lookup.of(
-        revealing.join(neighbours, ["entity", "term"], "inner")
-        .groupBy(*_DOCUMENT, "start", "end")
-        .agg(F.min("prefix").alias("prefix"))
+        revealing.join_unskewed(mentions, [*_DOCUMENT, "term"], "inner")
+        .dropDuplicates([*_DOCUMENT, "start"])
         .withColumn("replacement", generalised.otherwise("[REMOVED]"))
         .groupBy(*_DOCUMENT)
         .agg(F.sort_array(F.collect_list(term)).alias("terms"))
@@ -143,11 +160,12 @@ def sanitise(
     )
 
 
-def _neighbouring_terms(found: DataFrame, reach: int) -> DataFrame:
+def _entity_key(entity: Column) -> Column:
+    return F.xxhash64(entity["kind"], F.lower(entity["value"]))
+
+
+def _neighbouring_terms(personal: DataFrame, reach: int) -> DataFrame:
     """One row for each `entity` and occurrence of a `term` near it, with the term's span."""
-    blanked = replace_spans(
-        F.col("text"), F.col("entities"), lambda s: F.repeat(F.lit(" "), s["end"] - s["start"])
-    )
 
     def around(pages: Column, entity: Column) -> Column:
         # The excerpt is one longer at each side, which shows the terms that it cuts.
@@ -156,7 +174,7 @@ def _neighbouring_terms(found: DataFrame, reach: int) -> DataFrame:
         terms = F.transform(
             let(excerpt(pages, offset, high + 1), lambda context: matches(context, _TERM)),
             lambda term: F.struct(
-                F.xxhash64(entity["kind"], F.lower(entity["value"])).alias("entity"),
+                _entity_key(entity).alias("entity"),
                 F.lower(term["value"]).alias("term"),
                 (offset + term["start"]).alias("start"),
                 (offset + term["end"]).alias("end"),
@@ -168,11 +186,10 @@ def _neighbouring_terms(found: DataFrame, reach: int) -> DataFrame:
         return F.filter(ordered, lambda one, i: ~one.eqNullSafe(F.get(ordered, i - 1)))
 
     near_any = let(
-        paginate(blanked),
+        paginate(F.col("blanked")),
         lambda pages: F.flatten(F.transform("entities", lambda entity: around(pages, entity))),
     )
-    meetings = F.when(F.size("entities") > 0, let(F.sort_array(near_any), without_repeats))
-    return found.select(*_DOCUMENT, F.inline(meetings))
+    return personal.select(F.inline(let(F.sort_array(near_any), without_repeats)))
 
 
 def _with_forms(terms: DataFrame) -> DataFrame:
@@ -183,34 +200,84 @@ def _with_forms(terms: DataFrame) -> DataFrame:
 
 
 def _revealing_terms(
-    neighbours: DataFrame, vocabulary: Staged, max_disclosure: float, min_texts: int
+    personal: DataFrame, vocabulary: Staged, reach: int, max_disclosure: float, min_texts: int
 ) -> DataFrame:
-    """Each `entity` and `term` that reveals it, with its longest safe `prefix`, possibly empty."""
+    """Each document's revealing `term`s, with their longest safe `prefix`, possibly empty."""
     pairs = materialise(
-        neighbours.groupBy("entity", "term").agg(
-            F.count("*").alias("together"), F.count_distinct("text_hash").alias("texts")
-        )
+        _neighbouring_terms(personal, reach)
+        .groupBy("entity", "term")
+        .agg(F.count("*").alias("beside"))
     )
-    form = ["kept", "form"]
-    meetings = stage(
-        _with_forms(pairs)
-        .groupBy("entity", *form)
-        .agg(F.sum("together").alias("of_both"), F.max("texts").alias("texts"))
+    whole_text = F.concat_ws(" ", "blanked", "entities.value")
+    all_terms = F.regexp_extract_all(whole_text, F.lit(_TERM), 0)
+    holders = stage(
+        personal.withColumn("size", F.size(all_terms))
+        .withColumn("entity", F.explode(F.array_distinct(F.transform("entities", _entity_key))))
+        .groupBy(*_DOCUMENT, "entity")
+        .agg(F.sum("size").alias("size"))
+    )
+    of_entity = Lookup.of(
+        pairs.groupBy("entity")
+        .agg(F.sum("beside").alias("of_entity"))
+        .join(holders.rows.groupBy("entity").agg(F.sum("size").alias("of_texts")), "entity")
+    )
+    forms = stage(_with_forms(pairs).select("entity", *_FORM).distinct())
+    near_any = Lookup.of(forms.rows.select(*_FORM).distinct())
+    counted = _with_forms(vocabulary.rows).groupBy(*_FORM)
+    overall = counted.agg(F.sum("occurrences").alias("of_form"))
+    of_form = Lookup.of(near_any.join_unskewed(overall, _FORM, "left_semi"))
+
+    def discloses_too_much(of_both: str) -> Column:
+        information = F.log(F.lit(vocabulary.figures["total"] or 1) / F.col("of_entity"))
+        disclosed = information + F.log(F.col(of_both) / F.col("of_form"))
+        return disclosed > max_disclosure * information
+
+    # A form that would be safe even if it filled all the entity's texts need not be counted there.
+    suspects = Lookup.of(
+        of_entity.join(of_form.join(forms, _FORM), ["entity"]).where(discloses_too_much("of_texts"))
+    )
+    mentions = personal.select(*_DOCUMENT, F.explode(all_terms).alias("term"))
+    meetings = stage(_meetings(suspects.select("entity", *_FORM), holders, mentions))
+    together = meetings.rows.groupBy("entity", *_FORM).agg(
+        F.sum("mentions").alias("of_both"), F.count_distinct("text_hash").alias("texts")
     )
-    near_any = Lookup.of(meetings.rows.select(*form).distinct())
-    overall = _with_forms(vocabulary.rows).groupBy(*form).agg(F.sum("occurrences").alias("of_form"))
-    of_form = Lookup.of(near_any.join_unskewed(overall, form, "left_semi"))
-    of_entity = Lookup.of(pairs.groupBy("entity").agg(F.sum("together").alias("of_entity")))
-
-    information = F.log(F.lit(vocabulary.figures["total"] or 1) / F.col("of_entity"))
-    disclosed = information + F.log(F.col("of_both") / F.col("of_form"))
     unsafe = Lookup.of(
-        of_entity.join(of_form.join(meetings, form), ["entity"])
-        .where(disclosed > max_disclosure * information)
-        .select("entity", *form, "texts")
+        suspects.join_unskewed(together, ["entity", *_FORM], "inner")
+        .where(discloses_too_much("of_both"))
+        .select("entity", *_FORM, "texts")
     )
     terms = unsafe.table.where((F.col("kept") == 0) & (F.col("texts") >= min_texts))
     options = _with_forms(terms.select("entity", F.col("form").alias("term")))
     safe_form = F.when(F.col("texts").isNull(), F.col("form")).otherwise("")
-    judged = unsafe.join_unskewed(options, ["entity", *form], "left")
-    return judged.groupBy("entity", "term").agg(F.max(safe_form).alias("prefix"))
+    judged = unsafe.join_unskewed(options, ["entity", *_FORM], "left")
+    prefixes = Lookup.of(judged.groupBy("entity", "term").agg(F.max(safe_form).alias("prefix")))
+
+    # A term that reveals two entities of a text gets the shorter, and so safer, of its prefixes.
+    whole = meetings.narrowed(lambda rows: rows.where("kept = 0").withColumnRenamed("form", "term"))
+    in_texts = prefixes.join(whole, ["entity", "term"], "inner")
+    return in_texts.groupBy(*_DOCUMENT, "term").agg(F.min("prefix").alias("prefix"))
+
+
+def _meetings(suspects: Lookup, holders: Staged, mentions: DataFrame) -> DataFrame:
+    """The number of `mentions` of each suspect `form` in each document that holds its `entity`.
+
+    An entity in very many texts has very many suspects, and a long list of entities has very many
+    terms. So each document and entity goes through the shorter list and looks up the other.
+    """
+    counts = mentions.groupBy(*_DOCUMENT, F.lower("term").alias("term")).count()
+    in_text = Lookup.of(
+        Lookup.of(suspects.table.select(*_FORM).distinct())
+        .join(_with_forms(counts).drop("term"), _FORM, "left_semi")
+        .groupBy(*_DOCUMENT, *_FORM)
+        .agg(F.sum("count").alias("mentions"))
+    )
+    per_entity = Lookup.of(suspects.table.groupBy("entity").agg(F.count("*").alias("suspects")))
+    sized = stage(per_entity.join(holders, ["entity"], "inner"))
+    few_suspects = F.col("suspects") <= F.col("size")
+    by_entity = suspects.join(sized.where(few_suspects), ["entity"], "inner")
+    by_text = in_text.join(sized.where(~few_suspects), _DOCUMENT, "inner")
+    return (
+        in_text.join_unskewed(by_entity, [*_DOCUMENT, *_FORM], "inner")
+        .unionByName(suspects.join(by_text, ["entity", *_FORM], "left_semi"))
+        .drop("suspects", "size")
+    )

@@ -84,6 +84,26 @@ def test_revealing_terms_are_generalised_or_removed(spark):
         ]
 
 
+def test_a_surname_is_counted_and_replaced_far_from_the_address(spark):
+    filler = "ask of koalas at noon today " * 8
+    texts = [
+        f"{{0}} at {{1}} {filler}{'{0} ' * 20}",
+        f"{{0}} {filler}{{1}}",
+        "{0} {1}",
+        f"Kowalczyk {filler}",
+        *[filler] * 100,
+    ]
+    docs = documents(spark, [text.format("Kowalczyk", "jk@mail.invalid") for text in texts])
+    assert sanitised(docs) == [text.format("ko*", "[EMAIL]") for text in texts]
+
+
+def test_words_that_are_common_elsewhere_stay_in_a_long_list_of_addresses(spark):
+    listed = "".join(f"{prose(3, seed % 2)} u{seed}@mail.invalid " for seed in range(5000))
+    elsewhere = f"{prose(3, 0)} {prose(3, 1)} " * 10_000
+    expected = [re.sub(r"\S+@\S+", "[EMAIL]", listed), elsewhere]
+    assert sanitised(documents(spark, [listed, elsewhere])) == expected
+
+
 def test_odd_long_overlapping_and_repeated_rows(spark):
     runs = ["a" * 300_000 + " @", "7" * 300_000, "1 " * 100_000]
     many = [f"{prose(3, seed % 2)} u{seed}@mail.invalid " for seed in range(5000)]
@@ -94,7 +114,8 @@ def test_odd_long_overlapping_and_repeated_rows(spark):
         "",
         *ODD_TEXTS[1:],
         *runs,
-        re.sub(r"\S+@\S+", "[EMAIL]", texts[-2]),
+        # These words occur in no other text, so each of their mentions gives the addresses away.
+        "[REMOVED] [REMOVED] [REMOVED] [EMAIL] " * 5000,
         "[PHONE], [EMAIL]",
     ]
     assert sanitised(docs.limit(0)) == []
