@@ -26,10 +26,10 @@ from parcelflow.llm.row_keys import RowKeys, run_numbers, run_starts
 RARE = 1 << 62
 
 # What an n-gram seen once, twice or more gives up to shorter contexts, in twentieths of a count.
-# From three words on, those seen once give up everything and so need no node.
+# Each gives up less than its count, so every n-gram that was seen has a node and a share.
 DISCOUNT_UNIT = 20
 _PAIR_DISCOUNTS = np.array([0, 15, 22, 28])
-_LONGER_DISCOUNTS = np.array([0, 20, 22, 28])
+_LONGER_DISCOUNTS = np.array([0, 16, 22, 28])
 
 # Byte b stands for 2 ** ((1 - b) / 8). Zero is an absent node: no share, and a backoff of one.
 _STEPS_PER_BIT = 8
@@ -69,9 +69,7 @@ def build(
 
     for length, column in enumerate(words[1:], start=2):
         context_rows, context_counts = rows, node_counts
-        stored = np.full(len(column), -1)
-        stored[context_rows] = np.arange(len(context_rows))
-        context_of_row = stored[np.flatnonzero(new_node)][run_numbers(new_node)]
+        context_of_row = run_numbers(new_node)
         new_node |= run_starts(column)
         rows = np.flatnonzero(new_node)
         node_counts, contexts = np.add.reduceat(counts, rows), context_of_row[rows]
@@ -82,12 +80,10 @@ def build(
         if length == 2:
             spread_discounts[spread] = given_up[: len(spread)]
         left = node_counts - discounts / DISCOUNT_UNIT
-        kept = left > 0
-        rows, node_counts, contexts = rows[kept], node_counts[kept], contexts[kept]
         parts += [
             *_encode_children(contexts, len(context_rows), column[rows]),
             quantise(given_up / DISCOUNT_UNIT / context_counts),
-            quantise(left[kept] / context_counts[contexts]),
+            quantise(left / context_counts[contexts]),
         ]
     return elias_fano.join_parts(parts), spread_discounts
 

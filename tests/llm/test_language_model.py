@@ -31,7 +31,7 @@ def plain_scores(training, texts, order):
             yield [tuple(tokens[end - n : end]) for n in range(1, min(order, end) + 1)]
 
     def discount(gram):
-        return (0, 0.75 if len(gram) == 2 else 1, 1.1, 1.4)[min(counts[gram], 3)]
+        return (0, 0.75 if len(gram) == 2 else 0.8, 1.1, 1.4)[min(counts[gram], 3)]
 
     counts = Counter(gram for text in training for grams in ngrams(text) for gram in grams)
     totals, given_up = Counter(), Counter()
@@ -133,3 +133,9 @@ def test_word_order_matters_on_unseen_text(spark):
     scored = model.score(documents(spark, [unseen, " ".join(sorted(unseen.split()))]))
     fluent, jumbled = scored.orderBy("doc_id").collect()
     assert fluent.score > fluent.base_score > jumbled.score
+
+
+def test_a_trigram_seen_once_counts_for_more_than_its_bigrams(spark):
+    model = train_language_model(documents(spark, ["a b c", "d b e"]))
+    seen, crossed = model.score(documents(spark, ["a b c", "a b e"])).orderBy("doc_id").collect()
+    assert seen.base_score == crossed.base_score and seen.score > crossed.score
