@@ -13,12 +13,16 @@ import ahocorasick
 
 CONTEXT_CHARS = 48
 
+_BARE_VALUE = r"""["'`]?(?!//)([^\s"'`,;:=]{6,}={0,2})(?![^\s"'`,;])"""
+_QUOTED_VALUE = "|".join(rf"{quote}((?:[^{quote}\\]|\\.){{6,}}){quote}" for quote in "\"'`")
+_ASSIGNED = r"[:=]>?[ \t]*"
+
 # Patterns that aim at recall, most specific first. The first group is the candidate.
 _PATTERNS = {
     "private_key": r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*([\w+/][\w+/=\s\\]*[\w+/=])",
     "url_password": r"://[^\s:/@]{1,128}:([^\s/@]+)@",
     "web_token": r"(eyJ(?<![\w-]...)[\w-]{8,}\.[\w-]{8,}\.[\w-]+)",
-    "assignment": r"""[:=]>?[ \t]{0,8}["'`]?(?!//)([^\s"'`,;:=]{6,}={0,2})(?![^\s"'`,;])""",
+    "assignment": _ASSIGNED + _BARE_VALUE,
     "token": r"([\w+/-]{20,}={0,2})",
 }
 _COMPILED = {kind: re.compile(pattern, re.ASCII) for kind, pattern in _PATTERNS.items()}
@@ -38,6 +42,15 @@ EXAMPLE_WORDS = frozenset(
 FIXTURE_PATH_WORDS = frozenset("doc docs examples fixtures lock mock test tests vendor".split())
 SETTINGS_PATH_WORDS = frozenset("conf config credentials deploy env prod secrets settings".split())
 
+# A secret word, possibly the last part of a name, and the blanks after it.
+_NAMED = rf"(?:(?<![A-Za-z])|(?=[A-Z]))(?i:{'|'.join(sorted(SECRET_WORDS))})[ \t]+"
+# Whole values, which may hold other candidates. Looking ahead keeps one from hiding the next.
+_WHOLE_VALUES = {
+    "assignment": re.compile(rf"{_ASSIGNED}(?={_QUOTED_VALUE})", re.ASCII | re.DOTALL),
+    "named": re.compile(rf"{_NAMED}(?={_QUOTED_VALUE}|{_BARE_VALUE})", re.ASCII | re.DOTALL),
+}
+
+_BLANKS = re.compile(r"[ \t]{2,}")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _TEMPLATE = re.compile(r"^(?:\$\{|\$[A-Z_]+$|\{\{|<|\[|%\()|^[\w.]+[(\[]$|^[a-z_.]+\.\w+(\(\))?$")
 _HEX = re.compile(r"[0-9a-f-]+|[0-9A-F-]+")
@@ -50,7 +63,11 @@ class Candidate(NamedTuple):
 
 
 def find_candidates(text: str) -> list[Candidate]:
-    """The candidates in text order. Of two that overlap, the more specific kind stays."""
+    """The candidates in text order. Of two that overlap, the more specific kind stays.
+
+    A whole value comes before the candidates inside it. These stay too, because a harmless
+    sentence may quote a credential.
+    """
     found, claimed = [], bytearray(len(text))
     for kind, pattern in _COMPILED.items():
         for match in pattern.finditer(text):
@@ -58,14 +75,25 @@ def find_candidates(text: str) -> list[Candidate]:
             if claimed.find(1, start, end) < 0:
                 claimed[start:end] = b"\x01" * (end - start)
                 found.append(Candidate(start, end, kind))
-    return sorted(found)
+    for kind, pattern in _WHOLE_VALUES.items():
+        for match in pattern.finditer(text):
+            start, end = match.span(match.lastindex)
+            if claimed.find(0, start, end) >= 0:
+                found.append(Candidate(start, end, kind))
+    return sorted(found, key=lambda candidate: (candidate.start, -candidate.end))
 
 
 def in_context(text: str, candidate: Candidate) -> tuple[str, str, str]:
-    """The text just before a candidate, the candidate, and the text just after it."""
+    """The text just before a candidate, the candidate, and the text just after it.
+
+    A run of blanks before it counts as one, so that an aligned value still sees its name.
+    """
     start, end, _ = candidate
-    before, after = text[max(start - CONTEXT_CHARS, 0) : start], text[end : end + CONTEXT_CHARS]
-    return before, text[start:end], after
+    before, reach = "", 0
+    while len(before) < CONTEXT_CHARS and reach < start:
+        reach = min(2 * reach + CONTEXT_CHARS, start)
+        before = _BLANKS.sub(" ", text[start - reach : start])
+    return before[-CONTEXT_CHARS:], text[start:end], text[end : end + CONTEXT_CHARS]
 
 
 class Describer:

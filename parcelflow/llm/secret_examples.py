@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import random
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from parcelflow.llm.secret_candidates import (
     EXAMPLE_WORDS,
@@ -29,10 +29,11 @@ _BASE64 = _ALPHANUMERIC + "+/"
 # Prefixes that services publish for their tokens, and ways of writing down a setting.
 _TOKEN_PREFIXES = ("AIza", "ghp_", "glpat-", "hf_", "npm_", "sk-", "sk_live_", "xoxb-")
 _ASSIGNMENTS = ('{} = "{}"', "{}={}", "{}: {}", '"{}": "{}",', "{} = '{}'", "export {}={}", "{} {}")
+_QUOTED = ('{} = "{}"', '{}="{}"', '"{}": "{}",', "{}: '{}'", '{} "{}"')
 
 
-def starter_findings(dictionary: Sequence[str], count: int, seed: int = 0) -> Iterator[tuple]:
-    """About `count` rows of `FINDING_SCHEMA`, half of them secrets."""
+def starter_texts(dictionary: Sequence[str], count: int, seed: int = 0) -> Iterator[tuple]:
+    """`count` times a path, a text, the value planted in it, and whether that is a secret."""
     writer = _Writer(dictionary, seed)
     for number in range(count):
         is_secret = number % 2 == 0
@@ -40,10 +41,16 @@ def starter_findings(dictionary: Sequence[str], count: int, seed: int = 0) -> It
         text = writer.choice("   \n").join((writer.prose(), line, writer.prose()))
         if writer.random() < 0.1:
             text, value = text.upper(), value.upper()
+        yield writer.path(is_secret), text, value, is_secret
+
+
+def starter_findings(dictionary: Sequence[str], count: int, seed: int = 0) -> Iterator[tuple]:
+    """About `count` rows of `FINDING_SCHEMA`, half of them secrets."""
+    for path, text, value, is_secret in starter_texts(dictionary, count, seed):
         for candidate in find_candidates(text):
             before, found, after = in_context(text, candidate)
             if not is_secret or found == value:
-                yield writer.path(is_secret), before, found, after, is_secret
+                yield path, before, found, after, is_secret
 
 
 class _Writer(random.Random):
@@ -53,13 +60,17 @@ class _Writer(random.Random):
 
     def secret(self) -> tuple[str, str]:
         """A line that leaks a credential, and the credential."""
-        kind = self.choices(("named", "password", "bare", "url", "key"), (8, 4, 4, 2, 1))[0]
+        kinds = ("named", "password", "phrase", "bare", "url", "key")
+        kind = self.choices(kinds, (8, 4, 3, 4, 2, 1))[0]
         if kind == "named":
             value = self.choice((self._digest, self._random_text, self._branded))()
             return self._assigned(SECRET_WORDS, value), value
         if kind == "password":
             value = self._password()
             return self._assigned(SECRET_WORDS, value), value
+        if kind == "phrase":
+            value = self._phrase(self.choice((self._word, self._password, self._fragment)))
+            return self._assigned(SECRET_WORDS, value, _QUOTED), value
         if kind == "bare":
             value = self._branded()
             return value, value
@@ -71,8 +82,19 @@ class _Writer(random.Random):
 
     def harmless(self) -> tuple[str, str]:
         """A line that only looks as if it did, and the value that does."""
-        kinds = ("digest", "placeholder", "setting", "words", "bare")
-        kind = self.choices(kinds, (4, 4, 3, 5, 1))[0]
+        kinds = ("digest", "placeholder", "setting", "words", "bare", "sentence", "mention")
+        kind = self.choices(kinds, (4, 4, 3, 5, 1, 2, 2))[0]
+        if kind == "sentence":
+            value = self._phrase(self._word)
+            if self.random() < 0.5:
+                cited = self.choice((self._digest, self._random_text, self._figure))()
+                value = f"{value} {self.choice(sorted(PUBLIC_WORDS))} {cited} {self._word()}"
+            value = self.choice((value, value.capitalize() + self.choice(".!?")))
+            return self.choice(_QUOTED).format(self._word(), value), value
+        if kind == "mention":
+            value = self.choice((str.lower, str.capitalize))(self._word())
+            value += self.choice(("", "", ".", ")", "?"))
+            return f"{self.choice(sorted(SECRET_WORDS))} {value}", value
         if kind == "digest":
             value = self.choice((self._digest, self._digest, self._random_text))()
             return self._assigned(PUBLIC_WORDS, value), value
@@ -100,9 +122,18 @@ class _Writer(random.Random):
     def _drawn(self, alphabet: str, shortest: int, longest: int) -> str:
         return "".join(self.choices(alphabet, k=self.randint(shortest, longest)))
 
-    def _assigned(self, names: frozenset[str], value: str) -> str:
+    def _fragment(self) -> str:
+        return self._drawn(_ALPHANUMERIC + "!#%*", 3, 8)
+
+    def _phrase(self, part: Callable[[], str]) -> str:
+        separator = self.choice((" ", " ", ",", ";", ", "))
+        return separator.join(part() for _ in range(self.randint(2, 6)))
+
+    def _assigned(
+        self, names: frozenset[str], value: str, forms: Sequence[str] = _ASSIGNMENTS
+    ) -> str:
         name = self.choice(("", "", "api_", f"{self._word()}_")) + self.choice(sorted(names))
-        return self.choice(_ASSIGNMENTS).format(self.choice((name, name.upper())), value)
+        return self.choice(forms).format(self.choice((name, name.upper())), value)
 
     def _digest(self) -> str:
         groups = self.choice(((32,), (40,), (40,), (64,), (8, 4, 4, 4, 12)))

@@ -21,7 +21,7 @@ from pyspark.sql.types import DataType
 from parcelflow.llm.rows import each, text_or_empty, utf8
 from parcelflow.llm.secret_candidates import Describer, find_candidates, in_context
 from parcelflow.llm.secret_examples import FINDING_SCHEMA, starter_findings
-from parcelflow.llm.spans import replace_spans
+from parcelflow.llm.spans import let, replace_spans, running
 from parcelflow.sources.storage import materialise, scratch_path, small_table
 
 _FINDINGS = "array<struct<start: int, end: int, kind: string, probability: double>>"
@@ -188,7 +188,17 @@ def redact_secrets(
 
 
 def _likely(findings: Column, threshold: float) -> Column:
-    return F.filter(findings, lambda finding: finding["probability"] >= threshold)
+    """The findings that reach the threshold, except those inside another that does."""
+
+    def outermost(secrets: Column) -> Column:
+        return let(
+            running(secrets["end"], F.greatest),
+            lambda covered: F.filter(
+                secrets, lambda one, i: one["end"] > F.coalesce(F.get(covered, i - 1), F.lit(0))
+            ),
+        )
+
+    return let(F.filter(findings, lambda finding: finding["probability"] >= threshold), outermost)
 
 
 def _redacted(text: Column, secrets: Column) -> Column:
