@@ -15,7 +15,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelflow.llm.rows import WORD, join_by_id, one_row_per_id, text_or_empty, unused_name
+from parcelflow.llm.rows import (
+    WORD,
+    distinct_documents,
+    document_key,
+    join_by_id,
+    text_or_empty,
+    unused_name,
+)
 from parcelflow.operators.lookup import Lookup
 from parcelflow.operators.ordered import OrderedGroups, row_number, running_sum
 from parcelflow.operators.staging import Staged, stage
@@ -28,22 +35,23 @@ class Mix:
     `sizes` has each document's `doc_id`, `source` and `size` in words. `sources` has each
     `source`, its `source_size`, `target` and number of `blocks`. `pieces` is the stream, in the
     order of `slot` and then `place`: `n_words` from `first_word` of `doc_id`, in its pass `epoch`.
+    In `sizes` and `pieces`, `variant` tells apart the documents that share an id.
     """
 
     docs: DataFrame
     id_column: str
+    variant_column: str
     sizes: Staged
     sources: Lookup
     pieces: DataFrame
 
     def usage(self) -> DataFrame:
         """Each `doc_id`, its `size`, `source_size` and `target`, words `taken`, and `source`."""
-        taken = self.pieces.groupBy(F.col("doc_id").alias("taken_id")).agg(
-            F.sum("n_words").alias("taken")
-        )
+        key = document_key("doc_id", "variant")
+        taken = self.pieces.groupBy(key.alias("taken_key")).agg(F.sum("n_words").alias("taken"))
         return (
             self.sources.join(self.sizes, ["source"])
-            .join(taken, F.col("doc_id").eqNullSafe(F.col("taken_id")), "left")
+            .join(taken, key == F.col("taken_key"), "left")
             .withColumn("taken", F.coalesce("taken", F.lit(0)))
             .select("doc_id", "size", "source_size", "target", "taken", "source")
         )
@@ -54,14 +62,15 @@ class Mix:
         The one document per source that the target cuts is in if half of it or more is taken.
         """
         passes = (
-            self.pieces.groupBy("doc_id", "epoch", "size")
+            self.pieces.groupBy(document_key("doc_id", "variant").alias("key"), "epoch", "size")
             .agg(F.sum("n_words").alias("taken"), F.min(F.struct("slot", "place")).alias("turn"))
             .where("2 * taken >= size")
-            .select("doc_id", "turn")
+            .select("key", "turn")
         )
         turn = unused_name(self.docs, "turn")
-        mixed = join_by_id(self.docs, Lookup.of(passes), self.id_column, "inner", attach_as=turn)
-        return mixed.orderBy(turn).drop(turn)
+        key = document_key(self.id_column, self.variant_column)
+        mixed = join_by_id(self.docs, Lookup.of(passes), key, "inner", attach_as=turn)
+        return mixed.orderBy(turn).drop(turn, self.variant_column)
 
 
 def mix_sources(
@@ -84,14 +93,16 @@ def mix_sources(
     and the same seed gives the same mix however the rows are partitioned.
 
     A null source is a source like any other. Sources without a positive weight and texts that are
-    null or blank give nothing. Long texts span several blocks. Rows that share an id count as one
-    document, with the least text and source. An empty table gives an empty mix, and other columns
-    are carried along.
+    null or blank give nothing. Long texts span several blocks. Rows equal in id, text and source
+    count as one document, and all others take part, even under a null or shared id. An empty table
+    gives an empty mix, and other columns are carried along.
     """
-    docs = one_row_per_id(docs, id_column, text_column, source_column)
+    variant = unused_name(docs, "variant")
+    docs = distinct_documents(docs, id_column, variant, text_column, source_column)
     sizes = stage(
         docs.select(
             F.col(id_column).alias("doc_id"),
+            F.col(variant).alias("variant"),
             F.col(source_column).alias("source"),
             F.regexp_count(text_or_empty(text_column), F.lit(WORD)).cast("long").alias("size"),
         ),
@@ -109,7 +120,7 @@ def mix_sources(
     pieces = _pieces(sizes, sources, block_words, seed).join(
         slots, F.expr("source <=> owner AND block = owned")
     )
-    return Mix(docs, id_column, sizes, sources, pieces.drop("owner", "owned", "block"))
+    return Mix(docs, id_column, variant, sizes, sources, pieces.drop("owner", "owned", "block"))
 
 
 def van_der_corput(index: Column, bits: int) -> Column:
@@ -188,8 +199,9 @@ def _pieces(sizes: Staged, sources: Lookup, block_words: int, seed: int) -> Data
     with_quotas = sources.select("source", "source_size", "quota").join(
         sizes.where(F.col("size") > 0), ["source"]
     )
+    document = ["doc_id", "variant"]
     shuffled = OrderedGroups.by_ranges(
-        with_quotas, ["source"], [F.xxhash64(F.lit(seed), "doc_id"), "doc_id"]
+        with_quotas, ["source"], [F.xxhash64(F.lit(seed), *document), *document]
     ).scan(words_so_far=running_sum("size"))
     blocks = F.expr(f"sequence(start div {block_words}, (end - 1) div {block_words})")
     block_start = F.col("block") * block_words
@@ -204,7 +216,7 @@ def _pieces(sizes: Staged, sources: Lookup, block_words: int, seed: int) -> Data
         .select(
             "source",
             "block",
-            "doc_id",
+            *document,
             "size",
             "epoch",
             (first - F.col("start")).alias("first_word"),

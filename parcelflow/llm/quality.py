@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelflow.functions.columns import as_column
-from parcelflow.llm.rows import join_by_id, one_row_per_id, per_text
+from parcelflow.llm.rows import distinct_documents, document_key, join_by_id, per_text, unused_name
 from parcelflow.llm.vectors import as_matrix
 from parcelflow.operators.lookup import Lookup
 from parcelflow.operators.staging import stage
@@ -61,6 +61,7 @@ def score_quality(
     label_column: str = "quality",
     threshold: float = 0.5,
     training_rows: int = 100_000,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Each row's `doc_id`, `host`, `path`, probabilities of being good, and whether to `keep` it.
 
@@ -71,7 +72,7 @@ def score_quality(
     Null texts count as empty, and texts of any length are read whole. A null host or path is a
     site like any other. Null labels are ignored and repeated ones averaged. Without labels, and
     exactly at the threshold, documents are kept. Repeated rows each get a result, an empty table
-    gives no rows, and other columns are ignored.
+    gives no rows, and other columns are ignored unless `carry` names them.
     """
     described = stage(
         docs.select(
@@ -79,6 +80,7 @@ def score_quality(
             as_column(host).alias("host"),
             as_column(path).alias("path"),
             per_text(_style, "array<float>", text_column).alias("style"),
+            *carry,
         )
     )
     known = labels.groupBy(F.col(id_column).alias("doc_id")).agg(
@@ -108,6 +110,7 @@ def score_quality(
         path_rate.alias("path_rate"),
         probability.alias("probability"),
         (F.round(probability, 9) >= threshold).alias("keep"),
+        *carry,
     )
 
 
@@ -115,18 +118,24 @@ def drop_low_quality(
     docs: DataFrame,
     labels: DataFrame,
     *,
+    host: Column | str,
+    path: Column | str,
     id_column: str = "doc_id",
     text_column: str = "text",
     **options,
 ) -> DataFrame:
     """Keep, unchanged, the documents that `score_quality` accepts with these options.
 
-    Rows that share an id count as one document, with the least of their texts.
+    Rows equal in id, text, host and path count as one document. Others under a null or shared id
+    are each judged on their own.
     """
-    docs = one_row_per_id(docs, id_column, text_column)
-    scored = score_quality(docs, labels, id_column=id_column, text_column=text_column, **options)
-    rejected = Lookup.of(scored.where("NOT keep").select("doc_id"))
-    return join_by_id(docs, rejected, id_column, "left_anti")
+    variant = unused_name(docs, "variant")
+    docs = distinct_documents(docs, id_column, variant, text_column, host, path)
+    columns = {"host": host, "path": path, "id_column": id_column, "text_column": text_column}
+    scored = score_quality(docs, labels, carry=[variant], **columns, **options)
+    rejected = scored.where("NOT keep").select(document_key("doc_id", variant).alias("key"))
+    key = document_key(id_column, variant)
+    return join_by_id(docs, Lookup.of(rejected), key, "left_anti").drop(variant)
 
 
 def _style(text: bytes) -> list[float]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
 import pyarrow as pa
@@ -52,29 +52,57 @@ def unused_name(rows: DataFrame, name: str) -> str:
 
 
 def join_by_id(
-    rows: DataFrame, lookup: Lookup, id_column: str, how: str, attach_as: str | None = None
+    rows: DataFrame, lookup: Lookup, id_column: Column | str, how: str, attach_as: str | None = None
 ) -> DataFrame:
     """Join rows of any columns to a lookup, whose first column holds their ids.
 
     The result has the columns of `rows`, and with `attach_as` a struct of the lookup's others.
     """
     key, *others = lookup.table.columns
-    wrapped = rows.select(F.col(id_column).alias(key), F.struct("*").alias("whole_row"))
+    wrapped = rows.select(as_column(id_column).alias(key), F.struct("*").alias("whole_row"))
     attached = [F.struct(*others).alias(attach_as)] if attach_as else []
     return lookup.join_unskewed(wrapped, [key], how).select("whole_row.*", *attached)
 
 
 def one_row_per_id(rows: DataFrame, id_column: str, *preference: Column | str) -> DataFrame:
     """Of the rows that share an id, keep the first by `preference`. Only they are shuffled."""
-    ids = rows.groupBy(F.col(id_column).alias("id")).count()
-    repeated = Lookup.of(ids.where("count > 1").select("id"))
+    repeated = _repeated_ids(rows, id_column)
     if repeated.staged.row_count == 0:
         return rows
-    place = unused_name(rows, "place")
-    firsts = (
-        join_by_id(rows, repeated, id_column, "left_semi")
-        .withColumn(place, F.row_number().over(Window.partitionBy(id_column).orderBy(*preference)))
-        .where(F.col(place) == 1)
-        .drop(place)
-    )
+    firsts = _firsts(join_by_id(rows, repeated, id_column, "left_semi"), [id_column], preference)
     return join_by_id(rows, repeated, id_column, "left_anti").union(firsts)
+
+
+def distinct_documents(
+    rows: DataFrame, id_column: str, variant: str, *content: Column | str
+) -> DataFrame:
+    """Keep one of the rows that are equal in id and `content`, and add the column `variant`.
+
+    It is a hash of the content where rows share an id, even a null one, and otherwise null. Only
+    the rows that share an id are shuffled.
+    """
+    repeated, no_variant = _repeated_ids(rows, id_column), F.lit(None).cast("long")
+    if repeated.staged.row_count == 0:
+        return rows.withColumn(variant, no_variant)
+    # The hash passes over nulls, so it is told which parts they are.
+    digest = F.xxhash64(*content, *(as_column(part).isNull() for part in content))
+    shared = join_by_id(rows, repeated, id_column, "left_semi").withColumn(variant, digest)
+    alone = join_by_id(rows, repeated, id_column, "left_anti").withColumn(variant, no_variant)
+    return alone.union(_firsts(shared, [id_column, variant], [variant]))
+
+
+def document_key(id_column: str, variant: str) -> Column:
+    """What tells the `distinct_documents` apart. Keys sort by id, with null ids last."""
+    id_ = F.col(id_column)
+    return F.struct(id_.isNull().alias("no_id"), id_.alias("id"), F.col(variant).alias("variant"))
+
+
+def _repeated_ids(rows: DataFrame, id_column: str) -> Lookup:
+    ids = rows.groupBy(F.col(id_column).alias("id")).count()
+    return Lookup.of(ids.where("count > 1").select("id"))
+
+
+def _firsts(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    place = unused_name(rows, "place")
+    ranked = rows.withColumn(place, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return ranked.where(F.col(place) == 1).drop(place)

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelflow.llm.rows import join_by_id, one_row_per_id, per_text
+from parcelflow.llm.rows import distinct_documents, document_key, join_by_id, per_text, unused_name
 from parcelflow.operators.components import connected_components
 from parcelflow.operators.lookup import Lookup
 from parcelflow.operators.staging import spread, stage
@@ -126,15 +126,16 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep the document with the least id of each of the `near_duplicate_groups`, unchanged.
 
-    Rows that share an id count as one document, with the least of their texts.
+    Rows equal in id and text count as one document. Different texts under a null or shared id
+    each take part, and a group keeps exactly one document even if several have its least id.
     """
-    docs = one_row_per_id(docs, id_column, text_column)
+    variant = unused_name(docs, "variant")
+    docs = distinct_documents(docs, id_column, variant, text_column)
+    key = document_key(id_column, variant)
     groups = near_duplicate_groups(
-        docs,
-        id_column=id_column,
-        text_column=text_column,
+        docs.select(key.alias("doc_id"), F.col(text_column).alias("text")),
         shingle_words=shingle_words,
         max_distance=max_distance,
     )
     surplus = Lookup.of(groups.where("NOT doc_id <=> component_id").select("doc_id"))
-    return join_by_id(docs, surplus, id_column, "left_anti")
+    return join_by_id(docs, surplus, key, "left_anti").drop(variant)

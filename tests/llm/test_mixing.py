@@ -59,6 +59,16 @@ def test_hot_tiny_null_and_empty_sources(spark):
     assert empty.usage().count() == empty.documents().count() == 0
 
 
+def test_different_documents_under_a_null_or_shared_id_all_take_part(spark):
+    rows = [(id_, prose(10, seed), "a") for id_ in (None, 1) for seed in range(3)]
+    rows += [(1, prose(10, 0), "b"), (2, prose(50, 4), "b")]
+    docs = with_clashes(small_table(spark, rows, SCHEMA), "variant")
+    mix = mix_sources(docs.union(docs.where("source = 'a'")), (1, 1))
+    expected = [(id_, len(text.split()), 60, source) for id_, text, source in rows]
+    assert_same_rows(mix.usage().select("doc_id", "taken", "source_size", "source"), expected)
+    assert Counter(mix.documents().collect()) == Counter(docs.collect())
+
+
 def test_the_stream_is_even_made_of_equal_blocks_and_repeatable(spark):
     rows = [(at, prose(10 + at % 50, at), "abcd"[at % 4]) for at in range(400)]
     docs = with_clashes(small_table(spark, rows, SCHEMA), "turn", "slot")

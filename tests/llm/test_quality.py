@@ -69,6 +69,14 @@ def test_odd_long_and_repeated_rows_keep_their_columns(spark):
     assert drop_low_quality(docs.limit(0), labels, **no_site()).count() == 0
 
 
+def test_texts_under_a_null_or_shared_id_are_each_judged(spark):
+    texts = [junk(seed) if seed % 2 else prose(60, seed) for seed in range(40)]
+    rows = list(zip([*range(30), *[None] * 5, *[99] * 5], texts))
+    docs = small_table(spark, rows + rows[-7:], "doc_id long, text string")
+    labels = labelled(spark, [(at, 1 - at % 2) for at in range(30)])
+    assert_same_rows(drop_low_quality(docs, labels, **no_site()), rows[::2])
+
+
 def test_without_labels_everything_is_kept(spark):
     scored = score_quality(documents(spark, ODD_TEXTS), labelled(spark, []), **no_site())
     assert_same_rows(scored.select("probability", "keep"), [(0.5, True)] * len(ODD_TEXTS))

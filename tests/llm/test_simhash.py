@@ -77,3 +77,10 @@ def test_one_document_of_each_group_stays_with_its_columns(spark):
     kept = drop_near_duplicates(docs.union(docs))
     assert kept.columns == docs.columns
     assert_same_rows(kept, docs.where("doc_id IN (0, 1, 3)"))
+
+
+def test_texts_under_a_null_or_shared_id_go_only_if_they_are_near_duplicates(spark):
+    distinct = [(id_, prose(50, seed)) for seed, id_ in enumerate([None, None, 7, 7, 8])]
+    copies = [(id_, distinct[at][1].upper()) for id_, at in ((None, 0), (7, 2), (None, 4))]
+    kept = drop_near_duplicates(small_table(spark, distinct + copies, "doc_id long, text string"))
+    assert_same_rows([(id_, text.lower()) for id_, text in tuples(kept)], distinct)
