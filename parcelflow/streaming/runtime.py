@@ -11,13 +11,16 @@ from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from parcelflow.operators.lookup import Lookup
+from parcelflow.operators.records import latest
 from parcelflow.settings import configured
 from parcelflow.sources import storage
 from parcelflow.sources.output import OutputFolder
-from parcelflow.sources.snapshots import KeyedTable, SnapshotTable
+from parcelflow.sources.snapshots import SnapshotTable
 from parcelflow.sources.tables import SCHEMAS, read_full_width, table_path
 
 # The most input files that one batch takes. If it is unset, a run is a single batch.
@@ -125,28 +128,41 @@ def fold_stream(
     reduce_rows: Step,
     on_change: Callable[[DataFrame, DataFrame, int], None] | None = None,
 ) -> DataFrame:
-    """Keep the `KeyedTable` called `name` equal to `reduce_rows` of all rows so far. Return it.
+    """Keep `reduce_rows`, an aggregation by `key`, of all rows so far in Spark's state. Return it.
 
-    The table's version is the number of the last batch in it, so a repeated batch is skipped.
-    Before a batch is merged, `on_change` gets its keys' old rows, their new rows and its number.
-    It may get the same batch again after a restart.
+    Each batch writes its keys' new rows to a folder of its own under `name`, which a repeat of the
+    batch overwrites. Then `on_change` gets those keys' old rows, their new rows and the batch's
+    number. It may get the same batch again after a restart.
     """
-    table = KeyedTable(output.spark, f"{output.path}/{name}", key, reduce_rows)
+    spark, path, reduced = output.spark, f"{output.path}/{name}", reduce_rows(stream)
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        if table.version() == batch_id:
-            return
-        if table.version() != batch_id - 1:
+    def read(folder: str) -> DataFrame:
+        return spark.read.schema(reduced.schema).parquet(storage.escape_glob(folder))
+
+    def newest(rows: DataFrame) -> DataFrame:
+        return latest(rows, [key], ["batch"]).drop("batch")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        previous, folder, following = (f"{path}/batch={batch_id + step}" for step in (-1, 0, 1))
+        if storage.exists(spark, following) or storage.exists(spark, previous) != (batch_id > 0):
             raise RuntimeError(f"{name} and its checkpoint are out of step at batch {batch_id}")
-        with storage.scratch_scope():
-            news = storage.materialise(reduce_rows(batch))
-            if on_change:
-                old = table.read_keys(news) if table.exists() else news.limit(0)
-                on_change(old, reduce_rows(old.unionByName(news)), batch_id)
-            table.merge(news)
-
-    catch_up(output, {name: stream.writeStream.foreachBatch(merge_batch)})
-    return table.read() if table.exists() else output.spark.createDataFrame([], stream.schema)
+        batch.sortWithinPartitions(key).write.mode("overwrite").parquet(folder)
+        if on_change:
+            with storage.scratch_scope():
+                new, earlier = read(folder), read(path).where(F.col("batch") < batch_id)
+                on_change(newest(_with_keys_of(earlier, new, key)), new, batch_id)
+
+    catch_up(output, {name: reduced.writeStream.outputMode("update").foreachBatch(write_batch)})
+    if not storage.exists(spark, path):
+        return spark.createDataFrame([], reduced.schema)
+    return newest(read(path))
+
+
+def _with_keys_of(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The stored rows of the keys in `rows`. Files outside the keys' range are skipped."""
+    keys = Lookup.of(rows.select(key), least=F.min(key), greatest=F.max(key))
+    least, greatest = (F.lit(keys.staged.figures[end]) for end in ("least", "greatest"))
+    return keys.join_unskewed(stored.where(F.col(key).between(least, greatest)), [key], "left_semi")
 
 
 def publish_aggregate(output: OutputFolder, name: str, totals: DataFrame) -> DataFrame:

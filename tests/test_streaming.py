@@ -174,7 +174,15 @@ def test_corrected_absurd_prices_leave_no_trace_in_the_volume(spark, tmp_path, o
     assert volume_after(5, "a", "0") == {"B": 5}
 
 
-@pytest.mark.parametrize("name", ["stream_feed_ingest", "stream_listing_sale_matches"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_feed_ingest",
+        "stream_listing_sale_matches",
+        "stream_county_month_sales",
+        "stream_current_listings",
+    ],
+)
 def test_state_is_kept_on_disk_without_changing_the_session(spark, awkward_dir, output, name):
     all_jobs()[name](spark, awkward_dir, output_dir=output.path)
     kinds = {file.suffix for file in Path(output.path).glob("checkpoints/*/state/**/1.*")}
