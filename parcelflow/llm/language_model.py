@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from parcelflow.llm import ngram_trie, varints
 from parcelflow.llm.ngram_trie import BACKOFFS, DISCOUNT_UNIT, SHARES, Trie
+from parcelflow.llm.row_keys import RowKeys
 from parcelflow.llm.rows import utf8
 from parcelflow.llm.token_blocks import Block, Layout, hashed_blocks
 from parcelflow.operators.staging import spread, stage
@@ -33,6 +35,8 @@ _ADDED_COUNT = 0.5
 # A word is spread if it would fill more than this share of a shard.
 _SPREAD_SHARE = 1 / 8
 _NGRAMS_AT_ONCE = 2**15
+# For texts as large as the model or larger. Each pass shuffles the model, so more save little.
+_MOST_PASSES = 3
 
 
 class _Totals(NamedTuple):
@@ -61,8 +65,11 @@ class LanguageModel:
         Both scores are log10 probabilities of the text and its end: by word counts alone, and by
         the n-gram model. A null or blank text is just an end, and texts of any length are scored
         whole. Every row, repeated or not, gets a result, and other columns are ignored.
+
+        Questions and answers take more room than their texts. The blocks are therefore dealt over
+        a few passes, each of which leaves only its scores on disk.
         """
-        layout, totals, task_tokens = self.layout, self.totals, self.task_tokens
+        layout, task_tokens = self.layout, self.task_tokens
         texts = _texts(docs, id_column, text_column)
         id_type = texts.schema["doc_id"].dataType
         blocks = stage(
@@ -73,23 +80,34 @@ class LanguageModel:
             ).withColumn("block", F.monotonically_increasing_id()),
             tokens=F.sum("size"),
         )
-        questions = blocks.rows.drop("doc_ids").mapInArrow(
+        load = (blocks.figures["tokens"] or 1) / (layout.shard_count * task_tokens)
+        passes = math.ceil(min(load, 1) * _MOST_PASSES)
+        # Shards are copied if the texts outweigh the model, to keep the questions per task few.
+        copies = math.ceil(load / passes / 2)
+        # An id holds the block's partition above its place there, so their sum deals blocks evenly.
+        pass_number = (F.shiftright("block", 33) + F.col("block") % 2**33) % passes
+        with freeing_shuffles(docs.sparkSession):
+            scores = [
+                materialise(self._score_blocks(blocks.rows.where(pass_number == at), copies))
+                for at in range(passes)
+            ]
+        blocks.release()
+        return reduce(DataFrame.union, scores)
+
+    def _score_blocks(self, blocks: DataFrame, copies: int) -> DataFrame:
+        # Every function below is shipped anew for each pass, and kept on each executor's disk.
+        layout, totals = self.layout.without_ranks(), self.totals
+        id_type = blocks.schema["doc_ids"].dataType.elementType
+        questions = blocks.drop("doc_ids").mapInArrow(
             lambda batches: _ask(batches, layout), _message_schema(layout.word_columns, "block")
         )
-
-        # Shards are copied if the texts outweigh the model, to keep the questions per task few.
-        load = (blocks.figures["tokens"] or 1) / (layout.shard_count * task_tokens)
-        copies = math.ceil(load / 2)
         asked = questions.withColumn("copy", F.pmod(F.hash("block"), F.lit(copies)))
         tries = self.shards.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
         answers = _together(asked, tries, "shard", "copy").applyInArrow(
             lambda messages, shard: _answer(messages, shard, layout.word_columns),
             _message_schema(_answer_columns(layout.order), "block"),
         )
-        # The questions are the largest shuffle. Once the answers are stored, they can go.
-        with freeing_shuffles(docs.sparkSession):
-            answers = materialise(answers)
-        return _together(blocks.rows, answers, "block").applyInArrow(
+        return _together(blocks, answers, "block").applyInArrow(
             lambda block, replies: _interpolate(block, replies, layout, totals),
             f"doc_id {id_type.simpleString()}, n_tokens long, n_known long, "
             "base_score double, score double",
@@ -238,8 +256,9 @@ def _answer(messages: pa.Table, shard: pa.Table, word_columns: Sequence[str]) ->
     }
     if len(shard) and len(messages):
         trie = Trie.mapped(shard["image"][0].as_buffer(), SparkFiles.getRootDirectory())
+        order = _by_beginning(words)
         for start in range(0, bounds[-1], _NGRAMS_AT_ONCE):
-            rows = slice(start, start + _NGRAMS_AT_ONCE)
+            rows = order[start : start + _NGRAMS_AT_ONCE]
             for column, found in zip(answers.values(), trie.look_up([one[rows] for one in words])):
                 column[rows] = found
     packed = {"count": varints.pack(answers.pop("count"), bounds)}
@@ -247,6 +266,16 @@ def _answer(messages: pa.Table, shard: pa.Table, word_columns: Sequence[str]) ->
     return pa.table({"shard": messages["shard"], **packed, "block": messages["block"]})
 
 
+def _by_beginning(words: Sequence[np.ndarray]) -> np.ndarray:
+    """An order in which the n-grams of all blocks that begin alike share their way down the trie.
+
+    Only speed depends on it, so the low bits of each code are enough to sort by.
+    """
+    beginnings = [column & (2**20 - 1) for column in words[:2]]
+    (*_, places), _ = RowKeys([*beginnings, np.arange(len(words[0]))]).counted()
+    return places
+
+
 def _interpolate(stored: pa.Table, replies: pa.Table, layout: Layout, totals: _Totals) -> pa.Table:
     """Score a block's documents. Dealing its n-grams again shows which answer belongs where."""
     block, replies = _load_block(stored), replies.sort_by("shard")

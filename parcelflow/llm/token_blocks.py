@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -95,6 +95,10 @@ class Layout:
         renumbered[by_hash[by_code]] = np.arange(len(codes))
         return block._replace(words=codes[by_code], tokens=renumbered.take(block.tokens))
 
+    def without_ranks(self) -> Layout:
+        """The layout less its large table of words, which blocks no longer need once coded."""
+        return replace(self, sorted_hashes=self.sorted_hashes[:0], ranks=self.ranks[:0])
+
     def messages(self, block: Block, with_counts: bool = False) -> dict[str, pa.Array]:
         """One row per shard, with a packed column for each place in its distinct n-grams."""
         (shards, *columns), counts = self.ngrams(block).counted()

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import math
+import os
 import zlib
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import suppress
 
 import numpy as np
 import pytest
@@ -14,6 +17,7 @@ from hypothesis import strategies as st
 from parcelflow.llm import elias_fano, queries, varints
 from parcelflow.llm.language_model import train_language_model
 from parcelflow.llm.row_keys import RowKeys
+from parcelflow.sources.storage import shared_folder
 from tests.llm.support import ODD_TEXTS, documents, prose, sample_rows, with_clashes
 from tests.support import assert_same_rows, data_folder
 
@@ -55,6 +59,18 @@ def plain_scores(training, texts, order):
         yield len(known), sum(known), base, score
 
 
+def working_files(spark):
+    """The size of every file of the session's shuffles and scratch tables, by path."""
+    manager = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    sizes = {}
+    for top in (*manager.localDirsString(), shared_folder(spark).removeprefix("file:")):
+        for folder, _, names in os.walk(top):
+            for name in names:
+                with suppress(FileNotFoundError):
+                    sizes[folder, name] = os.path.getsize(os.path.join(folder, name))
+    return sizes
+
+
 @settings(deadline=None, database=None)
 @given(NUMBERS, NUMBERS)
 def test_elias_fano_access_and_successors(numbers, questions):
@@ -139,3 +155,21 @@ def test_a_trigram_seen_once_counts_for_more_than_its_bigrams(spark):
     model = train_language_model(documents(spark, ["a b c", "d b e"]))
     seen, crossed = model.score(documents(spark, ["a b c", "a b e"])).orderBy("doc_id").collect()
     assert seen.base_score == crossed.base_score and seen.score > crossed.score
+
+
+def test_scoring_needs_little_disk_and_keeps_only_the_scores(spark):
+    docs = documents(spark, [prose(500, seed) for seed in range(1600)]).coalesce(4)
+    model = train_language_model(docs, task_tokens=2**15)
+    model_bytes = model.shards.selectExpr("sum(length(image))").first()[0]
+    earlier = working_files(spark)
+
+    def added_bytes():
+        return sum(size for path, size in working_files(spark).items() if path not in earlier)
+
+    with ThreadPoolExecutor(1) as pool:
+        scoring, peak = pool.submit(lambda: model.score(docs).collect()), 0
+        while wait([scoring], timeout=0.01).not_done:
+            peak = max(peak, added_bytes())
+    assert sorted(row[:2] for row in scoring.result()) == [(at, 501) for at in range(1600)]
+    assert peak < 1.8 * model_bytes
+    assert added_bytes() < model_bytes / 10
