language_model_scores: read the model and the texts in place

Symptom: Training and scoring on 0.51 GB of documents wrote and read 3133 MB of shuffle, 6.15 times the input.
Evidence: Each of the three scoring passes shuffled the whole stored model again (3 x 391 MB), and the stored text blocks took another 297 MB on the way to their answers.
Fix: Store shards and blocks in hash buckets of their ids, with at least as many model buckets as shards, so that scoring shuffles only questions and answers. Nothing more is broadcast.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 678 -> 700 s, shuffle 3.29 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 5.05 -> 5.06 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 4425 -> 4369 s, shuffle 32.65 -> 19.62 GB, spill 0.00 -> 0.00 GB, read 48.08 -> 48.16 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 134 -> 202 MB; with hot keys, at 0.6 GB of input CPU 383 -> 479 s, shuffle 0.96 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 1.54 -> 1.55 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -3,7 +3,8 @@
 The model is a table of trie shards (see `ngram_trie`), so no machine ever holds all of it. Tasks
 cut their texts into blocks and send each shard one packed message with the block's distinct
 n-grams that it owns: with counts to train it, or as questions to score. The answers return to the
-block, which interpolates them into a probability for every token.
+block, which interpolates them into a probability for every token. Shards and blocks are stored in
+buckets of their ids, so that only the messages are shuffled.
 """
 
 from __future__ import annotations
@@ -27,15 +28,15 @@ from parcelflow.llm.row_keys import RowKeys
 from parcelflow.llm.rows import utf8
 from parcelflow.llm.token_blocks import Block, Layout, hashed_blocks
 from parcelflow.operators.staging import spread, stage
-from parcelflow.settings import freeing_shuffles
-from parcelflow.sources.storage import materialise
+from parcelflow.settings import freeing_shuffles, shuffle_partitions
+from parcelflow.sources.storage import BucketedTable, materialise
 
 # The count that every word, and all unknown words together, get on top of their own.
 _ADDED_COUNT = 0.5
 # A word is spread if it would fill more than this share of a shard.
 _SPREAD_SHARE = 1 / 8
 _NGRAMS_AT_ONCE = 2**15
-# For texts as large as the model or larger. Each pass shuffles the model, so more save little.
+# For texts as large as the model or larger. Each pass reads the model, so more save little.
 _MOST_PASSES = 3
 
 
@@ -69,7 +70,7 @@ class LanguageModel:
         Questions and answers take more room than their texts. The blocks are therefore dealt over
         a few passes, each of which leaves only its scores on disk.
         """
-        layout, task_tokens = self.layout, self.task_tokens
+        spark, layout, task_tokens = docs.sparkSession, self.layout, self.task_tokens
         texts = _texts(docs, id_column, text_column)
         id_type = texts.schema["doc_id"].dataType
         blocks = stage(
@@ -78,6 +79,7 @@ class LanguageModel:
                 f"doc_ids array<{id_type.simpleString()}>, "
                 "lengths binary, words binary, tokens binary, size long",
             ).withColumn("block", F.monotonically_increasing_id()),
+            into=BucketedTable(spark, "block", shuffle_partitions(spark)),
             tokens=F.sum("size"),
         )
         load = (blocks.figures["tokens"] or 1) / (layout.shard_count * task_tokens)
@@ -86,7 +88,7 @@ class LanguageModel:
         copies = math.ceil(load / passes / 2)
         # An id holds the block's partition above its place there, so their sum deals blocks evenly.
         pass_number = (F.shiftright("block", 33) + F.col("block") % 2**33) % passes
-        with freeing_shuffles(docs.sparkSession):
+        with freeing_shuffles(spark):
             scores = [
                 materialise(self._score_blocks(blocks.rows.where(pass_number == at), copies))
                 for at in range(passes)
@@ -101,9 +103,7 @@ class LanguageModel:
         questions = blocks.drop("doc_ids").mapInArrow(
             lambda batches: _ask(batches, layout), _message_schema(layout.word_columns, "block")
         )
-        asked = questions.withColumn("copy", F.pmod(F.hash("block"), F.lit(copies)))
-        tries = self.shards.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-        answers = _together(asked, tries, "shard", "copy").applyInArrow(
+        answers = self._with_shards(questions, copies).applyInArrow(
             lambda messages, shard: _answer(messages, shard, layout.word_columns),
             _message_schema(_answer_columns(layout.order), "block"),
         )
@@ -113,6 +113,15 @@ class LanguageModel:
             "base_score double, score double",
         )
 
+    def _with_shards(self, questions: DataFrame, copies: int):
+        """Group questions with their shard, which stays where it is unless it must be copied."""
+        if copies == 1:
+            return _together(questions, self.shards, "shard")
+        keys = ("shard", "copy")
+        asked = questions.withColumn("copy", F.pmod(F.hash("block"), F.lit(copies)))
+        tries = self.shards.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+        return _together(spread(asked, *keys), spread(tries, *keys), *keys)
+
 
 def train_language_model(
     docs: DataFrame,
@@ -134,8 +143,8 @@ def train_language_model(
     """
     if order < 2:
         raise ValueError("An n-gram model needs an order of two or more")
-    texts = _texts(docs, id_column, text_column)
-    with freeing_shuffles(docs.sparkSession):
+    spark, texts = docs.sparkSession, _texts(docs, id_column, text_column)
+    with freeing_shuffles(spark):
         per_block = texts.mapInArrow(
             lambda batches: _count_words(batches, task_tokens), "word long, n long"
         )
@@ -152,8 +161,9 @@ def train_language_model(
             lambda batches: _count_ngrams(batches, layout, task_tokens),
             _message_schema([*layout.word_columns, "counts"]),
         )
-        shards = materialise(
-            spread(counted, "shard").groupBy("shard").applyInArrow(
+        table = BucketedTable(spark, "shard", max(shard_count, shuffle_partitions(spark)))
+        shards = table.fill(
+            counted.repartition(table.buckets, "shard").groupBy("shard").applyInArrow(
                 lambda messages: _build_shard(messages, layout, spread_counts),
                 "shard long, image binary, spread_discounts array<long>",
             )
@@ -176,7 +186,7 @@ def _answer_columns(order: int) -> list[str]:
 
 
 def _together(left: DataFrame, right: DataFrame, *keys: str):
-    return spread(left, *keys).groupBy(*keys).cogroup(spread(right, *keys).groupBy(*keys))
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys))
 
 
 def _most_frequent(words: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:

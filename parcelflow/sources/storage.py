@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from parcelflow.settings import configured
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -121,6 +123,30 @@ class ScratchTable:
         file_system.delete(location, True)
 
 
+class BucketedTable(ScratchTable):
+    """A scratch table in hash buckets of a key, by which it is then grouped without a shuffle."""
+
+    def __init__(self, spark: SparkSession, key: str, buckets: int) -> None:
+        super().__init__(spark)
+        self.key = key
+        self.buckets = min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+
+    def fill(self, rows: DataFrame) -> DataFrame:
+        """Write the rows, and return them as read from here.
+
+        Spark learns of buckets only through its catalog, so the folder is an external table there
+        until it has been opened. Dropping that entry leaves the files.
+        """
+        name, writer = f"parcelflow_{uuid.uuid4().hex}", rows.write.bucketBy(self.buckets, self.key)
+        # A task then sorts its rows by bucket only if it meets a second one.
+        with configured(self._spark, {"spark.sql.maxConcurrentOutputFileWriters": 2}):
+            writer.saveAsTable(name, format="parquet", path=self._path)
+        try:
+            return self._spark.table(name)
+        finally:
+            self._spark.sql(f"DROP TABLE {name}")
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Release the scratch tables that this thread makes in the block, when the block ends."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 import zlib
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor, wait
@@ -17,9 +18,9 @@ from hypothesis import strategies as st
 from parcelflow.llm import elias_fano, queries, varints
 from parcelflow.llm.language_model import train_language_model
 from parcelflow.llm.row_keys import RowKeys
-from parcelflow.sources.storage import shared_folder
+from parcelflow.sources.storage import shared_folder, small_table
 from tests.llm.support import ODD_TEXTS, documents, prose, sample_rows, with_clashes
-from tests.support import assert_same_rows, data_folder
+from tests.support import assert_same_rows, configured, data_folder, recorded_plans
 
 NUMBERS = st.lists(st.integers(0, 40) | st.integers(0, 5000) | st.integers(0, 2**50), max_size=300)
 
@@ -157,6 +158,35 @@ def test_a_trigram_seen_once_counts_for_more_than_its_bigrams(spark):
     assert seen.base_score == crossed.base_score and seen.score > crossed.score
 
 
+def test_scoring_shuffles_neither_the_model_nor_the_texts(spark):
+    docs = documents(spark, [prose(100, seed) for seed in range(40)])
+    model = train_language_model(docs, task_tokens=400)
+    with recorded_plans(spark) as plans:
+        model.score(docs)
+    shuffled = " ".join(re.findall(r"\) Exchange\nInput.*", "".join(plans)))
+    assert "word_0#" in shuffled and "share_1#" in shuffled
+    assert "image#" not in shuffled and "tokens#" not in shuffled
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
+
+
+@pytest.mark.parametrize(
+    "changed",
+    [
+        {"spark.sql.shuffle.partitions": 1},
+        {"spark.sql.shuffle.partitions": 13},
+        {"spark.sql.sources.bucketing.enabled": "false"},
+    ],
+)
+def test_null_and_repeated_ids_are_scored_after_the_settings_change(spark, changed):
+    texts = [*ODD_TEXTS, *(prose(60, seed % 4) for seed in range(8))]
+    ids = [None, 1, 1] * 5
+    docs = small_table(spark, zip(ids, texts, strict=True), "doc_id long, text string")
+    model = train_language_model(docs, task_tokens=100)
+    expected = [(doc_id, *row) for doc_id, row in zip(ids, plain_scores(texts, texts, 3))]
+    with configured(spark, changed):
+        assert_same_rows(model.score(docs), expected)
+
+
 def test_scoring_needs_little_disk_and_keeps_only_the_scores(spark):
     docs = documents(spark, [prose(500, seed) for seed in range(1600)]).coalesce(4)
     model = train_language_model(docs, task_tokens=2**15)
