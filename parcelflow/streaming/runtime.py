stream_listing_sale_matches: drop the state store's bookkeeping

Symptom: Matching 0.07 GB of listings and sales took 297 CPU s/GB, and even a run over a few thousand rows took more than 0.3 GB of disk.
Evidence: The join and the two deduplications took 20 of 21 JVM CPU seconds. RocksDB looked up every key again before writing it, only to keep a row total for progress reports, and preallocated the files of all 72 stores.
Fix: Turn off the row total and the preallocation where streams start. Stored state keeps its layout, and progress reports no longer give numRowsTotal.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 870 -> 849 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4511 -> 2638 s, shuffle 0.92 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 28 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 979 -> 754 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -33,6 +33,10 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    # The total serves only progress reports, and costs a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Each store would reserve megabytes of disk, and a join has four in every partition.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 _starting = threading.Lock()
 

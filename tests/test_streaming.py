@@ -7,6 +7,7 @@ from random import Random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.streaming import DataStreamWriter
 
 from parcelflow.jobs import all_jobs
 from parcelflow.operators.quality import QUALITY_FLAGS
@@ -14,7 +15,7 @@ from parcelflow.sources import storage
 from parcelflow.streaming.ingest import stream_feed_ingest, stream_monthly_files
 from parcelflow.streaming.runtime import FILES_PER_BATCH
 from parcelflow.streaming.screening import stream_clean_sold, stream_outlier_alerts
-from parcelflow.streaming.tracking import stream_county_month_sales
+from parcelflow.streaming.tracking import stream_county_month_sales, stream_listing_sale_matches
 from tests.awkward import awkward_tables
 from tests.support import arrow_table, assert_matches_spec, configured, pulls, tight_limits, tuples
 
@@ -188,3 +189,26 @@ def test_state_is_kept_on_disk_without_changing_the_session(spark, awkward_dir,
     kinds = {file.suffix for file in Path(output.path).glob("checkpoints/*/state/**/1.*")}
     assert ".changelog" in kinds and ".delta" not in kinds
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
+@pytest.fixture
+def state_operators(monkeypatch):
+    """A function that gives the last batch's figures for the stateful operators of one kind."""
+    queries, start = [], DataStreamWriter.start
+
+    def recorded_start(writer):
+        queries.append(start(writer))
+        return queries[-1]
+
+    monkeypatch.setattr(DataStreamWriter, "start", recorded_start)
+    return lambda kind: [
+        one for one in queries[-1].lastProgress.stateOperators if one.operatorName == kind
+    ]
+
+
+def test_a_new_row_is_looked_up_in_the_state_only_once(spark, tmp_path, state_operators):
+    days = {"listing_contract_date": "2024-01-01", "close_date": "2024-03-01"}
+    for table in STREAMED_TABLES["stream_listing_sale_matches"]:
+        deliver(tmp_path, table, pulls(*({"listing_key": str(key), **days} for key in range(50))))
+    assert stream_listing_sale_matches(spark, str(tmp_path)).count() == 50
+    assert [one.customMetrics["rocksdbGetCount"] for one in state_operators("dedupe")] == [50, 50]
