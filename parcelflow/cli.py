@@ -24,6 +24,7 @@ _OPTION_HELP = {
     "page_files": "folder of pages saved as JSON files, to use instead of the feed_pages table",
     "date_formats": "Spark datetime patterns to try on dates that are not ISO",
     "csv": "also write every table as CSV under the feed's field names",
+    "account": "also report the filled cells and code points of each input column",
     "reach": "how many interquartile ranges beyond a quartile a value may lie",
 }
 

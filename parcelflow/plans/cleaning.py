export_listing_stages: read each CSV table once

Symptom: Exporting 54,734 listings read 1,934,905 rows, and parsed its three CSV tables five times in all.
Evidence: The listings and listings_with_rates files were scanned, staged and split into cells once by the next stage, and all over again only to count their columns.
Fix: Let the rate and cleaning stages count the cells of the CSV they are already reading (--account). A table is read a second time only if a delivered field is named like an added column and so was not read as text.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 878 -> 922 s, shuffle 0.02 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 2.27 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 2601 -> 2467 s, shuffle 0.27 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 20.48 -> 13.43 GB, longest task 30 -> 44 s, peak JVM execution memory of a task 105 -> 105 MB; with hot keys, at 1 GB of input CPU 879 -> 852 s, shuffle 0.02 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 2.27 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -51,7 +51,8 @@ def _clean_table(
     data_dir: str, feed: Feed, source: str | None, date_formats: Sequence[str], output: OutputFolder
 ) -> DataFrame:
     rows = inputs.stage_input(output.spark, data_dir, feed, "with_rates", source)
-    cleaned = clean(rows, feed, output, date_formats)
+    with output.accounting(f"{feed.dataset}_cleaned_input", rows) as counted:
+        cleaned = clean(counted, feed, output, date_formats)
     return identified(cleaned, "listing_key", *DATE_COLUMNS, *QUALITY_FLAGS)
 
 
@@ -77,10 +78,11 @@ def clean_listings(
     source: str | None = None,
     date_formats: Sequence[str] = (),
     csv: bool = False,
+    account: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Drop the repeated columns of residential listings, convert dates and flag bad values."""
-    output = OutputFolder(spark, output_dir, csv)
+    output = OutputFolder(spark, output_dir, csv, account)
     return _clean_table(data_dir, LISTINGS, source, date_formats, output)
 
 

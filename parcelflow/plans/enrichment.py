@@ -57,7 +57,8 @@ def _enrich_table(
 ) -> DataFrame:
     rows = inputs.stage_input(output.spark, data_dir, feed, "combined", source)
     series = inputs.rate_series(output.spark, data_dir, rates)
-    enriched = enrich(rows, series, feed, output, date_formats)
+    with output.accounting(f"{feed.dataset}_with_rates_input", rows) as counted:
+        enriched = enrich(counted, series, feed, output, date_formats)
     return identified(enriched, "listing_key", feed.date_column, "year_month", RATE)
 
 
@@ -86,10 +87,11 @@ def enrich_listings_with_rates(
     rates: str | None = None,
     date_formats: Sequence[str] = (),
     csv: bool = False,
+    account: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Give each residential listing the average mortgage rate of the month it was listed."""
-    output = OutputFolder(spark, output_dir, csv)
+    output = OutputFolder(spark, output_dir, csv, account)
     return _enrich_table(data_dir, LISTINGS, source, rates, date_formats, output)
 
 

@@ -23,6 +23,7 @@ from parcelflow.sources.deliveries import open_delivery
 from parcelflow.sources.monthly_files import chosen_files, combined_columns, files_of
 from parcelflow.sources.output import OutputFolder
 from parcelflow.sources.rates import rate_series_path
+from parcelflow.sources.storage import small_table
 from parcelflow.sources.tables import table_path
 
 _SOLD_STAGES = ("combined", "with_rates", "cleaned", "with_metrics", "flagged", "clean")
@@ -35,6 +36,10 @@ _RECONCILED = {
     "outlier_rows": ("any_outlier_flag", F.count_if),
 }
 
+_ACCOUNT_SCHEMA = (
+    "table_name string, column_name string, row_count long, filled_cells long, code_points long"
+)
+
 
 @job
 def sold_stage_by_stage(
@@ -96,8 +101,8 @@ def export_listing_stages(
     """Deliver every listings stage as CSV, and account for each column that the files hold.
 
     The files have the delivered columns under their own headers, then those that stages add, and
-    no ids. Each stage reads the CSV of the one before. Counting the characters of the carried
-    columns shows that no text changed on the way.
+    no ids. Each stage reads the CSV of the one before, and counts its cells as it does. Counting
+    the characters of the carried columns shows that no text changed on the way.
     """
     output, months = OutputFolder(spark, output_dir), MonthRange(first_month, last_month)
     delivery = open_delivery(spark, data_dir)
@@ -108,14 +113,30 @@ def export_listing_stages(
     output.deliver_csv("listings", combined.select(*columns))
 
     def after(table: str) -> dict:
-        stored = {"csv": True, "output_dir": output.path}
+        stored = {"csv": True, "account": True, "output_dir": output.path}
         return {"source": output.csv_path(table), "date_formats": date_formats, **stored}
 
     enrich_listings_with_rates(spark, data_dir, rates=rates, **after("listings"))
     clean_listings(spark, data_dir, **after("listings_with_rates"))
     unchanged = {field for field in delivered if "Date" not in field}
-    tables = ("listings", "listings_with_rates", "listings_cleaned")
-    return reduce(DataFrame.union, (_column_account(output, one, unchanged) for one in tables))
+
+    def account_of(table: str, read_for: str) -> DataFrame:
+        seen = output.read_report(f"{read_for}_input")
+        # A delivered field named like an added column, such as `row_id`, was not read as text.
+        if not seen["code_points"].keys() >= set(delivered):
+            return _column_account(output, table, unchanged)
+        code_points = {header: seen["code_points"][header] for header in unchanged}
+        lines = [
+            (table, header, seen["rows"], filled, code_points.get(header))
+            for header, filled in seen["filled_cells"].items()
+        ]
+        return small_table(spark, lines, _ACCOUNT_SCHEMA)
+
+    return (
+        account_of("listings", read_for="listings_with_rates")
+        .union(account_of("listings_with_rates", read_for="listings_cleaned"))
+        .union(_column_account(output, "listings_cleaned", unchanged))
+    )
 
 
 def _column_account(output: OutputFolder, table: str, unchanged: Collection[str]) -> DataFrame:

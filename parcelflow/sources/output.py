@@ -4,10 +4,17 @@ from __future__ import annotations
 
 import json
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import repeat
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from parcelflow.functions.columns import quoted
 from parcelflow.operators.records import id_columns
 from parcelflow.sources import storage
 from parcelflow.sources.csv_files import csv_writer, headers_of, read_written_csv
@@ -17,17 +24,22 @@ logger = logging.getLogger(__name__)
 
 Report = dict[str, Any]
 
+_LENGTHS = "cell lengths"
+
 
 class OutputFolder:
     """A job's output. Without a path it is a scratch folder that lasts as long as the session.
 
-    With `csv`, every table that is written is delivered as CSV as well.
+    With `csv`, every table that is written is delivered as CSV as well. With `account`, a stage
+    also reports what each column of its input held.
     """
 
-    def __init__(self, spark: SparkSession, path: str | None = None, csv: bool = False) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str | None = None, csv: bool = False, account: bool = False
+    ) -> None:
         self.spark = spark
         self.path = path or storage.scratch_path(spark)
-        self._csv = csv
+        self._csv, self._account = csv, account
 
     def table_path(self, table: str) -> str:
         return table_path(self.path, table)
@@ -65,6 +77,35 @@ class OutputFolder:
     def read_report(self, name: str) -> Report:
         return json.loads(storage.first_line(self.spark, f"{self.path}/reports/{name}.json"))
 
+    @contextmanager
+    def accounting(self, name: str, rows: DataFrame) -> Iterator[DataFrame]:
+        """Lend rows to a block that reads them all. With `account`, count their cells on the way.
+
+        The report `name` then has the `filled_cells` under each header, and for the columns of
+        text also their `code_points`.
+        """
+        if not self._account:
+            yield rows
+            return
+        lengths = (F.expr(f"coalesce(length(string({quoted(one)})), 0)") for one in rows.columns)
+        measured = rows.withColumn(_LENGTHS, array_to_vector(F.array(*lengths)))
+        watched, seen = storage.observed(measured, {
+            "rows": F.count("*"),
+            "filled": _per_column("numNonZeros"),
+            # The norm adds whole numbers exactly, whereas the metric `sum` is derived from a mean.
+            "sum": _per_column("normL1"),
+        })
+        yield watched.drop(_LENGTHS)
+
+        totals, headers = seen.get, headers_of(rows)
+        texts = {headers[one] for one, kind in rows.dtypes if kind == "string"}
+        summed = zip(headers.values(), totals["sum"] or repeat(0))
+        self.report(name, {
+            "rows": totals["rows"],
+            "filled_cells": dict(zip(headers.values(), totals["filled"] or repeat(0))),
+            "code_points": {header: length for header, length in summed if header in texts},
+        })
+
     def report_table(self, name: str, rows: DataFrame) -> str:
         """Keep a report whose length depends on the data as CSV, and return its path."""
         path = f"{self.path}/reports/{name}"
@@ -72,6 +113,15 @@ class OutputFolder:
         return path
 
 
+def _per_column(metric: str) -> Column:
+    """A total of each column's cell lengths, or null without any rows.
+
+    Every task sends its observed aggregates to Spark's driver, so all columns share one.
+    """
+    totals = Summarizer.metrics(metric).summary(F.col(_LENGTHS))[metric]
+    return F.when(F.count("*") > 0, vector_to_array(totals).cast("array<long>"))
+
+
 def funnel(rows_before: int, rows_after: int) -> Report:
     """What a filter did to the row count, for a report."""
     removed = rows_before - rows_after

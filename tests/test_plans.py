@@ -70,6 +70,12 @@ def test_reconciliation_joins_on_the_shuffles_it_already_made(spark, awkward_dir
     assert plan_of(all_jobs()["feed_reconciliation"](spark, awkward_dir)).count("Exchange") == 2
 
 
+def test_the_export_of_listing_stages_reads_each_csv_table_once(spark, awkward_dir):
+    with recorded_plans(spark) as plans:
+        all_jobs()["export_listing_stages"](spark, awkward_dir).collect()
+    assert sum("Scan text" in plan for plan in plans) == 3
+
+
 def plans_reading_sales(spark, folder, name):
     with recorded_plans(spark) as plans:
         all_jobs()[name](spark, folder).collect()

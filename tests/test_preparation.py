@@ -6,6 +6,7 @@ import csv
 import json
 from datetime import datetime
 from pathlib import Path
+from random import Random
 
 import pytest
 
@@ -26,6 +27,7 @@ from parcelflow.plans.maintenance import (
     upsert_listings_from_feed,
 )
 from parcelflow.plans.outlier_removal import OUTLIER_FLAGS, remove_sold_outliers
+from parcelflow.plans.stages import export_listing_stages
 from parcelflow.plans.validation import validate_sold
 from parcelflow.sources.extracts import extract_path
 from parcelflow.sources.output import OutputFolder, preview
@@ -361,6 +363,42 @@ def test_five_single_jobs_give_the_clean_table_of_the_flow(spark, download, tmp_
         assert spelled <= csv_records(steps.csv_path("sold_clean"))[0].keys()
 
 
+# Made-up files, with deliberately awkward cells.
+@pytest.mark.parametrize(
+    ("header", "records", "as_delivered", "in_later_stages"),
+    [
+        ("odd Name", [",", ", ", ',"a\r\nb"', ",é😀", ",é😀"], (5, 4, 9), (5, 4, 9)),
+        ("ListingContractDate", ["2024-01-05,", "soon,"], (2, 2, None), (2, 1, None)),
+        ("row_id", [",007", ",seven"], (2, 2, 8), (2, 1, 1)),
+        ("City", [], (0, 0, 0), (0, 0, 0)),
+    ],
+    ids=["text", "date", "named like an id", "no rows"],
+)
+def test_exported_columns_are_counted_as_their_files_hold_them(
+    spark, tmp_path, awkward_dir, header, records, as_delivered, in_later_stages
+):
+    lines = [f"PropertyType,ListingContractDate,{header}", "Land,,x"]
+    lines += [f"Residential,{record}" for record in records]
+    (tmp_path / "Listing202401.csv").write_bytes("\n".join(lines).encode())
+    rates = f"{awkward_dir}/mortgage_rates.parquet"
+    account = tuples(export_listing_stages(spark, str(tmp_path), rates=rates))
+    assert {row[0]: row[2:] for row in account if row[1] == header} == {
+        "listings": as_delivered,
+        "listings_with_rates": in_later_stages,
+        "listings_cleaned": in_later_stages,
+    }
+
+
+def test_code_points_counted_on_the_way_are_exact(spark, tmp_path):
+    random, output = Random(0), OutputFolder(spark, str(tmp_path), account=True)
+    cells = {f"c{at}": ["x" * random.randrange(40) for _ in range(500)] for at in range(30)}
+    rows = small_table(spark, zip(*cells.values()), ", ".join(f"{one} string" for one in cells))
+    with output.accounting("cells", rows) as counted:
+        assert_same_rows(output.write("cells", counted), rows)
+    expected = {column: sum(map(len, texts)) for column, texts in cells.items()}
+    assert output.read_report("cells")["code_points"] == expected
+
+
 def test_a_preview_shows_the_first_rows_by_id(spark):
     rows = spark.range(100).selectExpr("99 - id AS row_id", "id AS value").repartition(5)
     assert preview(rows, "value", count=2) == [{"value": 99}, {"value": 98}]
